@@ -1,6 +1,6 @@
 """Aliases: further spellings and further names for a place that has a code already."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.functions import names, notes
@@ -13,27 +13,34 @@ from townmark.sources.scratch import checkpoint
 _PATH = ["stateabbr", "source", "target"]
 
 
-def _sole_codes(rows: DataFrame, by: list[str]) -> DataFrame:
-    """The groups that hold exactly one code, with the name, county and label of one coded row."""
-    model = F.min(F.struct("model_name", "county", "citydisplayname")).alias("model")
-    groups = edits.coded(rows).groupBy(*by).agg(only_value("citycode").alias("citycode"), model)
-    return edits.coded(groups).select(*by, "citycode", "model.*")
+def _holdings(lookup: DataFrame, *by: Column | str) -> DataFrame:
+    """Per group of coded rows: the least and greatest code, and the first row as a ``model``."""
+    return (
+        edits.coded(lookup)
+        .groupBy(*by)
+        .agg(
+            F.min("citycode").alias("citycode"),
+            F.max("citycode").alias("greatest"),
+            F.min(F.struct("citynamenorm", "county", "citydisplayname")).alias("model"),
+        )
+    )
+
+
+def _with_one_code(holdings: DataFrame) -> DataFrame:
+    return holdings.where(F.col("citycode") == F.col("greatest")).drop("greatest")
 
 
 def fold_alias_rows(gaps: DataFrame, lookup: DataFrame) -> DataFrame:
     """New lookup rows for the gaps whose loose key has exactly one code in their county."""
-    key = names.loose_key("citynamenorm")
-    match = [*COUNTY, "match_key"]
-    offers = _sole_codes(
-        lookup.withColumns({"match_key": key, "model_name": F.col("citynamenorm")}), match
-    )
-    folded = gaps.select(*KEY, key.alias("match_key")).where(F.col("match_key") != "")
-    return edits.new_rows(
-        folded.join(offers, match),
-        "add_fold_aliases",
-        F.col("citydisplayname"),
-        notes.entry(notes.FOLD_ALIAS, "model_name"),
+    key = names.loose_key("citynamenorm").alias("match_key")
+    matched = (
+        gaps.where(names.has_letter("citynamenorm"))
+        .select(*KEY, key)
+        .join(_with_one_code(_holdings(lookup, key, *COUNTY)), ["match_key", *COUNTY])
+        .withColumn("county", F.col("model.county"))
     )
+    note = notes.entry(notes.FOLD_ALIAS, "model.citynamenorm")
+    return edits.new_rows(matched, "add_fold_aliases", F.col("model.citydisplayname"), note)
 
 
 def _links(rulings: DataFrame) -> DataFrame:
@@ -48,25 +55,32 @@ def apply_name_aliases(lookup: DataFrame, gaps: DataFrame, rulings: DataFrame) -
     that county, or from the target if the lookup has none.
     """
     step = "apply_name_aliases"
-    targets = lookup.withColumnRenamed("citynamenorm", "model_name")
-    links = _links(rulings).withColumnRenamed("targetname", "model_name")
-    resolved = _sole_codes(links.join(targets, ["stateabbr", "model_name"]), NAME)
-    note = notes.entry(notes.NAME_ALIAS, "model_name")
+    targets = _holdings(lookup, F.col("citynamenorm").alias("targetname"), "stateabbr")
+    resolved = _with_one_code(
+        _links(rulings)
+        .join(targets, ["targetname", "stateabbr"])
+        .groupBy(*NAME)
+        .agg(
+            F.min("citycode").alias("citycode"),
+            F.max("greatest").alias("greatest"),
+            F.min("model").alias("model"),
+        )
+    )
+    note = notes.entry(notes.NAME_ALIAS, "model.citynamenorm")
 
-    offers = resolved.select(*NAME, F.col("citycode").alias("offer"), "model_name")
-    filled = edits.fill(join_many_to_one(lookup, offers, NAME), step, "offer", notes.appended(note))
+    offered = join_many_to_one(lookup, resolved.withColumnRenamed("citycode", "offer"), NAME)
+    filled = edits.fill(offered, step, "offer", notes.appended(note)).drop("offer", "model")
 
-    county_names = lookup.groupBy(*COUNTY).agg(F.min("county").alias("own_county"))
-    added = (
+    county_names = lookup.groupBy(*COUNTY).agg(F.min("county").alias("county"))
+    matched = (
         gaps.join(resolved, NAME)
         .join(county_names, COUNTY, "left")
-        .withColumn("county", F.coalesce("own_county", "county"))
+        .withColumn("county", F.coalesce("county", "model.county"))
     )
+    added = edits.new_rows(matched, step, F.col("model.citydisplayname"), note)
     return edits.insert(
-        filled.drop("offer", "model_name").withColumn("action", F.lit("filled")),
-        edits.new_rows(added, step, F.col("citydisplayname"), note).withColumn(
-            "action", F.lit("added")
-        ),
+        filled.withColumn("action", F.when(F.col("step") == step, "filled")),
+        added.withColumn("action", F.lit("added")),
     )
 
 

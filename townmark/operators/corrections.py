@@ -15,6 +15,19 @@ def of_kind(fixes: DataFrame, kind: str) -> DataFrame:
     return fixes.where(F.col("kind") == kind)
 
 
+def part_by_reach(lookup: DataFrame, fixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that no correction can reach, and the others: minted, or named by some fix."""
+    by_key = fixes.select(*KEY, F.lit(True).alias("by_key")).distinct()
+    by_code = fixes.select(
+        *COUNTY, F.col("oldcode").alias("citycode"), F.lit(True).alias("by_code")
+    ).distinct()
+    named = join_many_to_one(lookup, by_key, KEY)
+    named = join_many_to_one(named, by_code, [*COUNTY, "citycode"], like=lookup)
+    in_reach = F.coalesce("by_key", "by_code", codes.is_minted("citycode"), F.lit(False))
+    columns = lookup.columns
+    return named.where(~in_reach).select(*columns), named.where(in_reach).select(*columns)
+
+
 def _rejections(fixes: DataFrame) -> DataFrame:
     return of_kind(fixes, "reject").select(*KEY, F.col("oldcode").alias("citycode")).distinct()
 

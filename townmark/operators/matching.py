@@ -17,6 +17,9 @@ from townmark.model import COUNTY, KEY
 from townmark.operators import edits
 from townmark.operators.joins import join_many_to_one
 
+# A space, and the letters that SAINT, MOUNT, TOWNSHIP and BOROUGH lose when they are shortened.
+FOLDED_AWAY = " AGHINOSU"
+
 
 class DotMatch(NamedTuple):
     """One way of comparing normalized names with the authority's strict keys."""
@@ -51,7 +54,7 @@ def _take_offers(
     rows: DataFrame, offers: DataFrame, area: list[str], key: Column, step: str, new_notes: Column
 ) -> DataFrame:
     """Fill rows from offers, which have one ``offer`` and its ``source`` per area and key."""
-    offered = join_many_to_one(rows.withColumn("match_key", key), offers, [*area, "match_key"])
+    offered = join_many_to_one(rows.withColumn("match_key", key), offers, ["match_key", *area])
     return edits.fill(offered, step, "offer", new_notes).drop("match_key", "offer", "source")
 
 
@@ -82,7 +85,7 @@ def fill_county_variants(rows: DataFrame, donors: DataFrame) -> DataFrame:
     This is the one rule that replaces the notes instead of adding to them.
     """
     name = F.col("citynamenorm")
-    spelling = [*COUNTY, "form", "spelling"]
+    spelling = ["spelling", "form", *COUNTY]
     given = _with_spellings(
         edits.coded(donors).select(*KEY, F.col("citycode").alias("offer"), name.alias("source")),
         shortened=name,
@@ -94,7 +97,7 @@ def fill_county_variants(rows: DataFrame, donors: DataFrame) -> DataFrame:
         written_out=name,
     )
     candidates = wanted.join(_least_offers(given, spelling), spelling)
-    offers = _least_offers(candidates, [*COUNTY, "match_key"])
+    offers = _least_offers(candidates, ["match_key", *COUNTY])
     note = notes.entry(notes.COUNTY_VARIANT, "source")
     return _take_offers(rows, offers, COUNTY, name, "fill_county_variants", note)
 
@@ -105,7 +108,7 @@ def _fill_statewide(
     """Fill from donors anywhere in the state, but never choose between two codes."""
     offers = (
         edits.coded(donors)
-        .groupBy("stateabbr", key.alias("match_key"))
+        .groupBy(key.alias("match_key"), "stateabbr")
         .agg(only_value("citycode").alias("offer"), F.min("county").alias("source"))
     )
     new_notes = notes.appended(notes.entry(opening, "source"))
@@ -124,6 +127,18 @@ def fill_state_variants(rows: DataFrame, donors: DataFrame) -> DataFrame:
     return _fill_statewide(rows, donors, key, "fill_state_variants", f"{notes.STATE_VARIANT} ->")
 
 
+def relevant_donors(donors: DataFrame, rows: DataFrame) -> DataFrame:
+    """A small part of the donors that has all those the three rules above could use for the rows.
+
+    Those rules' folds only ever delete spaces and some letters, so names that they can match are
+    equal once all of these are deleted.
+    """
+    family = F.translate("citynamenorm", FOLDED_AWAY, "").alias("family")
+    wanted = edits.uncoded(rows).select("stateabbr", family).distinct()
+    related = join_many_to_one(donors.select("*", family), wanted, wanted.columns, "left_semi")
+    return related.drop("family")
+
+
 def fill_from_dot(rows: DataFrame, authority: DataFrame, match: DotMatch = STRICT) -> DataFrame:
     """Take the code that the authority gives the name in the row's own county."""
     candidates = authority.select(
@@ -132,7 +147,7 @@ def fill_from_dot(rows: DataFrame, authority: DataFrame, match: DotMatch = STRIC
         F.col("citycode").alias("offer"),
         F.col("cityname").alias("source"),
     )
-    offers = _least_offers(candidates, [*COUNTY, "match_key"])
+    offers = _least_offers(candidates, ["match_key", *COUNTY])
     new_notes = notes.appended(notes.entry(match.fill_note, "source"))
     key = match.name_key("citynamenorm")
     return _take_offers(rows, offers, COUNTY, key, match.fill_step, new_notes)
@@ -147,7 +162,7 @@ def rows_from_dot(gaps: DataFrame, authority: DataFrame, match: DotMatch = STRIC
     entries = authority.withColumn("match_key", match.authority_key("citynamenorm"))
     matched = (
         gaps.select(*KEY, match.name_key("citynamenorm").alias("match_key"))
-        .join(entries.drop("citynamenorm").distinct(), [*COUNTY, "match_key"])
+        .join(entries.drop("citynamenorm").distinct(), ["match_key", *COUNTY])
         .withColumnRenamed("cityname", "source")
     )
     label = F.format_string("%s (%s, %s)", F.initcap("source"), F.initcap("county"), "stateabbr")

@@ -35,7 +35,7 @@ def _number(distinct_names: DataFrame, after: int) -> DataFrame:
     return numbered.select(*NAME, codes.minted_code(F.col("position") + after).alias("new_code"))
 
 
-def mint(lookup: DataFrame, rulings: DataFrame, after: int) -> DataFrame:
+def mint(lookup: DataFrame, rulings: DataFrame, after: int = 0) -> DataFrame:
     """Code the uncoded rows of approved names, with numbers that continue after a given one.
 
     A name gets one code for all its counties, so a community on a county line stays one place.

@@ -12,6 +12,7 @@ from townmark.model import NAME
 from townmark.operators import similarity
 from townmark.operators.joins import flag_matches, join_many_to_one
 from townmark.operators.ordering import with_running_total
+from townmark.sources.scratch import checkpoint
 
 # Marks for both ends of a name. What follows two symbols is a letter, a space or the end mark.
 START, END = "^", "$"
@@ -39,17 +40,22 @@ def junk_scores(gaps: DataFrame, triple_counts: DataFrame) -> DataFrame:
     context = F.substring("triple", 1, 2).alias("context")
     context_counts = triple_counts.groupBy(context).agg(F.sum("count").alias("context_count"))
     surprise = -F.log((F.col("count") + 1) / (F.col("context_count") + NEXT_SYMBOLS))
-    return (
+    # A name can be pages of pasted text, so its triples carry a digest of it and not a copy.
+    unmatched = checkpoint(
         gaps.groupBy("citynamenorm")
         .agg(F.sum("listings").alias("listings"))
-        .select("*", _triples("citynamenorm"))
+        .withColumn("digest", F.unhex(F.sha2("citynamenorm", 256)))
+    )
+    scores = (
+        unmatched.select("digest", _triples("citynamenorm"))
         .select("*", context)
         .join(F.broadcast(triple_counts), "triple", "left")
         .join(F.broadcast(context_counts), "context", "left")
-        .fillna(0, ["count", "context_count"])
-        .groupBy("citynamenorm", "listings")
+        .fillna(0)
+        .groupBy("digest")
         .agg(F.avg(surprise).alias("junk_score"))
     )
+    return unmatched.join(scores, "digest").drop("digest")
 
 
 def ruled_names(rulings: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ wins. No code is changed or invented.
 """
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,8 @@ from townmark.concurrency import in_parallel
 from townmark.model import KEY, MATCHED_COLUMNS
 from townmark.operators import checks, edits, matching, stamping
 from townmark.operators.matching import LOOSE, STRICT, DotMatch
-from townmark.plans.workspace import LOOKUP, Run, Workspace
+from townmark.plans.runs import Run, StagedLookup
+from townmark.plans.workspace import LOOKUP, Workspace
 
 INPUTS = (LOOKUP, "dot_places", "listings")
 FILLED_COLUMNS = [*KEY, "citycode", "countycitycode", "notes"]
@@ -28,43 +28,44 @@ LOOKUP_RULES = {
 STEPS = (*LOOKUP_RULES, STRICT.fill_step, STRICT.insert_step, LOOSE.fill_step, LOOSE.insert_step)
 
 
-class Cascade:
-    """A lookup on its way through the rules, committed after each of them.
+def _apply_lookup_rules(run: Run, lookup: StagedLookup, donors: DataFrame) -> StagedLookup:
+    """Each rule takes codes from the donors and from the rows that earlier rules filled."""
+    for step, rule in LOOKUP_RULES.items():
+        lookup = lookup.after(run, step, rule, edits.insert(donors, lookup.working))
+    return lookup
+
+
+def _fill_rows(run: Run, lookup: DataFrame, authority: DataFrame) -> StagedLookup:
+    staged = StagedLookup(edits.coded(lookup), edits.uncoded(lookup))
+    staged = _apply_lookup_rules(run, staged, staged.settled)
+    for match in (STRICT, LOOSE):
+        staged = staged.after(run, match.fill_step, matching.fill_from_dot, authority, match)
+    return staged
+
+
+def _add_rows(run: Run, lookup: DataFrame, authority: DataFrame, combos: DataFrame) -> DataFrame:
+    gaps = run.stage("gaps", stamping.find_gaps, combos, lookup)
+    strict = run.stage(STRICT.insert_step, matching.rows_from_dot, gaps, authority, STRICT)
+    gaps = stamping.find_gaps(gaps, strict)
+    loose = run.stage(LOOSE.insert_step, matching.rows_from_dot, gaps, authority, LOOSE)
+    return strict.unionByName(loose)
 
-    Rows that are coded at the start are ``settled``: they give codes but never change. A step
-    therefore commits only the ``working`` rows, and ``lookup()`` is the two together.
-    """
 
-    def __init__(self, lookup: DataFrame):
-        lookup = edits.tracked(lookup)
-        self.settled = edits.coded(lookup)
-        self.working = edits.uncoded(lookup)
-
-    def lookup(self) -> DataFrame:
-        return edits.insert(self.settled, self.working)
-
-    def apply_lookup_rules(self, run: Run) -> None:
-        for step, rule in LOOKUP_RULES.items():
-            self.working = run.stage(step, rule, self.working, self.lookup())
-
-    def _add_gaps(self, gaps: DataFrame, authority: DataFrame, match: DotMatch) -> DataFrame:
-        still_gaps = stamping.find_gaps(gaps, edits.changed(self.working))
-        return edits.insert(self.working, matching.rows_from_dot(still_gaps, authority, match))
-
-    def apply_all_rules(self, run: Run, authority: DataFrame, combos: DataFrame) -> "Cascade":
-        """Run the seven rules once. The listings are read once, alongside the first three."""
-        gaps = stamping.find_gaps(combos, self.lookup())
-        gaps, _ = in_parallel(
-            run.spark,
-            lambda: run.stage("gaps", gaps.select, *KEY),
-            lambda: self.apply_lookup_rules(run),
-        )
-        for match in (STRICT, LOOSE):
-            self.working = run.stage(
-                match.fill_step, matching.fill_from_dot, self.working, authority, match
-            )
-            self.working = run.stage(match.insert_step, self._add_gaps, gaps, authority, match)
-        return self
+def run_cascade(
+    run: Run, lookup: DataFrame, authority: DataFrame, combos: DataFrame
+) -> StagedLookup:
+    """Apply the seven rules once, committing each as a stage of the run.
+
+    Filling a row opens or closes no gap, and no rule that follows an insert takes codes from the
+    lookup. So the five fills and the two inserts run side by side, with the same result as in
+    the order of ``STEPS``, and the fills do not wait for the one scan of the listings.
+    """
+    filled, added = in_parallel(
+        run.spark,
+        lambda: _fill_rows(run, lookup, authority),
+        lambda: _add_rows(run, lookup, authority, combos),
+    )
+    return StagedLookup(edits.insert(filled.settled, added), filled.working)
 
 
 def apply_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -76,38 +77,38 @@ def apply_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFram
     work = Workspace(spark, input_dir, warehouse)
     authority = work.authority()
     run = work.run("apply_codes", *INPUTS)
-    lookup = Cascade(work.lookup()).apply_all_rules(run, authority, work.combos()).lookup()
-    version, _, _ = in_parallel(
-        spark,
-        lambda: work.lookup_table.stage(lookup),
-        lambda: work.store("findings/duplicate_lookup_keys", checks.duplicate_keys(lookup)),
-        lambda: work.store(
-            "findings/inherit_conflicts", checks.inherit_conflicts(lookup, authority)
-        ),
-    )
-    work.lookup_table.commit(version)
-    return work.lookup_table.rows(version).select(*MATCHED_COLUMNS, "step")
+    lookup = run_cascade(run, work.lookup(), authority, work.combos()).whole()
+    findings = {
+        "findings/duplicate_lookup_keys": checks.duplicate_keys(lookup),
+        "findings/inherit_conflicts": checks.inherit_conflicts(lookup, authority),
+    }
+    return work.store_lookup(lookup, findings).select(*MATCHED_COLUMNS, "step")
 
 
 def apply_codes_to_fixpoint(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Repeat the cascade until nothing changes, so that the rows it codes pass their codes on.
 
-    Returns the filled and inserted rows with their pass. What the DOT file matches does not depend
-    on other rows, so its four rules are spent after the first pass and are not run again.
+    Returns the filled and inserted rows with their pass. Later passes are small. They leave out
+    the DOT rules, which are spent because their matches do not depend on other rows, and they read
+    only those coded rows that still bear on an uncoded one.
     """
     work = Workspace(spark, input_dir, warehouse)
     run = work.run("apply_codes_to_fixpoint", *INPUTS)
-    cascade = Cascade(work.lookup().withColumn("pass_no", F.lit(None).cast("int")))
-    cascade.apply_all_rules(run.part("pass-1"), work.authority(), work.combos())
     just_changed = F.isnotnull("step") & F.isnull("pass_no")
-    for pass_no in count(1):
-        if cascade.working.where(just_changed).isEmpty():
-            break
-        cascade.working = cascade.working.withColumn(
-            "pass_no", F.when(just_changed, pass_no).otherwise(F.col("pass_no"))
-        )
-        cascade.apply_lookup_rules(run.part(f"pass-{pass_no + 1}"))
-    stored = work.store_lookup(cascade.lookup())
+
+    def numbered(rows: DataFrame, pass_no: int) -> DataFrame:
+        return rows.withColumn("pass_no", F.when(just_changed, pass_no).otherwise(F.col("pass_no")))
+
+    start = work.lookup().withColumn("pass_no", F.lit(None).cast("int"))
+    lookup = run_cascade(run.part("pass-1"), start, work.authority(), work.combos())
+    donors = run.stage("donors", matching.relevant_donors, lookup.settled, lookup.working)
+    pass_no = 1
+    while pass_no == 1 or not lookup.working.where(just_changed).isEmpty():
+        lookup = lookup._replace(working=numbered(lookup.working, pass_no))
+        pass_no += 1
+        lookup = _apply_lookup_rules(run.part(f"pass-{pass_no}"), lookup, donors)
+    # The only rows still without a number are those that the first pass inserted.
+    stored = work.store_lookup(numbered(lookup.whole(), 1))
     return edits.changed(stored).select(*KEY, "citycode", "notes", "pass_no", "step")
 
 

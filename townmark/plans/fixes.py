@@ -1,14 +1,13 @@
 """Jobs that correct coded rows: one for each kind of correction, and one for all in order."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.model import AMBIGUOUS, KEY, PUBLISHED_COLUMNS, IntegrityError
 from townmark.operators import corrections, edits, minting, stamping
 from townmark.plans.audits import CHECKS, Validation
-from townmark.plans.workspace import LOOKUP, Run, Workspace
+from townmark.plans.runs import Run, StagedLookup
+from townmark.plans.workspace import LOOKUP, Workspace
 
 CODE_MAP = "minted_code_map"
 MOVED_COLUMNS = [*KEY, "old_code", "citycode"]
@@ -17,25 +16,23 @@ MOVED_COLUMNS = [*KEY, "old_code", "citycode"]
 CORRECTION_CHECKS = CHECKS[:4]
 
 
-class Corrected(NamedTuple):
-    lookup: DataFrame
-    deliberate_codes: DataFrame
-
+def correct(work: Workspace, run: Run, lookup: DataFrame) -> tuple[StagedLookup, DataFrame]:
+    """Apply each kind of fix as a stage of the run, and renumber, which must come last.
 
-def correct(work: Workspace, run: Run, lookup: DataFrame) -> Corrected:
-    """Apply every kind of fix as a stage of a run, then renumber, which must come last."""
-    fixes = work.read("manual_fixes")
-    lookup = run.stage("drop_rejected_rows", corrections.drop_rejected, lookup, fixes)
-    lookup = run.stage(
-        "split_townships", corrections.split_townships, lookup, fixes, work.municipalities()
-    )
-    lookup = run.stage("reuse_existing_codes", corrections.reuse_existing_codes, lookup, fixes)
-    lookup = run.stage("split_homonyms", corrections.split_homonyms, lookup, fixes)
-    code_map = work.store(CODE_MAP, minting.renumbering(lookup, minting.deliberate_codes(fixes)))
-    return Corrected(
-        corrections.upper_case_labels(minting.renumber(lookup, code_map)),
-        minting.renumbered_deliberate_codes(code_map),
+    Also gives the codes that the deliberate groups have after the renumbering.
+    """
+    fixes, municipalities = work.read("manual_fixes"), work.municipalities()
+    fixed = (
+        StagedLookup(*corrections.part_by_reach(lookup, fixes))
+        .after(run, "drop_rejected_rows", corrections.drop_rejected, fixes)
+        .after(run, "split_townships", corrections.split_townships, fixes, municipalities)
+        .after(run, "reuse_existing_codes", corrections.reuse_existing_codes, fixes)
+        .after(run, "split_homonyms", corrections.split_homonyms, fixes)
     )
+    code_map = minting.renumbering(fixed.working, minting.deliberate_codes(fixes))
+    code_map = work.store(CODE_MAP, code_map)
+    renumbered = fixed.after(run, "renumber_minted_codes", minting.renumber, code_map)
+    return renumbered, minting.renumbered_deliberate_codes(code_map)
 
 
 def apply_manual_fixes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -46,8 +43,8 @@ def apply_manual_fixes(spark: SparkSession, input_dir: str, warehouse=None) -> D
     """
     work = Workspace(spark, input_dir, warehouse)
     run = work.run("apply_manual_fixes", LOOKUP, "manual_fixes", "census_subdivisions")
-    lookup, deliberate = correct(work, run, work.lookup())
-    with work.lookup_table.replacing(lookup) as stored:
+    corrected, deliberate = correct(work, run, work.lookup())
+    with work.lookup_table.replacing(corrections.upper_case_labels(corrected.whole())) as stored:
         Validation(work, stored, deliberate).record(CORRECTION_CHECKS)
     return stored.select(*PUBLISHED_COLUMNS)
 

@@ -1,11 +1,13 @@
 """Jobs that feed the dashboard: the stamped listings, the dropdown and the figures per place."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.concurrency import in_parallel
 from townmark.model import IntegrityError
-from townmark.operators import places, stamping, versions
+from townmark.operators import changes, places, stamping, versions
 from townmark.plans.workspace import Workspace
 
 SERVING = "stamped_listings"
@@ -24,29 +26,32 @@ class ServingTable:
         self.table = work.table(SERVING)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("place_state")
+        return self.table.read().drop("place_state", "action")
 
     def read_place(self, state: str, code: str) -> DataFrame:
         in_place = (F.col("place_state") == state) & (F.col("citycode") == code)
-        return self.table.read().where(in_place).drop("place_state")
-
-    def replacing(self, stamped: DataFrame):
-        """As ``Table.replacing``. Rebalancing cuts a large state into files of the usual size."""
-        laid_out = (
-            stamped.withColumn("place_state", F.when(F.isnotnull("citycode"), F.col("stateabbr")))
-            .hint("rebalance", "place_state")
-            .sortWithinPartitions("place_state", "citycode")
+        return self.table.read().where(in_place).drop("place_state", "action")
+
+    def replacing(self, stamped: DataFrame) -> AbstractContextManager[DataFrame]:
+        """As ``Table.replacing``. Tasks sort what they hold, so the layout costs no shuffle."""
+        state = F.when(F.isnotnull("citycode"), F.col("stateabbr"))
+        laid_out = stamped.withColumn("place_state", state).sortWithinPartitions(
+            "place_state", "citycode"
         )
         return self.table.replacing(laid_out, partition_by=["place_state"])
 
-    def build(self, lookup: DataFrame) -> None:
-        """Replace the table by the input listings, unless stamping changed their number."""
-        listings = self.work.read("listings").withColumn("updateid", F.lit(None).cast("bigint"))
-        with self.replacing(stamping.stamp(listings, stamping.resolve_keys(lookup))) as stored:
+    def replace(self, stamped: DataFrame, listings: DataFrame) -> None:
+        """Store stamped listings, unless they are more or fewer than those they were made from."""
+        with self.replacing(stamped) as stored:
             given, written = in_parallel(self.work.spark, listings.count, stored.count)
             if given != written:
                 raise IntegrityError(f"{given} listings became {written} stamped rows")
 
+    def build(self, lookup: DataFrame) -> None:
+        """Replace the table by the input listings, as this lookup stamps them."""
+        listings = changes.as_stored(self.work.read("listings"))
+        self.replace(stamping.stamp(listings, stamping.resolve_keys(lookup)), listings)
+
 
 def stamp_listings(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Put the place code on every listing, so that dashboards filter instead of matching names."""
@@ -67,17 +72,13 @@ def merge_listing_updates(spark: SparkSession, input_dir: str, warehouse=None) -
     if not serving.table.exists():
         serving.build(work.lookup())
     before = serving.read()
-    winners = stamping.winning_updates(before, work.read("listing_updates"))
+    winners = changes.winning_updates(before, work.read("listing_updates"))
     winners = work.store("reports/merged_updates", stamping.stamp(winners, work.keys()))
-    with serving.replacing(stamping.upsert(before, winners)) as merged:
+    with serving.replacing(changes.upsert(before, winners)) as merged:
         twice = merged.groupBy("listingid").count().where(F.col("count") > 1).first()
         if twice:
             raise IntegrityError(f"listing {twice.listingid} is in the serving table twice")
-    return (
-        merged.join(winners.select("listingid", "action"), "listingid", "left")
-        .fillna({"action": "kept"})
-        .select("listingid", "stateabbr", "status", "citycode", "modifiedat", "action")
-    )
+    return merged.select("listingid", "stateabbr", "status", "citycode", "modifiedat", "action")
 
 
 def restamp_changed_listings(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -92,8 +93,7 @@ def restamp_changed_listings(spark: SparkSession, input_dir: str, warehouse=None
     before = serving.read()
     stale = work.store("reports/restamped_keys", stamping.stale_keys(before, work.keys()))
     if not stale.isEmpty():
-        with serving.replacing(stamping.restamp(before, stale)):
-            pass
+        serving.replace(stamping.restamp(before, stale), before)
     return stamping.code_changes(before, stale)
 
 

@@ -1,41 +1,25 @@
 """Where a job finds its inputs and keeps its results."""
 
 import hashlib
-from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from townmark import __version__
-from townmark.operators import edits, loading, stamping
+from townmark.concurrency import in_parallel
+from townmark.operators import loading, stamping
 from townmark.operators.listings import count_combos
-from townmark.sources import scratch
+from townmark.plans.runs import Run
 from townmark.sources.backups import Backups
 from townmark.sources.inputs import Inputs
 from townmark.sources.schemas import SCHEMAS
+from townmark.sources.scratch import shared_folder
 from townmark.sources.tables import Table
 
 LOOKUP = "place_lookup"
 
 
-class Run:
-    """One attempt at a job of several stages. Started again, it skips the committed stages."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.name = folder.rpartition("/")[2]
-
-    def stage(self, name: str, build: Callable[..., DataFrame], *arguments) -> DataFrame:
-        """The committed result of a stage, which is built from the arguments if there is none."""
-        table = Table(self.spark, f"{self.folder}/{name}")
-        return table.read() if table.exists() else table.replace(build(*arguments))
-
-    def part(self, name: str) -> "Run":
-        """A run within this one, whose stages may have the same names."""
-        return Run(self.spark, f"{self.folder}/{name}")
-
-
 class Workspace:
     """A folder of input tables, which is only read, and a warehouse of result tables.
 
@@ -47,7 +31,12 @@ class Workspace:
     def __init__(self, spark: SparkSession, input_dir: str, warehouse: str | None = None):
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
-        self.warehouse = warehouse or scratch.new_folder(spark, "warehouse")
+        self._warehouse = warehouse
+        self._id = uuid4().hex
+
+    @property
+    def warehouse(self) -> str:
+        return self._warehouse or f"{shared_folder(self.spark)}/warehouse-{self._id}"
 
     def read(self, table: str) -> DataFrame:
         return self.inputs.read(table)
@@ -73,9 +62,18 @@ class Workspace:
             return self.read(LOOKUP)
         return self.lookup_table.read().to(SCHEMAS[LOOKUP])
 
-    def store_lookup(self, lookup: DataFrame) -> DataFrame:
-        """Commit the next version of the working lookup and return it as stored."""
-        return self.lookup_table.replace(lookup)
+    def store_lookup(
+        self, lookup: DataFrame, along_with: dict[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Commit the next version of the working lookup and return it as stored.
+
+        Tables that go along with it are written at the same time, and committed before it.
+        """
+        table = self.lookup_table
+        others = [partial(self.store, name, rows) for name, rows in (along_with or {}).items()]
+        version, *_ = in_parallel(self.spark, partial(table.stage, lookup), *others)
+        table.commit(version)
+        return table.rows(version)
 
     def fingerprint(self, *tables: str) -> str:
         """A text that changes with the stored lookup, these input tables or the library."""

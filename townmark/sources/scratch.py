@@ -13,7 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup = Lock()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
@@ -28,19 +28,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, keeping their partitions as they are."""
-    _shared_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table, so that later plans know their real size."""
-    folder = new_folder(rows.sparkSession, "table")
+    folder = f"{shared_folder(rows.sparkSession)}/table-{uuid4().hex}"
     write_files(rows, folder)
     return read_files(rows.sparkSession, [folder], rows.schema)

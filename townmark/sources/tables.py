@@ -81,25 +81,24 @@ class Table:
         self.latest += 1
 
     @contextmanager
-    def replacing(
-        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
-    ) -> Iterator[DataFrame]:
+    def replacing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
         """Write rows, hand them to the block to check, and commit them unless it raises."""
-        version = self.stage(rows, file_format, partition_by)
+        version = self.stage(rows, partition_by=partition_by)
         yield self.rows(version)
         self.commit(version)
 
-    def replace(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(self, rows: DataFrame, file_format: str = "parquet", **properties) -> DataFrame:
         """Commit rows as the whole table and return them as stored."""
-        with self.replacing(rows, file_format) as stored:
-            return stored
+        version = self.stage(rows, file_format)
+        self.commit(version, **properties)
+        return self.rows(version)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **properties) -> None:
         """Commit a version that has these rows besides the present ones, which are not copied."""
         version = self.stage(rows)
         if self.exists():
             version.folders = self.version().folders + version.folders
-        self.commit(version)
+        self.commit(version, **properties)
 
     def appended_since(self, number: int) -> DataFrame:
         """The rows appended after an earlier version."""

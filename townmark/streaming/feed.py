@@ -1,8 +1,11 @@
 """The feed of listing updates as a stream that can be stopped and started again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from townmark.plans.workspace import Workspace
@@ -19,6 +22,17 @@ MAX_FILES_PER_BATCH = 1000
 # The size of the files that a single archive of updates is cut into.
 LANDED_FILE_BYTES = 128 << 20
 
+# An update can be repeated at any later time, so streams remember every id that they have seen.
+# That state belongs on disk, and a batch should checkpoint only what it added.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
+
 
 def _land(work: Workspace, archive: filesystem.Contents) -> tuple[str, int]:
     """Cut one file of updates into several, by arrival. Gives their pattern and their number.
@@ -46,10 +60,25 @@ def read_feed(work: Workspace) -> DataFrame:
     return work.spark.readStream.load(path, file_format, SCHEMAS[FEED], **options)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those state settings that it has not made. A stream copies them at start."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def catch_up(work: Workspace, name: str, writer: DataStreamWriter) -> None:
     """Run a stream over all that has arrived since it last ran in this warehouse, then stop."""
     checkpoint = f"{work.warehouse}/streams/{name}"
-    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    with _state_on_disk(work.spark):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

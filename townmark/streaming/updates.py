@@ -6,29 +6,36 @@ after a stop leaves every table as it was.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from townmark.functions.scope import in_scope
-from townmark.model import GAP, KEY, PLACE
-from townmark.operators import edits, matching, stamping
-from townmark.operators.coverage import percent
+from townmark.concurrency import in_parallel
+from townmark.model import KEY
+from townmark.operators import changes, matching, stamping
 from townmark.operators.listings import count_combos
 from townmark.plans.workspace import Workspace
-from townmark.sources.scratch import materialize
+from townmark.sources.scratch import checkpoint, materialize
+from townmark.sources.tables import Table
+from townmark.streaming import figures
 from townmark.streaming.feed import FEED, catch_up, read_feed
 
-MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
+def _feed_and_keys(work: Workspace) -> list[DataFrame]:
+    """The feed, and the lookup as it is now, resolved once instead of once per batch."""
+    return in_parallel(work.spark, lambda: read_feed(work), lambda: materialize(work.keys()))
 
-def _stamp_stream(work: Workspace, updates: DataFrame) -> DataFrame:
-    """Stamp with the lookup as it is now. Its keys are resolved once, not once per batch."""
-    return stamping.stamp(updates, materialize(work.keys()), like=work.read(FEED))
+
+def _stamped_feed(work: Workspace) -> DataFrame:
+    return stamping.stamp(*_feed_and_keys(work), like=work.read(FEED))
+
+
+def _stored(table: Table, stream: DataFrame) -> DataFrame:
+    """The table that a stream maintains, which is empty until the first batch."""
+    return table.read() if table.exists() else table.spark.read.schema(stream.schema).parquet()
 
 
 def stream_stamp_updates(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Stamp each update with its place code as it arrives, exactly once."""
     work = Workspace(spark, input_dir, warehouse)
-    stamped = _stamp_stream(work, read_feed(work).dropDuplicates(["updateid"]))
+    stamped = _stamped_feed(work).dropDuplicates(["updateid"])
     folder = f"{work.warehouse}/stamped_updates"
     catch_up(work, "stamp_updates", stamped.writeStream.format("parquet").option("path", folder))
     stored = spark.read.schema(stamped.schema).parquet(folder)
@@ -36,119 +43,79 @@ def stream_stamp_updates(spark: SparkSession, input_dir: str, warehouse=None) ->
 
 
 def stream_daily_coverage(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
-    """Track per UTC day and partner how many updates resolve to a place and how many come late.
+    """Track per day and partner how many updates resolve to a place and how many come late.
 
-    Late means over a day after the change. Such an update corrects the figures of its own day.
+    A late update corrects the figures of the day on which the listing was changed.
     """
     work = Workspace(spark, input_dir, warehouse)
     table = work.table("daily_feed_coverage")
-    modified = F.unix_micros("modifiedat")
-    day = F.date_from_unix_date(F.floor(modified / MICROS_PER_DAY).cast("int"))
-    is_late = F.unix_micros("receivedat") - modified > MICROS_PER_DAY
-    figures = (
-        _stamp_stream(work, read_feed(work).where(in_scope()).dropDuplicates(["updateid"]))
-        .groupBy(day.alias("day"), F.col("listingsourcebusinesspartner").alias("partner"))
-        .agg(
-            F.count("*").alias("updates"),
-            F.count("citycode").alias("coded_updates"),
-            F.count_if(is_late).alias("late_updates"),
-        )
-        .withColumn("coverage_pct", percent("coded_updates", "updates"))
-    )
+    days = figures.daily_coverage(_stamped_feed(work))
 
     def store(all_days: DataFrame, _batch_id: int) -> None:
         table.replace(all_days)
 
-    catch_up(work, "daily_coverage", figures.writeStream.outputMode("complete").foreachBatch(store))
-    return table.read()
+    catch_up(work, "daily_coverage", days.writeStream.outputMode("complete").foreachBatch(store))
+    return _stored(table, days)
 
 
 def stream_gap_worklist(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Keep a worklist of the combos that arrive in the feed and have no lookup row."""
     work = Workspace(spark, input_dir, warehouse)
     table = work.table("feed_gaps")
-    # A stream has no distinct count. Instead each update is seen once as itself and once as its
-    # listing, and only first sightings are counted. Only gaps are ever kept as state.
-    sightings = F.posexplode(F.array("updateid", "listingid")).alias("kind", "id")
-    is_update = F.col("kind") == 0
-    worklist = (
-        _stamp_stream(work, read_feed(work))
-        .where(F.col("status") == GAP)
-        .select(*KEY, "receivedat", sightings)
-        .dropDuplicates([*KEY, "kind", "id"])
-        .groupBy(*KEY)
-        .agg(
-            F.count_if(is_update).alias("updates"),
-            F.count_if(~is_update).alias("listings"),
-            F.min("receivedat").alias("first_seen"),
-            F.max("receivedat").alias("last_seen"),
-        )
-    )
+    gaps = figures.gap_sightings(_stamped_feed(work))
 
     def upsert(touched: DataFrame, _batch_id: int) -> None:
-        # Counts only grow, so of two rows for one combo the greater is the newer.
-        rows = touched.unionByName(table.read()) if table.exists() else touched
-        newest = F.max(F.struct(*touched.drop(*KEY).columns)).alias("newest")
-        table.replace(rows.groupBy(*KEY).agg(newest).select(*KEY, "newest.*"))
+        table.replace(figures.newest_sightings(_stored(table, gaps), touched))
 
-    catch_up(work, "gap_worklist", worklist.writeStream.outputMode("update").foreachBatch(upsert))
-    return table.read()
+    catch_up(work, "gap_worklist", gaps.writeStream.outputMode("update").foreachBatch(upsert))
+    return _stored(table, gaps)
 
 
 def stream_lookup_additions(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
-    """Add lookup rows for new spellings in the feed that the DOT file covers, and return them.
+    """Add lookup rows for new spellings in the feed that the DOT file covers, strictly or loosely.
 
-    A strict match is tried before a loose one. Each batch appends to the stored lookup, where the
-    next batch, or the same one replayed, finds its combos known.
+    Each batch appends to the stored lookup, where the next batch, or the same one replayed, finds
+    its combos known. Returns the rows added since another job last stored the lookup.
     """
     work = Workspace(spark, input_dir, warehouse)
     table = work.lookup_table
-    work.store_lookup(edits.tracked(work.lookup()))
-    authority = materialize(work.authority())
+    feed, authority, _ = in_parallel(
+        spark,
+        lambda: read_feed(work),
+        lambda: materialize(work.authority()),
+        lambda: table.exists() or table.replace(work.lookup()),
+    )
+    base = table.version().properties.get("feed_base", table.latest)
 
     def add(updates: DataFrame, _batch_id: int) -> None:
-        gaps = materialize(stamping.find_gaps(count_combos(updates), table.read()))
+        gaps = checkpoint(stamping.find_gaps(count_combos(updates), table.read()))
         strict = matching.rows_from_dot(gaps, authority, matching.STRICT)
         loose = matching.rows_from_dot(stamping.find_gaps(gaps, strict), authority, matching.LOOSE)
-        table.append(strict.unionByName(loose))
+        table.append(strict.unionByName(loose), feed_base=base)
 
-    catch_up(work, "lookup_additions", read_feed(work).writeStream.foreachBatch(add))
-    added = edits.changed(table.read())
+    catch_up(work, "lookup_additions", feed.writeStream.foreachBatch(add))
+    added = table.appended_since(base)
     return added.select(*KEY, "county", "citycode", "citydisplayname", "notes")
 
 
 def stream_place_totals(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Keep the listing count of each place current while listings are added, moved and deleted.
 
-    A log holds the place of every listing version that won, and the place that it left. A batch
-    appends to the log, and the totals then catch up with the part of it that they lack.
+    A log holds the place that each winning version of a listing entered and the one that it left.
+    A batch appends to the log, and the totals then book the part of it that they have not yet.
     """
     work = Workspace(spark, input_dir, warehouse)
     log, totals = work.table("listing_moves"), work.table("live_place_totals")
-    keys = materialize(work.keys())
-
-    def located(versions: DataFrame) -> DataFrame:
-        place = F.when(F.isnotnull("citycode"), F.struct(*PLACE)).alias("place")
-        return stamping.stamp(versions, keys).select("listingid", "modifiedat", "updateid", place)
-
+    feed, keys = _feed_and_keys(work)
     if not log.exists():
-        stored = located(work.read("listings").withColumn("updateid", F.lit(None).cast("bigint")))
-        log.append(stored.withColumn("left", F.lit(None).cast(stored.schema["place"].dataType)))
+        log.append(changes.first_moves(stamping.stamp(work.read("listings"), keys)))
     if not totals.exists():
-        start = log.read(1).select("place.*").dropna().groupBy(*PLACE).agg(
-            F.count("*").alias("listings"), F.lit(0).cast("bigint").alias("net_change"))
-        totals.commit(totals.stage(start), moves=1)
-
-    def apply(updates: DataFrame, _batch_id: int) -> None:
-        latest = stamping.latest_versions(located(updates))
-        known = stamping.latest_versions(log.read().drop("left").join(updates.select("listingid").distinct(), "listingid", "left_semi"))
-        before = known.select("listingid", stamping.version_order().alias("stored"), F.col("place").alias("left"))
-        log.append(latest.join(before, "listingid", "left").where(F.isnull("stored") | (stamping.version_order() > F.col("stored"))).drop("stored"))
-        moves = log.appended_since(totals.version().properties["moves"])
-        steps = moves.select(F.stack(F.lit(2), "place", F.lit(1), "left", F.lit(-1)).alias("place", "step")).dropna()
-        changes = steps.select("place.*", F.col("step").alias("listings"), F.col("step").alias("net_change"))
-        new = totals.read().unionByName(changes).groupBy(*PLACE).agg(F.sum("listings").alias("listings"), F.sum("net_change").alias("net_change"))
-        totals.commit(totals.stage(new.where((F.col("listings") != 0) | (F.col("net_change") != 0))), moves=log.latest)
-
-    catch_up(work, "place_totals", read_feed(work).writeStream.foreachBatch(apply))
+        totals.replace(changes.opening_totals(log.read()), booked=log.latest)
+
+    def book(updates: DataFrame, _batch_id: int) -> None:
+        log.append(changes.next_moves(log.read(), stamping.stamp(updates, keys)))
+        unbooked = log.appended_since(totals.version().properties["booked"])
+        totals.replace(changes.totals_after(totals.read(), unbooked), booked=log.latest)
+
+    catch_up(work, "place_totals", feed.writeStream.foreachBatch(book))
     return totals.read()
