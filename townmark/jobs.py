@@ -19,7 +19,19 @@ from townmark.plans import (
 )
 from townmark.streaming import updates
 
-MODULES = (loads, cascade, upkeep, fixes, releases, audits, history, serving, reports, queues, updates)
+MODULES = (
+    loads,
+    cascade,
+    upkeep,
+    fixes,
+    releases,
+    audits,
+    history,
+    serving,
+    reports,
+    queues,
+    updates,
+)
 
 
 def _is_job(member: object) -> bool:

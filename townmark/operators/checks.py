@@ -124,6 +124,13 @@ def split_minted_pairs(lookup: DataFrame, municipalities: DataFrame) -> DataFram
     return groups.withColumn("codes", F.array_join("codes", ","))
 
 
+def stale_county_city_codes(lookup: DataFrame) -> DataFrame:
+    """Rows whose ``countycitycode`` is not the ``expected`` one. Corrections do not update it."""
+    return lookup.select(
+        *KEY, "citycode", "countycitycode", codes.county_city_code("citycode").alias("expected")
+    ).where(~F.equal_null("countycitycode", "expected"))
+
+
 def minted_sequence_gaps(lookup: DataFrame) -> DataFrame:
     """Holes between minted numbers. They are legal: a reverted code is never given out again."""
     numbers = (

@@ -102,17 +102,22 @@ def fill_county_variants(rows: DataFrame, donors: DataFrame) -> DataFrame:
     return _take_offers(rows, offers, COUNTY, name, "fill_county_variants", note)
 
 
-def _fill_statewide(
-    rows: DataFrame, donors: DataFrame, key: Column, step: str, opening: str
-) -> DataFrame:
-    """Fill from donors anywhere in the state, but never choose between two codes."""
-    offers = (
+def statewide_offers(donors: DataFrame, key: Column) -> DataFrame:
+    """The match keys with exactly one code in their state, and the least county that has it."""
+    return (
         edits.coded(donors)
         .groupBy(key.alias("match_key"), "stateabbr")
         .agg(only_value("citycode").alias("offer"), F.min("county").alias("source"))
+        .where(F.isnotnull("offer"))
     )
+
+
+def _fill_statewide(
+    rows: DataFrame, donors: DataFrame, key: Column, step: str, opening: str
+) -> DataFrame:
+    """Fill from donors anywhere in the state, but never choose between two codes."""
     new_notes = notes.appended(notes.entry(opening, "source"))
-    return _take_offers(rows, offers, ["stateabbr"], key, step, new_notes)
+    return _take_offers(rows, statewide_offers(donors, key), ["stateabbr"], key, step, new_notes)
 
 
 def inherit_statewide(rows: DataFrame, donors: DataFrame) -> DataFrame:

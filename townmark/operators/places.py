@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from townmark.functions import names
+from townmark.functions import codes, names
 from townmark.model import KEY, PLACE
 from townmark.operators.edits import coded
 from townmark.operators.stamping import coded_listings
@@ -38,6 +38,22 @@ def county_shares(resolved: DataFrame, counties: DataFrame) -> DataFrame:
     )
 
 
+def local_codes(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each place on a minted or township code, with its least name, its counties and listings."""
+    is_local = codes.is_minted("citycode") | codes.is_township("citycode")
+    volumes = resolved.where(is_local).groupBy(*PLACE).agg(F.sum("listings").alias("listings"))
+    return (
+        lookup.where(is_local)
+        .groupBy(*PLACE, codes.code_class("citycode").alias("code_class"))
+        .agg(
+            F.min("citynamenorm").alias("citynamenorm"),
+            F.count_distinct("countyfipscode").alias("counties"),
+        )
+        .join(volumes, PLACE, "left")
+        .fillna({"listings": 0})
+    )
+
+
 def dropdown(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
     """One entry per place, named after its busiest spelling.
 

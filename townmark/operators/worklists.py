@@ -234,8 +234,10 @@ def frequent_unresolved_names(stamped: DataFrame, share: float = 0.001) -> DataF
         )
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
+    # Spark cannot combine zero sketches. With a constant group it is never asked to.
     return (
-        sketches.agg(top.alias("top"), F.sum("unresolved").alias("unresolved"))
+        sketches.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("unresolved").alias("unresolved"))
         .select(F.inline("top"), "unresolved")
         .where(F.col("count") >= 0.75 * share * F.col("unresolved"))
         .select(F.json_tuple("item", *NAME).alias(*NAME), F.col("count").alias("listings"))

@@ -119,6 +119,11 @@ def split_minted_pairs(spark: SparkSession, input_dir: str, warehouse=None) -> D
     return Validation(Workspace(spark, input_dir, warehouse)).findings("split_minted_pairs")
 
 
+def stale_county_city_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """Find the rows whose combined county and city code no longer agrees with their code."""
+    return checks.stale_county_city_codes(Workspace(spark, input_dir, warehouse).lookup())
+
+
 def minted_sequence_gaps(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """List the holes that reverted mints left in the sequence. They are no failure."""
     return checks.minted_sequence_gaps(Workspace(spark, input_dir, warehouse).lookup())

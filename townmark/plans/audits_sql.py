@@ -81,6 +81,10 @@ VALIDATE_LOOKUP = " UNION ALL ".join(
     }.items()
 )
 
+STALE_COUNTY_CITY_CODES = f"""
+    SELECT {KEY}, citycode, countycitycode, countyfipscode || citycode AS expected
+    FROM place_lookup WHERE countycitycode IS DISTINCT FROM expected"""
+
 MINTED_SEQUENCE_GAPS = f"""
     SELECT n AS after_number, lead(n) OVER (ORDER BY n) AS before_number,
            before_number - n - 1 AS missing

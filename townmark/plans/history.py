@@ -7,17 +7,44 @@ from pyspark.sql import functions as F
 
 from townmark.concurrency import in_parallel
 from townmark.functions.aggregates import sorted_values
-from townmark.model import KEY
-from townmark.operators import versions
+from townmark.model import KEY, PUBLISHED_COLUMNS
+from townmark.operators import corrections, versions
 from townmark.plans.loads import RESEARCH_QUARANTINE
 from townmark.plans.workspace import LOOKUP, Workspace
 
 
+def publish_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """Close a batch of edits: upper-case the labels, drop the two working columns and back up.
+
+    The combined county and city code goes because grouping by it would split places, and the
+    cross-county flag because nobody knows what it means.
+    """
+    work = Workspace(spark, input_dir, warehouse)
+    label = f"published-{work.fingerprint(LOOKUP)}"
+    published = corrections.upper_case_labels(work.lookup()).select(*PUBLISHED_COLUMNS)
+    with work.lookup_table.replacing(published) as stored:
+        work.backups().save({label: stored})
+    return stored
+
+
+def restore_lookup(
+    spark: SparkSession, input_dir: str, warehouse=None, version: int | None = None
+) -> DataFrame:
+    """Make a backup the working lookup again: the given one, or else the latest.
+
+    A warehouse without backups is restored from the newest dated snapshot among the inputs.
+    """
+    work = Workspace(spark, input_dir, warehouse)
+    backups = work.backups()
+    if version is None and not backups.numbers():
+        return work.store_lookup(versions.latest_snapshot(work.read("lookup_snapshots")))
+    return work.store_lookup(backups.restore(backups.numbers()[-1] if version is None else version))
+
+
 def snapshot_and_restore(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Back up each dated snapshot and then the working lookup, and read all backups back.
 
-    What is backed up already is not saved again. ``Workspace.backups().restore`` reads a single
-    version.
+    What is backed up already is not saved again. ``restore_lookup`` brings back a single version.
     """
     work = Workspace(spark, input_dir, warehouse)
     snapshots, backups = work.read("lookup_snapshots"), work.backups()

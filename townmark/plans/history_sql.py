@@ -1,8 +1,14 @@
 """The results of the jobs about lookup versions, in DuckDB SQL."""
 
-from townmark.plans.common_sql import KEY, LAST_SNAPSHOT, PUBLISHED, only, same
+from townmark.plans.common_sql import KEY, LAST_SNAPSHOT, PUBLISHED, full_upper, only, same
 from townmark.plans.loads_sql import DELIVERY
 
+PUBLISH_LOOKUP = f"""
+    SELECT * REPLACE ({full_upper("citydisplayname")} AS citydisplayname)
+    FROM (SELECT {PUBLISHED} FROM place_lookup)"""
+
+RESTORE_LOOKUP = f"SELECT {PUBLISHED} FROM {LAST_SNAPSHOT}"
+
 SNAPSHOT_AND_RESTORE = f"""
     SELECT (dense_rank() OVER (ORDER BY snapshotdate NULLS LAST))::INTEGER AS version, {PUBLISHED}
     FROM (FROM lookup_snapshots UNION ALL BY NAME FROM place_lookup)"""

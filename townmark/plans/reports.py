@@ -1,8 +1,10 @@
 """Jobs that profile the listings and measure how many of them resolve to a place."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from townmark.operators import counties, coverage, listings, stamping
+from townmark.model import NAME
+from townmark.operators import counties, coverage, listings, matching, places, stamping
 from townmark.plans.workspace import Workspace
 
 
@@ -51,6 +53,21 @@ def code_provenance(spark: SparkSession, input_dir: str, warehouse=None) -> Data
     return coverage.by_provenance(work.lookup(), work.combos())
 
 
+def local_code_register(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """List the codes that exist only here, so that the sources' owners can adopt their places."""
+    work = Workspace(spark, input_dir, warehouse)
+    return places.local_codes(work.lookup(), work.resolved_combos())
+
+
+def statewide_name_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """List the names with a single code in their state, which can be coded without a county."""
+    lookup = Workspace(spark, input_dir, warehouse).lookup()
+    offers = matching.statewide_offers(lookup, F.col("citynamenorm"))
+    return offers.select("stateabbr", "match_key", "offer", "source").toDF(
+        *NAME, "citycode", "county"
+    )
+
+
 def unresolved_breakdown(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Split the unresolved listings by why they are, and by what was ruled about their names."""
     work = Workspace(spark, input_dir, warehouse)

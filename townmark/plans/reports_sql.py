@@ -7,6 +7,7 @@ from townmark.plans.common_sql import (
     COUNTY,
     KEY,
     NAME,
+    PLACE,
     RESOLVED,
     SCOPE_OUTCOME,
     STAMPED,
@@ -84,6 +85,16 @@ CODE_PROVENANCE = f"""
     SELECT code_class, rule, {total("lookup_rows")} AS lookup_rows, {total("listings")} AS listings
     FROM origins LEFT JOIN {COMBOS} c USING ({KEY}) GROUP BY ALL"""
 
+LOCAL_CODE_REGISTER = f"""
+    SELECT p.*, (SELECT count(*) FROM {STAMPED} s WHERE {same(PLACE, "s", "p")}) AS listings
+    FROM (SELECT {PLACE}, if(citycode[1] = 'L', 'minted', 'township') AS code_class,
+                 min(citynamenorm) AS citynamenorm, count(DISTINCT countyfipscode) AS counties
+          FROM place_lookup WHERE citycode[1] IN ('L', 'T') GROUP BY ALL) p"""
+
+STATEWIDE_NAME_CODES = f"""
+    SELECT {NAME}, min(citycode) AS citycode, min(county) AS county FROM place_lookup l
+    WHERE l.citycode IS NOT NULL GROUP BY {NAME} HAVING count(DISTINCT l.citycode) = 1"""
+
 UNRESOLVED_BREAKDOWN = f"""
     SELECT status, ruling, count(*) AS combos, {total("n")} AS listings,
            100 * sum(n) / (SELECT sum(listings) FROM {COMBOS}) AS pct

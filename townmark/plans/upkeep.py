@@ -65,7 +65,7 @@ def mint_incremental(spark: SparkSession, input_dir: str, warehouse=None) -> Dat
     )
     version = table.stage(minting.apply_mint_decisions(lookup, decisions))
     stored = table.rows(version)
-    table.commit(version, **{HIGHEST_MINTED: max(highest, minting.highest_number(stored))})
+    table.commit(version, {HIGHEST_MINTED: max(highest, minting.highest_number(stored))})
     return stored.where(F.isnotnull("action")).select(*KEY, "action", "citycode")
 
 

@@ -19,12 +19,10 @@ class Backups:
     def numbers(self) -> range:
         return range(1, self.table.latest + 1)
 
-    def _stage(self, label: str, lookup: DataFrame) -> Version:
+    def _stage(self, label: str, lookup: DataFrame) -> tuple[Version, dict]:
         written = Observation()
         rows = lookup.select(*PUBLISHED_COLUMNS).observe(written, F.count("*").alias("rows"))
-        version = self.table.stage(rows)
-        version.properties.update(label=label, rows=written.get["rows"])
-        return version
+        return self.table.stage(rows), {"label": label, "rows": written.get["rows"]}
 
     def save(self, lookups: dict[str, DataFrame]) -> None:
         """Back up lookups under their labels, numbered in this order.
@@ -33,8 +31,8 @@ class Backups:
         """
         saved = {self.table.version(number).properties["label"] for number in self.numbers()}
         missing = [partial(self._stage, *item) for item in lookups.items() if item[0] not in saved]
-        for version in in_parallel(self.table.spark, *missing):
-            self.table.commit(version)
+        for version, properties in in_parallel(self.table.spark, *missing):
+            self.table.commit(version, properties)
 
     def restore(self, number: int) -> DataFrame:
         """Read one backup, and nothing else, after checking that all its rows are there."""

@@ -9,7 +9,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from townmark.sources import filesystem
 from townmark.sources.formats import read_files, write_files
 
 
-@dataclass
+@dataclass(frozen=True)
 class Version:
-    """The folders that make up one state of a table, and facts to commit along with them."""
+    """The folders that make up one state of a table, and the facts committed with them."""
 
     folders: list[str]
     schema: dict
@@ -73,10 +73,9 @@ class Table:
         write_files(rows, f"{self.path}/{folder}", file_format, partition_by)
         return Version([folder], rows.schema.jsonValue(), file_format)
 
-    def commit(self, version: Version, **properties) -> None:
-        """Make a staged version the latest, in one step with its properties."""
-        version.properties.update(properties)
-        record = json.dumps(asdict(version))
+    def commit(self, version: Version, properties: dict | None = None) -> None:
+        """Make a staged version the latest, in one step with facts about it."""
+        record = json.dumps(asdict(version) | {"properties": properties or {}})
         filesystem.create_text(self.spark, self._version_file(self.latest + 1), record)
         self.latest += 1
 
@@ -87,21 +86,23 @@ class Table:
         yield self.rows(version)
         self.commit(version)
 
-    def replace(self, rows: DataFrame, file_format: str = "parquet", **properties) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, file_format: str = "parquet", properties: dict | None = None
+    ) -> DataFrame:
         """Commit rows as the whole table and return them as stored."""
         version = self.stage(rows, file_format)
-        self.commit(version, **properties)
+        self.commit(version, properties)
         return self.rows(version)
 
-    def append(self, rows: DataFrame, **properties) -> None:
+    def append(self, rows: DataFrame, properties: dict | None = None) -> None:
         """Commit a version that has these rows besides the present ones, which are not copied."""
         version = self.stage(rows)
         if self.exists():
-            version.folders = self.version().folders + version.folders
-        self.commit(version, **properties)
+            version = replace(version, folders=self.version().folders + version.folders)
+        self.commit(version, properties)
 
     def appended_since(self, number: int) -> DataFrame:
         """The rows appended after an earlier version."""
         version, earlier = self.version(), set(self.version(number).folders)
-        version.folders = [folder for folder in version.folders if folder not in earlier]
-        return self.rows(version)
+        later = [folder for folder in version.folders if folder not in earlier]
+        return self.rows(replace(version, folders=later))

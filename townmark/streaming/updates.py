@@ -91,7 +91,7 @@ def stream_lookup_additions(spark: SparkSession, input_dir: str, warehouse=None)
         gaps = checkpoint(stamping.find_gaps(count_combos(updates), table.read()))
         strict = matching.rows_from_dot(gaps, authority, matching.STRICT)
         loose = matching.rows_from_dot(stamping.find_gaps(gaps, strict), authority, matching.LOOSE)
-        table.append(strict.unionByName(loose), feed_base=base)
+        table.append(strict.unionByName(loose), {"feed_base": base})
 
     catch_up(work, "lookup_additions", feed.writeStream.foreachBatch(add))
     added = table.appended_since(base)
@@ -110,12 +110,13 @@ def stream_place_totals(spark: SparkSession, input_dir: str, warehouse=None) ->
     if not log.exists():
         log.append(changes.first_moves(stamping.stamp(work.read("listings"), keys)))
     if not totals.exists():
-        totals.replace(changes.opening_totals(log.read()), booked=log.latest)
+        totals.replace(changes.opening_totals(log.read()), properties={"booked": log.latest})
 
     def book(updates: DataFrame, _batch_id: int) -> None:
         log.append(changes.next_moves(log.read(), stamping.stamp(updates, keys)))
         unbooked = log.appended_since(totals.version().properties["booked"])
-        totals.replace(changes.totals_after(totals.read(), unbooked), booked=log.latest)
+        current = changes.totals_after(totals.read(), unbooked)
+        totals.replace(current, properties={"booked": log.latest})
 
     catch_up(work, "place_totals", feed.writeStream.foreachBatch(book))
     return totals.read()
