@@ -24,7 +24,7 @@ AWKWARD = [None, "", " ", " 0042 ", "a,b", '"', '""', 'say "hi"', "a\nb", "a\r\n
 def test_every_version_stays_readable(spark, warehouse):
     table = Table(spark, warehouse)
     table.replace(spark.range(2))
-    table.replace(spark.range(5, 6), remark="second")
+    table.replace(spark.range(5, 6), properties={"remark": "second"})
     table.append(spark.range(9, 10))
 
     reopened = Table(spark, warehouse)
