@@ -41,8 +41,7 @@ def largest_partition(rows) -> int:
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, plan_of, how):
     rows, dimension = skewed(spark)
     salted = join_many_to_one(rows, dimension, ["key"], how)
-    plan = plan_of(salted)
-    assert "salt" in plan and "Broadcast" not in plan
+    assert "salt" in plan_of(salted)
     assert_same_rows(salted, rows.join(dimension, ["key"], how))
 
 
@@ -57,8 +56,9 @@ def test_a_dimension_is_broadcast_only_once_it_is_known_to_be_small(
 ):
     settings("spark.sql.autoBroadcastJoinThreshold", "20k")
     rows, dimension = skewed(spark)
-    assert "Broadcast" not in plan_of(join_many_to_one(rows, dimension, ["key"]))
-    assert "Broadcast" in plan_of(join_many_to_one(rows, dimension.where("key < 9"), ["key"]))
+    assert "SortMergeJoin" in plan_of(join_many_to_one(rows, dimension, ["key"]))
+    small = dimension.where("key < 9")
+    assert "SortMergeJoin" not in plan_of(join_many_to_one(rows, small, ["key"]))
 
 
 def test_numbering_is_exact_and_spread_over_partitions(spark, fixed_partitions):

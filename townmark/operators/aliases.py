@@ -34,8 +34,8 @@ def fold_alias_rows(gaps: DataFrame, lookup: DataFrame) -> DataFrame:
     """New lookup rows for the gaps whose loose key has exactly one code in their county."""
     key = names.loose_key("citynamenorm").alias("match_key")
     matched = (
-        gaps.where(names.has_letter("citynamenorm"))
-        .select(*KEY, key)
+        gaps.select(*KEY, key)
+        .where(names.has_letter("match_key"))
         .join(_with_one_code(_holdings(lookup, key, *COUNTY)), ["match_key", *COUNTY])
         .withColumn("county", F.col("model.county"))
     )

@@ -1,9 +1,9 @@
 """Joining raw rows, among which one key may be very common, to a table with one row per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townmark.sources.scratch import materialize
+from townmark.sources.scratch import checkpoint, materialize
 
 # Rows this small take one task a moment, however they are distributed.
 ONE_TASK_BYTES = 4 << 20
@@ -11,6 +11,9 @@ ONE_TASK_BYTES = 4 << 20
 # The sample only decides which keys get salted. Every row is joined, whatever it finds.
 HOT_KEY_SAMPLE = 0.01
 
+# A hot key is cut into pieces so small that this many of them fill one shuffle partition.
+PIECES_PER_PARTITION = 8
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate: from file sizes for scans and aggregates, far too high after joins."""
@@ -21,39 +24,37 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_key_hashes(rows: DataFrame, on: list[str], partitions: int) -> list[int]:
-    """Hashes of the keys that fill half a shuffle partition or more, so at most two for each."""
-    most = 2 * partitions
-    counts = (
-        rows.select(*on)
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .rollup(F.xxhash64(*on))
-        .count()
-        .orderBy(F.desc("count"))
-        .take(most + 1)
-    )
-    sampled = max((count for _, count in counts), default=0)
-    return [key for key, count in counts if key is not None and count * most >= sampled]
+def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The ``key_hash`` of each key that is too common, and into how many ``pieces`` to cut it.
+
+    Each such key has more than a piece's share of the rows. So there are fewer of them than
+    pieces in all, however large the data is.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*on).alias("key_hash")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    pieces = F.ceil(share * partitions * PIECES_PER_PARTITION).alias("pieces")
+    return checkpoint(counts.select("key_hash", pieces).where(F.col("pieces") > 1))
 
 
 def _salted_join(
-    rows: DataFrame, dimension: DataFrame, on: list[str], how: str, like: DataFrame
+    rows: DataFrame, dimension: DataFrame, on: list[str], how: str, hot_keys: DataFrame
 ) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_key_hashes(like, on, partitions)
-    if not hot_hashes:
-        return rows.join(dimension, on, how)
-    is_hot = F.xxhash64(*on).isin(hot_hashes)
-    # The salt is the row's input partition: unlike a random number it is the same when a lost
-    # task is rerun, and unlike a hash of the row it also parts exact copies.
-    salts = 4 * partitions
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("salt", salt)
-        .join(dimension.withColumn("salt", every_salt), [*on, "salt"], how)
-        .drop("salt")
-    )
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return (
+            side.withColumn("key_hash", F.xxhash64(*on))
+            .join(F.broadcast(hot_keys), "key_hash", "left")
+            .select(*side.columns, salt.alias("salt"))
+        )
+
+    pieces = F.coalesce("pieces", F.lit(1))
+    # The salt comes from the row's input partition: unlike a random number it is the same when a
+    # lost task is rerun, and unlike a hash of the row it also parts exact copies.
+    one_salt = F.spark_partition_id() % pieces
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    joined = salted(rows, one_salt).join(salted(dimension, every_salt), [*on, "salt"], how)
+    return joined.drop("salt")
 
 
 def join_many_to_one(
@@ -67,7 +68,7 @@ def join_many_to_one(
 
     The dimension is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``, by
     estimate or else by its size once written. Beyond that the join is shuffled, with the hot
-    keys' rows spread over all partitions and only their dimension rows repeated.
+    keys' rows spread over many partitions and only their dimension rows repeated.
 
     A stream cannot be measured, so it needs ``like``: static rows with similar keys.
     """
@@ -77,7 +78,7 @@ def join_many_to_one(
             return rows.join(dimension, on, how)
         dimension = materialize(dimension)
         if not _fits_broadcast(dimension):
-            return _salted_join(rows, dimension, on, how, like)
+            return _salted_join(rows, dimension, on, how, _hot_keys(like, on))
     return rows.join(F.broadcast(dimension), on, how)
 
 

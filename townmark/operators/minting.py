@@ -25,7 +25,7 @@ def highest_number(lookup: DataFrame) -> int:
 
 def _waiting(lookup: DataFrame, rulings: DataFrame, columns: list[str]) -> DataFrame:
     """The distinct uncoded names or keys that a ruling approves. Junk is kept out by omission."""
-    approved = rulings.where(F.col("ruling") == "mint")
+    approved = rulings.where(F.col("ruling") == "mint").select(*NAME).distinct()
     return edits.uncoded(lookup).select(*columns).distinct().join(approved, NAME, "left_semi")
 
 

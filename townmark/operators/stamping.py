@@ -35,7 +35,7 @@ def resolve_combos(combos: DataFrame, keys: DataFrame) -> DataFrame:
 
 def find_gaps(combos: DataFrame, lookup: DataFrame) -> DataFrame:
     """The combos that have no lookup row. An uncoded row is not a gap."""
-    return combos.join(lookup, KEY, "left_anti")
+    return combos.join(lookup.select(*KEY).distinct(), KEY, "left_anti")
 
 
 def stamp(listings: DataFrame, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:

@@ -141,7 +141,7 @@ def mint_candidates(lookup: DataFrame, combos: DataFrame, rulings: DataFrame) ->
         .join(combos, KEY, "left")
         .groupBy(*NAME)
         .agg(F.count("*").alias("counties"), F.sum("listings").alias("listings"))
-        .join(rulings, NAME, "left_anti")
+        .join(rulings.select(*NAME).distinct(), NAME, "left_anti")
         .join(held, NAME, "left")
         .fillna(0)
     )

@@ -1,6 +1,6 @@
 """Jobs that check the lookup. None of them changes it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,76 +10,52 @@ from townmark.concurrency import in_parallel
 from townmark.operators import checks, geography, minting
 from townmark.plans.workspace import Workspace
 
-CHECKS = (
-    "duplicate_lookup_keys",
-    "wrong_merges",
-    "minted_code_collisions",
-    "unconfirmed_township_splits",
-    "inherit_conflicts",
-    "wrong_splits",
-    "split_minted_pairs",
-)
+VALIDATION = "validation"
 
 
-class Validation:
-    """The checks of the validation suite on one lookup, by default the working one.
+def _suite(work: Workspace, lookup: DataFrame, deliberate: DataFrame) -> dict[str, Callable]:
+    """The validation suite. A check opens its further inputs only when it is called."""
+    return {
+        "duplicate_lookup_keys": lambda: checks.duplicate_keys(lookup),
+        "wrong_merges": lambda: checks.wrong_merges(lookup),
+        "minted_code_collisions": lambda: checks.minted_collisions(lookup, deliberate),
+        "unconfirmed_township_splits": lambda: checks.unconfirmed_township_splits(
+            lookup, work.municipalities()
+        ),
+        "inherit_conflicts": lambda: checks.inherit_conflicts(lookup, work.authority()),
+        "wrong_splits": lambda: checks.wrong_splits(lookup, work.read("county_adjacency")),
+        "split_minted_pairs": lambda: checks.split_minted_pairs(lookup, work.municipalities()),
+    }
 
-    ``deliberate`` are the minted codes that may have several names. By default they are those of
-    the homonym fixes, which is right until the codes are renumbered.
+
+def validate(
+    work: Workspace, lookup: DataFrame, deliberate: DataFrame, only: Sequence[str] = ()
+) -> DataFrame:
+    """Run the suite, or only some of it. Stores the findings, and a record that it also returns.
+
+    ``deliberate`` are the minted codes that may have several names.
     """
+    suite = _suite(work, lookup, deliberate)
 
-    def __init__(
-        self, work: Workspace, lookup: DataFrame | None = None, deliberate: DataFrame | None = None
-    ):
-        self.work = work
-        self.lookup = work.lookup() if lookup is None else lookup
-        self.deliberate = deliberate
-
-    def _deliberate_codes(self) -> DataFrame:
-        if self.deliberate is not None:
-            return self.deliberate
-        return minting.deliberate_codes(self.work.read("manual_fixes"))
-
-    def findings(self, check: str) -> DataFrame:
-        """The rows that offend one check. Only the inputs of that check are opened."""
-        work, lookup = self.work, self.lookup
-        match check:
-            case "duplicate_lookup_keys":
-                return checks.duplicate_keys(lookup)
-            case "wrong_merges":
-                return checks.wrong_merges(lookup)
-            case "minted_code_collisions":
-                return checks.minted_collisions(lookup, self._deliberate_codes())
-            case "unconfirmed_township_splits":
-                return checks.unconfirmed_township_splits(lookup, work.municipalities())
-            case "inherit_conflicts":
-                return checks.inherit_conflicts(lookup, work.authority())
-            case "wrong_splits":
-                return checks.wrong_splits(lookup, work.read("county_adjacency"))
-            case "split_minted_pairs":
-                return checks.split_minted_pairs(lookup, work.municipalities())
-        raise ValueError(f"there is no check named {check}")
-
-    def _store_findings(self, check: str) -> DataFrame:
-        stored = self.work.store(f"findings/{check}", self.findings(check))
+    def store_and_count(check: str) -> DataFrame:
+        stored = work.store(f"findings/{check}", suite[check]())
         return stored.agg(F.lit(check).alias("check_name"), F.count("*").alias("findings"))
 
-    def record(self, names: Sequence[str] = CHECKS) -> DataFrame:
-        """Store the findings of the checks and a record of the run, and return that record."""
-        tasks = [partial(self._store_findings, check) for check in names]
-        counts = reduce(DataFrame.union, in_parallel(self.work.spark, *tasks))
-        results = counts.withColumn("passed", F.col("findings") == 0)
-        run = results.agg(
-            F.current_timestamp().alias("checked_at"),
-            F.bool_and("passed").alias("passed"),
-            F.sort_array(F.collect_list(F.struct(*results.columns))).alias("checks"),
-        )
-        return self.work.store("validation", run)
+    counts = in_parallel(work.spark, *(partial(store_and_count, check) for check in only or suite))
+    results = reduce(DataFrame.union, counts).withColumn("passed", F.col("findings") == 0)
+    record = results.agg(
+        F.current_timestamp().alias("checked_at"),
+        F.bool_and("passed").alias("passed"),
+        F.sort_array(F.collect_list(F.struct(*results.columns))).alias("checks"),
+    )
+    return work.store(VALIDATION, record)
 
 
 def validate_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Run all seven checks, store their findings and the verdict, and return one row per check."""
-    return Validation(Workspace(spark, input_dir, warehouse)).record().select(F.inline("checks"))
+    work = Workspace(spark, input_dir, warehouse)
+    deliberate = minting.deliberate_codes(work.read("manual_fixes"))
+    return validate(work, work.lookup(), deliberate).select(F.inline("checks"))
 
 
 def duplicate_lookup_keys(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -90,33 +66,38 @@ def duplicate_lookup_keys(spark: SparkSession, input_dir: str, warehouse=None) -
 
 def wrong_merges(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the places whose names differ by more than typography."""
-    return Validation(Workspace(spark, input_dir, warehouse)).findings("wrong_merges")
+    return checks.wrong_merges(Workspace(spark, input_dir, warehouse).lookup())
 
 
 def minted_code_collisions(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the minted codes that several names share without a fix saying so."""
-    return Validation(Workspace(spark, input_dir, warehouse)).findings("minted_code_collisions")
+    work = Workspace(spark, input_dir, warehouse)
+    deliberate = minting.deliberate_codes(work.read("manual_fixes"))
+    return checks.minted_collisions(work.lookup(), deliberate)
 
 
 def unconfirmed_township_splits(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the township splits for which the census has no second municipality."""
     work = Workspace(spark, input_dir, warehouse)
-    return Validation(work).findings("unconfirmed_township_splits")
+    return checks.unconfirmed_township_splits(work.lookup(), work.municipalities())
 
 
 def inherit_conflicts(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the inherited codes that the DOT file contradicts."""
-    return Validation(Workspace(spark, input_dir, warehouse)).findings("inherit_conflicts")
+    work = Workspace(spark, input_dir, warehouse)
+    return checks.inherit_conflicts(work.lookup(), work.authority())
 
 
 def wrong_splits(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the names that have different codes on the two sides of a county border."""
-    return Validation(Workspace(spark, input_dir, warehouse)).findings("wrong_splits")
+    work = Workspace(spark, input_dir, warehouse)
+    return checks.wrong_splits(work.lookup(), work.read("county_adjacency"))
 
 
 def split_minted_pairs(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the townships that were minted once with their suffix and once without."""
-    return Validation(Workspace(spark, input_dir, warehouse)).findings("split_minted_pairs")
+    work = Workspace(spark, input_dir, warehouse)
+    return checks.split_minted_pairs(work.lookup(), work.municipalities())
 
 
 def stale_county_city_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from townmark.model import AMBIGUOUS, KEY, PUBLISHED_COLUMNS, IntegrityError
 from townmark.operators import corrections, edits, minting, stamping
-from townmark.plans.audits import CHECKS, Validation
+from townmark.plans.audits import validate
 from townmark.plans.runs import Run, StagedLookup
 from townmark.plans.workspace import LOOKUP, Workspace
 
@@ -13,7 +13,12 @@ CODE_MAP = "minted_code_map"
 MOVED_COLUMNS = [*KEY, "old_code", "citycode"]
 
 # The checks for what a correction can break.
-CORRECTION_CHECKS = CHECKS[:4]
+CORRECTION_CHECKS = (
+    "duplicate_lookup_keys",
+    "wrong_merges",
+    "minted_code_collisions",
+    "unconfirmed_township_splits",
+)
 
 
 def correct(work: Workspace, run: Run, lookup: DataFrame) -> tuple[StagedLookup, DataFrame]:
@@ -45,7 +50,7 @@ def apply_manual_fixes(spark: SparkSession, input_dir: str, warehouse=None) -> D
     run = work.run("apply_manual_fixes", LOOKUP, "manual_fixes", "census_subdivisions")
     corrected, deliberate = correct(work, run, work.lookup())
     with work.lookup_table.replacing(corrections.upper_case_labels(corrected.whole())) as stored:
-        Validation(work, stored, deliberate).record(CORRECTION_CHECKS)
+        validate(work, stored, deliberate, only=CORRECTION_CHECKS)
     return stored.select(*PUBLISHED_COLUMNS)
 
 

@@ -64,7 +64,8 @@ def lookup_version_diff(spark: SparkSession, input_dir: str, warehouse=None) ->
     work = Workspace(spark, input_dir, warehouse)
     snapshot = versions.latest_snapshot(work.read("lookup_snapshots"))
     differences = versions.diff(snapshot, work.lookup())
-    return work.store("reports/lookup_changes", differences.orderBy(*KEY, F.desc("side")))
+    ordered = differences.orderBy(*KEY, F.desc("side"), *PUBLISHED_COLUMNS[len(KEY) :])
+    return work.store("reports/lookup_changes", ordered)
 
 
 def lookup_code_history(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:

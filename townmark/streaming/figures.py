@@ -17,14 +17,16 @@ def daily_coverage(stamped: DataFrame) -> DataFrame:
     modified = F.unix_micros("modifiedat")
     day = F.date_from_unix_date(F.floor(modified / MICROS_PER_DAY).cast("int"))
     is_late = F.unix_micros("receivedat") - modified > MICROS_PER_DAY
+    partner = F.col("listingsourcebusinesspartner").alias("partner")
     return (
         stamped.where(F.col("status") != OUT_OF_SCOPE)
+        .select("updateid", day.alias("day"), partner, "citycode", is_late.alias("is_late"))
         .dropDuplicates(["updateid"])
-        .groupBy(day.alias("day"), F.col("listingsourcebusinesspartner").alias("partner"))
+        .groupBy("day", "partner")
         .agg(
             F.count("*").alias("updates"),
             F.count("citycode").alias("coded_updates"),
-            F.count_if(is_late).alias("late_updates"),
+            F.count_if("is_late").alias("late_updates"),
         )
         .withColumn("coverage_pct", percent("coded_updates", "updates"))
     )
