@@ -10,6 +10,7 @@ from townmark.functions import codes, names, notes
 from townmark.model import CODED, COUNTY, KEY, NAME
 from townmark.operators.edits import coded
 from townmark.operators.listings import scoped
+from townmark.operators.sizing import never_broadcast
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -156,12 +157,12 @@ def _after_each_rule(rows: DataFrame, typed: str) -> DataFrame:
 def by_normalization_rule(listings: DataFrame, authority: DataFrame) -> DataFrame:
     """How many listings match the authority directly as the rules are switched on one by one."""
     spellings = scoped(listings).groupBy(*COUNTY, "postalcity").count()
-    form = [*COUNTY, "rule_no", "form"]
+    form = ["form", "rule_no", *COUNTY]
     official = _after_each_rule(authority.select(*COUNTY, "cityname").distinct(), "cityname")
     numbers = range(len(_NORMALIZATION_RULES) + 1)
     totals = (
         _after_each_rule(spellings, "postalcity")
-        .join(official, form, "left_semi")
+        .join(never_broadcast(official), form, "left_semi")
         .agg(F.array(*(_total("count", F.col("rule_no") == n) for n in numbers)).alias("totals"))
     )
     return _gains(totals, "totals", "rule_no", "matched_listings")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from townmark.operators.sizing import estimated_bytes, fits_broadcast
 from townmark.sources.scratch import checkpoint, materialize
 
 # Rows this small take one task a moment, however they are distributed.
@@ -15,15 +16,6 @@ HOT_KEY_SAMPLE = 0.01
 PIECES_PER_PARTITION = 8
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate: from file sizes for scans and aggregates, far too high after joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The ``key_hash`` of each key that is too common, and into how many ``pieces`` to cut it.
 
@@ -73,11 +65,11 @@ def join_many_to_one(
     A stream cannot be measured, so it needs ``like``: static rows with similar keys.
     """
     like = rows if like is None else like
-    if not _fits_broadcast(dimension):
-        if _estimated_bytes(like) <= ONE_TASK_BYTES:
+    if not fits_broadcast(dimension):
+        if estimated_bytes(like) <= ONE_TASK_BYTES:
             return rows.join(dimension, on, how)
         dimension = materialize(dimension)
-        if not _fits_broadcast(dimension):
+        if not fits_broadcast(dimension):
             return _salted_join(rows, dimension, on, how, _hot_keys(like, on))
     return rows.join(F.broadcast(dimension), on, how)
 

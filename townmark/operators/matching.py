@@ -132,16 +132,27 @@ def fill_state_variants(rows: DataFrame, donors: DataFrame) -> DataFrame:
     return _fill_statewide(rows, donors, key, "fill_state_variants", f"{notes.STATE_VARIANT} ->")
 
 
+def _sharing_a_key(source: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The source rows that are among the wanted in area and ``match_key``."""
+    keyed = source.withColumn("match_key", key)
+    return join_many_to_one(keyed, wanted.distinct(), wanted.columns, "left_semi").drop("match_key")
+
+
 def relevant_donors(donors: DataFrame, rows: DataFrame) -> DataFrame:
     """A small part of the donors that has all those the three rules above could use for the rows.
 
     Those rules' folds only ever delete spaces and some letters, so names that they can match are
     equal once all of these are deleted.
     """
-    family = F.translate("citynamenorm", FOLDED_AWAY, "").alias("family")
-    wanted = edits.uncoded(rows).select("stateabbr", family).distinct()
-    related = join_many_to_one(donors.select("*", family), wanted, wanted.columns, "left_semi")
-    return related.drop("family")
+    family = F.translate("citynamenorm", FOLDED_AWAY, "")
+    wanted = rows.select(family.alias("match_key"), "stateabbr")
+    return _sharing_a_key(donors.select(*KEY, "county", "citycode"), family, wanted)
+
+
+def relevant_authority(authority: DataFrame, rows: DataFrame) -> DataFrame:
+    """The authority rows that match one of the rows loosely, which includes all strict matches."""
+    wanted = rows.select(LOOSE.name_key("citynamenorm").alias("match_key"), *COUNTY)
+    return _sharing_a_key(authority, LOOSE.authority_key("citynamenorm"), wanted)
 
 
 def fill_from_dot(rows: DataFrame, authority: DataFrame, match: DotMatch = STRICT) -> DataFrame:

@@ -7,10 +7,14 @@ from townmark.functions import codes, names
 from townmark.model import KEY, PLACE
 from townmark.operators.edits import coded
 from townmark.operators.stamping import coded_listings
+from townmark.sources.scratch import checkpoint
 
 # Quartiles are off by at most one thousandth of a place's listings, in rank.
 QUANTILE_ACCURACY = 1000
 
+# A place, for grouping by sorting. Spark sorts fastest when the first column tells rows apart.
+CODE_FIRST = ["citycode", "stateabbr"]
+
 
 def totals(resolved: DataFrame) -> DataFrame:
     """Listings per place, and how many counties and spellings they come from."""
@@ -61,7 +65,7 @@ def dropdown(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
     every label would make the common case ugly.
     """
     lead = F.struct(-F.col("listings"), "citynamenorm", "countyfipscode", "county")
-    entries = (
+    entries = checkpoint(
         coded(lookup)
         .groupBy(*KEY, "citycode")
         .agg(F.min("county").alias("county"))
@@ -118,7 +122,6 @@ def monthly_market(listings: DataFrame, keys: DataFrame) -> DataFrame:
     count. The busiest market is thus as large as its list of distinct prices, and that list is
     streamed, not held in memory.
     """
-    market = [*PLACE, "month"]
     price = F.when(F.col("listprice") > 0, F.col("listprice"))
     prices = (
         coded_listings(listings.where(F.isnotnull("listdate")), keys)
@@ -126,7 +129,7 @@ def monthly_market(listings: DataFrame, keys: DataFrame) -> DataFrame:
         .count()
         .withColumn("priced", F.nvl2("price", "count", F.lit(0)))
     )
-    whole_market = Window.partitionBy(*market).orderBy("price")
+    whole_market = Window.partitionBy(*CODE_FIRST, "month").orderBy("price")
     ranked = prices.withColumns(
         {
             "up_to": F.sum("priced").over(whole_market.rowsBetween(Window.unboundedPreceding, 0)),
@@ -137,7 +140,7 @@ def monthly_market(listings: DataFrame, keys: DataFrame) -> DataFrame:
     )
     lower = F.min(F.when(2 * F.col("up_to") >= F.col("all"), F.col("price")))
     upper = F.min(F.when(2 * F.col("up_to") > F.col("all"), F.col("price")))
-    return ranked.groupBy(*market).agg(
+    return ranked.groupBy(*PLACE, "month").agg(
         F.sum("count").alias("listings"),
         F.sum("priced").alias("priced_listings"),
         ((lower.cast("double") + upper) / 2).alias("median_price"),
@@ -149,9 +152,8 @@ def price_quartiles(listings: DataFrame, keys: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("listprice", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
         coded_listings(listings.where(F.col("listprice") > 0), keys)
-        .groupBy(*PLACE)
-        .agg(
-            F.count("*").alias("priced_listings"),
-            *(quartiles[index].alias(name) for index, name in enumerate(("p25", "p50", "p75"))),
-        )
+        .groupBy(*CODE_FIRST)
+        .agg(F.count("*").alias("priced_listings"), quartiles.alias("quartiles"))
+        .select(*PLACE, "priced_listings", *(F.get("quartiles", index) for index in range(3)))
+        .toDF(*PLACE, "priced_listings", "p25", "p50", "p75")
     )

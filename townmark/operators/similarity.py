@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.functions import names
+from townmark.operators.sizing import never_broadcast
 
 # Fewer letters than this begin too many names to count as an abbreviation of one.
 SHORTEST_ABBREVIATION = 5
@@ -39,7 +40,7 @@ def one_edit_away(rows: DataFrame, known: DataFrame, area: list[str]) -> DataFra
     short_enough = rows.where(F.length("citynamenorm") <= _longest(known) + 1)
     return (
         _with_deletions(short_enough.select(*area, "citynamenorm"), "citynamenorm")
-        .join(_with_deletions(known, "targetname"), [*area, "remainder"])
+        .join(never_broadcast(_with_deletions(known, "targetname")), ["remainder", *area])
         .where(F.levenshtein("citynamenorm", "targetname", 1) == 1)
         .groupBy(*area, "citynamenorm")
         .agg(F.min("targetname").alias("nearest_name"))

@@ -28,6 +28,12 @@ LOOKUP_RULES = {
 STEPS = (*LOOKUP_RULES, STRICT.fill_step, STRICT.insert_step, LOOSE.fill_step, LOOSE.insert_step)
 
 
+def _donors(run: Run, lookup: StagedLookup) -> DataFrame:
+    """The settled rows that bear on an uncoded one, so that no rule has to group all the others."""
+    uncoded = edits.uncoded(lookup.working)
+    return run.stage("donors", matching.relevant_donors, lookup.settled, uncoded)
+
+
 def _apply_lookup_rules(run: Run, lookup: StagedLookup, donors: DataFrame) -> StagedLookup:
     """Each rule takes codes from the donors and from the rows that earlier rules filled."""
     for step, rule in LOOKUP_RULES.items():
@@ -36,8 +42,12 @@ def _apply_lookup_rules(run: Run, lookup: StagedLookup, donors: DataFrame) -> St
 
 
 def _fill_rows(run: Run, lookup: DataFrame, authority: DataFrame) -> StagedLookup:
-    staged = StagedLookup(edits.coded(lookup), edits.uncoded(lookup))
-    staged = _apply_lookup_rules(run, staged, staged.settled)
+    start = StagedLookup(edits.coded(lookup), edits.uncoded(lookup))
+    staged, authority = in_parallel(
+        run.spark,
+        lambda: _apply_lookup_rules(run, start, _donors(run, start)),
+        lambda: run.stage("authority", matching.relevant_authority, authority, start.working),
+    )
     for match in (STRICT, LOOSE):
         staged = staged.after(run, match.fill_step, matching.fill_from_dot, authority, match)
     return staged
@@ -101,7 +111,7 @@ def apply_codes_to_fixpoint(spark: SparkSession, input_dir: str, warehouse=None)
 
     start = work.lookup().withColumn("pass_no", F.lit(None).cast("int"))
     lookup = run_cascade(run.part("pass-1"), start, work.authority(), work.combos())
-    donors = run.stage("donors", matching.relevant_donors, lookup.settled, lookup.working)
+    donors = _donors(run, lookup)
     pass_no = 1
     while pass_no == 1 or not lookup.working.where(just_changed).isEmpty():
         lookup = lookup._replace(working=numbered(lookup.working, pass_no))

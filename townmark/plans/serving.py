@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from townmark.concurrency import in_parallel
 from townmark.model import IntegrityError
 from townmark.operators import changes, places, stamping, versions
+from townmark.operators.sizing import spread_if_small
 from townmark.plans.workspace import Workspace
 
 SERVING = "stamped_listings"
@@ -50,7 +51,8 @@ class ServingTable:
     def build(self, lookup: DataFrame) -> None:
         """Replace the table by the input listings, as this lookup stamps them."""
         listings = changes.as_stored(self.work.read("listings"))
-        self.replace(stamping.stamp(listings, stamping.resolve_keys(lookup)), listings)
+        keys = stamping.resolve_keys(lookup)
+        self.replace(stamping.stamp(spread_if_small(listings, "listingid"), keys), listings)
 
 
 def stamp_listings(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from townmark.concurrency import in_parallel
 from townmark.model import KEY
 from townmark.operators import changes, matching, stamping
+from townmark.operators.joins import join_many_to_one
 from townmark.operators.listings import count_combos
 from townmark.plans.workspace import Workspace
 from townmark.sources.scratch import checkpoint, materialize
@@ -71,6 +72,16 @@ def stream_gap_worklist(spark: SparkSession, input_dir: str, warehouse=None) ->
     return _stored(table, gaps)
 
 
+def _rows_for_new_combos(updates: DataFrame, lookup: DataFrame, authority: DataFrame) -> DataFrame:
+    """Both large tables are first narrowed to the batch's combos, so neither is shuffled for it."""
+    combos = checkpoint(count_combos(updates))
+    gaps = checkpoint(stamping.find_gaps(combos, join_many_to_one(lookup, combos, KEY, "left_semi")))
+    authority = matching.relevant_authority(authority, gaps)
+    strict = matching.rows_from_dot(gaps, authority, matching.STRICT)
+    loose = matching.rows_from_dot(stamping.find_gaps(gaps, strict), authority, matching.LOOSE)
+    return strict.unionByName(loose)
+
+
 def stream_lookup_additions(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Add lookup rows for new spellings in the feed that the DOT file covers, strictly or loosely.
 
@@ -88,10 +99,7 @@ def stream_lookup_additions(spark: SparkSession, input_dir: str, warehouse=None)
     base = table.version().properties.get("feed_base", table.latest)
 
     def add(updates: DataFrame, _batch_id: int) -> None:
-        gaps = checkpoint(stamping.find_gaps(count_combos(updates), table.read()))
-        strict = matching.rows_from_dot(gaps, authority, matching.STRICT)
-        loose = matching.rows_from_dot(stamping.find_gaps(gaps, strict), authority, matching.LOOSE)
-        table.append(strict.unionByName(loose), {"feed_base": base})
+        table.append(_rows_for_new_combos(updates, table.read(), authority), {"feed_base": base})
 
     catch_up(work, "lookup_additions", feed.writeStream.foreachBatch(add))
     added = table.appended_since(base)
