@@ -22,15 +22,13 @@ def connect(input_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def bag(table: pa.Table | DataFrame) -> Counter:
+def _comparable(value):
+    return float(f"{value:.10g}") if isinstance(value, float) else value
+
+
+def _bag(table: pa.Table) -> Counter:
     """The rows with their multiplicity. Floats are cut to ten significant digits."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    columns = [
-        [float(f"{value:.10g}") if isinstance(value, float) else value for value in column.to_pylist()]
-        for column in table.columns
-    ]
-    return Counter(zip(*columns))
+    return Counter(zip(*(map(_comparable, column.to_pylist()) for column in table.columns)))
 
 
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
@@ -41,6 +39,6 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     """The same columns of the same types in the same order, and the same rows as often."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _shape(actual) == _shape(expected), f"{_shape(actual)} is not {_shape(expected)}"
-    found, wanted = bag(actual), bag(expected)
+    found, wanted = _bag(actual), _bag(expected)
     extra, missing = list((found - wanted).items()), list((wanted - found).items())
     assert not extra and not missing, f"unexpected: {extra[:3]}, missing: {missing[:3]}"

@@ -17,6 +17,7 @@ from townmark.sources.tables import Table
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", "1000")

@@ -14,7 +14,7 @@ STATES = {"AA": range(1, 6), "BB": range(6, 9)}
 STEMS = ["ABEL", "BROOK", "CEDARVALE", "FAIRMOUNT HILL", "WEST END", "MC ABEL", "ABEL BROOK", "ELM"]
 PREFIXES = ["", "", "", "", "SAINT ", "ST ", "MOUNT ", "MT "]
 SUFFIXES = [""] * 7 + [" TWP", " TOWNSHIP"] * 2 + [" BORO", " BOROUGH", " HGTS", " HEIGHTS"]
-ODD_NAMES = ["", " ", " ABEL", "ABEL ", "WESAINT END", "ABEL BORO TWP", "TOWNSHIP", " TWP", "CEDARV"]
+ODD_NAMES = ["", " ", " ABEL", "ABEL ", "WESAINT END", "ABEL BORO TWP", "TWP", " TWP", "CEDARV"]
 COUNTY_NAMES = ["St. Abel's", "Brook", "Mount Elm", "Fen", "Fen", "Brook", "Glen", "Heath"]
 CODES = ["0001", "0002", "0003", "10000", "L0001", "L0002", "L0007", "L10000", "T0001"]
 ODD_CODES = ["L", "Lx", "L007", "L" + "9" * 19, "12", "0001\n", "", "Not Found", "١٢٣٤"]
@@ -44,7 +44,8 @@ class World(Random):
 
     def typed(self, name: str) -> str | None:
         damaged = [f" {name}  ", f"12 {name}", f"{name},\t", name.replace(" ", " - "), f"{name}ß é"]
-        return self.sometimes(self.choice([name, name.title()]), *damaged, f"{name} " * 150, rate=0.3)
+        pasted = f"{name} " * 150
+        return self.sometimes(self.choice([name, name.title()]), *damaged, pasted, rate=0.3)
 
     def code(self, name: str) -> str:
         usual = CODES[sum(stem in name for stem in STEMS[: len(name) % 2 + 4]) * 2 % len(CODES)]

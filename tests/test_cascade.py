@@ -77,7 +77,8 @@ def test_fixpoint_equals_repeating_the_whole_cascade(spark, tangled_dir):
         changes.append(database.sql(common_sql.changes(columns)).to_arrow_table())
         if changes[-1].num_rows == 0:
             break
-        database.execute("CREATE OR REPLACE TABLE before AS SELECT * EXCLUDE (step, old_code) FROM lookup")
+        unmarked = "SELECT * EXCLUDE (step, old_code) FROM lookup"
+        database.execute(f"CREATE OR REPLACE TABLE before AS {unmarked}")
 
     assert number > 2
     assert_same_rows(cascade.apply_codes_to_fixpoint(spark, tangled_dir), pa.concat_tables(changes))

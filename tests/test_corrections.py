@@ -16,9 +16,9 @@ def test_a_township_is_split_only_with_a_fix_and_a_namesake(spark, inputs):
         manual_fixes=[fix(1, "township", names[0]), fix(2, "township", names[1])],
         census_subdivisions=[municipality(name) for name in [*census, "Elm township", "Elm city"]],
     )
-    assert values(fixes.split_townships(spark, folder), "citycode", "citydisplayname", "notes") == [
-        ("T0042", "MOUNT ABEL TOWNSHIP (SHIRE 1, AA)", "minted: township split from 0042 per Census")
-    ]
+    (split,) = fixes.split_townships(spark, folder).collect()
+    assert (split.citycode, split.citydisplayname) == ("T0042", "MOUNT ABEL TOWNSHIP (SHIRE 1, AA)")
+    assert split.notes == "minted: township split from 0042 per Census"
 
 
 def test_the_earliest_homonym_fix_wins_whether_by_name_or_by_code(spark, inputs):

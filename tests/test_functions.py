@@ -71,7 +71,7 @@ def test_only_well_formed_minted_codes_have_a_number(spark):
 
 def test_only_null_notes_get_no_separator(spark):
     lookup = frame(spark, "place_lookup", *(row("A", notes=text) for text in (None, "", "old")))
-    added = lookup.withColumn("notes", notes.appended(F.lit("new")))
+    added = lookup.withColumn("notes", notes.appended("new"))
     assert values(added, "notes") == [" | new", "new", "old | new"]
 
 

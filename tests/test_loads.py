@@ -2,7 +2,7 @@
 
 from tests.building import municipality, row, values
 from townmark.plans import loads
-from townmark.plans.workspace import Workspace
+from townmark.plans.workspace import DOT_QUARANTINE, RESEARCH_QUARANTINE, Workspace
 
 COUNTIES = [
     {"countyfipscode": "00001", "stateabbr": "AA", "county": "St. Abel's"},
@@ -31,7 +31,7 @@ def test_research_file_is_repaired_screened_and_replaces_the_lookup(spark, input
             ("ELM", None, None),
         ]
     assert work.lookup().count() == 3
-    assert values(work.table(loads.RESEARCH_QUARANTINE).read(), "cityname", "reason") == [
+    assert values(work.table(RESEARCH_QUARANTINE).read(), "cityname", "reason") == [
         ("123", "no_name"),
         ("Glen", "no_county_code"),
         ("cityname", "bad_state"),
@@ -46,12 +46,12 @@ def test_dot_file_stays_verbatim_and_gains_its_key(spark, inputs, warehouse):
         (" MT. ABEL", "MT ABEL"),
         ("Mount Abel Township", "MT ABEL"),
     ]
-    quarantine = Workspace(spark, folder, warehouse).table(loads.DOT_QUARANTINE).read()
+    quarantine = Workspace(spark, folder, warehouse).table(DOT_QUARANTINE).read()
     assert values(quarantine, "reason") == ["bad_code", "bad_code"]
 
 
 def test_census_keeps_municipalities_and_accounts_for_the_rest(spark, inputs, warehouse):
-    names = ["Abel City city", " O'Elm-Weiß town ", "Abel City township", "Precinct 6", "city", None]
+    names = ["Abel City city", " O'Elm-Weiß town ", "Abel City township", "Ward 6", "city", None]
     folder = inputs(census_subdivisions=[municipality(name) for name in names])
     assert values(loads.census_load(spark, folder, warehouse), "basename", "municipalitytype") == [
         ("ABEL CITY", "CITY"),

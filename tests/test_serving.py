@@ -130,8 +130,11 @@ def test_restamping_equals_a_fresh_stamping(spark, tangled_dir, warehouse, tmp_p
 
 def test_the_median_counts_repeats_and_skips_missing_prices(spark, inputs):
     prices = {1: [10, 10, 10, 50, 90], 2: [10, 15, None, 0], 3: [None, -1]}
-    dated = [(date(2026, month, 28), price) for month in prices for price in prices[month]]
-    listings = [listing(n, "Abel", listdate=day, listprice=price) for n, (day, price) in enumerate(dated)]
+    listings = [
+        listing(10 * month + number, "Abel", listdate=date(2026, month, 28), listprice=price)
+        for month in prices
+        for number, price in enumerate(prices[month])
+    ]
     summary = serving.place_market_summary(spark, inputs(place_lookup=LOOKUP, listings=listings))
     assert values(summary, "month", "listings", "priced_listings", "median_price") == [
         (date(2026, 1, 1), 5, 5, 10.0),

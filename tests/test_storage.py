@@ -18,7 +18,7 @@ from townmark.sources.scratch import shared_folder
 from townmark.sources.tables import Table
 
 # Made up for the test: text that file formats tend to damage.
-AWKWARD = [None, "", " ", " 0042 ", "a,b", '"', '""', 'say "hi"', "a\nb", "a\r\nb", "a\rb", "\\", "#é"]
+AWKWARD = [None, "", " ", " 0042 ", "a,b", '"', '""', 'a "b"', "a\nb", "a\r\nb", "a\rb", "\\", "#é"]
 
 
 def test_every_version_stays_readable(spark, warehouse):
@@ -110,8 +110,9 @@ def test_backups_resume_without_doubling_and_restore_without_sources(
         Workspace(spark, folder, warehouse).backups().restore(2)
 
     for _ in range(2):
-        restored = values(history.snapshot_and_restore(spark, folder, warehouse), "version", "citycode")
-        assert restored == [(1, "1"), (1, "1"), (2, "2"), (2, "2"), (3, "3")]
+        restored = history.snapshot_and_restore(spark, folder, warehouse)
+        codes = values(restored, "version", "citycode")
+        assert codes == [(1, "1"), (1, "1"), (2, "2"), (2, "2"), (3, "3")]
     without_sources = Workspace(spark, str(tmp_path / "nothing"), warehouse)
     assert values(without_sources.backups().restore(2), "citycode") == ["2", "2"]
 

@@ -9,6 +9,7 @@ import pytest
 from tests.building import as_arrow
 from tests.comparing import assert_same_rows, connect
 from tests.tangled import tangled_tables
+from townmark.plans.workspace import Workspace
 from townmark.streaming import updates, updates_sql
 from townmark.streaming.feed import FEED, STATE_SETTINGS
 
@@ -82,6 +83,15 @@ def test_a_stop_within_a_batch_loses_nothing(spark, feed, warehouse, stop_at, st
     assert_same_rows(job(spark, feed.input_dir, warehouse), feed.expected(stream))
 
 
+def test_compacting_the_log_of_moves_changes_no_total(spark, feed, warehouse, monkeypatch):
+    monkeypatch.setattr(updates, "MAX_LOG_FOLDERS", 1)
+    feed.deliver(3)
+    totals = updates.stream_place_totals(spark, feed.input_dir, warehouse)
+    assert_same_rows(totals, feed.expected("stream_place_totals"))
+    log = Workspace(spark, feed.input_dir, warehouse).table("listing_moves")
+    assert len(log.version().folders) == 1
+
+
 def test_a_single_file_is_replayed_once_in_several_batches(spark, tangled_dir, warehouse):
     first = updates.stream_stamp_updates(spark, tangled_dir, warehouse)
     assert_same_rows(updates.stream_stamp_updates(spark, tangled_dir, warehouse), first)

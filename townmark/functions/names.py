@@ -1,7 +1,7 @@
 """The normalized name, and the match keys folded from it.
 
 Matching is always equality on one of these keys. They differ on purpose and are not
-interchangeable. Folds ignore word boundaries (FAIRMOUNT HILL becomes FAIRMT HILL), which is
+interchangeable. Folds ignore word boundaries (ELMOUNT FALLS becomes ELMT FALLS), which is
 harmless because both sides of a join fold alike; never show a key as a label.
 """
 

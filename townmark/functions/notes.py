@@ -5,46 +5,52 @@ from pyspark.sql import functions as F
 
 SEPARATOR = " | "
 
-# How each rule opens its entry. Stored lookups carry these texts, so they must not change.
-COUNTY_VARIANT = "spelling variant of"
-INHERITED = "inherited from"
-STATE_VARIANT = "variant match"
-DOT_MATCH = "DOT match"
-DOT_STRICT_MATCH = "DOT match:"
-DOT_LOOSE_MATCH = "DOT match (loose):"
-DOT_INSERT = "added from DOT file"
-DOT_STRICT_INSERT = "added from DOT file:"
-DOT_LOOSE_INSERT = "added from DOT file (loose):"
-MINTED_COMMUNITY = "minted: real community"
-TOWNSHIP_SPLIT = "minted: township split"
-HOMONYM_SPLIT = "split:"
-FOLD_ALIAS = "folded alias of"
-NAME_ALIAS = "alias of"
-SPILLOVER = "spilled over from"
-DELIVERY = "research delivery"
+# The entry that each rule writes. Stored lookups carry these texts, so they must not change.
+COUNTY_VARIANT = "spelling variant of %s"
+INHERITED = "inherited from %s"
+STATE_VARIANT = "variant match -> %s"
+STRICT_MATCH = "DOT match: %s"
+STRICT_INSERT = "added from DOT file: %s"
+LOOSE_MATCH = "DOT match (loose): %s"
+LOOSE_INSERT = "added from DOT file (loose): %s"
+MINTED = "minted: real community, not in DOT"
+TOWNSHIP_SPLIT = "minted: township split from %s per Census"
+HOMONYM_SPLIT = "split: distinct town sharing DOT %s"
+FOLD_ALIAS = "folded alias of %s"
+NAME_ALIAS = "alias of %s"
+REUSED = "reused the name's code from its own or a touching county"
+SPILLOVER = "spilled over from a touching county in wave %d"
+DELIVERED = "research delivery, was %s"
 
-# The rules that the provenance audit tells apart.
-AUDITED_RULES = (
-    COUNTY_VARIANT,
-    INHERITED,
-    STATE_VARIANT,
-    DOT_STRICT_MATCH,
-    DOT_LOOSE_MATCH,
-    DOT_STRICT_INSERT,
-    DOT_LOOSE_INSERT,
-    MINTED_COMMUNITY,
-    TOWNSHIP_SPLIT,
-    HOMONYM_SPLIT,
+# How the entries begin that the provenance audit tells apart.
+AUDITED_OPENINGS = (
+    "spelling variant of",
+    "inherited from",
+    "variant match",
+    "DOT match:",
+    "DOT match (loose):",
+    "added from DOT file:",
+    "added from DOT file (loose):",
+    "minted: real community",
+    "minted: township split",
+    "split:",
 )
 
+# What the checks and the undo jobs look for.
+ANY_INHERITANCE = "inherited from"
+ANY_DOT_MATCH = "DOT match"
+ANY_DOT_INSERT = "added from DOT file"
+ANY_LOOSE_INSERT = "added from DOT file (loose)"
+ANY_MINT = "minted: real community"
 
-def entry(opening: str, detail: Column | str) -> Column:
-    return F.concat(F.lit(f"{opening} "), detail)
 
+def entry(text: str, *details: Column | str) -> Column:
+    return F.format_string(text, *details)
 
-def appended(new_entry: Column) -> Column:
+
+def appended(text: str, *details: Column | str) -> Column:
     """The row's notes with one more entry. Only null notes get no separator."""
-    return F.concat_ws(SEPARATOR, "notes", new_entry)
+    return F.concat_ws(SEPARATOR, "notes", entry(text, *details))
 
 
 def mention(text: str) -> Column:
@@ -59,7 +65,7 @@ def open_with(text: str) -> Column:
 
 def last_rule() -> Column:
     """The opening of the last entry written by an audited rule, or 'none'."""
-    any_opening = "|".join(rf"\Q{opening}\E" for opening in AUDITED_RULES)
+    any_opening = "|".join(rf"\Q{opening}\E" for opening in AUDITED_OPENINGS)
     openings = F.transform(
         F.split("notes", rf"\Q{SEPARATOR}\E"),
         lambda text: F.regexp_extract(text, f"^({any_opening})", 1),

@@ -24,6 +24,9 @@ MATCHED_COLUMNS = [
     "notes",
 ]
 
+# What a job that fills rows reports of them.
+FILLED_COLUMNS = [*KEY, "citycode", "countycitycode", "notes"]
+
 # How a listing fares against the lookup.
 CODED = "coded"
 UNCODED = "uncoded"

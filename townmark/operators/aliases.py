@@ -66,10 +66,10 @@ def apply_name_aliases(lookup: DataFrame, gaps: DataFrame, rulings: DataFrame) -
             F.min("model").alias("model"),
         )
     )
-    note = notes.entry(notes.NAME_ALIAS, "model.citynamenorm")
+    note = (notes.NAME_ALIAS, "model.citynamenorm")
 
     offered = join_many_to_one(lookup, resolved.withColumnRenamed("citycode", "offer"), NAME)
-    filled = edits.fill(offered, step, "offer", notes.appended(note)).drop("offer", "model")
+    filled = edits.fill(offered, step, "offer", notes.appended(*note)).drop("offer", "model")
 
     county_names = lookup.groupBy(*COUNTY).agg(F.min("county").alias("county"))
     matched = (
@@ -77,7 +77,7 @@ def apply_name_aliases(lookup: DataFrame, gaps: DataFrame, rulings: DataFrame) -
         .join(county_names, COUNTY, "left")
         .withColumn("county", F.coalesce("county", "model.county"))
     )
-    added = edits.new_rows(matched, step, F.col("model.citydisplayname"), note)
+    added = edits.new_rows(matched, step, F.col("model.citydisplayname"), notes.entry(*note))
     return edits.insert(
         filled.withColumn("action", F.when(F.col("step") == step, "filled")),
         added.withColumn("action", F.lit("added")),
@@ -121,7 +121,7 @@ def resolve_alias_chains(rulings: DataFrame, lookup: DataFrame) -> DataFrame:
     Gives the number of ``codes`` that it reaches, the ``citycode`` if that is one, the fewest
     ``hops`` to a coded name, and whether the alias is ``circular``.
     """
-    held = edits.coded(lookup).select("stateabbr", F.col("citynamenorm").alias("target"), "citycode")
+    held = edits.coded(lookup).select(*NAME, "citycode").withColumnRenamed("citynamenorm", "target")
     links = _links(rulings).toDF(*_PATH)
     paths = _follow(
         flag_matches(links, held, ["stateabbr", "target"], "coded").withColumn("hops", F.lit(1))

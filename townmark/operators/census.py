@@ -1,7 +1,7 @@
 """What the census municipalities say about the names in the lookup.
 
 A municipality matches a lookup row on ``CENSUS_MATCH``. SAINT and MOUNT are folded on both sides;
-folding only one would miss MT JOY in a census that says Mount Joy.
+folding only one would miss MT ABEL in a census that says Mount Abel.
 """
 
 from pyspark.sql import DataFrame

@@ -72,6 +72,15 @@ def next_moves(log: DataFrame, stamped_updates: DataFrame) -> DataFrame:
     )
 
 
+def standing_moves(log: DataFrame) -> DataFrame:
+    """A log cut down to each listing's newest version, as a move that changes no total."""
+    return (
+        log.groupBy("listingid")
+        .agg(F.max(_version("place")).alias("newest"))
+        .select("listingid", "newest.*", F.col("newest.place").alias("left"))
+    )
+
+
 def opening_totals(moves: DataFrame) -> DataFrame:
     """Listings per place after ``first_moves``."""
     return (
@@ -84,6 +93,7 @@ def opening_totals(moves: DataFrame) -> DataFrame:
 
 def totals_after(totals: DataFrame, moves: DataFrame) -> DataFrame:
     """Book moves on the totals. A place that was empty at the start and is so again drops out."""
+    moves = moves.where(~F.equal_null("place", "left"))
 
     def bookings(place: str, step: int) -> DataFrame:
         return moves.where(F.isnotnull(place)).select(f"{place}.*", F.lit(step), F.lit(step))

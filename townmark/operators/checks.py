@@ -75,7 +75,7 @@ def inherit_conflicts(lookup: DataFrame, authority: DataFrame) -> DataFrame:
     """Inherited codes for which the authority has another code in the row's own county."""
     inherited = (
         coded(lookup)
-        .where(notes.mention(notes.INHERITED))
+        .where(notes.mention(notes.ANY_INHERITANCE))
         .select(*KEY, "citycode")
         .distinct()
         .withColumn("match_key", names.strict_key("citynamenorm"))

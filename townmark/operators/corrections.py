@@ -60,14 +60,13 @@ def split_townships(lookup: DataFrame, fixes: DataFrame, municipalities: DataFra
         .join(census.separable_townships(municipalities), census.CENSUS_MATCH)
         .select(*KEY, "township")
     )
-    note = F.format_string(f"{notes.TOWNSHIP_SPLIT} from %s per Census", "citycode")
     return edits.update(
         join_many_to_one(lookup, confirmed, KEY),
         "split_townships",
         F.isnotnull("township") & codes.is_numeric("citycode"),
         citycode=codes.township_code("citycode"),
         citydisplayname=F.format_string("%s TOWNSHIP (%s, %s)", "township", "county", "stateabbr"),
-        notes=notes.appended(note),
+        notes=notes.appended(notes.TOWNSHIP_SPLIT, "citycode"),
     ).drop("township")
 
 
@@ -100,14 +99,13 @@ def split_homonyms(lookup: DataFrame, fixes: DataFrame) -> DataFrame:
     )
     named = join_many_to_one(lookup, by_name, KEY)
     picked = join_many_to_one(named, by_code, [*COUNTY, "citycode"], like=lookup)
-    note = notes.entry(f"{notes.HOMONYM_SPLIT} distinct town sharing DOT", "citycode")
     return edits.update(
         picked.withColumn("fix", F.least("by_name", "by_code")),
         "split_homonyms",
         F.col("citycode") != F.col("fix.newcode"),
         citycode=F.col("fix.newcode"),
         citydisplayname=F.coalesce("fix.citydisplayname", "citydisplayname"),
-        notes=notes.appended(note),
+        notes=notes.appended(notes.HOMONYM_SPLIT, "citycode"),
     ).drop("by_name", "by_code", "fix")
 
 

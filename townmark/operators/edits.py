@@ -56,7 +56,8 @@ def fill(lookup: DataFrame, step: str | Column, code: str, new_notes: Column) ->
 
 def recode(lookup: DataFrame, step: str) -> DataFrame:
     """Move the rows that have a ``new_code`` onto it, changing nothing else, and drop it."""
-    return update(lookup, step, F.isnotnull("new_code"), citycode=F.col("new_code")).drop("new_code")
+    moved = update(lookup, step, F.isnotnull("new_code"), citycode=F.col("new_code"))
+    return moved.drop("new_code")
 
 
 def new_rows(gaps: DataFrame, step: str, label: Column, note: Column) -> DataFrame:

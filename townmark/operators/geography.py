@@ -30,7 +30,7 @@ def _place_counties(lookup: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
-def judge_shared_codes(
+def shared_code_verdicts(
     lookup: DataFrame, adjacency: DataFrame, municipalities: DataFrame
 ) -> DataFrame:
     """A verdict for every two counties of one place.
@@ -143,17 +143,13 @@ def spillover(lookup: DataFrame, adjacency: DataFrame) -> DataFrame:
     # The least and the greatest code are enough to tell none, one and several apart.
     held = F.array_compact(F.array(F.min("citycode"), F.max("citycode")))
     keys = lookup.groupBy(*KEY).agg(held.alias("codes"), F.lit(0).alias("round_no"))
+    cells = F.collect_list(F.struct("countyfipscode", "vicinity", "codes", "round_no"))
     waves = F.sequence(F.lit(1), F.col("open_keys").cast("int"))
     spread = F.aggregate(waves, _with_neighbor_positions(F.col("cells")), _spread_once)
     return (
         join_many_to_one(keys, vicinities(adjacency), ["countyfipscode"], "inner")
         .groupBy(*NAME)
-        .agg(
-            F.collect_list(F.struct("countyfipscode", "vicinity", "codes", "round_no")).alias(
-                "cells"
-            ),
-            F.count_if(F.size("codes") == 0).alias("open_keys"),
-        )
+        .agg(cells.alias("cells"), F.count_if(F.size("codes") == 0).alias("open_keys"))
         .where(F.col("open_keys").between(1, F.size("cells") - 1))
         .select(*NAME, F.inline(spread))
         .where(F.col("round_no") > 0)
@@ -164,6 +160,6 @@ def spillover(lookup: DataFrame, adjacency: DataFrame) -> DataFrame:
 def apply_spillover(lookup: DataFrame, reached: DataFrame) -> DataFrame:
     """Fill the rows of the keys that ``spillover`` reached."""
     offered = join_many_to_one(lookup, reached.withColumnRenamed("citycode", "offer"), KEY)
-    note = F.format_string(f"{notes.SPILLOVER} a touching county in wave %d", "round_no")
-    filled = edits.fill(offered, "spillover_by_adjacency", "offer", notes.appended(note))
+    new_notes = notes.appended(notes.SPILLOVER, "round_no")
+    filled = edits.fill(offered, "spillover_by_adjacency", "offer", new_notes)
     return filled.drop("offer", "round_no")

@@ -36,17 +36,17 @@ STRICT = DotMatch(
     name_key=names.strict_key,
     authority_key=F.col,
     fill_step="fill_from_dot",
-    fill_note=notes.DOT_STRICT_MATCH,
+    fill_note=notes.STRICT_MATCH,
     insert_step="add_gaps_from_dot",
-    insert_note=notes.DOT_STRICT_INSERT,
+    insert_note=notes.STRICT_INSERT,
 )
 LOOSE = DotMatch(
     name_key=names.loose_key,
     authority_key=names.loosen,
     fill_step="fill_from_dot_loose",
-    fill_note=notes.DOT_LOOSE_MATCH,
+    fill_note=notes.LOOSE_MATCH,
     insert_step="add_gaps_from_dot_loose",
-    insert_note=notes.DOT_LOOSE_INSERT,
+    insert_note=notes.LOOSE_INSERT,
 )
 
 
@@ -113,10 +113,10 @@ def statewide_offers(donors: DataFrame, key: Column) -> DataFrame:
 
 
 def _fill_statewide(
-    rows: DataFrame, donors: DataFrame, key: Column, step: str, opening: str
+    rows: DataFrame, donors: DataFrame, key: Column, step: str, note: str
 ) -> DataFrame:
     """Fill from donors anywhere in the state, but never choose between two codes."""
-    new_notes = notes.appended(notes.entry(opening, "source"))
+    new_notes = notes.appended(note, "source")
     return _take_offers(rows, statewide_offers(donors, key), ["stateabbr"], key, step, new_notes)
 
 
@@ -129,7 +129,7 @@ def inherit_statewide(rows: DataFrame, donors: DataFrame) -> DataFrame:
 def fill_state_variants(rows: DataFrame, donors: DataFrame) -> DataFrame:
     """Take the code of a name with the same variant key in any county."""
     key = names.variant_key("citynamenorm")
-    return _fill_statewide(rows, donors, key, "fill_state_variants", f"{notes.STATE_VARIANT} ->")
+    return _fill_statewide(rows, donors, key, "fill_state_variants", notes.STATE_VARIANT)
 
 
 def _sharing_a_key(source: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def fill_from_dot(rows: DataFrame, authority: DataFrame, match: DotMatch = STRIC
         F.col("cityname").alias("source"),
     )
     offers = _least_offers(candidates, ["match_key", *COUNTY])
-    new_notes = notes.appended(notes.entry(match.fill_note, "source"))
+    new_notes = notes.appended(match.fill_note, "source")
     key = match.name_key("citynamenorm")
     return _take_offers(rows, offers, COUNTY, key, match.fill_step, new_notes)
 

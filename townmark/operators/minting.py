@@ -13,8 +13,6 @@ from townmark.sources.scratch import materialize
 
 MINT_STEP = "mint_local_codes"
 REUSE_STEP = "reuse_nearby_code"
-MINT_NOTE = f"{notes.MINTED_COMMUNITY}, not in DOT"
-REUSE_NOTE = "reused the name's code from its own or a touching county"
 
 
 def highest_number(lookup: DataFrame) -> int:
@@ -41,8 +39,7 @@ def mint(lookup: DataFrame, rulings: DataFrame, after: int = 0) -> DataFrame:
     A name gets one code for all its counties, so a community on a county line stays one place.
     """
     offered = join_many_to_one(lookup, _number(_waiting(lookup, rulings, NAME), after), NAME)
-    new_notes = notes.appended(F.lit(MINT_NOTE))
-    return edits.fill(offered, MINT_STEP, "new_code", new_notes).drop("new_code")
+    return edits.fill(offered, MINT_STEP, "new_code", notes.appended(notes.MINTED)).drop("new_code")
 
 
 def decide_mints(
@@ -81,9 +78,9 @@ def apply_mint_decisions(lookup: DataFrame, decisions: DataFrame) -> DataFrame:
         "action", F.when(F.isnull("citycode"), F.col("action"))
     )
     minted = F.col("action") == "minted"
-    note = F.when(minted, MINT_NOTE).otherwise(REUSE_NOTE)
+    new_notes = F.when(minted, notes.appended(notes.MINTED)).otherwise(notes.appended(notes.REUSED))
     step = F.when(minted, MINT_STEP).otherwise(REUSE_STEP)
-    return edits.fill(decided, step, "new_code", notes.appended(note)).drop("new_code")
+    return edits.fill(decided, step, "new_code", new_notes).drop("new_code")
 
 
 def clashing_mints(lookup: DataFrame) -> DataFrame:
@@ -132,7 +129,8 @@ def renumbering(lookup: DataFrame, deliberate: DataFrame) -> DataFrame:
 def renumber(lookup: DataFrame, code_map: DataFrame) -> DataFrame:
     """Apply a ``renumbering``. Do this only before codes are published: it moves them all."""
     moves = code_map.select(*NAME, F.col("old_code").alias("citycode"), "new_code")
-    return edits.recode(join_many_to_one(lookup, moves, [*NAME, "citycode"]), "renumber_minted_codes")
+    moved = join_many_to_one(lookup, moves, [*NAME, "citycode"])
+    return edits.recode(moved, "renumber_minted_codes")
 
 
 def renumbered_deliberate_codes(code_map: DataFrame) -> DataFrame:

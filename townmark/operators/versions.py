@@ -87,14 +87,13 @@ def merge_delivery(lookup: DataFrame, delivery: DataFrame, comparison: DataFrame
     a row that moves keep its former code.
     """
     fills = comparison.where(F.col("action") == "filled").select(*KEY, "delivered_code")
-    note = F.concat_ws(", was ", F.lit(notes.DELIVERY), "citycode")
     filled = edits.update(
         join_many_to_one(lookup, fills, KEY),
         DELIVERY_STEP,
         F.isnotnull("delivered_code") & ~F.equal_null("citycode", "delivered_code"),
         citycode=F.col("delivered_code"),
         countycitycode=codes.county_city_code("delivered_code"),
-        notes=notes.appended(note),
+        notes=notes.appended(notes.DELIVERED, F.coalesce("citycode", F.lit("uncoded"))),
     ).drop("delivered_code")
     new_keys = comparison.where(F.col("action") == "inserted").select(*KEY)
     added = join_many_to_one(delivery, new_keys, KEY, "left_semi").distinct()

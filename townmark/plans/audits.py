@@ -38,8 +38,13 @@ def validate(
     suite = _suite(work, lookup, deliberate)
 
     def store_and_count(check: str) -> DataFrame:
-        stored = work.store(f"findings/{check}", suite[check]())
-        return stored.agg(F.lit(check).alias("check_name"), F.count("*").alias("findings"))
+        table = work.table(f"findings/{check}")
+        stored = table.replace(suite[check]())
+        return stored.agg(
+            F.lit(check).alias("check_name"),
+            F.count("*").alias("findings"),
+            F.lit(table.latest).alias("findings_version"),
+        )
 
     counts = in_parallel(work.spark, *(partial(store_and_count, check) for check in only or suite))
     results = reduce(DataFrame.union, counts).withColumn("passed", F.col("findings") == 0)
@@ -55,7 +60,8 @@ def validate_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> Data
     """Run all seven checks, store their findings and the verdict, and return one row per check."""
     work = Workspace(spark, input_dir, warehouse)
     deliberate = minting.deliberate_codes(work.read("manual_fixes"))
-    return validate(work, work.lookup(), deliberate).select(F.inline("checks"))
+    record = validate(work, work.lookup(), deliberate)
+    return record.select(F.inline("checks")).drop("findings_version")
 
 
 def duplicate_lookup_keys(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -120,7 +126,7 @@ def collision_pairs(spark: SparkSession, input_dir: str, warehouse=None) -> Data
     """Say for every two counties on one code whether they are one place, two towns or a mistake."""
     work = Workspace(spark, input_dir, warehouse)
     adjacency = work.read("county_adjacency")
-    return geography.judge_shared_codes(work.lookup(), adjacency, work.municipalities())
+    return geography.shared_code_verdicts(work.lookup(), adjacency, work.municipalities())
 
 
 def place_county_clusters(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:

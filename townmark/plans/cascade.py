@@ -5,19 +5,19 @@ wins. No code is changed or invented.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.concurrency import in_parallel
-from townmark.model import KEY, MATCHED_COLUMNS
+from townmark.model import FILLED_COLUMNS, KEY, MATCHED_COLUMNS
 from townmark.operators import checks, edits, matching, stamping
 from townmark.operators.matching import LOOSE, STRICT, DotMatch
 from townmark.plans.runs import Run, StagedLookup
-from townmark.plans.workspace import LOOKUP, Workspace
+from townmark.plans.workspace import DUPLICATE_KEYS, LOOKUP, Workspace
 
 INPUTS = (LOOKUP, "dot_places", "listings")
-FILLED_COLUMNS = [*KEY, "citycode", "countycitycode", "notes"]
 
 # The rules that pass codes on within the lookup, then those that take them from the DOT file.
 LOOKUP_RULES = {
@@ -89,12 +89,18 @@ def apply_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFram
     run = work.run("apply_codes", *INPUTS)
     lookup = run_cascade(run, work.lookup(), authority, work.combos()).whole()
     findings = {
-        "findings/duplicate_lookup_keys": checks.duplicate_keys(lookup),
+        DUPLICATE_KEYS: checks.duplicate_keys(lookup),
         "findings/inherit_conflicts": checks.inherit_conflicts(lookup, authority),
     }
     return work.store_lookup(lookup, findings).select(*MATCHED_COLUMNS, "step")
 
 
+def _close_pass(lookup: StagedLookup, pass_no: int) -> StagedLookup:
+    """Put the number of a pass on the changed rows that have none yet."""
+    number = F.coalesce("pass_no", F.when(F.isnotnull("step"), pass_no))
+    return StagedLookup(*(rows.withColumn("pass_no", number) for rows in lookup))
+
+
 def apply_codes_to_fixpoint(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Repeat the cascade until nothing changes, so that the rows it codes pass their codes on.
 
@@ -104,21 +110,15 @@ def apply_codes_to_fixpoint(spark: SparkSession, input_dir: str, warehouse=None)
     """
     work = Workspace(spark, input_dir, warehouse)
     run = work.run("apply_codes_to_fixpoint", *INPUTS)
-    just_changed = F.isnotnull("step") & F.isnull("pass_no")
-
-    def numbered(rows: DataFrame, pass_no: int) -> DataFrame:
-        return rows.withColumn("pass_no", F.when(just_changed, pass_no).otherwise(F.col("pass_no")))
-
     start = work.lookup().withColumn("pass_no", F.lit(None).cast("int"))
-    lookup = run_cascade(run.part("pass-1"), start, work.authority(), work.combos())
+    lookup = _close_pass(run_cascade(run.part("pass-1"), start, work.authority(), work.combos()), 1)
     donors = _donors(run, lookup)
-    pass_no = 1
-    while pass_no == 1 or not lookup.working.where(just_changed).isEmpty():
-        lookup = lookup._replace(working=numbered(lookup.working, pass_no))
-        pass_no += 1
+    for pass_no in count(2):
         lookup = _apply_lookup_rules(run.part(f"pass-{pass_no}"), lookup, donors)
-    # The only rows still without a number are those that the first pass inserted.
-    stored = work.store_lookup(numbered(lookup.whole(), 1))
+        lookup = _close_pass(lookup, pass_no)
+        if lookup.working.where(F.col("pass_no") == pass_no).isEmpty():
+            break
+    stored = work.store_lookup(lookup.whole())
     return edits.changed(stored).select(*KEY, "citycode", "notes", "pass_no", "step")
 
 
@@ -133,7 +133,7 @@ def _add_gaps(work: Workspace, match: DotMatch) -> DataFrame:
     """Store the lookup after one insert rule, report repeated keys and return the new rows."""
     added = matching.rows_from_dot(work.gaps(), work.authority(), match)
     with work.lookup_table.replacing(edits.insert(work.lookup(), added)) as stored:
-        work.store("findings/duplicate_lookup_keys", checks.duplicate_keys(stored))
+        work.store(DUPLICATE_KEYS, checks.duplicate_keys(stored))
     return edits.changed(stored).select(*MATCHED_COLUMNS)
 
 

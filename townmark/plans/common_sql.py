@@ -115,7 +115,9 @@ def with_combo(listings: str) -> str:
 
 
 def combos(listings: str) -> str:
-    return f"(SELECT {KEY}, count(*) AS listings FROM {with_combo(listings)} WHERE in_scope GROUP BY ALL)"
+    return f"""(
+        SELECT {KEY}, count(*) AS listings FROM {with_combo(listings)}
+        WHERE in_scope GROUP BY ALL)"""
 
 
 def stamped(listings: str, lookup: str) -> str:
@@ -138,7 +140,7 @@ PUBLISHED = f"{KEY}, cityname, county, citycode, citydisplayname, notes"
 MATCHED = f"{KEY}, cityname, county, citycode, countycitycode, citydisplayname, notes"
 FILLED = f"{KEY}, citycode, countycitycode, notes"
 HOLDER = "stateabbr || '|' || citynamenorm"
-MINTED_NUMBER = "CASE WHEN regexp_full_match(citycode, 'L[0-9]{1,18}') THEN citycode[2:]::BIGINT END"
+MINTED_NUMBER = "if(regexp_full_match(citycode, 'L[0-9]{1,18}'), citycode[2:]::BIGINT, NULL)"
 
 SCOPE_OUTCOME = """
     CASE WHEN propertytype IS DISTINCT FROM 'Residential' THEN 'property_type'
@@ -157,7 +159,9 @@ BORDERS = """(
 COMBOS = combos("listings")
 STAMPED = stamped("listings", "place_lookup")
 CODED_LISTINGS = f"(FROM {STAMPED} WHERE status = 'coded')"
-RESOLVED = f"(SELECT {KEY}, status, citycode, count(*) AS listings FROM {STAMPED} WHERE in_scope GROUP BY ALL)"
+RESOLVED = f"""(
+    SELECT {KEY}, status, citycode, count(*) AS listings FROM {STAMPED}
+    WHERE in_scope GROUP BY ALL)"""
 GAPS = f"(FROM {COMBOS} g ANTI JOIN place_lookup USING ({KEY}))"
 LAST_SNAPSHOT = """(
     FROM lookup_snapshots WHERE snapshotdate = (SELECT max(snapshotdate) FROM lookup_snapshots))"""

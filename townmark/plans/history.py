@@ -9,8 +9,7 @@ from townmark.concurrency import in_parallel
 from townmark.functions.aggregates import sorted_values
 from townmark.model import KEY, PUBLISHED_COLUMNS
 from townmark.operators import corrections, versions
-from townmark.plans.loads import RESEARCH_QUARANTINE
-from townmark.plans.workspace import LOOKUP, Workspace
+from townmark.plans.workspace import LOOKUP, RESEARCH_QUARANTINE, Workspace
 
 
 def publish_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -35,10 +34,8 @@ def restore_lookup(
     A warehouse without backups is restored from the newest dated snapshot among the inputs.
     """
     work = Workspace(spark, input_dir, warehouse)
-    backups = work.backups()
-    if version is None and not backups.numbers():
-        return work.store_lookup(versions.latest_snapshot(work.read("lookup_snapshots")))
-    return work.store_lookup(backups.restore(backups.numbers()[-1] if version is None else version))
+    saved = work.last_snapshot() if version is None else work.backups().restore(version)
+    return work.store_lookup(saved)
 
 
 def snapshot_and_restore(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -62,8 +59,7 @@ def snapshot_and_restore(spark: SparkSession, input_dir: str, warehouse=None) ->
 def lookup_version_diff(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """List the rows that were added, removed or edited since the last snapshot, by key."""
     work = Workspace(spark, input_dir, warehouse)
-    snapshot = versions.latest_snapshot(work.read("lookup_snapshots"))
-    differences = versions.diff(snapshot, work.lookup())
+    differences = versions.diff(work.last_snapshot(), work.lookup())
     ordered = differences.orderBy(*KEY, F.desc("side"), *PUBLISHED_COLUMNS[len(KEY) :])
     return work.store("reports/lookup_changes", ordered)
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townmark.concurrency import in_parallel
 from townmark.operators import census, checks
-from townmark.plans.workspace import Workspace
-
-AUTHORITY = "dot_authority"
-RESEARCH_QUARANTINE = "quarantine/research_places"
-DOT_QUARANTINE = "quarantine/dot_places"
+from townmark.plans.workspace import (
+    AUTHORITY,
+    DOT_QUARANTINE,
+    DUPLICATE_KEYS,
+    RESEARCH_QUARANTINE,
+    Workspace,
+)
 
 
 def research_file_load(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -24,7 +26,7 @@ def research_file_load(spark: SparkSession, input_dir: str, warehouse=None) -> D
         lambda: work.store_lookup(accepted.distinct()),
         lambda: work.store(RESEARCH_QUARANTINE, rejected),
     )
-    work.store("findings/duplicate_lookup_keys", checks.duplicate_keys(lookup))
+    work.store(DUPLICATE_KEYS, checks.duplicate_keys(lookup))
     return lookup
 
 

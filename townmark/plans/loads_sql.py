@@ -12,7 +12,8 @@ RESEARCH_FILE_LOAD = f"""
                    CASE WHEN regexp_full_match(r.countyfipscode, '[0-9]{{5}}') THEN r.countyfipscode
                         ELSE (SELECT min(c.countyfipscode) FROM counties c
                               WHERE c.stateabbr = r.stateabbr
-                                AND {abbreviated(norm("c.county"))} = {abbreviated(norm("r.county"))}
+                                AND {abbreviated(norm("c.county"))}
+                                  = {abbreviated(norm("r.county"))}
                               HAVING count(*) = 1) END AS fips
             FROM research_places r))
     WHERE regexp_full_match(stateabbr, '[A-Z]{{2}}') AND county IS NOT NULL

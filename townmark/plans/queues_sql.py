@@ -94,7 +94,8 @@ UNRESOLVED_TRIAGE = f"""
                EXISTS (FROM {_KNOWN} k JOIN {BORDERS} t ON t.here = k.countyfipscode
                        WHERE known = u.citynamenorm AND t.there = u.countyfipscode) AS next_door,
                (SELECT min(known) FROM {_KNOWN} k
-                WHERE {same(COUNTY, "k", "u")} AND levenshtein(known, u.citynamenorm) = 1) AS nearest
+                WHERE {same(COUNTY, "k", "u")}
+                  AND levenshtein(known, u.citynamenorm) = 1) AS nearest
         FROM {_UNRESOLVED} u)"""
 
 ALIAS_CANDIDATES = f"""
@@ -103,7 +104,8 @@ ALIAS_CANDIDATES = f"""
                regexp_extract_all(known, '[^ ]+') AS long
         FROM {_UNRESOLVED} u JOIN {_KNOWN} k USING ({COUNTY})),
     compounds AS (
-        SELECT DISTINCT {KEY}, unnest([p.known, k.known]) AS targetname, 'compound' AS kind, listings
+        SELECT DISTINCT {KEY}, unnest([p.known, k.known]) AS targetname,
+               'compound' AS kind, listings
         FROM (FROM pairs WHERE starts_with(citynamenorm, known)) p JOIN {_KNOWN} k USING ({COUNTY})
         WHERE citynamenorm = p.known || ' ' || k.known)
     FROM compounds UNION ALL

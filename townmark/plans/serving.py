@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from townmark.concurrency import in_parallel
 from townmark.model import IntegrityError
-from townmark.operators import changes, places, stamping, versions
+from townmark.operators import changes, places, stamping
 from townmark.operators.sizing import spread_if_small
 from townmark.plans.workspace import Workspace
 
@@ -91,7 +91,7 @@ def restamp_changed_listings(spark: SparkSession, input_dir: str, warehouse=None
     work = Workspace(spark, input_dir, warehouse)
     serving = ServingTable(work)
     if not serving.table.exists():
-        serving.build(versions.latest_snapshot(work.read("lookup_snapshots")))
+        serving.build(work.last_snapshot())
     before = serving.read()
     stale = work.store("reports/restamped_keys", stamping.stale_keys(before, work.keys()))
     if not stale.isEmpty():

@@ -19,7 +19,8 @@ STAMP_LISTINGS = f"SELECT listingid, stateabbr, status, citycode FROM {STAMPED}"
 CURRENT_LISTINGS = """(
     FROM (FROM listings UNION ALL BY NAME FROM listing_updates)
     QUALIFY row_number() OVER (
-        PARTITION BY listingid ORDER BY modifiedat DESC NULLS LAST, updateid DESC NULLS LAST) = 1)"""
+        PARTITION BY listingid ORDER BY modifiedat DESC NULLS LAST, updateid DESC NULLS LAST
+    ) = 1)"""
 
 MERGE_LISTING_UPDATES = f"""
     SELECT listingid, stateabbr, status, citycode, modifiedat,
@@ -36,13 +37,15 @@ RESTAMP_CHANGED_LISTINGS = f"""
 
 PLACE_DROPDOWN = f"""
     WITH leads AS (
-        SELECT DISTINCT ON ({PLACE}) {PLACE}, {title_case("trim(citynamenorm, ' ')")} AS name, county
+        SELECT DISTINCT ON ({PLACE})
+               {PLACE}, {title_case("trim(citynamenorm, ' ')")} AS name, county
         FROM place_lookup LEFT JOIN {RESOLVED} r USING ({KEY}, citycode)
         WHERE citycode IS NOT NULL
         ORDER BY coalesce(listings, 0) DESC, citynamenorm, countyfipscode, county)
     SELECT {PLACE}, name,
            if(count(*) OVER (PARTITION BY stateabbr, name) > 1,
-              name || ' (' || {title_case("county")} || ' Co.)', name) || ', ' || stateabbr AS label,
+              name || ' (' || {title_case("county")} || ' Co.)', name)
+           || ', ' || stateabbr AS label,
            (SELECT {total("listings")} FROM {RESOLVED} r WHERE {same(PLACE, "r", "p")}) AS listings
     FROM leads p"""
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.functions import notes
-from townmark.model import KEY, PUBLISHED_COLUMNS, IntegrityError
+from townmark.model import FILLED_COLUMNS, KEY, PUBLISHED_COLUMNS, IntegrityError
 from townmark.operators import aliases, edits, geography, minting, undo
-from townmark.plans.cascade import FILLED_COLUMNS
 from townmark.plans.workspace import LOOKUP, Workspace
 
 # The property of a lookup version that holds the highest number minted up to it.
@@ -109,7 +108,7 @@ def undo_dot_inserts(
 ) -> DataFrame:
     """Delete the rows that the cascade added from the DOT file, and return the lookup left."""
     work = Workspace(spark, input_dir, warehouse)
-    opening = notes.DOT_LOOSE_INSERT if loose_only else notes.DOT_INSERT
+    opening = notes.ANY_LOOSE_INSERT if loose_only else notes.ANY_DOT_INSERT
     return work.store_lookup(undo.undo_inserts(work.lookup(), opening)).select(*PUBLISHED_COLUMNS)
 
 
@@ -125,16 +124,16 @@ def _undo_assignments(work: Workspace, opening: str) -> DataFrame:
 
 def undo_mints(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Uncode the minted communities again. Returns the lookup with the code that each row lost."""
-    return _undo_assignments(Workspace(spark, input_dir, warehouse), notes.MINTED_COMMUNITY)
+    return _undo_assignments(Workspace(spark, input_dir, warehouse), notes.ANY_MINT)
 
 
 def undo_dot_matches(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Uncode the rows filled from the DOT file, so that a corrected file can be matched anew."""
-    return _undo_assignments(Workspace(spark, input_dir, warehouse), notes.DOT_MATCH)
+    return _undo_assignments(Workspace(spark, input_dir, warehouse), notes.ANY_DOT_MATCH)
 
 
 def undo_inheritance(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Uncode the rows that inherited their code, and show what that costs each place."""
     work = Workspace(spark, input_dir, warehouse)
-    stored = work.store_lookup(undo.undo_assignments(work.lookup(), notes.INHERITED))
+    stored = work.store_lookup(undo.undo_assignments(work.lookup(), notes.ANY_INHERITANCE))
     return undo.losses(stored, work.combos())

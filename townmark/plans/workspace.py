@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townmark import __version__
 from townmark.concurrency import in_parallel
-from townmark.operators import loading, stamping
+from townmark.operators import loading, stamping, versions
 from townmark.operators.listings import count_combos
 from townmark.plans.runs import Run
 from townmark.sources.backups import Backups
@@ -17,7 +17,12 @@ from townmark.sources.schemas import SCHEMAS
 from townmark.sources.scratch import shared_folder
 from townmark.sources.tables import Table
 
+# The tables that more than one job writes.
 LOOKUP = "place_lookup"
+AUTHORITY = "dot_authority"
+DUPLICATE_KEYS = "findings/duplicate_lookup_keys"
+RESEARCH_QUARANTINE = "quarantine/research_places"
+DOT_QUARANTINE = "quarantine/dot_places"
 
 
 class Workspace:
@@ -75,6 +80,13 @@ class Workspace:
         table.commit(version)
         return table.rows(version)
 
+    def last_snapshot(self) -> DataFrame:
+        """The latest backup, or the newest dated snapshot among the inputs until there is one."""
+        backups = self.backups()
+        if not backups.numbers():
+            return versions.latest_snapshot(self.read("lookup_snapshots"))
+        return backups.restore(backups.numbers()[-1])
+
     def fingerprint(self, *tables: str) -> str:
         """A text that changes with the stored lookup, these input tables or the library."""
         contents = [self.inputs.contents(table) for table in tables if self.inputs.has(table)]

@@ -30,6 +30,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MIN_STATE_PARTITIONS = 8
 
 _starting = Lock()
 
@@ -61,12 +62,12 @@ def read_feed(work: Workspace) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those state settings that it has not made. A stream copies them at start."""
+def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Lend the session those settings that it has not made. A stream copies them when it starts."""
     with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -77,7 +78,9 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def catch_up(work: Workspace, name: str, writer: DataStreamWriter) -> None:
     """Run a stream over all that has arrived since it last ran in this warehouse, then stop."""
     checkpoint = f"{work.warehouse}/streams/{name}"
-    with _state_on_disk(work.spark):
+    # Every shuffle partition commits a state store in every batch, and none is ever merged away.
+    partitions = max(work.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    with _defaults(work.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -18,6 +18,9 @@ from townmark.sources.tables import Table
 from townmark.streaming import figures
 from townmark.streaming.feed import FEED, catch_up, read_feed
 
+# The log of listing moves is compacted when it has been appended to this often.
+MAX_LOG_FOLDERS = 100
+
 
 def _feed_and_keys(work: Workspace) -> list[DataFrame]:
     """The feed, and the lookup as it is now, resolved once instead of once per batch."""
@@ -75,7 +78,8 @@ def stream_gap_worklist(spark: SparkSession, input_dir: str, warehouse=None) ->
 def _rows_for_new_combos(updates: DataFrame, lookup: DataFrame, authority: DataFrame) -> DataFrame:
     """Both large tables are first narrowed to the batch's combos, so neither is shuffled for it."""
     combos = checkpoint(count_combos(updates))
-    gaps = checkpoint(stamping.find_gaps(combos, join_many_to_one(lookup, combos, KEY, "left_semi")))
+    known = join_many_to_one(lookup, combos, KEY, "left_semi")
+    gaps = checkpoint(stamping.find_gaps(combos, known))
     authority = matching.relevant_authority(authority, gaps)
     strict = matching.rows_from_dot(gaps, authority, matching.STRICT)
     loose = matching.rows_from_dot(stamping.find_gaps(gaps, strict), authority, matching.LOOSE)
@@ -125,6 +129,8 @@ def stream_place_totals(spark: SparkSession, input_dir: str, warehouse=None) ->
         unbooked = log.appended_since(totals.version().properties["booked"])
         current = changes.totals_after(totals.read(), unbooked)
         totals.replace(current, properties={"booked": log.latest})
+        if len(log.version().folders) > MAX_LOG_FOLDERS:
+            log.replace(changes.standing_moves(log.read()))
 
     catch_up(work, "place_totals", feed.writeStream.foreachBatch(book))
     return totals.read()
