@@ -102,14 +102,14 @@ def test_alias_chains_equal_following_them_by_hand(spark):
 
 
 def test_long_chains_and_circles_are_not_expanded_to_all_pairs(spark, monkeypatch):
-    sizes, checkpoint = [], aliases.checkpoint
+    sizes, materialize = [], aliases.materialize
 
     def measuring(paths):
-        paths = checkpoint(paths)
+        paths = materialize(paths)
         sizes.append(paths.count())
         return paths
 
-    monkeypatch.setattr(aliases, "checkpoint", measuring)
+    monkeypatch.setattr(aliases, "materialize", measuring)
     chain = [(f"CHAIN {n + 1}", f"CHAIN {n}") for n in range(500)]
     circle = [(f"CIRCLE {n}", f"CIRCLE {(n + 1) % 500}") for n in range(500)]
     followed = follow(spark, chain + circle, [("CHAIN 0", "0001")])

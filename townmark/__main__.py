@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 from townmark.jobs import JOBS
 from townmark.plans.queues import HOLDOUT_START
+from townmark.sources.formats import write_files
 
 
 def _parser() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--input", required=True, help="folder of the input tables")
     options.add_argument("--warehouse", help="folder of the tables that jobs write and share")
-    options.add_argument("--show", type=int, default=20, help="how many result rows to print")
+    options.add_argument("--output", help="new folder for the whole result; else its top is shown")
+    options.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser = argparse.ArgumentParser(prog="townmark", description="Resolve city names to places.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
@@ -34,10 +36,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
-    name, input_dir, rows_to_show = (options.pop(option) for option in ("job", "input", "show"))
+    name, input_dir, output, file_format = map(options.pop, ("job", "input", "output", "format"))
     builder = SparkSession.builder.appName(f"townmark {name}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
-    JOBS[name](spark, input_dir, **options).show(rows_to_show, truncate=40)
+    result = JOBS[name](spark, input_dir, **options)
+    if output:
+        write_files(result, output, file_format)
+    else:
+        result.show(truncate=40)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Aliases: further spellings and further names for a place that has a code already."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from townmark.functions import names, notes
@@ -8,7 +8,7 @@ from townmark.functions.aggregates import only_value
 from townmark.model import COUNTY, KEY, NAME
 from townmark.operators import edits
 from townmark.operators.joins import flag_matches, join_many_to_one
-from townmark.sources.scratch import checkpoint
+from townmark.sources.scratch import materialize
 
 _PATH = ["stateabbr", "source", "target"]
 
@@ -104,15 +104,23 @@ def _shortcuts(paths: DataFrame) -> DataFrame:
 
 
 def _follow(paths: DataFrame) -> DataFrame:
-    """Add shortcuts until no path appears and none gets shorter."""
+    """Add shortcuts until no path appears and none gets shorter.
+
+    Each pass is written as a table. A checkpoint would keep Spark's size estimate, which a
+    self-join squares, until merely computing that number stalls the job.
+    """
     before = None
     while True:
-        extended = paths.unionByName(_shortcuts(paths))
-        paths = checkpoint(extended.groupBy(*_PATH, "coded").agg(F.min("hops").alias("hops")))
-        now = paths.agg(F.count("*"), F.sum("hops")).first()
-        if now == before:
+        progress = Observation()
+        paths = materialize(
+            paths.unionByName(_shortcuts(paths))
+            .groupBy(*_PATH, "coded")
+            .agg(F.min("hops").alias("hops"))
+            .observe(progress, F.count("*"), F.sum("hops"))
+        )
+        if progress.get == before:
             return paths
-        before = now
+        before = progress.get
 
 
 def resolve_alias_chains(rulings: DataFrame, lookup: DataFrame) -> DataFrame:

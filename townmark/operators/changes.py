@@ -21,18 +21,25 @@ def as_stored(listings: DataFrame) -> DataFrame:
     return listings.withColumn("updateid", F.lit(None).cast("bigint"))
 
 
+def _concerned(versions: DataFrame, updates: DataFrame) -> DataFrame:
+    """The versions of updated listings. For a small batch the others are dropped unshuffled."""
+    updated = updates.select("listingid").distinct()
+    return join_many_to_one(versions, updated, ["listingid"], "left_semi")
+
+
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Each listing's newest update, if it beats the stored version, with the ``action`` to take.
 
     A listing that is updated very often is down to one row per task before anything is shuffled.
     """
     values = F.struct(*updates.drop("listingid").columns)
+    rivals = _concerned(stored.select("listingid", _version().alias("stored")), updates)
     is_new = F.isnull("stored")
     return (
         updates.groupBy("listingid")
         .agg(F.max_by(values, _version()).alias("newest"))
         .select("listingid", "newest.*")
-        .join(stored.select("listingid", _version().alias("stored")), "listingid", "left")
+        .join(rivals, "listingid", "left")
         .where(is_new | (_version() > F.col("stored")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
         .drop("stored")
@@ -59,8 +66,7 @@ def first_moves(stamped: DataFrame) -> DataFrame:
 
 def next_moves(log: DataFrame, stamped_updates: DataFrame) -> DataFrame:
     """The moves that updates add to a log: none for a listing whose logged version is as new."""
-    updated = stamped_updates.select("listingid").distinct()
-    logged = join_many_to_one(log.drop("left"), updated, ["listingid"], "left_semi")
+    logged = _concerned(log.drop("left"), stamped_updates)
     version = _version("place")
     return (
         logged.withColumn("logged", version)

@@ -131,7 +131,8 @@ def _spread_once(cells: Column, wave: Column) -> Column:
         taken = cell.withField("codes", offered).withField("round_no", wave)
         return F.when(takes, taken).otherwise(cell)
 
-    return F.transform(cells, visit)
+    still_moving = F.array_contains(cells["round_no"], wave - 1)
+    return F.when(still_moving, F.transform(cells, visit)).otherwise(cells)
 
 
 def spillover(lookup: DataFrame, adjacency: DataFrame) -> DataFrame:

@@ -36,7 +36,10 @@ def count_triples(authority: DataFrame) -> DataFrame:
 
 
 def junk_scores(gaps: DataFrame, triple_counts: DataFrame) -> DataFrame:
-    """For each name among the gaps, the mean surprise of its triples under ``count_triples``."""
+    """For each name among the gaps, the mean surprise of its triples under ``count_triples``.
+
+    The alphabet bounds the counts, so they are broadcast and common triples cause no skew.
+    """
     context = F.substring("triple", 1, 2).alias("context")
     context_counts = triple_counts.groupBy(context).agg(F.sum("count").alias("context_count"))
     surprise = -F.log((F.col("count") + 1) / (F.col("context_count") + NEXT_SYMBOLS))

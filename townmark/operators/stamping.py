@@ -59,6 +59,11 @@ def coded_listings(listings: DataFrame, keys: DataFrame) -> DataFrame:
     return join_many_to_one(scoped(listings), coded(keys).drop("status"), KEY, "inner")
 
 
+def unresolved_listings(listings: DataFrame, keys: DataFrame) -> DataFrame:
+    """The listings in scope that resolve to no place."""
+    return join_many_to_one(scoped(listings), coded(keys).select(*KEY), KEY, "left_anti")
+
+
 def stale_keys(stamped: DataFrame, keys: DataFrame) -> DataFrame:
     """The combos that these keys would stamp otherwise, with ``new_status`` and ``new_code``.
 

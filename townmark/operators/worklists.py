@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townmark.functions import codes, names
-from townmark.model import AMBIGUOUS, COUNTY, GAP, KEY, NAME, UNCODED
+from townmark.model import COUNTY, GAP, KEY, NAME, UNCODED
 from townmark.operators import census, similarity
 from townmark.operators.corrections import of_kind
 from townmark.operators.counties import with_nearby_counties
@@ -135,8 +135,8 @@ def triage(
     return clues.select(*KEY, "listings", cause.alias("cause"), nearest.alias("nearest_name"))
 
 
-def frequent_unresolved_names(stamped: DataFrame, share: float = 0.001) -> DataFrame:
-    """The names with at least a given share of the unresolved listings, and about how many.
+def frequent_names(listings: DataFrame, share: float = 0.001) -> DataFrame:
+    """The names with at least a given share of some listings, and about how many.
 
     A frequent-items sketch of fixed size stands in for a count of the whole junk tail. It is off
     by less than a quarter of the share, and the list is cut at three quarters, so no name with
@@ -144,23 +144,22 @@ def frequent_unresolved_names(stamped: DataFrame, share: float = 0.001) -> DataF
     """
     listed, tracked = int(2 / share), int(16 / share)
     sketches = (
-        stamped.where(F.col("status").isin(GAP, UNCODED, AMBIGUOUS))
-        .select(
+        listings.select(
             F.to_json(F.struct(*NAME)).alias("name"),
             (F.spark_partition_id() % SKETCH_GROUPS).alias("group"),
         )
         .groupBy("group")
         .agg(
             F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch"),
-            F.count("*").alias("unresolved"),
+            F.count("*").alias("total"),
         )
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     # Spark cannot combine zero sketches. With a constant group it is never asked to.
     return (
         sketches.groupBy(F.lit("all"))
-        .agg(top.alias("top"), F.sum("unresolved").alias("unresolved"))
-        .select(F.inline("top"), "unresolved")
-        .where(F.col("count") >= 0.75 * share * F.col("unresolved"))
+        .agg(top.alias("top"), F.sum("total").alias("total"))
+        .select(F.inline("top"), "total")
+        .where(F.col("count") >= 0.75 * share * F.col("total"))
         .select(F.json_tuple("item", *NAME).alias(*NAME), F.col("count").alias("listings"))
     )

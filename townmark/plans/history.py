@@ -79,15 +79,9 @@ def merge_research_delivery(spark: SparkSession, input_dir: str, warehouse=None)
     work = Workspace(spark, input_dir, warehouse)
     lookup = work.lookup()
     delivery, rejected = work.research_file()
-    comparison, _ = in_parallel(
-        spark,
-        lambda: work.store("reports/delivery", versions.compare_delivery(lookup, delivery)),
-        lambda: work.store(RESEARCH_QUARANTINE, rejected),
-    )
+    comparison = versions.compare_delivery(lookup, delivery)
+    comparison, _ = work.store_all({"reports/delivery": comparison, RESEARCH_QUARANTINE: rejected})
     conflicts = comparison.where(F.col("action") == "conflict")
-    in_parallel(
-        spark,
-        lambda: work.store_lookup(versions.merge_delivery(lookup, delivery, comparison)),
-        lambda: work.store("reports/delivery_conflicts", conflicts),
-    )
+    merged = versions.merge_delivery(lookup, delivery, comparison)
+    work.store_lookup(merged, {"reports/delivery_conflicts": conflicts})
     return comparison

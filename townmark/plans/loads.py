@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townmark.concurrency import in_parallel
 from townmark.operators import census, checks
 from townmark.plans.workspace import (
     AUTHORITY,
@@ -21,11 +20,7 @@ def research_file_load(spark: SparkSession, input_dir: str, warehouse=None) -> D
     """
     work = Workspace(spark, input_dir, warehouse)
     accepted, rejected = work.research_file()
-    lookup, _ = in_parallel(
-        spark,
-        lambda: work.store_lookup(accepted.distinct()),
-        lambda: work.store(RESEARCH_QUARANTINE, rejected),
-    )
+    lookup = work.store_lookup(accepted.distinct(), {RESEARCH_QUARANTINE: rejected})
     work.store(DUPLICATE_KEYS, checks.duplicate_keys(lookup))
     return lookup
 
@@ -37,11 +32,7 @@ def dot_file_load(spark: SparkSession, input_dir: str, warehouse=None) -> DataFr
     """
     work = Workspace(spark, input_dir, warehouse)
     accepted, rejected = work.dot_file()
-    authority, _ = in_parallel(
-        spark,
-        lambda: work.store(AUTHORITY, accepted.distinct()),
-        lambda: work.store(DOT_QUARANTINE, rejected),
-    )
+    authority, _ = work.store_all({AUTHORITY: accepted.distinct(), DOT_QUARANTINE: rejected})
     return authority
 
 
@@ -53,12 +44,12 @@ def census_load(spark: SparkSession, input_dir: str, warehouse=None) -> DataFram
     work = Workspace(spark, input_dir, warehouse)
     accepted, rejected = work.census_list()
     split_worklist = census.dual_names(accepted).orderBy("stateabbr", "basename", "countyfipscode")
-    municipalities, _, _ = in_parallel(
-        spark,
-        lambda: work.store("census_municipalities", accepted.distinct()),
-        lambda: work.store("reports/census_rows_left_out", rejected.groupBy("reason").count()),
-        lambda: work.store("reports/dual_municipalities", split_worklist),
-    )
+    tables = {
+        "census_municipalities": accepted.distinct(),
+        "reports/census_rows_left_out": rejected.groupBy("reason").count(),
+        "reports/dual_municipalities": split_worklist,
+    }
+    municipalities, *_ = work.store_all(tables)
     return municipalities
 
 

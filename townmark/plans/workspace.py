@@ -53,6 +53,10 @@ class Workspace:
         """Replace a result table and return its rows as stored."""
         return self.table(name).replace(rows, file_format)
 
+    def store_all(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
+        """Replace several result tables at the same time."""
+        return in_parallel(self.spark, *(partial(self.store, *table) for table in tables.items()))
+
     def backups(self) -> Backups:
         return Backups(self.table("lookup_backups"))
 
@@ -75,8 +79,9 @@ class Workspace:
         Tables that go along with it are written at the same time, and committed before it.
         """
         table = self.lookup_table
-        others = [partial(self.store, name, rows) for name, rows in (along_with or {}).items()]
-        version, *_ = in_parallel(self.spark, partial(table.stage, lookup), *others)
+        version, _ = in_parallel(
+            self.spark, lambda: table.stage(lookup), lambda: self.store_all(along_with or {})
+        )
         table.commit(version)
         return table.rows(version)
 
