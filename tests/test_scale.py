@@ -9,6 +9,7 @@ from tests.test_sql_agreement import STATEMENTS
 from townmark.jobs import JOBS
 from townmark.operators.joins import join_many_to_one
 from townmark.operators.ordering import with_position, with_running_total
+from townmark.plans.workspace import Workspace
 
 
 @pytest.fixture
@@ -95,6 +96,13 @@ def test_reports_read_only_the_listings_and_columns_that_they_need(spark, tangle
     assert not any(column in plan for column in ("listprice", "listingid", "notes"))
 
 
+def test_listings_are_counted_before_they_meet_the_lookup(spark, tangled_dir, plan_of):
+    work = Workspace(spark, tangled_dir)
+    for rows in (work.gaps(), work.resolved_combos()):
+        plan = plan_of(rows)
+        assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_typeahead_cuts_each_list_before_the_shuffle(spark, tangled_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(JOBS["dropdown_typeahead"](spark, tangled_dir))
 

@@ -8,7 +8,7 @@ from townmark.functions.aggregates import only_value, several_values
 from townmark.functions.scope import in_scope
 from townmark.model import AMBIGUOUS, CODED, GAP, KEY, OUT_OF_SCOPE, UNCODED
 from townmark.operators.edits import coded
-from townmark.operators.joins import join_many_to_one
+from townmark.operators.joins import flag_matches, join_many_to_one
 from townmark.operators.listings import scoped
 
 
@@ -34,8 +34,12 @@ def resolve_combos(combos: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def find_gaps(combos: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The combos that have no lookup row. An uncoded row is not a gap."""
-    return combos.join(lookup.select(*KEY).distinct(), KEY, "left_anti")
+    """The combos that have no lookup row. An uncoded row is not a gap.
+
+    This is not written as an anti join, which Spark may move below the counting of the combos,
+    where it would shuffle single listings by their hot city.
+    """
+    return flag_matches(combos, lookup, KEY, "known").where(~F.col("known")).drop("known")
 
 
 def stamp(listings: DataFrame, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:

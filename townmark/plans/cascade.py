@@ -46,7 +46,7 @@ def _fill_rows(run: Run, lookup: DataFrame, authority: DataFrame) -> StagedLooku
     staged, authority = in_parallel(
         run.spark,
         lambda: _apply_lookup_rules(run, start, _donors(run, start)),
-        lambda: run.stage("authority", matching.relevant_authority, authority, start.working),
+        lambda: run.stage("fill_authority", matching.relevant_authority, authority, start.working),
     )
     for match in (STRICT, LOOSE):
         staged = staged.after(run, match.fill_step, matching.fill_from_dot, authority, match)
@@ -55,6 +55,7 @@ def _fill_rows(run: Run, lookup: DataFrame, authority: DataFrame) -> StagedLooku
 
 def _add_rows(run: Run, lookup: DataFrame, authority: DataFrame, combos: DataFrame) -> DataFrame:
     gaps = run.stage("gaps", stamping.find_gaps, combos, lookup)
+    authority = run.stage("gap_authority", matching.relevant_authority, authority, gaps)
     strict = run.stage(STRICT.insert_step, matching.rows_from_dot, gaps, authority, STRICT)
     gaps = stamping.find_gaps(gaps, strict)
     loose = run.stage(LOOSE.insert_step, matching.rows_from_dot, gaps, authority, LOOSE)
