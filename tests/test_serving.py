@@ -79,7 +79,7 @@ def test_one_place_is_read_from_its_states_folder(spark, folder, warehouse, caps
     assert values(place, "listingid", "postalcity") == [(1, "Abel"), (2, " abel,")]
     place.explain("formatted")
     plan = capsys.readouterr().out.splitlines()
-    assert any(line.startswith("PartitionFilters") and "= AA" in line for line in plan)
+    assert any(line.startswith("PartitionFilters") and "<=> AA" in line for line in plan)
     assert any(line.startswith("PushedFilters") and "citycode,0001" in line for line in plan)
 
 

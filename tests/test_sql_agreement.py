@@ -32,7 +32,7 @@ def result_of(spark, input_dir):
     def run(name):
         return JOBS[name](spark, input_dir).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     ahead = {name: pool.submit(run, name) for name in STATEMENTS}
     yield lambda name: run(name) if ahead[name].cancel() else ahead[name].result()
     pool.shutdown(cancel_futures=True)

@@ -1,6 +1,7 @@
 """Inputs, all-or-nothing tables, backups and the shared scratch folder."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,8 +18,10 @@ from townmark.sources.inputs import Inputs
 from townmark.sources.scratch import shared_folder
 from townmark.sources.tables import Table
 
-# Made up for the test: text that file formats tend to damage.
-AWKWARD = [None, "", " ", " 0042 ", "a,b", '"', '""', 'a "b"', "a\nb", "a\r\nb", "a\rb", "\\", "#é"]
+# Made up for the test: null, and every short text of characters that file formats tend to damage.
+AWKWARD = [None] + [
+    "".join(text) for length in range(4) for text in product('0 ,"\\\n\r\t#é\0', repeat=length)
+]
 
 
 def test_every_version_stays_readable(spark, warehouse):

@@ -7,6 +7,14 @@ MINTED_PREFIX = "L"
 TOWNSHIP_PREFIX = "T"
 
 
+def is_state(state: Column | str) -> Column:
+    return F.rlike(state, F.lit(r"^[A-Z]{2}\z"))
+
+
+def is_county_code(code: Column | str) -> Column:
+    return F.rlike(code, F.lit(r"^[0-9]{5}\z"))
+
+
 def is_dot_code(code: Column | str) -> Column:
     """Whether a source file's value is a real code: four or more digits and nothing else."""
     return F.rlike(code, F.lit(r"^[0-9]{4,}\z"))

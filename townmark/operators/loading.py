@@ -36,7 +36,7 @@ def screen_research_file(delivery: DataFrame, counties: DataFrame) -> Screened:
     Anything but a real code, such as 'Not Found', leaves the row uncoded. A damaged county code
     is found again from the county's name.
     """
-    intact = F.rlike("countyfipscode", F.lit(r"^[0-9]{5}\z"))
+    intact = codes.is_county_code("countyfipscode")
     repaired = match_county_names(delivery, counties).withColumns(
         {
             "county_code": F.when(intact, F.col("countyfipscode")).otherwise(F.col("found_code")),
@@ -47,7 +47,7 @@ def screen_research_file(delivery: DataFrame, counties: DataFrame) -> Screened:
         repaired,
         delivery.columns,
         {
-            "bad_state": F.rlike("stateabbr", F.lit(r"^[A-Z]{2}\z")),
+            "bad_state": codes.is_state("stateabbr"),
             "no_county": F.isnotnull("county"),
             "no_county_code": F.isnotnull("county_code"),
             "no_name": names.has_letter("citynamenorm"),

@@ -2,10 +2,11 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.concurrency import in_parallel
+from townmark.functions import codes
 from townmark.model import IntegrityError
 from townmark.operators import changes, places, stamping
 from townmark.operators.sizing import spread_if_small
@@ -14,12 +15,16 @@ from townmark.plans.workspace import Workspace
 SERVING = "stamped_listings"
 
 
+def _folder(state: Column, code: Column) -> Column:
+    """The state under which a place is filed. Listings without a place or a real state get none."""
+    return F.when(F.isnotnull(code) & codes.is_state(state), state)
+
+
 class ServingTable:
     """All listings with their ``status`` and ``citycode``, and the ``updateid`` that made them.
 
     The table has a folder per state and is sorted by code within its files, so reading one place
-    skips the other states and most pages of its own. Listings without a place share one folder,
-    which keeps mistyped states out of the folder names.
+    skips the other states and most pages of its own.
     """
 
     def __init__(self, work: Workspace):
@@ -30,15 +35,14 @@ class ServingTable:
         return self.table.read().drop("place_state", "action")
 
     def read_place(self, state: str, code: str) -> DataFrame:
-        in_place = (F.col("place_state") == state) & (F.col("citycode") == code)
-        return self.table.read().where(in_place).drop("place_state", "action")
+        in_folder = F.col("place_state").eqNullSafe(_folder(F.lit(state), F.lit(code)))
+        in_place = (F.col("stateabbr") == state) & (F.col("citycode") == code)
+        return self.table.read().where(in_folder & in_place).drop("place_state", "action")
 
     def replacing(self, stamped: DataFrame) -> AbstractContextManager[DataFrame]:
         """As ``Table.replacing``. Tasks sort what they hold, so the layout costs no shuffle."""
-        state = F.when(F.isnotnull("citycode"), F.col("stateabbr"))
-        laid_out = stamped.withColumn("place_state", state).sortWithinPartitions(
-            "place_state", "citycode"
-        )
+        filed = stamped.withColumn("place_state", _folder(F.col("stateabbr"), F.col("citycode")))
+        laid_out = filed.sortWithinPartitions("place_state", "citycode")
         return self.table.replacing(laid_out, partition_by=["place_state"])
 
     def replace(self, stamped: DataFrame, listings: DataFrame) -> None:

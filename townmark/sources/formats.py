@@ -9,16 +9,17 @@ from pyspark.sql.types import StructType
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 
-# Spark reads "" as null unless null is given some other spelling. A header that disagrees with
-# the schema is an error rather than a silent swap of columns.
+# Spark reads "" as null unless null is given another spelling, here a Unicode noncharacter.
+# A header that disagrees with the schema is an error rather than a silent swap of columns.
 READ_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV, "multiLine": "true", "nullValue": "\0", "enforceSchema": "false"},
+    "csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff", "enforceSchema": "false"},
 }
 
 

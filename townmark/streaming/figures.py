@@ -15,7 +15,8 @@ def daily_coverage(stamped: DataFrame) -> DataFrame:
     Late means received more than a day after the change. The session's time zone plays no part.
     """
     modified = F.unix_micros("modifiedat")
-    day = F.date_from_unix_date(F.floor(modified / MICROS_PER_DAY).cast("int"))
+    midnight = modified - F.pmod(modified, MICROS_PER_DAY)
+    day = F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
     is_late = F.unix_micros("receivedat") - modified > MICROS_PER_DAY
     partner = F.col("listingsourcebusinesspartner").alias("partner")
     return (
