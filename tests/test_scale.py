@@ -1,11 +1,14 @@
 """Properties that only matter on large data, checked on small data."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import values
 from tests.comparing import assert_same_rows, connect
 from tests.test_sql_agreement import STATEMENTS
+from townmark.concurrency import in_parallel
 from townmark.jobs import JOBS
 from townmark.operators.joins import join_many_to_one
 from townmark.operators.ordering import with_position, with_running_total
@@ -57,9 +60,10 @@ def test_a_dimension_is_broadcast_only_once_it_is_known_to_be_small(
 ):
     settings("spark.sql.autoBroadcastJoinThreshold", "20k")
     rows, dimension = skewed(spark)
-    assert "SortMergeJoin" in plan_of(join_many_to_one(rows, dimension, ["key"]))
+    assert "ShuffledHashJoin" in plan_of(join_many_to_one(rows, dimension, ["key"]))
     small = dimension.where("key < 9")
-    assert "SortMergeJoin" not in plan_of(join_many_to_one(rows, small, ["key"]))
+    plan = plan_of(join_many_to_one(rows, small, ["key"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_numbering_is_exact_and_spread_over_partitions(spark, fixed_partitions):
@@ -74,20 +78,20 @@ def test_running_totals_cross_partitions(spark, fixed_partitions):
     assert values(totals, "total") == [n * (n + 1) // 2 for n in range(100)]
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_results_are_the_same_without_broadcasts(spark, tangled_dir, as_if_large):
+    def compare(name: str) -> None:
+        expected = connect(tangled_dir).sql(STATEMENTS[name]).to_arrow_table()
+        assert_same_rows(JOBS[name](spark, tangled_dir), expected)
+
+    names = (
         "release_lookup",
         "merge_listing_updates",
         "restamp_changed_listings",
         "place_market_summary",
         "stream_gap_worklist",
         "stream_place_totals",
-    ],
-)
-def test_results_are_the_same_without_broadcasts(spark, tangled_dir, as_if_large, name):
-    expected = connect(tangled_dir).sql(STATEMENTS[name]).to_arrow_table()
-    assert_same_rows(JOBS[name](spark, tangled_dir), expected)
+    )
+    in_parallel(spark, *(partial(compare, name) for name in names))
 
 
 def test_reports_read_only_the_listings_and_columns_that_they_need(spark, tangled_dir, plan_of):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townmark.operators.sizing import estimated_bytes, fits_broadcast
+from townmark.operators import sizing
 from townmark.sources.scratch import checkpoint, materialize
 
 # Rows this small take one task a moment, however they are distributed.
@@ -22,11 +22,10 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     Each such key has more than a piece's share of the rows. So there are fewer of them than
     pieces in all, however large the data is.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy(F.xxhash64(*on).alias("key_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(share * partitions * PIECES_PER_PARTITION).alias("pieces")
+    pieces = F.ceil(share * sizing.shuffle_partitions(rows) * PIECES_PER_PARTITION).alias("pieces")
     return checkpoint(counts.select("key_hash", pieces).where(F.col("pieces") > 1))
 
 
@@ -45,8 +44,10 @@ def _salted_join(
     # lost task is rerun, and unlike a hash of the row it also parts exact copies.
     one_salt = F.spark_partition_id() % pieces
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    joined = salted(rows, one_salt).join(salted(dimension, every_salt), [*on, "salt"], how)
-    return joined.drop("salt")
+    # A hash join spares the many rows a sort.
+    method = "shuffle_hash" if sizing.fits_hash_join(dimension) else "merge"
+    repeated = salted(dimension, every_salt).hint(method)
+    return salted(rows, one_salt).join(repeated, [*on, "salt"], how).drop("salt")
 
 
 def join_many_to_one(
@@ -65,11 +66,11 @@ def join_many_to_one(
     A stream cannot be measured, so it needs ``like``: static rows with similar keys.
     """
     like = rows if like is None else like
-    if not fits_broadcast(dimension):
-        if estimated_bytes(like) <= ONE_TASK_BYTES:
+    if not sizing.fits_broadcast(dimension):
+        if sizing.estimated_bytes(like) <= ONE_TASK_BYTES:
             return rows.join(dimension, on, how)
         dimension = materialize(dimension)
-        if not fits_broadcast(dimension):
+        if not sizing.fits_broadcast(dimension):
             return _salted_join(rows, dimension, on, how, _hot_keys(like, on))
     return rows.join(F.broadcast(dimension), on, how)
 

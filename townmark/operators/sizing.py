@@ -11,8 +11,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether each shuffle partition of rows with unique keys is as small as a broadcast."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows) * shuffle_partitions(rows)
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:
