@@ -1,9 +1,11 @@
 """Fixes, merges, undoing a rule, and taking in a new delivery."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import fix, listing, municipality, row, values
 from tests.comparing import assert_same_rows, connect
+from townmark.model import KEY
 from townmark.plans import cascade, fixes, fixes_sql, history, upkeep
 from townmark.plans.workspace import Workspace
 
@@ -97,6 +99,27 @@ def test_a_rerun_on_the_stored_lookup_changes_nothing(spark, tangled_dir, wareho
         assert_same_rows(once, delivered)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        cascade.fill_county_variants,
+        upkeep.mint_incremental,
+        fixes.reuse_existing_codes,
+        fixes.split_homonyms,
+        fixes.renumber_minted_codes,
+        fixes.merge_minted_pairs,
+    ],
+)
+def test_an_update_stores_every_row_and_marks_all_it_changed(spark, tangled_dir, warehouse, job):
+    job(spark, tangled_dir, warehouse)
+    work = Workspace(spark, tangled_dir, warehouse)
+    before, after = work.read("place_lookup"), work.lookup_table.read()
+    identity = [*KEY, "cityname", "county", "crosscountyflag"]
+    former_code = F.nvl2("step", "old_code", "citycode").alias("citycode")
+    assert_same_rows(after.select(*identity, former_code), before.select(*identity, "citycode"))
+    assert after.where("step IS NULL").select(*before.columns).exceptAll(before).isEmpty()
+
+
 def test_inserts_can_be_undone_together_or_only_the_loose_ones(spark, inputs):
     trails = {
         "STRICT": "added from DOT file: X | remark",

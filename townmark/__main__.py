@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -37,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, input_dir, output, file_format = map(options.pop, ("job", "input", "output", "format"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("townmark").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"townmark {name}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     result = JOBS[name](spark, input_dir, **options)

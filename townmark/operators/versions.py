@@ -80,6 +80,10 @@ def compare_delivery(lookup: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
+def conflicts(comparison: DataFrame) -> DataFrame:
+    return comparison.where(F.col("action") == "conflict")
+
+
 def merge_delivery(lookup: DataFrame, delivery: DataFrame, comparison: DataFrame) -> DataFrame:
     """Carry out ``compare_delivery``: fill the keys that resolve to no code, add the new ones.
 

@@ -21,21 +21,22 @@ CORRECTION_CHECKS = (
 )
 
 
-def correct(work: Workspace, run: Run, lookup: DataFrame) -> tuple[StagedLookup, DataFrame]:
-    """Apply each kind of fix as a stage of the run, and renumber, which must come last.
-
-    Also gives the codes that the deliberate groups have after the renumbering.
-    """
+def apply_fixes(work: Workspace, run: Run, lookup: DataFrame) -> StagedLookup:
+    """Apply each kind of fix as a stage of the run."""
     fixes, municipalities = work.read("manual_fixes"), work.municipalities()
-    fixed = (
+    return (
         StagedLookup(*corrections.part_by_reach(lookup, fixes))
         .after(run, "drop_rejected_rows", corrections.drop_rejected, fixes)
         .after(run, "split_townships", corrections.split_townships, fixes, municipalities)
         .after(run, "reuse_existing_codes", corrections.reuse_existing_codes, fixes)
         .after(run, "split_homonyms", corrections.split_homonyms, fixes)
     )
-    code_map = minting.renumbering(fixed.working, minting.deliberate_codes(fixes))
-    code_map = work.store(CODE_MAP, code_map)
+
+
+def renumber(work: Workspace, run: Run, fixed: StagedLookup) -> tuple[StagedLookup, DataFrame]:
+    """Renumber after ``apply_fixes``, and give also the new codes of the deliberate groups."""
+    deliberate = minting.deliberate_codes(work.read("manual_fixes"))
+    code_map = work.store(CODE_MAP, minting.renumbering(fixed.working, deliberate))
     renumbered = fixed.after(run, "renumber_minted_codes", minting.renumber, code_map)
     return renumbered, minting.renumbered_deliberate_codes(code_map)
 
@@ -48,7 +49,7 @@ def apply_manual_fixes(spark: SparkSession, input_dir: str, warehouse=None) -> D
     """
     work = Workspace(spark, input_dir, warehouse)
     run = work.run("apply_manual_fixes", LOOKUP, "manual_fixes", "census_subdivisions")
-    corrected, deliberate = correct(work, run, work.lookup())
+    corrected, deliberate = renumber(work, run, apply_fixes(work, run, work.lookup()))
     with work.lookup_table.replacing(corrections.upper_case_labels(corrected.whole())) as stored:
         validate(work, stored, deliberate, only=CORRECTION_CHECKS)
     return stored.select(*PUBLISHED_COLUMNS)

@@ -87,14 +87,11 @@ MERGES = _recoded(
         WHERE g.stateabbr = l.stateabbr AND list_contains(g.codes[2:], l.citycode)""",
 )
 
-CORRECTIONS = (
-    _REJECTS,
-    _TOWNSHIPS,
-    _RECODES,
-    _HOMONYMS,
-    _RENUMBERING,
-    f"SELECT * REPLACE ({full_upper('citydisplayname')} AS citydisplayname) FROM lookup",
-)
+UPPER_CASE_LABELS = f"""
+    SELECT * REPLACE ({full_upper("citydisplayname")} AS citydisplayname) FROM lookup"""
+
+FIXES = (_REJECTS, _TOWNSHIPS, _RECODES, _HOMONYMS)
+CORRECTIONS = (*FIXES, _RENUMBERING, UPPER_CASE_LABELS)
 
 APPLY_MANUAL_FIXES = on_lookup(*CORRECTIONS, f"SELECT {PUBLISHED} FROM lookup")
 DROP_REJECTED_ROWS = on_lookup(f"""

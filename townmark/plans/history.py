@@ -9,7 +9,7 @@ from townmark.concurrency import in_parallel
 from townmark.functions.aggregates import sorted_values
 from townmark.model import KEY, PUBLISHED_COLUMNS
 from townmark.operators import corrections, versions
-from townmark.plans.workspace import LOOKUP, RESEARCH_QUARANTINE, Workspace
+from townmark.plans.workspace import DELIVERY_CONFLICTS, LOOKUP, RESEARCH_QUARANTINE, Workspace
 
 
 def publish_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -81,7 +81,6 @@ def merge_research_delivery(spark: SparkSession, input_dir: str, warehouse=None)
     delivery, rejected = work.research_file()
     comparison = versions.compare_delivery(lookup, delivery)
     comparison, _ = work.store_all({"reports/delivery": comparison, RESEARCH_QUARANTINE: rejected})
-    conflicts = comparison.where(F.col("action") == "conflict")
     merged = versions.merge_delivery(lookup, delivery, comparison)
-    work.store_lookup(merged, {"reports/delivery_conflicts": conflicts})
+    work.store_lookup(merged, {DELIVERY_CONFLICTS: versions.conflicts(comparison)})
     return comparison

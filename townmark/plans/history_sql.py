@@ -1,6 +1,15 @@
 """The results of the jobs about lookup versions, in DuckDB SQL."""
 
-from townmark.plans.common_sql import KEY, LAST_SNAPSHOT, PUBLISHED, full_upper, only, same
+from townmark.plans.common_sql import (
+    KEY,
+    LAST_SNAPSHOT,
+    PUBLISHED,
+    edited,
+    full_upper,
+    noted,
+    only,
+    same,
+)
 from townmark.plans.loads_sql import DELIVERY
 
 PUBLISH_LOOKUP = f"""
@@ -49,3 +58,14 @@ MERGE_RESEARCH_DELIVERY = f"""
     FROM (SELECT {KEY}, {only("citycode")} AS local_code FROM place_lookup GROUP BY {KEY}) l
     FULL JOIN (SELECT {KEY}, {only("citycode")} AS delivered_code FROM {DELIVERY} GROUP BY {KEY}) d
     USING ({KEY})"""
+
+_FILLED_FROM_DELIVERY = edited(
+    "merge_research_delivery",
+    f"lookup l JOIN ({MERGE_RESEARCH_DELIVERY}) m ON {same(KEY, 'm', 'l')}",
+    "m.action = 'filled' AND l.citycode IS DISTINCT FROM m.citycode",
+    citycode="m.citycode",
+    countycitycode="l.countyfipscode || m.citycode",
+    notes=noted("'research delivery, was ' || coalesce(l.citycode, 'uncoded')"),
+)
+WITH_DELIVERY = f"""
+    {_FILLED_FROM_DELIVERY} UNION ALL BY NAME FROM {DELIVERY} d ANTI JOIN lookup USING ({KEY})"""

@@ -1,12 +1,15 @@
 """The results of the jobs that build the lookup from the source files, in DuckDB SQL."""
 
+from townmark.plans.audits_sql import DELIBERATE
 from townmark.plans.cascade_sql import STEPS
 from townmark.plans.common_sql import MATCHED, PUBLISHED, on_lookup, stamped
-from townmark.plans.fixes_sql import CORRECTIONS, MERGES
+from townmark.plans.fixes_sql import CORRECTIONS, FIXES, MERGES, UPPER_CASE_LABELS
+from townmark.plans.history_sql import WITH_DELIVERY
 from townmark.plans.loads_sql import RESEARCH_FILE_LOAD
-from townmark.plans.upkeep_sql import FOLD_ALIASES, MINTS, NAME_ALIASES
+from townmark.plans.upkeep_sql import EVER_USED, FOLD_ALIASES, MINTS, NAME_ALIASES, later_mints
 
 _REBUILD = (*STEPS, MINTS)
+_FINISH = (MERGES, FOLD_ALIASES, NAME_ALIASES, f"SELECT {PUBLISHED} FROM lookup")
 _STAGES = (
     "research_file_load",
     "fill_county_variants",
@@ -23,14 +26,15 @@ REBUILD_LOOKUP = on_lookup(
     *_REBUILD, f"SELECT {MATCHED}, step FROM lookup", start=RESEARCH_FILE_LOAD
 )
 
-RELEASE_LOOKUP = on_lookup(
-    *_REBUILD,
-    *CORRECTIONS,
-    MERGES,
-    FOLD_ALIASES,
-    NAME_ALIASES,
-    f"SELECT {PUBLISHED} FROM lookup",
-    start=RESEARCH_FILE_LOAD,
+RELEASE_LOOKUP = on_lookup(*_REBUILD, *CORRECTIONS, *_FINISH, start=RESEARCH_FILE_LOAD)
+
+REFRESH_LOOKUP = on_lookup(
+    WITH_DELIVERY,
+    *STEPS,
+    later_mints(f"{EVER_USED} UNION {DELIBERATE}"),
+    *FIXES,
+    UPPER_CASE_LABELS,
+    *_FINISH,
 )
 
 

@@ -1,5 +1,6 @@
 """Jobs of several stages, which resume after the last stage that they committed."""
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from townmark.operators import edits
 from townmark.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 class Run:
     """One attempt at a job on fixed inputs. Started again, it skips the committed stages."""
@@ -20,7 +23,10 @@ class Run:
     def stage(self, name: str, build: Callable[..., DataFrame], *arguments) -> DataFrame:
         """The committed result of a stage, which is built from the arguments if there is none."""
         table = Table(self.spark, f"{self.folder}/{name}")
-        return table.read() if table.exists() else table.replace(build(*arguments))
+        if table.exists():
+            log.info("resuming after %s", table.path)
+            return table.read()
+        return table.replace(build(*arguments))
 
     def part(self, name: str) -> "Run":
         """A run within this one, whose stages may have the same names."""

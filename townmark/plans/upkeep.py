@@ -33,7 +33,7 @@ def mint_local_codes(spark: SparkSession, input_dir: str, warehouse=None) -> Dat
     return edits.changed(stored).select(*FILLED_COLUMNS)
 
 
-def _highest_number_ever(work: Workspace) -> int:
+def highest_number_ever(work: Workspace) -> int:
     """The highest minted number in the inputs and in any stored version of the lookup.
 
     Stored versions are read back only as far as the last one that recorded the number.
@@ -58,7 +58,7 @@ def mint_incremental(spark: SparkSession, input_dir: str, warehouse=None) -> Dat
     """
     work = Workspace(spark, input_dir, warehouse)
     lookup, table = work.lookup(), work.lookup_table
-    highest = _highest_number_ever(work)
+    highest = highest_number_ever(work)
     decisions = minting.decide_mints(
         lookup, work.read("name_rulings"), work.read("county_adjacency"), highest
     )

@@ -42,17 +42,33 @@ MINTS = filled(
 )
 MINT_LOCAL_CODES = on_lookup(MINTS, changes(FILLED))
 
-_EVER_USED = "(SELECT citycode FROM lookup UNION SELECT citycode FROM lookup_snapshots)"
-MINT_INCREMENTAL = on_lookup(f"""
-    WITH waiting AS (
-        SELECT l.*, near.* FROM {_APPROVED} l, LATERAL (
-            SELECT count(DISTINCT c.citycode) AS codes, min(c.citycode) AS near_code FROM lookup c
-            WHERE {same(NAME, "c", "l")} AND (c.countyfipscode = l.countyfipscode
-                   OR {touch("c.countyfipscode", "l.countyfipscode")})) near)
-    SELECT {KEY},
-           CASE codes WHEN 0 THEN 'minted' WHEN 1 THEN 'reused' ELSE 'ambiguous' END AS action,
-           CASE codes WHEN 0 THEN code WHEN 1 THEN near_code END AS citycode
-    FROM waiting LEFT JOIN {_new_codes("waiting WHERE codes = 0", _EVER_USED)} n USING ({NAME})""")
+EVER_USED = "SELECT citycode FROM place_lookup UNION SELECT citycode FROM lookup_snapshots"
+
+
+def _mint_decisions(used: str) -> str:
+    return f"""
+        WITH waiting AS (
+            SELECT l.*, near.* FROM {_APPROVED} l, LATERAL (
+                SELECT count(DISTINCT c.citycode) AS codes, min(c.citycode) AS near_code
+                FROM lookup c
+                WHERE {same(NAME, "c", "l")} AND (c.countyfipscode = l.countyfipscode
+                       OR {touch("c.countyfipscode", "l.countyfipscode")})) near)
+        SELECT {KEY},
+               CASE codes WHEN 0 THEN 'minted' WHEN 1 THEN 'reused' ELSE 'ambiguous' END AS action,
+               CASE codes WHEN 0 THEN code WHEN 1 THEN near_code END AS citycode
+        FROM waiting
+        LEFT JOIN {_new_codes("waiting WHERE codes = 0", f"({used})")} n USING ({NAME})"""
+
+
+def later_mints(used: str) -> str:
+    note = """if(o.action = 'minted', 'minted: real community, not in DOT',
+                 'reused the name''s code from its own or a touching county')"""
+    offer = f"""SELECT DISTINCT action, citycode AS code FROM ({_mint_decisions(used)}) m
+                WHERE {same(KEY, "m", "l")}"""
+    return filled("mint_incremental", offer, noted(note))
+
+
+MINT_INCREMENTAL = on_lookup(_mint_decisions(EVER_USED))
 
 # The one code of the coded rows ``c``, and the first of those rows as a model.
 _SOLE_CODE = f"""

@@ -21,6 +21,7 @@ from townmark.sources.tables import Table
 LOOKUP = "place_lookup"
 AUTHORITY = "dot_authority"
 DUPLICATE_KEYS = "findings/duplicate_lookup_keys"
+DELIVERY_CONFLICTS = "reports/delivery_conflicts"
 RESEARCH_QUARANTINE = "quarantine/research_places"
 DOT_QUARANTINE = "quarantine/dot_places"
 

@@ -6,6 +6,7 @@ never named. Nothing is overwritten or deleted, so earlier versions stay readabl
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from townmark.sources import filesystem
 from townmark.sources.formats import read_files, write_files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -78,6 +81,7 @@ class Table:
         record = json.dumps(asdict(version) | {"properties": properties or {}})
         filesystem.create_text(self.spark, self._version_file(self.latest + 1), record)
         self.latest += 1
+        log.info("committed version %d of %s", self.latest, self.path)
 
     @contextmanager
     def replacing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
