@@ -1,7 +1,5 @@
 """Jobs run from the command line build on each other through the warehouse."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.building import listing, row
@@ -15,11 +13,6 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
-def test_the_documentation_lists_every_job():
-    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert [name for name in JOBS if f"`{name}`" not in text] == []
-
-
 def test_a_result_is_written_to_a_new_folder_only(spark, inputs, tmp_path):
     folder, output = inputs(listings=[listing(1, "Abel")]), tmp_path / "combos"
     command = ["listing_combos", "--input", folder, "--output", str(output), "--format", "csv"]

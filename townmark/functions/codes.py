@@ -1,4 +1,7 @@
-"""Place codes: digits from the DOT file, 'L' codes minted here, 'T' codes of split townships."""
+"""Codes of states, counties and places.
+
+A place code is digits from the DOT file, an 'L' code minted here or a split township's 'T' code.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

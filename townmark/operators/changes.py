@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.model import PLACE
-from townmark.operators.joins import join_many_to_one
 
 
 def _version(*payload: str) -> Column:
@@ -23,8 +22,7 @@ def as_stored(listings: DataFrame) -> DataFrame:
 
 def _concerned(versions: DataFrame, updates: DataFrame) -> DataFrame:
     """The versions of updated listings. For a small batch the others are dropped unshuffled."""
-    updated = updates.select("listingid").distinct()
-    return join_many_to_one(versions, updated, ["listingid"], "left_semi")
+    return versions.join(updates.select("listingid").distinct(), "listingid", "left_semi")
 
 
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -48,7 +46,7 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored listings with ``winning_updates`` in their place; the others are 'kept'."""
-    kept = join_many_to_one(stored, winners.select("listingid"), ["listingid"], "left_anti")
+    kept = stored.join(winners, "listingid", "left_anti")
     return kept.withColumn("action", F.lit("kept")).unionByName(
         winners.select(*stored.columns, "action")
     )

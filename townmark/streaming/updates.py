@@ -22,13 +22,13 @@ from townmark.streaming.feed import FEED, catch_up, read_feed
 MAX_LOG_FOLDERS = 100
 
 
-def _feed_and_keys(work: Workspace) -> list[DataFrame]:
-    """The feed, and the lookup as it is now, resolved once instead of once per batch."""
-    return in_parallel(work.spark, lambda: read_feed(work), lambda: materialize(work.keys()))
+def _feed_and(work: Workspace, static: DataFrame) -> list[DataFrame]:
+    """The feed, and a table to join it with, computed now instead of once per batch."""
+    return in_parallel(work.spark, lambda: read_feed(work), lambda: materialize(static))
 
 
 def _stamped_feed(work: Workspace) -> DataFrame:
-    return stamping.stamp(*_feed_and_keys(work), like=work.read(FEED))
+    return stamping.stamp(*_feed_and(work, work.keys()), like=work.read(FEED))
 
 
 def _stored(table: Table, stream: DataFrame) -> DataFrame:
@@ -94,12 +94,9 @@ def stream_lookup_additions(spark: SparkSession, input_dir: str, warehouse=None)
     """
     work = Workspace(spark, input_dir, warehouse)
     table = work.lookup_table
-    feed, authority, _ = in_parallel(
-        spark,
-        lambda: read_feed(work),
-        lambda: materialize(work.authority()),
-        lambda: table.exists() or table.replace(work.lookup()),
-    )
+    if not table.exists():
+        table.replace(work.lookup())
+    feed, authority = _feed_and(work, work.authority())
     base = table.version().properties.get("feed_base", table.latest)
 
     def add(updates: DataFrame, _batch_id: int) -> None:
@@ -118,7 +115,7 @@ def stream_place_totals(spark: SparkSession, input_dir: str, warehouse=None) ->
     """
     work = Workspace(spark, input_dir, warehouse)
     log, totals = work.table("listing_moves"), work.table("live_place_totals")
-    feed, keys = _feed_and_keys(work)
+    feed, keys = _feed_and(work, work.keys())
     if not log.exists():
         log.append(changes.first_moves(stamping.stamp(work.read("listings"), keys)))
     if not totals.exists():
