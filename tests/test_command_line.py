@@ -1,8 +1,9 @@
 """Jobs run from the command line build on each other through the warehouse."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.building import listing, row
+from tests.building import as_arrow, listing, row
 from townmark.__main__ import main
 from townmark.jobs import JOBS
 
@@ -23,6 +24,13 @@ def test_a_result_is_written_to_a_new_folder_only(spark, inputs, tmp_path):
     assert file.read_text().splitlines()[1:] == ["AA,00001,ABEL,1"]
 
 
+def test_a_missing_input_column_is_pointed_out(spark, tmp_path, caplog):
+    listings = as_arrow("listings", [listing(1, "Abel")]).drop_columns("serviceareayn")
+    pq.write_table(listings, tmp_path / "listings.parquet")
+    main(["listing_combos", "--input", str(tmp_path)])
+    assert "listings.serviceareayn" in caplog.text
+
+
 def test_edit_publish_and_restore(spark, inputs, warehouse, capsys):
     folder = inputs(
         place_lookup=[row("MOUNT ABEL")],

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 from townmark.jobs import JOBS
 from townmark.plans.queues import HOLDOUT_START
 from townmark.sources.formats import write_files
+from townmark.sources.inputs import Inputs
+
+log = logging.getLogger("townmark")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,9 +42,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, input_dir, output, file_format = map(options.pop, ("job", "input", "output", "format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("townmark").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"townmark {name}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    for column in Inputs(spark, input_dir).missing_columns():
+        log.warning("the input lacks %s, which is read as null", column)
     result = JOBS[name](spark, input_dir, **options)
     if output:
         write_files(result, output, file_format)

@@ -35,6 +35,17 @@ class Inputs:
         path, file_format = self.locate(table)
         return read_files(self.spark, [path], SCHEMAS[table], file_format)
 
+    def missing_columns(self) -> list[str]:
+        """The declared columns that the Parquet inputs lack, and that are read as null."""
+        missing = []
+        for table in filter(self.has, SCHEMAS):
+            path, file_format = self.locate(table)
+            if file_format == "parquet" and self.contents(table).size > 0:
+                stored = {name.lower() for name in self.spark.read.parquet(path).columns}
+                declared = SCHEMAS[table].names
+                missing += [f"{table}.{name}" for name in declared if name not in stored]
+        return missing
+
     def contents(self, table: str) -> filesystem.Contents:
         path, _ = self.locate(table)
         return filesystem.contents(self.spark, path)
