@@ -58,6 +58,11 @@ def test_match_keys(spark, name, strict, variant, loose, census):
     assert keys == (strict, variant, loose, census)
 
 
+def test_title_case_starts_a_word_only_after_a_space(spark):
+    titled = evaluate(spark, names.title_case(F.lit(" ST. ABEL'S  ELM-FEN éLM ß")))
+    assert titled == (" St. Abel's  Elm-fen Élm SS",)
+
+
 def test_minted_codes_grow_instead_of_being_cut(spark):
     minted = evaluate(spark, *(codes.minted_code(F.lit(n)) for n in (7, 9999, 12345)))
     assert minted == ("L0007", "L9999", "L12345")

@@ -105,6 +105,15 @@ def county_key(typed: Column | str) -> Column:
     return abbreviate(normalize(typed))
 
 
+def title_case(text: Column | str) -> Column:
+    """Each space-separated word with its first character in upper case and the rest in lower."""
+
+    def capitalized(word: Column) -> Column:
+        return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
+
+    return F.array_join(F.transform(F.split(text, " "), capitalized), " ")
+
+
 def words(name: Column | str) -> Column:
     """The runs of non-spaces, as an array."""
     return F.array_remove(F.split(name, " "), "")

@@ -181,6 +181,8 @@ def rows_from_dot(gaps: DataFrame, authority: DataFrame, match: DotMatch = STRIC
         .join(entries.drop("citynamenorm").distinct(), ["match_key", *COUNTY])
         .withColumnRenamed("cityname", "source")
     )
-    label = F.format_string("%s (%s, %s)", F.initcap("source"), F.initcap("county"), "stateabbr")
+    label = F.format_string(
+        "%s (%s, %s)", names.title_case("source"), names.title_case("county"), "stateabbr"
+    )
     note = notes.entry(match.insert_note, "source")
     return edits.new_rows(matched, match.insert_step, label, note)

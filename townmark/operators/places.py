@@ -73,12 +73,12 @@ def dropdown(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
         .fillna({"listings": 0})
         .groupBy(*PLACE)
         .agg(F.sum("listings").alias("listings"), F.min(lead).alias("lead"))
-        .withColumn("name", F.initcap(F.trim("lead.citynamenorm")))
+        .withColumn("name", names.title_case(F.trim("lead.citynamenorm")))
     )
     shared_names = entries.groupBy("stateabbr", "name").count().where(F.col("count") > 1)
     label = F.nvl2(
         "count",
-        F.format_string("%s (%s Co.), %s", "name", F.initcap("lead.county"), "stateabbr"),
+        F.format_string("%s (%s Co.), %s", "name", names.title_case("lead.county"), "stateabbr"),
         F.format_string("%s, %s", "name", "stateabbr"),
     )
     return entries.join(shared_names, ["stateabbr", "name"], "left").select(

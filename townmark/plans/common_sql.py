@@ -42,7 +42,8 @@ def full_upper(text: str) -> str:
 
 
 def title_case(text: str) -> str:
-    return f"array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN string_split({text}, ' ')], ' ')"
+    word = f"{full_upper('w[1]')} || lower(w[2:])"
+    return f"array_to_string([{word} FOR w IN string_split({text}, ' ')], ' ')"
 
 
 def noted(entry: str) -> str:
