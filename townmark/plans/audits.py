@@ -59,7 +59,7 @@ def validate(
 def validate_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Run all seven checks, store their findings and the verdict, and return one row per check."""
     work = Workspace(spark, input_dir, warehouse)
-    deliberate = minting.deliberate_codes(work.read("manual_fixes"))
+    deliberate = minting.deliberate_codes(work.current_fixes())
     record = validate(work, work.lookup(), deliberate)
     return record.select(F.inline("checks")).drop("findings_version")
 
@@ -78,7 +78,7 @@ def wrong_merges(spark: SparkSession, input_dir: str, warehouse=None) -> DataFra
 def minted_code_collisions(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the minted codes that several names share without a fix saying so."""
     work = Workspace(spark, input_dir, warehouse)
-    deliberate = minting.deliberate_codes(work.read("manual_fixes"))
+    deliberate = minting.deliberate_codes(work.current_fixes())
     return checks.minted_collisions(work.lookup(), deliberate)
 
 

@@ -7,9 +7,8 @@ from townmark.model import AMBIGUOUS, KEY, PUBLISHED_COLUMNS, IntegrityError
 from townmark.operators import corrections, edits, minting, stamping
 from townmark.plans.audits import validate
 from townmark.plans.runs import Run, StagedLookup
-from townmark.plans.workspace import LOOKUP, Workspace
+from townmark.plans.workspace import CODE_MAP, LOOKUP, Workspace
 
-CODE_MAP = "minted_code_map"
 MOVED_COLUMNS = [*KEY, "old_code", "citycode"]
 
 # The checks for what a correction can break.
@@ -21,9 +20,9 @@ CORRECTION_CHECKS = (
 )
 
 
-def apply_fixes(work: Workspace, run: Run, lookup: DataFrame) -> StagedLookup:
+def apply_fixes(work: Workspace, run: Run, lookup: DataFrame, fixes: DataFrame) -> StagedLookup:
     """Apply each kind of fix as a stage of the run."""
-    fixes, municipalities = work.read("manual_fixes"), work.municipalities()
+    municipalities = work.municipalities()
     return (
         StagedLookup(*corrections.part_by_reach(lookup, fixes))
         .after(run, "drop_rejected_rows", corrections.drop_rejected, fixes)
@@ -49,7 +48,8 @@ def apply_manual_fixes(spark: SparkSession, input_dir: str, warehouse=None) -> D
     """
     work = Workspace(spark, input_dir, warehouse)
     run = work.run("apply_manual_fixes", LOOKUP, "manual_fixes", "census_subdivisions")
-    corrected, deliberate = renumber(work, run, apply_fixes(work, run, work.lookup()))
+    fixed = apply_fixes(work, run, work.lookup(), work.read("manual_fixes"))
+    corrected, deliberate = renumber(work, run, fixed)
     with work.lookup_table.replacing(corrections.upper_case_labels(corrected.whole())) as stored:
         validate(work, stored, deliberate, only=CORRECTION_CHECKS)
     return stored.select(*PUBLISHED_COLUMNS)
@@ -85,7 +85,7 @@ def reuse_existing_codes(spark: SparkSession, input_dir: str, warehouse=None) ->
 def split_homonyms(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Part two towns that share a code because the DOT file codes names rather than places."""
     work = Workspace(spark, input_dir, warehouse)
-    split = corrections.split_homonyms(work.lookup(), work.read("manual_fixes"))
+    split = corrections.split_homonyms(work.lookup(), work.current_fixes())
     return _store_changes(work, split, "citydisplayname", "notes")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townmark import __version__
 from townmark.concurrency import in_parallel
-from townmark.operators import loading, stamping, versions
+from townmark.operators import loading, minting, stamping, versions
 from townmark.operators.listings import count_combos
 from townmark.plans.runs import Run
 from townmark.sources.backups import Backups
@@ -20,6 +20,7 @@ from townmark.sources.tables import Table
 # The tables that more than one job writes.
 LOOKUP = "place_lookup"
 AUTHORITY = "dot_authority"
+CODE_MAP = "minted_code_map"
 DUPLICATE_KEYS = "findings/duplicate_lookup_keys"
 DELIVERY_CONFLICTS = "reports/delivery_conflicts"
 RESEARCH_QUARANTINE = "quarantine/research_places"
@@ -115,6 +116,11 @@ class Workspace:
     def gaps(self) -> DataFrame:
         return stamping.find_gaps(self.combos(), self.lookup())
 
+    def current_fixes(self) -> DataFrame:
+        """The fixes in terms of the last renumbering, so that one carried out stays so."""
+        fixes, code_map = self.read("manual_fixes"), self.table(CODE_MAP)
+        return minting.renumbered_fixes(fixes, code_map.read()) if code_map.exists() else fixes
+
     def research_file(self) -> loading.Screened:
         return loading.screen_research_file(self.read("research_places"), self.read("counties"))
 
