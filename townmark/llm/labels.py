@@ -1,0 +1,23 @@
+"""Samples of bounded size from a labelled corpus, to fit classifiers on."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, max_documents: int
+) -> DataFrame:
+    """doc_id, text and ``label`` of at most ``max_documents`` labelled ids.
+
+    The ids with the lowest hashes are taken, so the sample does not depend on partitioning. Their
+    bound lets them be broadcast, and the corpus is not shuffled. Null ids, null labels and ids
+    with labels that disagree are left out.
+    """
+    agreed = (
+        labels.dropna(subset=["doc_id", label])
+        .groupBy("doc_id")
+        .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
+        .where(F.col("label") == F.col("highest"))
+    )
+    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).drop("highest")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
