@@ -61,19 +61,21 @@ def settings(spark):
     before = {}
 
     def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def as_if_large(settings, monkeypatch):
     """Make joins take the path for large tables: nothing is broadcast and hot keys are salted."""
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "ONE_TASK_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
 
 

@@ -12,6 +12,7 @@ from townmark.concurrency import in_parallel
 from townmark.jobs import JOBS
 from townmark.operators.joins import join_many_to_one
 from townmark.operators.ordering import with_position, with_running_total
+from townmark.operators.sizing import BUDGET_SETTING
 from townmark.plans.workspace import Workspace
 
 
@@ -59,6 +60,7 @@ def test_a_dimension_is_broadcast_only_once_it_is_known_to_be_small(
     spark, as_if_large, settings, plan_of
 ):
     settings("spark.sql.autoBroadcastJoinThreshold", "20k")
+    settings(BUDGET_SETTING, "20k")
     rows, dimension = skewed(spark)
     assert "ShuffledHashJoin" in plan_of(join_many_to_one(rows, dimension, ["key"]))
     small = dimension.where("key < 9")

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from townmark.operators import sizing
 from townmark.sources.scratch import checkpoint, materialize
 
-# Rows this small take one task a moment, however they are distributed.
-ONE_TASK_BYTES = 4 << 20
-
 # The sample only decides which keys get salted. Every row is joined, whatever it finds.
 HOT_KEY_SAMPLE = 0.01
 
@@ -56,23 +53,27 @@ def join_many_to_one(
     on: list[str],
     how: str = "left",
     like: DataFrame | None = None,
+    can_match: Column | None = None,
 ) -> DataFrame:
     """``rows.join(dimension, on, how)`` without sending a hot key to a single task.
 
-    The dimension is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``, by
-    estimate or else by its size once written. Beyond that the join is shuffled, with the hot
-    keys' rows spread over many partitions and only their dimension rows repeated.
+    The dimension is broadcast only if Spark's estimate is within its own threshold, or else if it
+    is measured, once written, to fit ``spark.townmark.broadcastBudget``. Beyond that the join is
+    shuffled, with the hot keys' rows spread over many partitions and only their dimension rows
+    repeated. In a left join, rows for which ``can_match`` is not true then bypass the shuffle.
 
     A stream cannot be measured, so it needs ``like``: static rows with similar keys.
     """
-    like = rows if like is None else like
-    if not sizing.fits_broadcast(dimension):
-        if sizing.estimated_bytes(like) <= ONE_TASK_BYTES:
-            return rows.join(dimension, on, how)
+    if not sizing.fits_broadcast(dimension) and not sizing.is_stored(dimension):
         dimension = materialize(dimension)
-        if not sizing.fits_broadcast(dimension):
-            return _salted_join(rows, dimension, on, how, _hot_keys(like, on))
-    return rows.join(F.broadcast(dimension), on, how)
+    if sizing.fits_broadcast(dimension) or sizing.fits_broadcast_budget(dimension):
+        return rows.join(F.broadcast(dimension), on, how)
+    like = rows if like is None else like
+    if can_match is None:
+        return _salted_join(rows, dimension, on, how, _hot_keys(like, on))
+    hot_keys = _hot_keys(like.where(can_match), on)
+    joined = _salted_join(rows.where(can_match), dimension, on, how, hot_keys)
+    return joined.unionByName(rows.where(~can_match.eqNullSafe(True)), allowMissingColumns=True)
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, on: list[str], flag: str) -> DataFrame:

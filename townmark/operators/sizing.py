@@ -1,9 +1,15 @@
-"""Decisions that depend on how large a DataFrame is, taken without computing it."""
+"""Decisions that depend on how large a DataFrame is."""
 
 from pyspark.sql import DataFrame
 
-# Less stored data than this is not worth a task of its own.
-MIN_TASK_BYTES = 512 << 10
+# The memory, such as "512m", that a measured table may take as a broadcast.
+BUDGET_SETTING = "spark.townmark.broadcastBudget"
+
+# By default that budget is the smaller of the driver's and an executor's heap, divided by this.
+_HEAP_PARTS = 8
+
+# A hash table's bytes per row besides the values, and by how much stored values may unpack.
+_ROW_OVERHEAD, _UNPACKING = 40, 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,6 +29,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
+def broadcast_budget(rows: DataFrame) -> int:
+    """The budget in bytes. Turning Spark's automatic broadcasts off turns the default off too."""
+    spark = rows.sparkSession
+    if budget := spark.conf.get(BUDGET_SETTING, None):
+        return getattr(spark._jvm, "org.apache.spark.util.Utils").byteStringAsBytes(budget)
+    if _broadcast_limit(rows) < 0:
+        return -1
+    heap, context = spark._jvm.Runtime.getRuntime().maxMemory(), spark._jsc.sc()
+    return (heap if context.isLocal() else min(heap, context.executorMemory() << 20)) // _HEAP_PARTS
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, so that measuring them costs next to nothing."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
+def fits_broadcast_budget(stored: DataFrame) -> bool:
+    """Whether a stored table, by its size and its number of rows, fits the budget as a hash table."""
+    room = broadcast_budget(stored) - _UNPACKING * estimated_bytes(stored)
+    return room >= 0 and stored.count() * (stored._jdf.schema().defaultSize() + _ROW_OVERHEAD) <= room
+
+
 def fits_hash_join(rows: DataFrame) -> bool:
     """Whether each shuffle partition of rows with unique keys is as small as a broadcast."""
     return estimated_bytes(rows) <= _broadcast_limit(rows) * shuffle_partitions(rows)
@@ -31,14 +62,3 @@ def fits_hash_join(rows: DataFrame) -> bool:
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Make the next join a shuffled one. Spark's estimate overlooks the rows that explode adds."""
     return exploded.hint("merge")
-
-
-def spread_if_small(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a small table out to more tasks before heavy work on each row.
-
-    A table of one or two row groups is read by as many tasks, however many cores there are. Tables
-    with some megabytes for every core are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = estimated_bytes(rows) // MIN_TASK_BYTES
-    return rows.repartition(min(tasks, cores), unique_column) if 1 < tasks < 8 * cores else rows

@@ -9,7 +9,6 @@ from townmark.concurrency import in_parallel
 from townmark.functions import codes
 from townmark.model import IntegrityError
 from townmark.operators import changes, places, stamping
-from townmark.operators.sizing import spread_if_small
 from townmark.plans.workspace import Workspace
 
 SERVING = "stamped_listings"
@@ -56,7 +55,7 @@ class ServingTable:
         """Replace the table by the input listings, as this lookup stamps them."""
         listings = changes.as_stored(self.work.read("listings"))
         keys = stamping.resolve_keys(lookup)
-        self.replace(stamping.stamp(spread_if_small(listings, "listingid"), keys), listings)
+        self.replace(stamping.stamp(listings, keys), listings)
 
 
 def stamp_listings(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
