@@ -43,6 +43,10 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(values, offsets - offsets[0])
 
+    @classmethod
+    def from_bytes(cls, rows: list[bytes]) -> "Ragged":
+        return cls(np.frombuffer(b"".join(rows), np.uint8), offsets_of(list(map(len, rows))))
+
     @property
     def n_rows(self) -> int:
         return len(self.offsets) - 1
@@ -63,6 +67,19 @@ class Ragged(NamedTuple):
         lengths = self.offsets[rows + 1] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def heads(self, lengths: np.ndarray) -> "Ragged":
+        """The first so many values of each row."""
+        return Ragged(self.values[ranges(self.offsets[:-1], lengths)], offsets_of(lengths))
+
+    def expand(self, table: "Ragged") -> "Ragged":
+        """Replace each value by the table's row of that number."""
+        taken = table.take(self.values)
+        return Ragged(taken.values, taken.offsets[self.offsets])
+
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        offsets = np.append(self.offsets[:-1], other.offsets + len(self.values))
+        return Ragged(np.append(self.values, other.values), offsets)
+
     def sums(self, table: np.ndarray) -> np.ndarray:
         """Per row, the sum of the table's entries at the row's values."""
         return np.bincount(self.owners(), table[self.values], self.n_rows).astype(np.float64)
