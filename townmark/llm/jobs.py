@@ -1,10 +1,21 @@
 """Each operator applied, with production settings, to its table in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townmark.llm import host_rules, importance, mixing
+from townmark.llm import (
+    bpe,
+    extraction,
+    host_rules,
+    importance,
+    jaccard,
+    mixing,
+    pii,
+    top_k,
+    toxicity,
+)
 from townmark.llm.labels import labelled_sample
+from townmark.llm.shingles import Similarity
 
 # The most labelled documents that a classifier is fitted on.
 MAX_LABELLED_DOCUMENTS = 50_000
@@ -47,3 +58,68 @@ def balanced_source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes."""
     plan = plan_source_mix(read_table(spark, input_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of its ids and of what they decode to."""
+    tokenizer = bpe.Tokenizer(spark, bpe.load_vocabulary())
+    documents = read_table(spark, input_dir, "documents")
+    return documents.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: its component and number of links at 85% similarity of four-word shingles."""
+    documents = read_table(spark, input_dir, "documents")
+    joined = jaccard.jaccard_join(documents, Similarity(shingle_words=4, percent=85))
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the patterns' matches, and all spans as kind:start:end."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    documents = read_table(spark, input_dir, "documents")
+    found = documents.select("doc_id", pii.find("text", pii.train_on_corpus(documents)).alias("found"))
+    matched = F.filter("found", lambda span: span.by_pattern)
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def article_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per page: its main text, the length of that, and the path at which it was found."""
+    articles = extraction.extract_articles(read_table(spark, input_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "path")
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: its toxicity by a model that saw no label of the ``held_out`` fifth of the ids."""
+    documents, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
+    held_out = F.ifnull(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    examples = labelled_sample(documents, labels.where(~held_out), "toxic", MAX_LABELLED_DOCUMENTS)
+    score = toxicity.score(spark, "text", toxicity.train(examples))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings with the highest quantized inner product."""
+    vectors = read_table(spark, input_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), top_k.quantize("embedding", 64).alias("vector")
+    )
+    found = top_k.top_k(vectors.where(F.col("id") % 20 == 0), vectors, k=20)
+    return found.withColumnRenamed("id", "vec_id")
