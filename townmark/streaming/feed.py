@@ -1,14 +1,13 @@
 """The feed of listing updates as a stream that can be stopped and started again."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from math import ceil
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from townmark.plans.workspace import Workspace
+from townmark.settings import lent
 from townmark.sources import filesystem
 from townmark.sources.formats import READ_OPTIONS
 from townmark.sources.schemas import SCHEMAS
@@ -61,26 +60,13 @@ def read_feed(work: Workspace) -> DataFrame:
     return work.spark.readStream.load(path, file_format, SCHEMAS[FEED], **options)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
-    """Lend the session those settings that it has not made. A stream copies them when it starts."""
-    with _starting:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def catch_up(work: Workspace, name: str, writer: DataStreamWriter) -> None:
     """Run a stream over all that has arrived since it last ran in this warehouse, then stop."""
     checkpoint = f"{work.warehouse}/streams/{name}"
     # Every shuffle partition commits a state store in every batch, and none is ever merged away.
     partitions = max(work.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-    with _defaults(work.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+    # A stream copies the session's settings when it starts.
+    with _starting, lent(work.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
