@@ -20,12 +20,16 @@ from townmark.llm.prefix_tiles import LINKS_SCHEMA, join_tile
 from townmark.llm.shingles import Similarity, shingle
 from townmark.operators.joins import join_many_to_one
 from townmark.operators.ordering import with_running_total
+from townmark.settings import lent
 from townmark.sources.scratch import materialize
 
 # A block holds this many sets, or fewer if they have more than the usual number of shingles.
 BLOCK_SETS = 1024
 _USUAL_SHINGLES = 256
 
+# Each step ends in a written table, after which nothing needs its shuffle files.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
@@ -164,10 +168,12 @@ def jaccard_join(
     other. An empty table gives no rows, and other columns are not read.
     """
     head = shingle(F.col("text"), similarity, heads_only=True).alias("set")
-    heads = materialize(documents.select("doc_id", _row_key(), head).select("doc_id", "row_key", "set.*"))
-    sets = materialize(_distinct_sets(heads))
-    grouped = materialize(_grouped_sets(documents, sets.where("may_link"), similarity))
-    linked = _linked_sets(sets, materialize(_tile_links(grouped, similarity, block_sets)))
+    keyed = documents.select("doc_id", _row_key(), head)
+    with lent(documents.sparkSession, _FREE_SHUFFLE_FILES):
+        heads = materialize(keyed.select("doc_id", "row_key", "set.*"))
+        sets = materialize(_distinct_sets(heads))
+        grouped = materialize(_grouped_sets(documents, sets.where("may_link"), similarity))
+        linked = _linked_sets(sets, materialize(_tile_links(grouped, similarity, block_sets)))
     return join_many_to_one(heads.drop("shingles"), linked, ["set_id"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
