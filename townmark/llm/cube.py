@@ -11,8 +11,9 @@ import numpy as np
 # This many documents stay undecided after a flight in triples, as a counterweight to large ones.
 RESERVE = 128
 
-# All roundings of this many documents are tried.
+# The landing weighs all roundings of this many documents, and aims within this share of the tokens.
 LANDING_SIZE = 10
+LANDING_TOLERANCE = 0.0005
 
 # A document is outsized if a move that keeps both totals shifts it by less than this.
 _MIN_REACH = 0.25
@@ -88,19 +89,23 @@ def _settle_first(
     return _snap(np.concatenate([[taken], others]))
 
 
-def _best_rounding(sizes: np.ndarray, tokens: float, documents: float) -> np.ndarray:
-    """The choice among a few documents that is nearest the tokens wanted, then the documents."""
+def _round_last(
+    probabilities: np.ndarray, sizes: np.ndarray, slack: float, rng: np.random.Generator
+) -> np.ndarray:
+    """Draw one rounding of a few documents, by its chance under independent draws and its balance.
+
+    A rounding is e times less likely for each ``slack`` of tokens and each document that it is off.
+    """
     choices = (np.arange(1 << len(sizes))[:, None] >> np.arange(len(sizes))) & 1
-    # Being a document off costs as much as being off by half of the smallest one's tokens.
-    document_cost = sizes.min() / 2
-    cost = abs(choices @ sizes - tokens) + document_cost * abs(choices.sum(axis=1) - documents)
-    return choices[cost.argmin()]
+    log_chances = np.log(np.where(choices, probabilities, 1 - probabilities)).sum(axis=1)
+    errors = choices - probabilities
+    imbalance = abs(errors @ sizes) / slack + abs(errors.sum(axis=1))
+    return choices[(log_chances - imbalance + rng.gumbel(size=len(choices))).argmax()]
 
 
 def land(probabilities: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Decide what ``fly`` left: go on flying with the largest first, then round the last few."""
     probabilities = probabilities.copy()
-    tokens, documents = probabilities @ sizes, probabilities.sum()
     while len(undecided := _undecided(probabilities)) > LANDING_SIZE:
         by_size = undecided[np.argsort(-sizes[undecided], kind="stable")]
         point, weights = probabilities[by_size], sizes[by_size]
@@ -110,7 +115,7 @@ def land(probabilities: np.ndarray, sizes: np.ndarray, rng: np.random.Generator)
         else:
             probabilities[by_size] = _move(point, direction, rng)
     if len(undecided):
-        probabilities[undecided] = 0
-        missing = tokens - probabilities @ sizes, documents - probabilities.sum()
-        probabilities[undecided] = _best_rounding(sizes[undecided], *missing)
+        slack = LANDING_TOLERANCE * (probabilities @ sizes)
+        last = _round_last(probabilities[undecided], sizes[undecided], slack, rng)
+        probabilities[undecided] = last
     return probabilities
