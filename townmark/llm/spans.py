@@ -80,7 +80,11 @@ def train(examples: Sequence[Example], n_kinds: int, training: Training) -> tagg
 
 
 def _window_spans(tags: np.ndarray, scores: np.ndarray) -> Iterator[tuple[Span, float]]:
-    """The spans that reach a window's core, each with its mean lead over the outside tag."""
+    """The spans that reach a window's core, each with its mean lead over the outside tag.
+
+    Where a span runs out of the window, the neighbouring window knows better where it stops. It
+    is then cut to overlap that window's core by one character.
+    """
     lead = scores[np.arange(len(tags)), tags] - scores[:, 0]
     continues = (tags > 0) & (tags % 2 == 0)
     continues[0] = False
@@ -88,7 +92,8 @@ def _window_spans(tags: np.ndarray, scores: np.ndarray) -> Iterator[tuple[Span,
     for at in np.flatnonzero(tags[edges[:-1]]):
         start, end = edges[at : at + 2].tolist()
         if end > MARGIN and start < WINDOW - MARGIN:
-            yield Span(start, end, int(tags[start] - 1) // 2), float(lead[start:end].mean())
+            trusted = start or MARGIN - 1, end if end < WINDOW else WINDOW - MARGIN + 1
+            yield Span(*trusted, int(tags[start] - 1) // 2), float(lead[start:end].mean())
 
 
 def reconcile(found: list[tuple[Span, float]]) -> list[Span]:
