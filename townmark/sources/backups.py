@@ -1,44 +1,67 @@
 """Whole versions of the lookup, kept so that any of them can be restored from nothing."""
 
+from datetime import date, datetime, timezone
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from townmark.concurrency import in_parallel
 from townmark.model import PUBLISHED_COLUMNS, IntegrityError
-from townmark.sources.tables import Table, Version
+from townmark.sources.tables import REFERS, Table, Version
+
+
+class Backup(NamedTuple):
+    """A lookup to save: what it is a copy of, its day (else today) and the tables it refers to."""
+
+    label: str
+    lookup: DataFrame
+    day: date | None = None
+    refers: dict[str, list[int]] | None = None
 
 
 class Backups:
-    """Numbered backups, each with a label that says what it is a copy of."""
+    """Numbered and dated backups."""
 
     def __init__(self, table: Table):
         self.table = table
 
     def numbers(self) -> range:
-        return range(1, self.table.latest + 1)
+        return self.table.numbers()
 
-    def _stage(self, label: str, lookup: DataFrame) -> tuple[Version, dict]:
+    def facts(self, number: int) -> dict:
+        return self.table.version(number).properties
+
+    def _stage(self, backup: Backup) -> tuple[Version, dict]:
         written = Observation()
-        rows = lookup.select(*PUBLISHED_COLUMNS).observe(written, F.count("*").alias("rows"))
-        return self.table.stage(rows), {"label": label, "rows": written.get["rows"]}
+        rows = backup.lookup.select(*PUBLISHED_COLUMNS).observe(written, F.count("*").alias("rows"))
+        return self.table.stage(rows), {
+            "label": backup.label,
+            "day": str(backup.day or datetime.now(timezone.utc).date()),
+            "rows": written.get["rows"],
+            REFERS: backup.refers or {},
+        }
 
-    def save(self, lookups: dict[str, DataFrame]) -> None:
-        """Back up lookups under their labels, numbered in this order.
+    def save(self, *backups: Backup) -> None:
+        """Back up lookups, numbered in this order.
 
         A label that is saved already is skipped, so a rerun after a stop adds only what is missing.
         """
-        saved = {self.table.version(number).properties["label"] for number in self.numbers()}
-        missing = [partial(self._stage, *item) for item in lookups.items() if item[0] not in saved]
+        saved = {self.facts(number)["label"] for number in self.numbers()}
+        missing = [partial(self._stage, backup) for backup in backups if backup.label not in saved]
         for version, properties in in_parallel(self.table.spark, *missing):
             self.table.commit(version, properties)
 
     def restore(self, number: int) -> DataFrame:
         """Read one backup, and nothing else, after checking that all its rows are there."""
-        version = self.table.version(number)
-        lookup = self.table.rows(version)
-        found, saved = lookup.count(), version.properties["rows"]
+        lookup = self.table.read(number)
+        found, saved = lookup.count(), self.facts(number)["rows"]
         if found != saved:
             raise IntegrityError(f"backup {number} has {found} rows, but {saved} were saved")
         return lookup
+
+    def days(self) -> dict[int, date]:
+        """The day of each backup that has one."""
+        days = {number: self.facts(number).get("day") for number in self.numbers()}
+        return {number: date.fromisoformat(day) for number, day in days.items() if day}

@@ -1,13 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import hashlib
+from collections.abc import Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this program has named since it started, and the only ones that it removes.
+_own_folders: set[str] = set()
+
 
 class Contents(NamedTuple):
-    """What lies at a path; enough to notice that a delivery was replaced."""
+    """How much lies at a path."""
 
     is_file: bool
     files: int
@@ -26,9 +31,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The names in a folder; none if there is no such folder."""
     filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
+    if not filesystem.isDirectory(location):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
@@ -41,6 +46,20 @@ def contents(spark: SparkSession, path: str) -> Contents:
     )
 
 
+def digest(spark: SparkSession, path: str) -> str:
+    """A text that changes with the name, length or time of any file at or below a path."""
+    filesystem, top = _locate(spark, path)
+
+    def files(location) -> Iterator[tuple[str, int, int]]:
+        for status in filesystem.listStatus(location):
+            if status.isDirectory():
+                yield from files(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+    return hashlib.sha256(repr(sorted(files(top))).encode()).hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
@@ -61,3 +80,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(pending, location):
         raise FileExistsError(f"{path} was created by another writer")
+
+
+def new_folder_name(parent: str) -> str:
+    """A random name for a folder that this program is about to write below a parent."""
+    name = uuid4().hex
+    _own_folders.add(f"{parent}/{name}")
+    return name
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this very program named and wrote it, and say whether it did."""
+    if folder not in _own_folders:
+        return False
+    filesystem, location = _locate(spark, folder)
+    return filesystem.delete(location, True)

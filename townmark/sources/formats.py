@@ -30,8 +30,12 @@ def read_files(
 
 
 def write_files(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    options: dict | None = None,
 ) -> None:
     """Write to a folder that must not exist yet."""
-    options = _WRITE_OPTIONS[file_format]
+    options = _WRITE_OPTIONS[file_format] | (options or {})
     rows.write.save(path, file_format, "errorifexists", list(partition_by) or None, **options)

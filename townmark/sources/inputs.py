@@ -13,6 +13,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._digests: dict[str, str | None] = {}
 
     def _find(self, table: str) -> tuple[str, str] | None:
         for file_format in READ_OPTIONS:
@@ -49,3 +50,10 @@ class Inputs:
     def contents(self, table: str) -> filesystem.Contents:
         path, _ = self.locate(table)
         return filesystem.contents(self.spark, path)
+
+    def digest(self, table: str) -> str | None:
+        """What identifies the table's files as they were when first asked; none without a table."""
+        if table not in self._digests:
+            found = self._find(table)
+            self._digests[table] = found and filesystem.digest(self.spark, found[0])
+        return self._digests[table]

@@ -2,16 +2,15 @@
 
 Plain files cannot be updated in place safely, so every write goes to a new folder below ``data/``
 and becomes visible when one small file below ``versions/`` names it. A write that stops halfway is
-never named. Nothing is overwritten or deleted, so earlier versions stay readable.
+never named. Nothing is overwritten, so earlier versions stay readable until they are expired.
 """
 
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +20,12 @@ from townmark.sources.formats import read_files, write_files
 
 log = logging.getLogger(__name__)
 
+# The property that lists, by table, the versions of other tables that belong to a version.
+REFERS = "refers"
+
+# A table that is appended to is compacted when it has more folders than this.
+MAX_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -36,12 +41,21 @@ class Table:
     """A table as of the moment it was opened, plus this object's own commits.
 
     Versions are numbered from 1. If another writer has committed since, the next commit raises
-    ``FileExistsError`` instead of dropping that writer's change.
+    ``FileExistsError`` instead of dropping that writer's change. ``lasting`` properties pass from
+    each version to the next unless a commit sets them. ``options`` go to the file writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        lasting: Sequence[str] = (),
+        options: dict | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self.lasting = lasting
+        self.options = options or {}
         names = filesystem.list_names(spark, f"{path}/versions")
         committed = [name for name in names if re.fullmatch(r"\d+\.json", name)]
         self.latest = max((int(name.removesuffix(".json")) for name in committed), default=0)
@@ -49,16 +63,23 @@ class Table:
     def exists(self) -> bool:
         return self.latest > 0
 
+    def numbers(self) -> range:
+        return range(1, self.latest + 1)
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 
     def version(self, number: int | None = None) -> Version:
         """A committed version, by default the latest."""
         number = self.latest if number is None else number
-        if not 1 <= number <= self.latest:
+        if number not in self.numbers():
             raise LookupError(f"{self.path} has no committed version {number}")
         return Version(**json.loads(filesystem.read_text(self.spark, self._version_file(number))))
 
+    def properties(self) -> dict:
+        """The facts committed with the latest version; none before the first."""
+        return self.version().properties if self.exists() else {}
+
     def rows(self, version: Version) -> DataFrame:
         """The rows of a version, committed or only staged."""
         paths = [f"{self.path}/{folder}" for folder in version.folders]
@@ -72,21 +93,27 @@ class Table:
         self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> Version:
         """Write rows where no reader sees them until they are committed."""
-        folder = f"data/{uuid4().hex}"
-        write_files(rows, f"{self.path}/{folder}", file_format, partition_by)
+        folder = "data/" + filesystem.new_folder_name(f"{self.path}/data")
+        write_files(rows, f"{self.path}/{folder}", file_format, partition_by, self.options)
         return Version([folder], rows.schema.jsonValue(), file_format)
 
+    def discard(self, staged: Version) -> None:
+        """Remove rows that were just staged and are not to be committed."""
+        filesystem.remove_if_own(self.spark, f"{self.path}/{staged.folders[0]}")
+
     def commit(self, version: Version, properties: dict | None = None) -> None:
         """Make a staged version the latest, in one step with facts about it."""
-        record = json.dumps(asdict(version) | {"properties": properties or {}})
+        before = self.properties() if self.lasting else {}
+        inherited = {name: value for name, value in before.items() if name in self.lasting}
+        record = json.dumps(asdict(version) | {"properties": inherited | (properties or {})})
         filesystem.create_text(self.spark, self._version_file(self.latest + 1), record)
         self.latest += 1
         log.info("committed version %d of %s", self.latest, self.path)
 
     @contextmanager
-    def replacing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write rows, hand them to the block to check, and commit them unless it raises."""
-        version = self.stage(rows, partition_by=partition_by)
+        version = self.stage(rows)
         yield self.rows(version)
         self.commit(version)
 
@@ -99,14 +126,42 @@ class Table:
         return self.rows(version)
 
     def append(self, rows: DataFrame, properties: dict | None = None) -> None:
-        """Commit a version that has these rows besides the present ones, which are not copied."""
-        version = self.stage(rows)
-        if self.exists():
-            version = replace(version, folders=self.version().folders + version.folders)
-        self.commit(version, properties)
+        """Commit a version that has these rows besides the present ones, which are not copied.
+
+        No rows add no folder, and no version either unless the properties are new.
+        """
+        added, properties = self.stage(rows), properties or {}
+        if not self.exists():
+            self.commit(added, properties)
+            return
+        present = self.version()
+        if not self.rows(added).isEmpty():
+            self.commit(replace(added, folders=present.folders + added.folders), properties)
+            return
+        self.discard(added)
+        if present.properties | properties != present.properties:
+            self.commit(present, properties)
 
     def appended_since(self, number: int) -> DataFrame:
-        """The rows appended after an earlier version."""
+        """The rows of the folders that an earlier version did not have."""
         version, earlier = self.version(), set(self.version(number).folders)
         later = [folder for folder in version.folders if folder not in earlier]
         return self.rows(replace(version, folders=later))
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame], spare: int = 0) -> None:
+        """If there are too many folders after the first ``spare``, fold the newest into one.
+
+        An older folder joins in only while it is at most twice the size of all after it. A row is
+        thus rewritten a logarithmic number of times, and a large table not for a few small appends.
+        """
+        version = self.version()
+        if len(version.folders) - spare <= MAX_FOLDERS:
+            return
+        paths = (f"{self.path}/{folder}" for folder in version.folders)
+        sizes = [filesystem.contents(self.spark, path).size for path in paths]
+        first = len(sizes) - 2
+        while first > spare and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        folded = self.stage(fold(self.rows(replace(version, folders=version.folders[first:]))))
+        compacted = replace(folded, folders=version.folders[:first] + folded.folders)
+        self.commit(compacted, version.properties)
