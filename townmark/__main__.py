@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from townmark.jobs import JOBS
+from townmark.operators.undo import VARIANT_STEPS
 from townmark.plans.queues import HOLDOUT_START
 from townmark.sources.formats import write_files
 from townmark.sources.inputs import Inputs
@@ -29,6 +30,10 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         commands.add_parser(name, parents=[options], help=summary, description=description)
     commands.choices["restore_lookup"].add_argument("--version", type=int, help="backup number")
+    commands.choices["diff_saved_versions"].add_argument(
+        "--between", type=int, nargs=2, default=(), metavar="N", help="two backup numbers"
+    )
+    commands.choices["undo_spelling_variants"].add_argument("--step", choices=VARIANT_STEPS)
     commands.choices["mint_ruling_model"].add_argument(
         "--holdout-start",
         type=date.fromisoformat,

@@ -42,6 +42,8 @@ ANY_DOT_MATCH = "DOT match"
 ANY_DOT_INSERT = "added from DOT file"
 ANY_LOOSE_INSERT = "added from DOT file (loose)"
 ANY_MINT = "minted: real community"
+ANY_COUNTY_VARIANT = "spelling variant of"
+ANY_STATE_VARIANT = "variant match"
 
 
 def entry(text: str, *details: Column | str) -> Column:

@@ -10,9 +10,11 @@ from townmark.plans import (
     cascade,
     fixes,
     history,
+    housekeeping,
     loads,
     queues,
     releases,
+    reloads,
     reports,
     serving,
     upkeep,
@@ -25,8 +27,10 @@ MODULES = (
     upkeep,
     fixes,
     releases,
+    reloads,
     audits,
     history,
+    housekeeping,
     serving,
     reports,
     queues,

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.model import PLACE
+from townmark.operators.joins import join_many_to_one
+
+KEPT = "kept"
 
 
 def _version(*payload: str) -> Column:
@@ -22,7 +25,8 @@ def as_stored(listings: DataFrame) -> DataFrame:
 
 def _concerned(versions: DataFrame, updates: DataFrame) -> DataFrame:
     """The versions of updated listings. For a small batch the others are dropped unshuffled."""
-    return versions.join(updates.select("listingid").distinct(), "listingid", "left_semi")
+    ids = updates.select("listingid").distinct()
+    return join_many_to_one(versions, ids, ["listingid"], "left_semi")
 
 
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -46,12 +50,18 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored listings with ``winning_updates`` in their place; the others are 'kept'."""
-    kept = stored.join(winners, "listingid", "left_anti")
-    return kept.withColumn("action", F.lit("kept")).unionByName(
+    kept = join_many_to_one(stored, winners.select("listingid"), ["listingid"], "left_anti")
+    return kept.withColumn("action", F.lit(KEPT)).unionByName(
         winners.select(*stored.columns, "action")
     )
 
 
+def last_merged(winners: DataFrame) -> DataFrame:
+    """Of the winners of several merges, each listing's row from the highest ``merge``."""
+    newest = F.max_by(F.struct(*winners.drop("listingid").columns), "merge").alias("newest")
+    return winners.groupBy("listingid").agg(newest).select("listingid", "newest.*")
+
+
 def _placed(stamped: DataFrame) -> DataFrame:
     place = F.when(F.isnotnull("citycode"), F.struct(*PLACE))
     return stamped.select("listingid", "modifiedat", "updateid", place.alias("place"))
@@ -76,9 +86,14 @@ def next_moves(log: DataFrame, stamped_updates: DataFrame) -> DataFrame:
     )
 
 
+def in_id_order(moves: DataFrame) -> DataFrame:
+    """Moves laid out so that a search for a few listings reads a few pages."""
+    return moves.repartitionByRange("listingid").sortWithinPartitions("listingid")
+
+
 def standing_moves(log: DataFrame) -> DataFrame:
     """A log cut down to each listing's newest version, as a move that changes no total."""
-    return (
+    return in_id_order(
         log.groupBy("listingid")
         .agg(F.max(_version("place")).alias("newest"))
         .select("listingid", "newest.*", F.col("newest.place").alias("left"))
@@ -95,17 +110,21 @@ def opening_totals(moves: DataFrame) -> DataFrame:
     )
 
 
-def totals_after(totals: DataFrame, moves: DataFrame) -> DataFrame:
-    """Book moves on the totals. A place that was empty at the start and is so again drops out."""
-    moves = moves.where(~F.equal_null("place", "left"))
-
-    def bookings(place: str, step: int) -> DataFrame:
-        return moves.where(F.isnotnull(place)).select(f"{place}.*", F.lit(step), F.lit(step))
-
+def summed(bookings: DataFrame) -> DataFrame:
+    """One row per place. A place that was empty at the start and is so again drops out."""
     return (
-        totals.union(bookings("place", 1))
-        .union(bookings("left", -1))
-        .groupBy(*PLACE)
+        bookings.groupBy(*PLACE)
         .agg(F.sum("listings").alias("listings"), F.sum("net_change").alias("net_change"))
         .where((F.col("listings") != 0) | (F.col("net_change") != 0))
     )
+
+
+def bookings_of(moves: DataFrame) -> DataFrame:
+    """What moves add to the totals of the places that they enter and leave."""
+    moves = moves.where(~F.equal_null("place", "left"))
+
+    def steps(place: str, step: int) -> DataFrame:
+        amounts = (F.lit(step).alias(name) for name in ("listings", "net_change"))
+        return moves.where(F.isnotnull(place)).select(f"{place}.*", *amounts)
+
+    return summed(steps("place", 1).union(steps("left", -1)))

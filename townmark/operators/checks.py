@@ -153,18 +153,22 @@ def minted_sequence_gaps(lookup: DataFrame) -> DataFrame:
 
 
 def recycled_minted_codes(lookup: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Minted codes that now belong to none of the names that held them in a snapshot."""
+    """Minted codes that now belong to none of the names that held them in a saved version.
+
+    Versions of one ``snapshotdate`` are told apart by ``backup``, and share a row in the result.
+    """
 
     def holdings(version: DataFrame) -> DataFrame:
         return version.where(codes.is_minted("citycode")).withColumn("holder", codes.holder())
 
     now = holdings(lookup)
-    then = holdings(snapshots).select("citycode", "snapshotdate", "holder").distinct()
+    then = holdings(snapshots).select("citycode", "snapshotdate", "backup", "holder").distinct()
     return (
         flag_matches(then, now, ["citycode", "holder"], "still_holds")
-        .groupBy("citycode", "snapshotdate")
+        .groupBy("citycode", "snapshotdate", "backup")
         .agg(F.min("holder").alias("old_holder"), F.bool_or("still_holds").alias("still_holds"))
         .where(~F.col("still_holds"))
+        .groupBy("citycode", "snapshotdate")
+        .agg(F.min("old_holder").alias("old_holder"))
         .join(now.groupBy("citycode").agg(F.min("holder").alias("new_holder")), "citycode")
-        .drop("still_holds")
     )

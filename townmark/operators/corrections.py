@@ -39,18 +39,15 @@ def drop_rejected(lookup: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def rejected_rows(lookup: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The rows that ``drop_rejected`` deletes, with the number of codes left to their key."""
-    rejections = _rejections(fixes)
-    remaining = (
-        join_many_to_one(edits.coded(lookup), rejections, KEY, "left_semi")
-        .select(*KEY, "citycode")
-        .distinct()
-        .join(rejections, [*KEY, "citycode"], "left_anti")
-        .groupBy(*KEY)
-        .agg(F.count("*").alias("codes_left"))
-    )
-    rejected = join_many_to_one(lookup, rejections, [*KEY, "citycode"], "left_semi")
-    return join_many_to_one(rejected, remaining, KEY).fillna({"codes_left": 0})
+    """The rows that ``drop_rejected`` deletes."""
+    return join_many_to_one(lookup, _rejections(fixes), [*KEY, "citycode"], "left_semi")
+
+
+def with_codes_left(rejected: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Add to deleted rows how many codes their key has in the lookup that remains."""
+    concerned = join_many_to_one(remaining, rejected.select(*KEY).distinct(), KEY, "left_semi")
+    left = concerned.groupBy(*KEY).agg(F.count_distinct("citycode").alias("codes_left"))
+    return join_many_to_one(rejected, left, KEY).fillna({"codes_left": 0})
 
 
 def split_townships(lookup: DataFrame, fixes: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -109,15 +106,19 @@ def split_homonyms(lookup: DataFrame, fixes: DataFrame) -> DataFrame:
     ).drop("by_name", "by_code", "fix")
 
 
-def merge_minted_pairs(lookup: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Merge a township and its plain name that were minted apart, in all their counties."""
-    moves = (
+def minted_pair_moves(lookup: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The ``new_code`` of each place that is a township or its plain name, minted apart."""
+    return (
         checks.minted_township_groups(lookup, municipalities)
         .select("stateabbr", "keep_code", F.explode("codes").alias("citycode"))
         .where(F.col("citycode") != F.col("keep_code"))
         .groupBy(*PLACE)
         .agg(F.min("keep_code").alias("new_code"))
     )
+
+
+def merge_minted_pairs(lookup: DataFrame, moves: DataFrame) -> DataFrame:
+    """Carry out ``minted_pair_moves``, in all the counties of each place."""
     return edits.recode(join_many_to_one(lookup, moves, PLACE), "merge_minted_pairs")
 
 

@@ -118,13 +118,17 @@ def by_provenance(lookup: DataFrame, combos: DataFrame) -> DataFrame:
     )
 
 
+def latest_rulings(rulings: DataFrame) -> DataFrame:
+    """Each name's most recent ``ruling``. An undated one is the oldest, and ties go to the least."""
+    age = F.coalesce(-F.unix_date("decidedon").cast("double"), F.lit(float("inf")))
+    return rulings.groupBy(*NAME).agg(F.min_by("ruling", F.struct(age, "ruling")).alias("ruling"))
+
+
 def unresolved_by_ruling(resolved: DataFrame, combos: DataFrame, rulings: DataFrame) -> DataFrame:
     """The unresolved combos by status and by the latest ruling on their name."""
-    age = F.coalesce(-F.unix_date("decidedon").cast("double"), F.lit(float("inf")))
-    latest = rulings.groupBy(*NAME).agg(F.min_by("ruling", F.struct(age, "ruling")).alias("ruling"))
     return (
         resolved.where(F.col("status") != CODED)
-        .join(latest, NAME, "left")
+        .join(latest_rulings(rulings), NAME, "left")
         .fillna({"ruling": "unreviewed"})
         .groupBy("status", "ruling")
         .agg(F.count("*").alias("combos"), F.sum("listings").alias("listings"))

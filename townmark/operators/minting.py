@@ -131,18 +131,3 @@ def renumber(lookup: DataFrame, code_map: DataFrame) -> DataFrame:
     moves = code_map.select(*NAME, F.col("old_code").alias("citycode"), "new_code")
     moved = join_many_to_one(lookup, moves, [*NAME, "citycode"])
     return edits.recode(moved, "renumber_minted_codes")
-
-
-def renumbered_deliberate_codes(code_map: DataFrame) -> DataFrame:
-    """What the deliberate codes are called after a ``renumbering``."""
-    return code_map.where("deliberate").select(F.col("new_code").alias("citycode")).distinct()
-
-
-def renumbered_fixes(fixes: DataFrame, code_map: DataFrame) -> DataFrame:
-    """The fixes with each deliberate ``newcode`` as it is called after a ``renumbering``."""
-    renamed = code_map.where("deliberate").select(F.col("old_code").alias("newcode"), "new_code")
-    return (
-        join_many_to_one(fixes, renamed.distinct(), ["newcode"])
-        .withColumn("newcode", F.coalesce("new_code", "newcode"))
-        .select(*fixes.columns)
-    )

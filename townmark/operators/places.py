@@ -1,12 +1,14 @@
 """What users see of a place: its listing totals, its dropdown entry and its prices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townmark.functions import codes, names
-from townmark.model import KEY, PLACE
+from townmark.model import KEY, NAME, PLACE
+from townmark.operators.coverage import latest_rulings
 from townmark.operators.edits import coded
-from townmark.operators.stamping import coded_listings
+from townmark.operators.joins import flag_matches, join_many_to_one
+from townmark.operators.medians import median_prices
 from townmark.sources.scratch import checkpoint
 
 # Quartiles are off by at most one thousandth of a place's listings, in rank.
@@ -15,6 +17,9 @@ QUANTILE_ACCURACY = 1000
 # A place, for grouping by sorting. Spark sorts fastest when the first column tells rows apart.
 CODE_FIRST = ["citycode", "stateabbr"]
 
+# The rulings by which a name is not that of a place in its state.
+RULED_OUT = ("misspelling", "wrong_state", "county_as_city", "neighborhood", "not_a_place")
+
 
 def totals(resolved: DataFrame) -> DataFrame:
     """Listings per place, and how many counties and spellings they come from."""
@@ -58,8 +63,8 @@ def local_codes(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def dropdown(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
-    """One entry per place, named after its busiest spelling.
+def dropdown_entries(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
+    """One entry per place, named after its busiest spelling, which is its ``citynamenorm``.
 
     The label gets a county only where another place of the state has the same name. Qualifying
     every label would make the common case ugly.
@@ -82,20 +87,59 @@ def dropdown(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
         F.format_string("%s, %s", "name", "stateabbr"),
     )
     return entries.join(shared_names, ["stateabbr", "name"], "left").select(
-        *PLACE, "name", label.alias("label"), "listings"
+        *PLACE, "name", label.alias("label"), "listings", "lead.citynamenorm"
+    )
+
+
+def dropdown(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The entries as users see them."""
+    return dropdown_entries(lookup, resolved).drop("citynamenorm")
+
+
+def count_picks(picks: DataFrame) -> DataFrame:
+    return picks.groupBy(*PLACE).agg(F.count_distinct("pickid").alias("picks"))
+
+
+def faulty_entries(
+    entries: DataFrame, authority: DataFrame, rulings: DataFrame, picks: DataFrame
+) -> DataFrame:
+    """A row per ``finding`` on one of the ``dropdown_entries``, with how often users chose it."""
+
+    def with_spelling(rows: DataFrame, strict_key: Column | str) -> DataFrame:
+        return rows.withColumn("spelling", names.replace_all(strict_key, names.HEIGHTS))
+
+    official = with_spelling(authority, "citynamenorm")
+    audited = with_spelling(entries, names.strict_key("citynamenorm"))
+    audited = flag_matches(audited, official, PLACE, "has_dot_name")
+    audited = flag_matches(audited, official, [*PLACE, "spelling"], "is_dot_name")
+    shared_labels = entries.groupBy("label").count().where(F.col("count") > 1)
+    audited = join_many_to_one(audited, shared_labels, ["label"], like=entries)
+    findings = F.array(
+        F.when(F.isnotnull("count"), "same_label"),
+        F.when(F.col("has_dot_name") & ~F.col("is_dot_name"), "unofficial_name"),
+        F.when(F.col("ruling").isin(*RULED_OUT), "ruled_out"),
+    )
+    return (
+        join_many_to_one(audited, latest_rulings(rulings), NAME, like=entries)
+        .select(*PLACE, F.explode(F.array_compact(findings)).alias("finding"), "label", "listings")
+        .join(count_picks(picks), PLACE, "left")
+        .fillna({"picks": 0})
     )
 
 
 def typeahead(entries: DataFrame, picks: DataFrame, size: int = 10) -> DataFrame:
     """For each text that users typed, the busiest ``dropdown`` entries whose name starts with it.
 
-    Names are cut into their beginnings, which makes this an equality join. Spark applies the size
+    Names are cut to the lengths typed, which makes this an equality join. Spark applies the size
     limit before the shuffle, so a one-letter text does not gather all its candidates in one task.
     """
     typed = picks.select(F.trim(names.normalize("typedtext")).alias("prefix")).distinct()
+    typed_lengths = typed.agg(F.collect_set(F.length("prefix"))).scalar()
+    wanted = F.array_intersect(F.sequence(F.lit(1), F.length("name")), typed_lengths)
     beginnings = (
         entries.where(F.col("name") != "")
-        .withColumn("letters", F.explode(F.sequence(F.lit(1), F.length("name"))))
+        .withColumn("wanted", wanted)
+        .withColumn("letters", F.explode("wanted"))
         .withColumn("prefix", F.upper(F.left("name", "letters")))
     )
     best_first = Window.partitionBy("prefix").orderBy(F.desc("listings"), *PLACE)
@@ -107,51 +151,32 @@ def typeahead(entries: DataFrame, picks: DataFrame, size: int = 10) -> DataFrame
     )
 
 
-def picked_listings(listings: DataFrame, keys: DataFrame, picks: DataFrame) -> DataFrame:
-    """The listings of the places that users picked, in all their counties and spellings."""
-    picked = picks.groupBy(*PLACE).agg(F.count_distinct("pickid").alias("picks"))
-    return coded_listings(listings, keys.join(picked, PLACE)).select(
-        "listingid", *PLACE, "countyfipscode", "postalcity", "picks"
+def monthly_market(coded_listings: DataFrame) -> DataFrame:
+    """Listings and the exact median price per place and month."""
+    dated = coded_listings.where(F.isnotnull("listdate"))
+    monthly = dated.withColumn("month", F.trunc("listdate", "month"))
+    return median_prices(monthly, [*CODE_FIRST, "month"]).select(
+        *PLACE, "month", "listings", "priced_listings", "median_price"
     )
 
 
-def monthly_market(listings: DataFrame, keys: DataFrame) -> DataFrame:
-    """Listings and the exact median price per place and month.
-
-    Listings are counted per price before the shuffle, and the median is read off the running
-    count. The busiest market is thus as large as its list of distinct prices, and that list is
-    streamed, not held in memory.
-    """
-    price = F.when(F.col("listprice") > 0, F.col("listprice"))
-    prices = (
-        coded_listings(listings.where(F.isnotnull("listdate")), keys)
-        .groupBy(*PLACE, F.trunc("listdate", "month").alias("month"), price.alias("price"))
-        .count()
-        .withColumn("priced", F.nvl2("price", "count", F.lit(0)))
-    )
-    whole_market = Window.partitionBy(*CODE_FIRST, "month").orderBy("price")
-    ranked = prices.withColumns(
-        {
-            "up_to": F.sum("priced").over(whole_market.rowsBetween(Window.unboundedPreceding, 0)),
-            "all": F.sum("priced").over(
-                whole_market.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    )
-    lower = F.min(F.when(2 * F.col("up_to") >= F.col("all"), F.col("price")))
-    upper = F.min(F.when(2 * F.col("up_to") > F.col("all"), F.col("price")))
-    return ranked.groupBy(*PLACE, "month").agg(
-        F.sum("count").alias("listings"),
-        F.sum("priced").alias("priced_listings"),
-        ((lower.cast("double") + upper) / 2).alias("median_price"),
+def figures(entries: DataFrame, place_totals: DataFrame, stamped: DataFrame) -> DataFrame:
+    """For each ``dropdown`` entry: its counties, its updated and priced listings and their median."""
+    updated = stamped.groupBy(*PLACE).agg(F.count("updateid").alias("updated_listings"))
+    return (
+        entries.drop("name")
+        .join(place_totals.select(*PLACE, "counties"), PLACE, "left")
+        .join(updated, PLACE, "left")
+        .join(median_prices(stamped, CODE_FIRST).drop("listings"), PLACE, "left")
+        .fillna(0, ["counties", "updated_listings", "priced_listings"])
     )
 
 
-def price_quartiles(listings: DataFrame, keys: DataFrame) -> DataFrame:
+def price_quartiles(coded_listings: DataFrame) -> DataFrame:
     """Estimated price quartiles per place, from summaries that are merged across tasks."""
     quartiles = F.percentile_approx("listprice", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
-        coded_listings(listings.where(F.col("listprice") > 0), keys)
+        coded_listings.where(F.col("listprice") > 0)
         .groupBy(*CODE_FIRST)
         .agg(F.count("*").alias("priced_listings"), quartiles.alias("quartiles"))
         .select(*PLACE, "priced_listings", *(F.get("quartiles", index) for index in range(3)))

@@ -1,6 +1,6 @@
 """Putting the lookup's verdict on listings and combos, and keeping stamped listings current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.functions import names
@@ -53,9 +53,16 @@ def stamp(listings: DataFrame, keys: DataFrame, like: DataFrame | None = None) -
     }
     like = None if like is None else like.withColumns(combo)
     status = F.coalesce(F.when(F.isnull("citynamenorm"), OUT_OF_SCOPE), "status", F.lit(GAP))
-    return join_many_to_one(listings.withColumns(combo), keys, KEY, like=like).select(
-        *listings.columns, *combo, status.alias("status"), "citycode"
+    joined = join_many_to_one(
+        listings.withColumns(combo), keys, KEY, like=like, can_match=in_scope()
     )
+    return joined.select(*listings.columns, *combo, status.alias("status"), "citycode")
+
+
+def count_stamps(stamped: DataFrame, by: list[str]) -> DataFrame:
+    """The ``listings`` in scope per group, counted from their stamps without normalizing a name."""
+    scoped_stamps = stamped.where(F.col("status") != OUT_OF_SCOPE)
+    return scoped_stamps.groupBy(*by).agg(F.count("*").alias("listings"))
 
 
 def coded_listings(listings: DataFrame, keys: DataFrame) -> DataFrame:
@@ -72,6 +79,7 @@ def stale_keys(stamped: DataFrame, keys: DataFrame) -> DataFrame:
     """The combos that these keys would stamp otherwise, with ``new_status`` and ``new_code``.
 
     They are found from the stamps themselves, so it does not matter which lookups made those.
+    ``old`` lists the outdated codes of a combo, of which each of those lookups gave at most one.
     """
     present = (
         stamped.where(F.col("status") != OUT_OF_SCOPE)
@@ -81,23 +89,20 @@ def stale_keys(stamped: DataFrame, keys: DataFrame) -> DataFrame:
     return (
         resolve_combos(present, keys)
         .where(~(F.equal_null("old_status", "status") & F.equal_null("old_code", "citycode")))
-        .select(*KEY, F.col("status").alias("new_status"), F.col("citycode").alias("new_code"))
-        .distinct()
+        .groupBy(*KEY, F.col("status").alias("new_status"), F.col("citycode").alias("new_code"))
+        .agg(F.collect_set(F.struct("old_code")).alias("old"))
     )
 
 
-def restamp(stamped: DataFrame, stale: DataFrame) -> DataFrame:
-    """Correct the listings on stale keys. Those are usually few enough to broadcast."""
-    return (
-        join_many_to_one(stamped, stale, KEY)
-        .withColumns(
-            {
-                "status": F.coalesce("new_status", "status"),
-                "citycode": F.nvl2("new_status", "new_code", "citycode"),
-            }
-        )
-        .select(*stamped.columns)
-    )
+def restamp(stamped: DataFrame, stale: DataFrame, concerned: Column) -> DataFrame:
+    """Correct the concerned listings on stale keys. Those are usually few enough to broadcast."""
+    is_stale = F.isnotnull("new_status") & concerned
+    corrected = {
+        "status": F.when(is_stale, F.col("new_status")).otherwise(F.col("status")),
+        "citycode": F.when(is_stale, F.col("new_code")).otherwise(F.col("citycode")),
+    }
+    joined = join_many_to_one(stamped, stale.drop("old"), KEY, can_match=F.isnotnull("citynamenorm"))
+    return joined.withColumns(corrected).select(*stamped.columns)
 
 
 def code_changes(stamped: DataFrame, stale: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def code_changes(stamped: DataFrame, stale: DataFrame) -> DataFrame:
         F.when(F.isnull("old_code"), "gained").when(F.isnull("new_code"), "lost").otherwise("moved")
     )
     return (
-        join_many_to_one(stamped, stale, KEY, "inner")
+        join_many_to_one(stamped, stale.drop("old"), KEY, "inner")
         .withColumnRenamed("citycode", "old_code")
         .where(~F.equal_null("old_code", "new_code"))
         .select("listingid", "stateabbr", "old_code", "new_code", change.alias("change"))

@@ -1,6 +1,6 @@
 """Reversing a rule, by the entry that it left in the notes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.functions import notes
@@ -9,6 +9,13 @@ from townmark.model import KEY, PLACE
 from townmark.operators import edits
 
 UNDO_STEP = "undo"
+WITHDRAWAL_STEP = "withdraw_dot_codes"
+
+# The two steps that match spelling variants, and how their entries in the notes begin.
+VARIANT_STEPS = {
+    "fill_county_variants": notes.ANY_COUNTY_VARIANT,
+    "fill_state_variants": notes.ANY_STATE_VARIANT,
+}
 
 
 def undo_inserts(lookup: DataFrame, opening: str) -> DataFrame:
@@ -16,15 +23,34 @@ def undo_inserts(lookup: DataFrame, opening: str) -> DataFrame:
     return lookup.where(~notes.open_with(opening))
 
 
+def _uncode(lookup: DataFrame, step: str, where: Column) -> DataFrame:
+    nothing = edits.no_text()
+    return edits.update(lookup, step, where, citycode=nothing, countycitycode=nothing)
+
+
 def undo_assignments(lookup: DataFrame, opening: str) -> DataFrame:
     """Take the code from the rows whose notes mention a rule. The notes stay, as history."""
-    return edits.update(
-        lookup,
-        UNDO_STEP,
-        notes.mention(opening),
-        citycode=edits.no_text(),
-        countycitycode=edits.no_text(),
-    )
+    return _uncode(lookup, UNDO_STEP, notes.mention(opening))
+
+
+def variant_step() -> Column:
+    """The spelling-variant step that was the last rule to code a row, if one was."""
+    steps = F.map_from_arrays(F.lit(list(VARIANT_STEPS.values())), F.lit(list(VARIANT_STEPS)))
+    return F.try_element_at(steps, notes.last_rule())
+
+
+def undo_variants(lookup: DataFrame, steps: list[str]) -> DataFrame:
+    """Take the code from the rows that one of these steps coded and no later rule has touched."""
+    marked = lookup.withColumn("undone", F.isnotnull("citycode") & variant_step().isin(steps))
+    return _uncode(marked, UNDO_STEP, F.col("undone")).drop("undone")
+
+
+def withdraw_dot_codes(lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lookup without the rows and codes that it last got from a DOT file, and those rows."""
+    ruled, rule = lookup.withColumn("rule", notes.last_rule()), F.col("rule")
+    was_added, was_matched = (rule.startswith(text) for text in (notes.ANY_DOT_INSERT, notes.ANY_DOT_MATCH))
+    remaining = _uncode(ruled.where(~was_added), WITHDRAWAL_STEP, was_matched & F.isnotnull("citycode"))
+    return remaining.drop("rule"), ruled.where(was_added).drop("rule")
 
 
 def losses(undone: DataFrame, combos: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Comparing and merging versions of the lookup."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townmark.functions import codes, notes
-from townmark.functions.aggregates import only_value
+from townmark.functions.aggregates import only_value, sorted_values
 from townmark.model import KEY, PUBLISHED_COLUMNS
 from townmark.operators import edits
-from townmark.operators.joins import join_many_to_one
+from townmark.operators.joins import flag_matches, join_many_to_one
+from townmark.sources.scratch import materialize
 
 DELIVERY_STEP = "merge_research_delivery"
 
@@ -17,24 +20,85 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshotdate") == newest).drop("snapshotdate")
 
 
+def pairwise_diffs(saved: dict[int, DataFrame]) -> DataFrame:
+    """For every two numbered versions, the distinct rows that only one ``side`` has.
+
+    Each version is read once. A row that all of them have is dropped before any pair is formed.
+    """
+    numbered = (rows.select(*PUBLISHED_COLUMNS, F.lit(n).alias("version")) for n, rows in saved.items())
+    every, holders = reduce(DataFrame.union, numbered), F.collect_set("version")
+    lacking = F.array_except(F.lit(list(saved)), F.col("holders"))
+    differing = every.groupBy(*PUBLISHED_COLUMNS).agg(holders.alias("holders")).where(F.size(lacking) > 0)
+    keys = every.groupBy(*KEY).agg(holders.alias("holders")).where(F.size(lacking) > 0)
+    is_new = F.col("holder") > F.col("other")
+    lacks_key = F.array_contains("lacking_key", F.col("other"))
+    change = F.when(lacks_key, F.when(is_new, "added").otherwise("removed")).otherwise("changed")
+    return (
+        join_many_to_one(differing, keys.select(*KEY, lacking.alias("lacking_key")), KEY, like=every)
+        .withColumn("holder", F.explode("holders"))
+        .withColumn("other", F.explode(lacking))
+        .select(
+            F.least("holder", "other").alias("old_version"),
+            F.greatest("holder", "other").alias("new_version"),
+            F.when(is_new, "new").otherwise("old").alias("side"),
+            change.alias("change"),
+            *PUBLISHED_COLUMNS,
+        )
+    )
+
+
 def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that only one ``side`` has, and whether their key is on the other."""
-    both = old.select(*PUBLISHED_COLUMNS, F.lit(False).alias("is_new")).unionByName(
-        new.select(*PUBLISHED_COLUMNS, F.lit(True).alias("is_new"))
+    return pairwise_diffs({1: old, 2: new}).drop("old_version", "new_version")
+
+
+def codes_before_and_after(
+    keys: DataFrame, before: DataFrame, after: DataFrame, combos: DataFrame
+) -> DataFrame:
+    """For distinct keys, their codes in two lookups, the kind of ``change`` and their listings."""
+    for name, lookup in {"old_codes": before, "new_codes": after}.items():
+        listed = F.array_join(sorted_values("citycode"), ",").alias(name)
+        keys = keys.join(edits.coded(lookup).groupBy(*KEY).agg(listed), KEY, "left")
+    change = (
+        F.when(F.equal_null("old_codes", "new_codes"), "same")
+        .when(F.isnull("old_codes"), "gained")
+        .when(F.isnull("new_codes"), "lost")
+        .otherwise("changed")
+    )
+    return keys.withColumn("change", change).join(combos, KEY, "left").fillna({"listings": 0})
+
+
+def successors(snapshots: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each saved place with each ``new_code`` that its keys lead to today, and its ``fate``.
+
+    A key that still has the old code leads to that alone, and any other to all the codes it has.
+    """
+    saved_place = ["snapshotdate", "stateabbr", "old_code"]
+    successor = ["snapshotdate", "stateabbr", "new_code"]
+    now = edits.coded(lookup).select(*KEY, "citycode").distinct()
+    then = edits.coded(snapshots).select("snapshotdate", *KEY, "citycode").distinct()
+    leads = materialize(
+        flag_matches(then, now, [*KEY, "citycode"], "kept")
+        .withColumnRenamed("citycode", "old_code")
+        .join(now.withColumnRenamed("citycode", "new_code"), KEY, "left")
+        .where(~F.col("kept") | (F.col("new_code") == F.col("old_code")))
+        .groupBy(*saved_place, "new_code")
+        .agg(F.count("new_code").alias("shared_keys"))
     )
-    on_both_sides = (F.min("is_new") != F.max("is_new")).alias("on_both_sides")
-    differences = (
-        both.groupBy(*PUBLISHED_COLUMNS)
-        .agg(only_value("is_new").alias("is_new"))
-        .where(F.isnotnull("is_new"))
+    heirs = leads.groupBy(*saved_place).agg(F.count("new_code").alias("heirs"))
+    forebears = leads.groupBy(*successor).agg(F.count("new_code").alias("forebears"))
+    fate = (
+        F.when(F.col("heirs") == 0, "retired")
+        .when(F.col("heirs") > 1, "split")
+        .when(F.col("new_code") == F.col("old_code"), "kept")
+        .when(F.isnotnull("forebears"), "merged")
+        .otherwise("recoded")
     )
-    change = F.when(F.col("on_both_sides"), "changed").when(F.col("is_new"), "added")
-    return join_many_to_one(
-        differences, both.groupBy(*KEY).agg(on_both_sides), KEY, like=both
-    ).select(
-        F.when(F.col("is_new"), "new").otherwise("old").alias("side"),
-        change.otherwise("removed").alias("change"),
-        *PUBLISHED_COLUMNS,
+    return (
+        join_many_to_one(leads, forebears.where(F.col("forebears") > 1), successor)
+        .join(heirs, saved_place)
+        .where(F.isnotnull("new_code") | (F.col("heirs") == 0))
+        .select(*saved_place, "new_code", "shared_keys", fate.alias("fate"))
     )
 
 
@@ -84,6 +148,13 @@ def conflicts(comparison: DataFrame) -> DataFrame:
     return comparison.where(F.col("action") == "conflict")
 
 
+def replaced_codes(lookup: DataFrame, comparison: DataFrame) -> DataFrame:
+    """Each ``local_code`` that ``merge_delivery`` replaces because its key had several."""
+    fills = comparison.where(F.col("action") == "filled").select(*KEY, "delivered_code")
+    held = edits.coded(lookup).select(*KEY, F.col("citycode").alias("local_code")).distinct()
+    return held.join(fills, KEY).where(F.col("local_code") != F.col("delivered_code"))
+
+
 def merge_delivery(lookup: DataFrame, delivery: DataFrame, comparison: DataFrame) -> DataFrame:
     """Carry out ``compare_delivery``: fill the keys that resolve to no code, add the new ones.
 

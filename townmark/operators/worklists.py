@@ -9,7 +9,7 @@ from townmark.operators import census, similarity
 from townmark.operators.corrections import of_kind
 from townmark.operators.counties import with_nearby_counties
 from townmark.operators.edits import coded, uncoded
-from townmark.operators.joins import flag_matches
+from townmark.operators.joins import flag_matches, join_many_to_one
 from townmark.operators.ordering import with_running_total
 from townmark.sources.scratch import checkpoint
 
@@ -25,15 +25,14 @@ def largest_first(worklist: DataFrame, key: list[str]) -> DataFrame:
 def rank_by_volume(gaps: DataFrame) -> DataFrame:
     """Add a ``volume_rank`` that ties share.
 
-    Only the distinct volumes are ranked. N listings have fewer than sqrt(2N) of them, about a
-    million for a trillion listings, so they can be broadcast back.
+    Only the distinct volumes are ranked, of which N listings have fewer than sqrt(2N).
     """
     gaps = checkpoint(gaps)
     volumes = gaps.groupBy("listings").count()
     ranks = with_running_total(volumes, "up_to", F.col("count"), [F.desc("listings")]).select(
         "listings", (F.col("up_to") - F.col("count") + 1).alias("volume_rank")
     )
-    return gaps.join(F.broadcast(ranks), "listings").select(*gaps.columns, "volume_rank")
+    return join_many_to_one(gaps, ranks, ["listings"]).select(*gaps.columns, "volume_rank")
 
 
 def ambiguous_names(lookup: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.concurrency import in_parallel
-from townmark.operators import checks, geography, minting
+from townmark.model import PLACE
+from townmark.operators import checks, evidence, geography
+from townmark.plans.fix_ledger import FixLedger
 from townmark.plans.workspace import Workspace
+from townmark.sources.tables import REFERS
 
+# The verdicts of the whole suite, and those of only some of its checks.
 VALIDATION = "validation"
+PARTIAL_VALIDATION = "partial_validation"
 
 
 def _suite(work: Workspace, lookup: DataFrame, deliberate: DataFrame) -> dict[str, Callable]:
@@ -35,11 +40,12 @@ def validate(
 
     ``deliberate`` are the minted codes that may have several names.
     """
-    suite = _suite(work, lookup, deliberate)
+    suite, refers = _suite(work, lookup, deliberate), {}
 
     def store_and_count(check: str) -> DataFrame:
         table = work.table(f"findings/{check}")
         stored = table.replace(suite[check]())
+        refers[f"findings/{check}"] = [table.latest]
         return stored.agg(
             F.lit(check).alias("check_name"),
             F.count("*").alias("findings"),
@@ -53,17 +59,27 @@ def validate(
         F.bool_and("passed").alias("passed"),
         F.sort_array(F.collect_list(F.struct(*results.columns))).alias("checks"),
     )
-    return work.store(VALIDATION, record)
+    verdicts = work.table(PARTIAL_VALIDATION if only else VALIDATION)
+    return verdicts.replace(record, properties={REFERS: refers})
 
 
 def validate_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Run all seven checks, store their findings and the verdict, and return one row per check."""
     work = Workspace(spark, input_dir, warehouse)
-    deliberate = minting.deliberate_codes(work.current_fixes())
-    record = validate(work, work.lookup(), deliberate)
+    record = validate(work, work.lookup(), FixLedger(work).deliberate_codes())
     return record.select(F.inline("checks")).drop("findings_version")
 
 
+def verify_code_sources(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """Trace every place's code to a source file or a steward's decision; 'none' is a finding."""
+    work = Workspace(spark, input_dir, warehouse)
+    files = work.authority(), work.research_file().accepted
+    decisions = FixLedger(work).fixes, work.read("name_rulings")
+    sources = evidence.code_sources(work.lookup(), *files, *decisions)
+    volumes = work.resolved_combos().groupBy(*PLACE).agg(F.sum("listings").alias("listings"))
+    return sources.join(volumes, PLACE, "left").fillna({"listings": 0})
+
+
 def duplicate_lookup_keys(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the keys that have several rows, and the listings that they would count twice."""
     work = Workspace(spark, input_dir, warehouse)
@@ -78,8 +94,7 @@ def wrong_merges(spark: SparkSession, input_dir: str, warehouse=None) -> DataFra
 def minted_code_collisions(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the minted codes that several names share without a fix saying so."""
     work = Workspace(spark, input_dir, warehouse)
-    deliberate = minting.deliberate_codes(work.current_fixes())
-    return checks.minted_collisions(work.lookup(), deliberate)
+    return checks.minted_collisions(work.lookup(), FixLedger(work).deliberate_codes())
 
 
 def unconfirmed_township_splits(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -117,9 +132,9 @@ def minted_sequence_gaps(spark: SparkSession, input_dir: str, warehouse=None) ->
 
 
 def recycled_minted_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
-    """Find the minted codes that meant another name in one of the snapshots."""
+    """Find the minted codes that meant another name in a snapshot or a backup."""
     work = Workspace(spark, input_dir, warehouse)
-    return checks.recycled_minted_codes(work.lookup(), work.read("lookup_snapshots"))
+    return checks.recycled_minted_codes(work.lookup(), work.saved_versions())
 
 
 def collision_pairs(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -139,5 +154,5 @@ def miscoded_listings(spark: SparkSession, input_dir: str, warehouse=None) -> Da
     """List the listings whose county is not even next to where the census has their town."""
     work = Workspace(spark, input_dir, warehouse)
     return geography.miscoded_listings(
-        work.read("listings"), work.lookup(), work.read("county_adjacency"), work.municipalities()
+        work.listings(), work.lookup(), work.read("county_adjacency"), work.municipalities()
     )

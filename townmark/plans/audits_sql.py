@@ -19,7 +19,7 @@ from townmark.plans.common_sql import (
     same,
     touch,
 )
-from townmark.plans.loads_sql import AUTHORITY, DUAL_MUNICIPALITIES, MUNICIPALITIES
+from townmark.plans.loads_sql import AUTHORITY, DELIVERY, DUAL_MUNICIPALITIES, MUNICIPALITIES
 
 DELIBERATE = "(SELECT newcode FROM manual_fixes WHERE kind = 'homonym' AND newcode IS NOT NULL)"
 
@@ -129,3 +129,19 @@ MISCODED_LISTINGS = f"""
     GROUP BY ALL
     HAVING NOT bool_or(h.countyfipscode = s.countyfipscode
                        OR {touch("h.countyfipscode", "s.countyfipscode")})"""
+
+VERIFY_CODE_SOURCES = f"""
+    SELECT {PLACE},
+           CASE WHEN EXISTS (FROM {AUTHORITY} e WHERE {same(PLACE, "e", "p")}) THEN 'dot'
+                WHEN EXISTS (FROM {DELIVERY} e WHERE {same(PLACE, "e", "p")}) THEN 'research'
+                WHEN EXISTS (FROM (FROM {AUTHORITY} UNION ALL BY NAME FROM {DELIVERY}) e
+                             WHERE e.stateabbr = p.stateabbr AND 'T' || e.citycode = p.citycode)
+                     THEN 'township'
+                WHEN EXISTS (FROM manual_fixes e WHERE kind = 'homonym'
+                             AND e.stateabbr = p.stateabbr AND newcode = p.citycode) THEN 'homonym'
+                WHEN p.citycode[1] = 'L' AND EXISTS (
+                     FROM place_lookup e JOIN name_rulings r USING ({NAME})
+                     WHERE ruling = 'mint' AND {same(PLACE, "e", "p")}) THEN 'mint'
+                ELSE 'none' END AS source,
+           (SELECT count(*) FROM {CODED_LISTINGS} s WHERE {same(PLACE, "s", "p")}) AS listings
+    FROM (SELECT DISTINCT {PLACE} FROM place_lookup WHERE citycode IS NOT NULL) p"""

@@ -15,9 +15,10 @@ from townmark.model import FILLED_COLUMNS, KEY, MATCHED_COLUMNS
 from townmark.operators import checks, edits, matching, stamping
 from townmark.operators.matching import LOOSE, STRICT, DotMatch
 from townmark.plans.runs import Run, StagedLookup
-from townmark.plans.workspace import DUPLICATE_KEYS, LOOKUP, Workspace
+from townmark.plans.serving_table import SERVING
+from townmark.plans.workspace import AUTHORITY, DUPLICATE_KEYS, LOOKUP, Workspace
 
-INPUTS = (LOOKUP, "dot_places", "listings")
+INPUTS = (LOOKUP, "dot_places", AUTHORITY, "listings", SERVING)
 
 # The rules that pass codes on within the lookup, then those that take them from the DOT file.
 LOOKUP_RULES = {
@@ -41,6 +42,12 @@ def _apply_lookup_rules(run: Run, lookup: StagedLookup, donors: DataFrame) -> St
     return lookup
 
 
+def _fill_from_dot(run: Run, lookup: StagedLookup, authority: DataFrame) -> StagedLookup:
+    for match in (STRICT, LOOSE):
+        lookup = lookup.after(run, match.fill_step, matching.fill_from_dot, authority, match)
+    return lookup
+
+
 def _fill_rows(run: Run, lookup: DataFrame, authority: DataFrame) -> StagedLookup:
     start = StagedLookup(edits.coded(lookup), edits.uncoded(lookup))
     staged, authority = in_parallel(
@@ -48,9 +55,7 @@ def _fill_rows(run: Run, lookup: DataFrame, authority: DataFrame) -> StagedLooku
         lambda: _apply_lookup_rules(run, start, _donors(run, start)),
         lambda: run.stage("fill_authority", matching.relevant_authority, authority, start.working),
     )
-    for match in (STRICT, LOOSE):
-        staged = staged.after(run, match.fill_step, matching.fill_from_dot, authority, match)
-    return staged
+    return _fill_from_dot(run, staged, authority)
 
 
 def _add_rows(run: Run, lookup: DataFrame, authority: DataFrame, combos: DataFrame) -> DataFrame:
@@ -79,6 +84,19 @@ def run_cascade(
     return StagedLookup(edits.insert(filled.settled, added), filled.working)
 
 
+def run_dot_rules(
+    run: Run, lookup: DataFrame, authority: DataFrame, combos: DataFrame
+) -> StagedLookup:
+    """As ``run_cascade``, but with only the four rules that take codes from the DOT file."""
+    start = StagedLookup(edits.coded(lookup), edits.uncoded(lookup))
+    filled, added = in_parallel(
+        run.spark,
+        lambda: _fill_from_dot(run, start, authority),
+        lambda: _add_rows(run, lookup, authority, combos),
+    )
+    return StagedLookup(edits.insert(filled.settled, added), filled.working)
+
+
 def apply_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Run the matching cascade and return the whole lookup, with the step that coded each row.
 

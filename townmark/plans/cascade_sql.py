@@ -68,9 +68,9 @@ _COUNTY_VARIANTS = filled(
     "fill_county_variants",
     f"""SELECT c.citycode AS code, c.citynamenorm AS source FROM lookup c
         WHERE code IS NOT NULL AND {same(COUNTY, "c", "l")}
-          AND true IN (replace(source, ' ', '') = replace(l.citynamenorm, ' ', ''),
-                       source = replace(l.citynamenorm, 'SAINT ', 'ST '),
-                       l.citynamenorm = replace(source, 'ST ', 'SAINT '))
+          AND (replace(source, ' ', '') = replace(l.citynamenorm, ' ', '')
+               OR source = replace(l.citynamenorm, 'SAINT ', 'ST ')
+               OR l.citynamenorm = replace(source, 'ST ', 'SAINT '))
         ORDER BY code, source LIMIT 1""",
     "'spelling variant of ' || o.source",
 )
@@ -83,15 +83,8 @@ _STATE_VARIANTS = _statewide(
 _STRICT_FILL = _from_dot("fill_from_dot", strictly("l"), "DOT match:")
 _LOOSE_FILL = _from_dot("fill_from_dot_loose", loosely("l"), "DOT match (loose):")
 
-STEPS = (
-    _COUNTY_VARIANTS,
-    _INHERITANCE,
-    _STATE_VARIANTS,
-    _STRICT_FILL,
-    strict_inserts(COMBOS),
-    _LOOSE_FILL,
-    loose_inserts(COMBOS),
-)
+DOT_STEPS = (_STRICT_FILL, strict_inserts(COMBOS), _LOOSE_FILL, loose_inserts(COMBOS))
+STEPS = (_COUNTY_VARIANTS, _INHERITANCE, _STATE_VARIANTS, *DOT_STEPS)
 
 APPLY_CODES = on_lookup(*STEPS, f"SELECT {MATCHED}, step FROM lookup")
 FILL_COUNTY_VARIANTS = on_lookup(_COUNTY_VARIANTS, changes(FILLED))

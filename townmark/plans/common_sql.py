@@ -133,6 +133,12 @@ def stamped(listings: str, lookup: str) -> str:
                    FROM {lookup} GROUP BY ALL) k ON {same(KEY, "s", "k")})"""
 
 
+def resolved(stamped_listings: str) -> str:
+    return f"""(
+        SELECT {KEY}, status, citycode, count(*) AS listings FROM {stamped_listings}
+        WHERE in_scope GROUP BY ALL)"""
+
+
 KEY = "stateabbr, countyfipscode, citynamenorm"
 COUNTY = "stateabbr, countyfipscode"
 NAME = "stateabbr, citynamenorm"
@@ -153,6 +159,15 @@ SCOPE_OUTCOME = """
          WHEN countyfipscode IS NULL THEN 'no_county'
          ELSE 'in_scope' END"""
 
+LAST_RULE = """
+    coalesce(flatten([
+        [opening FOR opening IN [
+            'spelling variant of', 'inherited from', 'variant match', 'DOT match:',
+            'DOT match (loose):', 'added from DOT file:', 'added from DOT file (loose):',
+            'minted: real community', 'minted: township split', 'split:']
+         IF starts_with(entry, opening)]
+        FOR entry IN string_split(notes, ' | ')])[-1], 'none')"""
+
 BORDERS = """(
     SELECT countyfipscode AS here, neighborfipscode AS there FROM county_adjacency
     UNION SELECT neighborfipscode, countyfipscode FROM county_adjacency)"""
@@ -160,9 +175,7 @@ BORDERS = """(
 COMBOS = combos("listings")
 STAMPED = stamped("listings", "place_lookup")
 CODED_LISTINGS = f"(FROM {STAMPED} WHERE status = 'coded')"
-RESOLVED = f"""(
-    SELECT {KEY}, status, citycode, count(*) AS listings FROM {STAMPED}
-    WHERE in_scope GROUP BY ALL)"""
+RESOLVED = resolved(STAMPED)
 GAPS = f"(FROM {COMBOS} g ANTI JOIN place_lookup USING ({KEY}))"
 LAST_SNAPSHOT = """(
     FROM lookup_snapshots WHERE snapshotdate = (SELECT max(snapshotdate) FROM lookup_snapshots))"""

@@ -1,13 +1,17 @@
 """Jobs that correct coded rows: one for each kind of correction, and one for all in order."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townmark.concurrency import in_parallel
 from townmark.model import AMBIGUOUS, KEY, PUBLISHED_COLUMNS, IntegrityError
 from townmark.operators import corrections, edits, minting, stamping
 from townmark.plans.audits import validate
+from townmark.plans.fix_ledger import FixLedger
 from townmark.plans.runs import Run, StagedLookup
-from townmark.plans.workspace import CODE_MAP, LOOKUP, Workspace
+from townmark.plans.workspace import LOOKUP, MUNICIPALITIES, Workspace
 
 MOVED_COLUMNS = [*KEY, "old_code", "citycode"]
 
@@ -20,72 +24,80 @@ CORRECTION_CHECKS = (
 )
 
 
-def apply_fixes(work: Workspace, run: Run, lookup: DataFrame, fixes: DataFrame) -> StagedLookup:
-    """Apply each kind of fix as a stage of the run."""
-    municipalities = work.municipalities()
-    return (
-        StagedLookup(*corrections.part_by_reach(lookup, fixes))
-        .after(run, "drop_rejected_rows", corrections.drop_rejected, fixes)
-        .after(run, "split_townships", corrections.split_townships, fixes, municipalities)
-        .after(run, "reuse_existing_codes", corrections.reuse_existing_codes, fixes)
-        .after(run, "split_homonyms", corrections.split_homonyms, fixes)
-    )
+def apply_fixes(run: Run, lookup: DataFrame, ledger: FixLedger) -> StagedLookup:
+    """Apply each kind of fix that is due as a stage of the run."""
+    municipalities = ledger.work.municipalities()
+
+    def corrected(part: Run, rows: DataFrame, fixes: DataFrame) -> DataFrame:
+        rows = part.stage("drop_rejected_rows", corrections.drop_rejected, rows, fixes)
+        rows = part.stage("split_townships", corrections.split_townships, rows, fixes, municipalities)
+        rows = part.stage("reuse_existing_codes", corrections.reuse_existing_codes, rows, fixes)
+        return part.stage("split_homonyms", corrections.split_homonyms, rows, fixes)
 
+    out_of_reach, in_reach = corrections.part_by_reach(lookup, ledger.fixes)
+    parts = (partial(corrected, run.part(name), *due) for name, due in ledger.due(in_reach).items())
+    return StagedLookup(out_of_reach, reduce(edits.insert, in_parallel(run.spark, *parts)))
 
-def renumber(work: Workspace, run: Run, fixed: StagedLookup) -> tuple[StagedLookup, DataFrame]:
-    """Renumber after ``apply_fixes``, and give also the new codes of the deliberate groups."""
-    deliberate = minting.deliberate_codes(work.read("manual_fixes"))
-    code_map = work.store(CODE_MAP, minting.renumbering(fixed.working, deliberate))
-    renumbered = fixed.after(run, "renumber_minted_codes", minting.renumber, code_map)
-    return renumbered, minting.renumbered_deliberate_codes(code_map)
+
+def renumber(run: Run, fixed: StagedLookup, ledger: FixLedger) -> StagedLookup:
+    """Renumber after ``apply_fixes``, whose working rows include all minted ones."""
+    code_map = ledger.renumbering(fixed.working)
+    return fixed.after(run, "renumber_minted_codes", minting.renumber, code_map)
 
 
 def apply_manual_fixes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Apply all fixes, renumber the minted codes, upper-case the labels and return the lookup.
 
-    A stopped run resumes after its last committed group of fixes. The map from old to new minted
-    codes is stored, and so are the findings of four checks, which do not stop the job.
+    A stopped run resumes after its last committed group of fixes, and a later run applies no fix
+    to the same row again. The map from old to new minted codes is stored, and so are the findings
+    of four checks, which do not stop the job.
     """
     work = Workspace(spark, input_dir, warehouse)
-    run = work.run("apply_manual_fixes", LOOKUP, "manual_fixes", "census_subdivisions")
-    fixed = apply_fixes(work, run, work.lookup(), work.read("manual_fixes"))
-    corrected, deliberate = renumber(work, run, fixed)
-    with work.lookup_table.replacing(corrections.upper_case_labels(corrected.whole())) as stored:
-        validate(work, stored, deliberate, only=CORRECTION_CHECKS)
+    inputs = LOOKUP, "manual_fixes", "census_subdivisions", MUNICIPALITIES
+    run, ledger, table = work.run("apply_manual_fixes", *inputs), FixLedger(work), work.lookup_table
+    corrected = renumber(run, apply_fixes(run, work.lookup(), ledger), ledger)
+    version = table.stage(corrections.upper_case_labels(corrected.whole()))
+    stored = table.rows(version)
+    properties, _ = in_parallel(
+        spark,
+        lambda: ledger.store(settling=stored),
+        lambda: validate(work, stored, ledger.deliberate_codes(), only=CORRECTION_CHECKS),
+    )
+    table.commit(version, properties)
     return stored.select(*PUBLISHED_COLUMNS)
 
 
 def drop_rejected_rows(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Delete the rejected one of two rows that a spelling got from the DOT file, and return it."""
     work = Workspace(spark, input_dir, warehouse)
-    lookup, fixes = work.lookup(), work.read("manual_fixes")
-    work.store_lookup(corrections.drop_rejected(lookup, fixes))
-    return corrections.rejected_rows(lookup, fixes).select(*KEY, "citycode", "notes", "codes_left")
+    lookup, ledger = work.lookup(), FixLedger(work)
+    remaining = work.store_lookup(ledger.apply(corrections.drop_rejected, lookup))
+    rejected = corrections.with_codes_left(ledger.apply(corrections.rejected_rows, lookup), remaining)
+    return rejected.select(*KEY, "citycode", "notes", "codes_left")
 
 
-def _store_changes(work: Workspace, lookup: DataFrame, *columns: str) -> DataFrame:
-    return edits.changed(work.store_lookup(lookup)).select(*MOVED_COLUMNS, *columns)
+def _store_changes(work: Workspace, lookup: DataFrame, *columns: str, **commit) -> DataFrame:
+    return edits.changed(work.store_lookup(lookup, **commit)).select(*MOVED_COLUMNS, *columns)
 
 
 def split_townships(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Give approved townships a code apart from the borough or city that the census confirms."""
     work = Workspace(spark, input_dir, warehouse)
-    fixes = work.read("manual_fixes")
-    split = corrections.split_townships(work.lookup(), fixes, work.municipalities())
+    split = FixLedger(work).apply(corrections.split_townships, work.lookup(), work.municipalities())
     return _store_changes(work, split, "citydisplayname", "notes")
 
 
 def reuse_existing_codes(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Move needlessly minted names to the existing code that a fix chose for them."""
     work = Workspace(spark, input_dir, warehouse)
-    recoded = corrections.reuse_existing_codes(work.lookup(), work.read("manual_fixes"))
+    recoded = FixLedger(work).apply(corrections.reuse_existing_codes, work.lookup())
     return _store_changes(work, recoded, "notes")
 
 
 def split_homonyms(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Part two towns that share a code because the DOT file codes names rather than places."""
     work = Workspace(spark, input_dir, warehouse)
-    split = corrections.split_homonyms(work.lookup(), work.current_fixes())
+    split = FixLedger(work).apply(corrections.split_homonyms, work.lookup())
     return _store_changes(work, split, "citydisplayname", "notes")
 
 
@@ -95,17 +107,21 @@ def renumber_minted_codes(spark: SparkSession, input_dir: str, warehouse=None) -
     Stores the map from old to new codes and returns every minted row.
     """
     work = Workspace(spark, input_dir, warehouse)
-    lookup = work.lookup()
-    deliberate = minting.deliberate_codes(work.read("manual_fixes"))
-    code_map = work.store(CODE_MAP, minting.renumbering(lookup, deliberate))
-    return _store_changes(work, minting.renumber(lookup, code_map))
+    lookup, ledger = work.lookup(), FixLedger(work)
+    renumbered = minting.renumber(lookup, ledger.renumbering(lookup))
+    return _store_changes(work, renumbered, properties=ledger.store())
 
 
 def merge_minted_pairs(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Merge a minted township with its plain name where the census has only the township."""
     work = Workspace(spark, input_dir, warehouse)
-    merged = corrections.merge_minted_pairs(work.lookup(), work.municipalities())
-    return _store_changes(work, merged)
+    lookup, ledger = work.lookup(), FixLedger(work)
+    moves = corrections.minted_pair_moves(lookup, work.municipalities())
+    properties = None
+    if ledger.has_settled_fixes:
+        ledger.follow_merges(moves)
+        properties = ledger.store()
+    return _store_changes(work, corrections.merge_minted_pairs(lookup, moves), properties=properties)
 
 
 def resolve_duplicate_keys(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:

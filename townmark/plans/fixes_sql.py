@@ -39,9 +39,9 @@ def township_approved(row: str) -> str:
     return f"EXISTS (FROM manual_fixes f WHERE kind = 'township' AND {same(KEY, 'f', row)})"
 
 
-_IS_REJECTED = f"""EXISTS (
+IS_REJECTED = f"""EXISTS (
     FROM manual_fixes f WHERE kind = 'reject' AND {same(KEY, "f", "l")} AND oldcode = l.citycode)"""
-_REJECTS = f"FROM lookup l WHERE NOT {_IS_REJECTED}"
+_REJECTS = f"FROM lookup l WHERE NOT {IS_REJECTED}"
 
 _TOWNSHIPS = _recoded(
     "split_townships",
@@ -98,7 +98,7 @@ DROP_REJECTED_ROWS = on_lookup(f"""
     SELECT {KEY}, citycode, notes,
            (SELECT count(DISTINCT k.citycode) FROM ({_REJECTS}) k
             WHERE {same(KEY, "k", "l")}) AS codes_left
-    FROM lookup l WHERE {_IS_REJECTED}""")
+    FROM lookup l WHERE {IS_REJECTED}""")
 SPLIT_TOWNSHIPS = on_lookup(_TOWNSHIPS, changes(f"{_MOVED}, citydisplayname, notes"))
 REUSE_EXISTING_CODES = on_lookup(_RECODES, changes(f"{_MOVED}, notes"))
 SPLIT_HOMONYMS = on_lookup(_HOMONYMS, changes(f"{_MOVED}, citydisplayname, notes"))

@@ -1,5 +1,6 @@
 """Jobs about versions of the lookup: backing up, comparing, and taking in a new delivery."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,15 @@ from townmark.concurrency import in_parallel
 from townmark.functions.aggregates import sorted_values
 from townmark.model import KEY, PUBLISHED_COLUMNS
 from townmark.operators import corrections, versions
-from townmark.plans.workspace import DELIVERY_CONFLICTS, LOOKUP, RESEARCH_QUARANTINE, Workspace
+from townmark.plans.workspace import (
+    DELIVERY_CONFLICTS,
+    FIX_LEDGER,
+    REPLACED_CODES,
+    RESEARCH_QUARANTINE,
+    Workspace,
+)
+from townmark.sources.backups import Backup, Backups
+from townmark.sources.tables import REFERS
 
 
 def publish_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -19,10 +28,10 @@ def publish_lookup(spark: SparkSession, input_dir: str, warehouse=None) -> DataF
     cross-county flag because nobody knows what it means.
     """
     work = Workspace(spark, input_dir, warehouse)
-    label = f"published-{work.fingerprint(LOOKUP)}"
+    label = f"published-{work.lookup_identity()}"
     published = corrections.upper_case_labels(work.lookup()).select(*PUBLISHED_COLUMNS)
     with work.lookup_table.replacing(published) as stored:
-        work.backups().save({label: stored})
+        work.backups().save(Backup(label, stored, refers=work.fix_ledger_versions()))
     return stored
 
 
@@ -31,11 +40,30 @@ def restore_lookup(
 ) -> DataFrame:
     """Make a backup the working lookup again: the given one, or else the latest.
 
-    A warehouse without backups is restored from the newest dated snapshot among the inputs.
+    The backup brings back its own ledger of fixes. A warehouse without backups is restored from
+    the newest dated snapshot among the inputs, which has none.
     """
     work = Workspace(spark, input_dir, warehouse)
-    saved = work.last_snapshot() if version is None else work.backups().restore(version)
-    return work.store_lookup(saved)
+    backups = work.backups()
+    if version is None and not backups.numbers():
+        return work.store_lookup(work.last_snapshot(), properties={FIX_LEDGER: {}})
+    number = backups.numbers()[-1] if version is None else version
+    ledger = backups.facts(number).get(REFERS, {})
+    return work.store_lookup(backups.restore(number), properties={FIX_LEDGER: ledger})
+
+
+def _save_all_versions(work: Workspace) -> Backups:
+    snapshots, backups = work.read("lookup_snapshots"), work.backups()
+    days = snapshots.agg(sorted_values("snapshotdate")).first()[0]
+    dated = [Backup(str(day), snapshots.where(F.col("snapshotdate") == day), day) for day in days]
+    label = f"working-{work.lookup_identity()}"
+    backups.save(*dated, Backup(label, work.lookup(), refers=work.fix_ledger_versions()))
+    return backups
+
+
+def _restored(backups: Backups, numbers: Sequence[int]) -> dict[int, DataFrame]:
+    restoring = (partial(backups.restore, number) for number in numbers)
+    return dict(zip(numbers, in_parallel(backups.table.spark, *restoring), strict=True))
 
 
 def snapshot_and_restore(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -43,37 +71,71 @@ def snapshot_and_restore(spark: SparkSession, input_dir: str, warehouse=None) ->
 
     What is backed up already is not saved again. ``restore_lookup`` brings back a single version.
     """
-    work = Workspace(spark, input_dir, warehouse)
-    snapshots, backups = work.read("lookup_snapshots"), work.backups()
-    dates = snapshots.agg(sorted_values("snapshotdate")).first()[0]
-    dated = {str(date): snapshots.where(F.col("snapshotdate") == date) for date in dates}
-    backups.save({**dated, f"working-{work.fingerprint(LOOKUP)}": work.lookup()})
+    backups = _save_all_versions(Workspace(spark, input_dir, warehouse))
+    restored = _restored(backups, backups.numbers())
+    numbered = (rows.select(F.lit(n).alias("version"), "*") for n, rows in restored.items())
+    return reduce(DataFrame.unionByName, numbered)
 
-    def restore(number: int) -> DataFrame:
-        return backups.restore(number).select(F.lit(number).alias("version"), "*")
 
-    restored = in_parallel(spark, *(partial(restore, number) for number in backups.numbers()))
-    return reduce(DataFrame.unionByName, restored)
+def _for_review(differences: DataFrame, *first: str) -> DataFrame:
+    return differences.orderBy(*first, *KEY, F.desc("side"), *PUBLISHED_COLUMNS[len(KEY) :])
 
 
 def lookup_version_diff(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """List the rows that were added, removed or edited since the last snapshot, by key."""
     work = Workspace(spark, input_dir, warehouse)
     differences = versions.diff(work.last_snapshot(), work.lookup())
-    ordered = differences.orderBy(*KEY, F.desc("side"), *PUBLISHED_COLUMNS[len(KEY) :])
-    return work.store("reports/lookup_changes", ordered)
+    return work.store("reports/lookup_changes", _for_review(differences))
+
+
+def diff_saved_versions(
+    spark: SparkSession, input_dir: str, warehouse=None, between: Sequence[int] = ()
+) -> DataFrame:
+    """List what differs ``between`` two chosen backups, or else between every two of them.
+
+    Chosen backups are read and nothing else. Without a choice, the dated snapshots and the working
+    lookup are backed up first, as by ``snapshot_and_restore``.
+    """
+    work = Workspace(spark, input_dir, warehouse)
+    backups = work.backups() if between else _save_all_versions(work)
+    differences = versions.pairwise_diffs(_restored(backups, between or backups.numbers()))
+    ordered = _for_review(differences, "old_version", "new_version")
+    return work.store("reports/saved_version_changes", ordered)
 
 
 def lookup_code_history(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
-    """Turn the snapshots into periods that say which code a key had from when to when."""
+    """Turn snapshots and backups into periods that say which code a key had from when to when.
+
+    Of several versions that were saved on one day, the last counts.
+    """
     work = Workspace(spark, input_dir, warehouse)
-    return work.store("lookup_code_history", versions.code_history(work.read("lookup_snapshots")))
+    history = versions.code_history(work.saved_versions(last_of_each_day=True))
+    return work.store("lookup_code_history", history)
+
+
+def place_successors(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """Map every saved place to today's codes, so that stored filters survive merges and splits.
+
+    Of several versions that were saved on one day, the last counts.
+    """
+    work = Workspace(spark, input_dir, warehouse)
+    saved = work.saved_versions(last_of_each_day=True)
+    return work.store("place_successors", versions.successors(saved, work.lookup()))
+
+
+def delivery_reports(lookup: DataFrame, comparison: DataFrame) -> dict[str, DataFrame]:
+    """What stewards should review after a delivery is merged into this lookup."""
+    return {
+        DELIVERY_CONFLICTS: versions.conflicts(comparison),
+        REPLACED_CODES: versions.replaced_codes(lookup, comparison),
+    }
 
 
 def merge_research_delivery(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Merge a new research file into the lookup without losing the codes assigned here.
 
-    Where the two disagree the local code stays and the key is reported. Returns every key with
+    Where the two disagree the local code stays and the key is reported. A key with several local
+    codes takes the delivered one, and the codes replaced are reported too. Returns every key with
     what happened to it.
     """
     work = Workspace(spark, input_dir, warehouse)
@@ -82,5 +144,5 @@ def merge_research_delivery(spark: SparkSession, input_dir: str, warehouse=None)
     comparison = versions.compare_delivery(lookup, delivery)
     comparison, _ = work.store_all({"reports/delivery": comparison, RESEARCH_QUARANTINE: rejected})
     merged = versions.merge_delivery(lookup, delivery, comparison)
-    work.store_lookup(merged, {DELIVERY_CONFLICTS: versions.conflicts(comparison)})
+    work.store_lookup(merged, delivery_reports(lookup, comparison))
     return comparison

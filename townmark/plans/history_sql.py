@@ -35,6 +35,39 @@ LOOKUP_VERSION_DIFF = f"""
     {_only_in("old", LAST_SNAPSHOT, "place_lookup", "removed")}
     UNION ALL {_only_in("new", "place_lookup", LAST_SNAPSHOT, "added")}"""
 
+DIFF_SAVED_VERSIONS = f"""
+    WITH saved AS MATERIALIZED ({SNAPSHOT_AND_RESTORE}),
+    paired AS (FROM saved, (SELECT DISTINCT version AS other FROM saved)),
+    lone AS (
+        SELECT version, other, {PUBLISHED} FROM paired
+        EXCEPT SELECT other, version, {PUBLISHED} FROM paired)
+    SELECT least(version, other) AS old_version, greatest(version, other) AS new_version,
+           if(version < other, 'old', 'new') AS side,
+           CASE WHEN EXISTS (FROM saved o WHERE o.version = r.other AND {same(KEY, "o", "r")})
+                THEN 'changed' WHEN version < other THEN 'removed' ELSE 'added' END AS change,
+           {PUBLISHED}
+    FROM lone r"""
+
+PLACE_SUCCESSORS = f"""
+    WITH held AS (
+        SELECT DISTINCT snapshotdate, {KEY}, citycode AS old_code FROM lookup_snapshots
+        WHERE citycode IS NOT NULL),
+    leads AS (
+        SELECT snapshotdate, h.stateabbr, old_code, l.citycode AS new_code,
+               count(DISTINCT (h.countyfipscode, h.citynamenorm)) AS shared_keys
+        FROM held h JOIN place_lookup l ON {same(KEY, "l", "h")} AND l.citycode IS NOT NULL
+        WHERE l.citycode = old_code OR NOT EXISTS (
+            FROM place_lookup k WHERE {same(KEY, "k", "h")} AND k.citycode = old_code)
+        GROUP BY ALL)
+    SELECT snapshotdate, stateabbr, old_code, new_code, coalesce(shared_keys, 0) AS shared_keys,
+           CASE WHEN new_code IS NULL THEN 'retired'
+                WHEN count(*) OVER (PARTITION BY snapshotdate, stateabbr, old_code) > 1 THEN 'split'
+                WHEN new_code = old_code THEN 'kept'
+                WHEN count(*) OVER (PARTITION BY snapshotdate, stateabbr, new_code) > 1
+                THEN 'merged' ELSE 'recoded' END AS fate
+    FROM (SELECT DISTINCT snapshotdate, stateabbr, old_code FROM held) p
+    LEFT JOIN leads USING (snapshotdate, stateabbr, old_code)"""
+
 LOOKUP_CODE_HISTORY = f"""
     WITH states AS (
         SELECT {KEY}, snapshotdate, count(cityname) > 0 AS present, {only("citycode")} AS code

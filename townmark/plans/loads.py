@@ -7,11 +7,30 @@ from townmark.plans.workspace import (
     AUTHORITY,
     DOT_QUARANTINE,
     DUPLICATE_KEYS,
+    MUNICIPALITIES,
+    NO_FIX_LEDGER,
     RESEARCH_QUARANTINE,
     Workspace,
 )
 
 
+def dot_tables(work: Workspace) -> dict[str, DataFrame]:
+    """What loading the DOT file stores, the authority first."""
+    accepted, rejected = work.dot_file()
+    return {AUTHORITY: accepted.distinct(), DOT_QUARANTINE: rejected}
+
+
+def census_tables(work: Workspace) -> dict[str, DataFrame]:
+    """What loading the census list stores, the municipalities first."""
+    accepted, rejected = work.census_list()
+    split_worklist = census.dual_names(accepted).orderBy("stateabbr", "basename", "countyfipscode")
+    return {
+        MUNICIPALITIES: accepted.distinct(),
+        "reports/census_rows_left_out": rejected.groupBy("reason").count(),
+        "reports/dual_municipalities": split_worklist,
+    }
+
+
 def research_file_load(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Load the research team's file as a fresh lookup, in place of the stored one.
 
@@ -20,7 +39,7 @@ def research_file_load(spark: SparkSession, input_dir: str, warehouse=None) -> D
     """
     work = Workspace(spark, input_dir, warehouse)
     accepted, rejected = work.research_file()
-    lookup = work.store_lookup(accepted.distinct(), {RESEARCH_QUARANTINE: rejected})
+    lookup = work.store_lookup(accepted.distinct(), {RESEARCH_QUARANTINE: rejected}, NO_FIX_LEDGER)
     work.store(DUPLICATE_KEYS, checks.duplicate_keys(lookup))
     return lookup
 
@@ -28,11 +47,10 @@ def research_file_load(spark: SparkSession, input_dir: str, warehouse=None) -> D
 def dot_file_load(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Load the DOT place-code file as the authority table, with the strict key of each name.
 
-    Rejected rows are quarantined with their reason.
+    Later jobs match against this table. Rejected rows are quarantined with their reason.
     """
     work = Workspace(spark, input_dir, warehouse)
-    accepted, rejected = work.dot_file()
-    authority, _ = work.store_all({AUTHORITY: accepted.distinct(), DOT_QUARANTINE: rejected})
+    authority, _ = work.store_all(dot_tables(work))
     return authority
 
 
@@ -42,14 +60,7 @@ def census_load(spark: SparkSession, input_dir: str, warehouse=None) -> DataFram
     Also stores how many rows were left out and why, and the names that may need a township split.
     """
     work = Workspace(spark, input_dir, warehouse)
-    accepted, rejected = work.census_list()
-    split_worklist = census.dual_names(accepted).orderBy("stateabbr", "basename", "countyfipscode")
-    tables = {
-        "census_municipalities": accepted.distinct(),
-        "reports/census_rows_left_out": rejected.groupBy("reason").count(),
-        "reports/dual_municipalities": split_worklist,
-    }
-    municipalities, *_ = work.store_all(tables)
+    municipalities, *_ = work.store_all(census_tables(work))
     return municipalities
 
 

@@ -15,23 +15,23 @@ def listing_combos(spark: SparkSession, input_dir: str, warehouse=None) -> DataF
 
 def listing_scope_audit(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Account for every listing: per partner, those in scope and why the others are not."""
-    return listings.audit_scope(Workspace(spark, input_dir, warehouse).read("listings"))
+    return listings.audit_scope(Workspace(spark, input_dir, warehouse).listings())
 
 
 def name_match_keys(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Show the normalized name and the four match keys of every typed city name."""
-    return listings.spelling_keys(Workspace(spark, input_dir, warehouse).read("listings"))
+    return listings.spelling_keys(Workspace(spark, input_dir, warehouse).listings())
 
 
 def approx_spelling_counts(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Estimate per state how many spellings and combos the lookup has to cover."""
-    return listings.estimate_spellings(Workspace(spark, input_dir, warehouse).read("listings"))
+    return listings.estimate_spellings(Workspace(spark, input_dir, warehouse).listings())
 
 
 def county_name_reconcile(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Find the code for each typed county name, and count the listings that have another."""
     work = Workspace(spark, input_dir, warehouse)
-    return counties.reconcile_county_names(work.read("listings"), work.read("counties"))
+    return counties.reconcile_county_names(work.listings(), work.read("counties"))
 
 
 def coverage_summary(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -79,4 +79,4 @@ def unresolved_breakdown(spark: SparkSession, input_dir: str, warehouse=None) ->
 def normalization_rule_yield(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Measure how many listings each normalization rule adds to a direct match on the DOT file."""
     work = Workspace(spark, input_dir, warehouse)
-    return coverage.by_normalization_rule(work.read("listings"), work.authority())
+    return coverage.by_normalization_rule(work.listings(), work.authority())

@@ -6,6 +6,7 @@ from townmark.plans.common_sql import (
     COMBOS,
     COUNTY,
     KEY,
+    LAST_RULE,
     NAME,
     PLACE,
     RESOLVED,
@@ -74,13 +75,7 @@ CODE_PROVENANCE = f"""
         SELECT {KEY}, count(*) AS lookup_rows,
                CASE WHEN citycode IS NULL THEN 'uncoded' WHEN citycode[1] = 'L' THEN 'minted'
                     WHEN citycode[1] = 'T' THEN 'township' ELSE 'dot' END AS code_class,
-               coalesce(flatten([
-                   [opening FOR opening IN [
-                       'spelling variant of', 'inherited from', 'variant match', 'DOT match:',
-                       'DOT match (loose):', 'added from DOT file:', 'added from DOT file (loose):',
-                       'minted: real community', 'minted: township split', 'split:']
-                    IF starts_with(entry, opening)]
-                   FOR entry IN string_split(notes, ' | ')])[-1], 'none') AS rule
+               {LAST_RULE} AS rule
         FROM place_lookup GROUP BY ALL)
     SELECT code_class, rule, {total("lookup_rows")} AS lookup_rows, {total("listings")} AS listings
     FROM origins LEFT JOIN {COMBOS} c USING ({KEY}) GROUP BY ALL"""

@@ -1,68 +1,29 @@
-"""Jobs that feed the dashboard: the stamped listings, the dropdown and the figures per place."""
+"""Jobs that feed the dashboard: the stamped listings, the dropdown and the figures per place.
 
-from contextlib import AbstractContextManager
+Where the warehouse has a serving table, the figures include the updates merged into it, and are
+read off its stamps as long as those agree with the lookup.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from townmark.concurrency import in_parallel
-from townmark.functions import codes
-from townmark.model import IntegrityError
-from townmark.operators import changes, places, stamping
+from townmark.operators import places
 from townmark.plans.workspace import Workspace
+from townmark.sources.scratch import materialize
+from townmark.sources.tables import REFERS
 
-SERVING = "stamped_listings"
+DASHBOARD = "place_figures"
+DROPDOWN = "place_dropdown"
+TOTALS = "place_totals"
+MARKET = "place_market_summary"
 
 
-def _folder(state: Column, code: Column) -> Column:
-    """The state under which a place is filed. Listings without a place or a real state get none."""
-    return F.when(F.isnotnull(code) & codes.is_state(state), state)
-
-
-class ServingTable:
-    """All listings with their ``status`` and ``citycode``, and the ``updateid`` that made them.
+def stamp_listings(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """Put the place code on every listing, so that dashboards filter instead of matching names.
 
-    The table has a folder per state and is sorted by code within its files, so reading one place
-    skips the other states and most pages of its own.
+    Updates that were merged earlier stay, unless the input now has a newer version.
     """
-
-    def __init__(self, work: Workspace):
-        self.work = work
-        self.table = work.table(SERVING)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("place_state", "action")
-
-    def read_place(self, state: str, code: str) -> DataFrame:
-        in_folder = F.col("place_state").eqNullSafe(_folder(F.lit(state), F.lit(code)))
-        in_place = (F.col("stateabbr") == state) & (F.col("citycode") == code)
-        return self.table.read().where(in_folder & in_place).drop("place_state", "action")
-
-    def replacing(self, stamped: DataFrame) -> AbstractContextManager[DataFrame]:
-        """As ``Table.replacing``. Tasks sort what they hold, so the layout costs no shuffle."""
-        filed = stamped.withColumn("place_state", _folder(F.col("stateabbr"), F.col("citycode")))
-        laid_out = filed.sortWithinPartitions("place_state", "citycode")
-        return self.table.replacing(laid_out, partition_by=["place_state"])
-
-    def replace(self, stamped: DataFrame, listings: DataFrame) -> None:
-        """Store stamped listings, unless they are more or fewer than those they were made from."""
-        with self.replacing(stamped) as stored:
-            given, written = in_parallel(self.work.spark, listings.count, stored.count)
-            if given != written:
-                raise IntegrityError(f"{given} listings became {written} stamped rows")
-
-    def build(self, lookup: DataFrame) -> None:
-        """Replace the table by the input listings, as this lookup stamps them."""
-        listings = changes.as_stored(self.work.read("listings"))
-        keys = stamping.resolve_keys(lookup)
-        self.replace(stamping.stamp(listings, keys), listings)
-
-
-def stamp_listings(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
-    """Put the place code on every listing, so that dashboards filter instead of matching names."""
-    work = Workspace(spark, input_dir, warehouse)
-    serving = ServingTable(work)
-    serving.build(work.lookup())
+    serving = Workspace(spark, input_dir, warehouse).serving
+    serving.build()
     return serving.read().select("listingid", "stateabbr", "status", "citycode")
 
 
@@ -70,42 +31,72 @@ def merge_listing_updates(spark: SparkSession, input_dir: str, warehouse=None) -
     """Upsert a batch of updates into the serving table, which is built first if there is none.
 
     The most recently modified version of a listing wins, so order and repeats of the updates do
-    not matter. Returns every listing with what this merge did to it.
+    not matter. Only the winners are written. Returns every listing with what this merge did to it.
     """
     work = Workspace(spark, input_dir, warehouse)
-    serving = ServingTable(work)
-    if not serving.table.exists():
-        serving.build(work.lookup())
-    before = serving.read()
-    winners = changes.winning_updates(before, work.read("listing_updates"))
-    winners = work.store("reports/merged_updates", stamping.stamp(winners, work.keys()))
-    with serving.replacing(changes.upsert(before, winners)) as merged:
-        twice = merged.groupBy("listingid").count().where(F.col("count") > 1).first()
-        if twice:
-            raise IntegrityError(f"listing {twice.listingid} is in the serving table twice")
+    if not work.serving.table.exists():
+        work.serving.build()
+    merged = work.serving.merge(work.read("listing_updates"))
     return merged.select("listingid", "stateabbr", "status", "citycode", "modifiedat", "action")
 
 
 def restamp_changed_listings(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Bring the serving table up to date with the lookup, and list the listings that changed place.
 
-    If there is no serving table yet, it is first built as the last snapshot would have stamped it.
+    Only the changed keys are written. If there is no serving table yet, it is first built as the
+    last snapshot would have stamped it.
     """
     work = Workspace(spark, input_dir, warehouse)
-    serving = ServingTable(work)
-    if not serving.table.exists():
-        serving.build(work.last_snapshot())
-    before = serving.read()
-    stale = work.store("reports/restamped_keys", stamping.stale_keys(before, work.keys()))
-    if not stale.isEmpty():
-        serving.replace(stamping.restamp(before, stale), before)
-    return stamping.code_changes(before, stale)
+    if not work.serving.table.exists():
+        work.serving.build(work.last_snapshot())
+    return work.serving.restamp()
+
+
+def refresh_dashboard(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """Bring the serving table up to date with listings, feed and lookup, and rebuild its figures.
+
+    Stores the dropdown, the totals and the monthly market, and then one row of figures per place,
+    which it returns. That last commit names the other three, for ``dashboard_tables`` to read.
+    """
+    work = Workspace(spark, input_dir, warehouse)
+    if not work.serving.has_current_listings():
+        work.serving.build()
+    work.serving.merge(work.read("listing_updates"))
+    if not work.serving.has_current_stamps():
+        work.serving.restamp()
+    listings, resolved = work.coded_listings(), materialize(work.resolved_combos())
+    refers = work.store_together(
+        {
+            DROPDOWN: places.dropdown(work.lookup(), resolved),
+            TOTALS: places.totals(resolved),
+            MARKET: places.monthly_market(listings),
+        }
+    )
+    entries, totals = (work.table(name).read(*refers[name]) for name in (DROPDOWN, TOTALS))
+    facts = {"serving_version": work.serving.table.latest, REFERS: refers}
+    return work.table(DASHBOARD).replace(places.figures(entries, totals, listings), properties=facts)
+
+
+def dashboard_tables(work: Workspace) -> dict[str, DataFrame]:
+    """The tables of the last finished ``refresh_dashboard``, which all show the same listings."""
+    figures = work.table(DASHBOARD)
+    refers = figures.version().properties[REFERS]
+    parts = {name: work.table(name).read(*numbers) for name, numbers in refers.items()}
+    return {DASHBOARD: figures.read(), **parts}
 
 
 def place_dropdown(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Build the city dropdown: one label per place, with a county only if the name recurs."""
     work = Workspace(spark, input_dir, warehouse)
-    return work.store("place_dropdown", places.dropdown(work.lookup(), work.resolved_combos()))
+    return work.store(DROPDOWN, places.dropdown(work.lookup(), work.resolved_combos()))
+
+
+def audit_dropdown(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
+    """Find the dropdown entries with a shared label, an unofficial name or a name ruled out."""
+    work = Workspace(spark, input_dir, warehouse)
+    entries = materialize(places.dropdown_entries(work.lookup(), work.resolved_combos()))
+    rulings, picks = work.read("name_rulings"), work.read("dropdown_picks")
+    return places.faulty_entries(entries, work.authority(), rulings, picks)
 
 
 def dropdown_typeahead(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -118,7 +109,10 @@ def dropdown_typeahead(spark: SparkSession, input_dir: str, warehouse=None) -> D
 def listings_for_places(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Return the listings behind the dropdown entries that users picked."""
     work = Workspace(spark, input_dir, warehouse)
-    return places.picked_listings(work.read("listings"), work.keys(), work.read("dropdown_picks"))
+    listings = work.coded_listings(places.count_picks(work.read("dropdown_picks")))
+    return listings.select(
+        "listingid", "stateabbr", "citycode", "countyfipscode", "postalcity", "picks"
+    )
 
 
 def place_totals(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -135,11 +129,9 @@ def place_by_county(spark: SparkSession, input_dir: str, warehouse=None) -> Data
 def place_market_summary(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Build the dashboard's listing counts and median prices per place and month."""
     work = Workspace(spark, input_dir, warehouse)
-    summary = places.monthly_market(work.read("listings"), work.keys())
-    return work.store("place_market_summary", summary)
+    return work.store(MARKET, places.monthly_market(work.coded_listings()))
 
 
 def approx_place_price_quantiles(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
     """Estimate the price quartiles of each place."""
-    work = Workspace(spark, input_dir, warehouse)
-    return places.price_quartiles(work.read("listings"), work.keys())
+    return places.price_quartiles(Workspace(spark, input_dir, warehouse).coded_listings())

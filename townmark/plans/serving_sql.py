@@ -4,15 +4,19 @@ from townmark.plans.common_sql import (
     CODED_LISTINGS,
     KEY,
     LAST_SNAPSHOT,
+    NAME,
     PLACE,
     RESOLVED,
     STAMPED,
     norm,
+    resolved,
     same,
     stamped,
+    strict_key,
     title_case,
     total,
 )
+from townmark.plans.loads_sql import AUTHORITY
 
 STAMP_LISTINGS = f"SELECT listingid, stateabbr, status, citycode FROM {STAMPED}"
 
@@ -35,19 +39,52 @@ RESTAMP_CHANGED_LISTINGS = f"""
     FROM {stamped("listings", LAST_SNAPSHOT)} o JOIN {STAMPED} n USING (listingid)
     WHERE old_code IS DISTINCT FROM new_code"""
 
-PLACE_DROPDOWN = f"""
-    WITH leads AS (
-        SELECT DISTINCT ON ({PLACE})
-               {PLACE}, {title_case("trim(citynamenorm, ' ')")} AS name, county
-        FROM place_lookup LEFT JOIN {RESOLVED} r USING ({KEY}, citycode)
-        WHERE citycode IS NOT NULL
-        ORDER BY coalesce(listings, 0) DESC, citynamenorm, countyfipscode, county)
-    SELECT {PLACE}, name,
-           if(count(*) OVER (PARTITION BY stateabbr, name) > 1,
-              name || ' (' || {title_case("county")} || ' Co.)', name)
-           || ', ' || stateabbr AS label,
-           (SELECT {total("listings")} FROM {RESOLVED} r WHERE {same(PLACE, "r", "p")}) AS listings
-    FROM leads p"""
+
+def _entries(combos: str) -> str:
+    return f"""(
+        WITH leads AS (
+            SELECT DISTINCT ON ({PLACE})
+                   {PLACE}, citynamenorm, {title_case("trim(citynamenorm, ' ')")} AS name, county
+            FROM place_lookup LEFT JOIN {combos} r USING ({KEY}, citycode)
+            WHERE citycode IS NOT NULL
+            ORDER BY coalesce(listings, 0) DESC, citynamenorm, countyfipscode, county)
+        SELECT {PLACE}, citynamenorm, name,
+               if(count(*) OVER (PARTITION BY stateabbr, name) > 1,
+                  name || ' (' || {title_case("county")} || ' Co.)', name)
+               || ', ' || stateabbr AS label,
+               (SELECT {total("listings")} FROM {combos} r WHERE {same(PLACE, "r", "p")})
+                   AS listings
+        FROM leads p)"""
+
+
+PLACE_DROPDOWN = f"SELECT {PLACE}, name, label, listings FROM {_entries(RESOLVED)}"
+
+_AS_HTS = ".regexp_replace('HEIGHTS|HGTS', 'HTS', 'g')"
+
+AUDIT_DROPDOWN = f"""
+    WITH entries AS MATERIALIZED {_entries(RESOLVED)},
+    findings AS (
+        SELECT *, 'same_label' AS finding FROM entries
+        QUALIFY count(*) OVER (PARTITION BY label) > 1
+        UNION ALL SELECT *, 'unofficial_name' FROM entries e
+        WHERE (SELECT list(d.citynamenorm{_AS_HTS}) FROM {AUTHORITY} d
+               WHERE {same(PLACE, "d", "e")}
+              ).list_contains({strict_key("e.citynamenorm")}{_AS_HTS}) IS false
+        UNION ALL SELECT *, 'ruled_out' FROM entries e
+        WHERE (SELECT ruling FROM name_rulings r WHERE {same(NAME, "r", "e")}
+               ORDER BY decidedon DESC NULLS LAST, ruling LIMIT 1)
+              IN ('misspelling', 'wrong_state', 'county_as_city', 'neighborhood', 'not_a_place'))
+    SELECT {PLACE}, finding, label, listings,
+           (SELECT count(DISTINCT pickid) FROM dropdown_picks p WHERE {same(PLACE, "p", "f")})
+               AS picks
+    FROM findings f"""
+
+REFRESH_DASHBOARD = f"""
+    WITH served AS MATERIALIZED {stamped(CURRENT_LISTINGS, "place_lookup")}
+    SELECT {PLACE}, label, listings, count(DISTINCT countyfipscode) AS counties,
+           count(updateid) AS updated_listings, count(*) FILTER (listprice > 0) AS priced_listings,
+           median(listprice::DOUBLE) FILTER (listprice > 0) AS median_price
+    FROM {_entries(resolved("served"))} e LEFT JOIN served USING ({PLACE}) GROUP BY ALL"""
 
 DROPDOWN_TYPEAHEAD = f"""
     SELECT prefix,

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from townmark.functions import notes
 from townmark.model import FILLED_COLUMNS, KEY, PUBLISHED_COLUMNS, IntegrityError
 from townmark.operators import aliases, edits, geography, minting, undo
+from townmark.operators.joins import join_many_to_one
 from townmark.plans.workspace import LOOKUP, Workspace
 
 # The property of a lookup version that holds the highest number minted up to it.
 HIGHEST_MINTED = "highest_minted_number"
+HIGH_WATER = "minted_high_water"
 
 
 def _require_fresh_codes(lookup: DataFrame) -> None:
@@ -36,18 +38,28 @@ def mint_local_codes(spark: SparkSession, input_dir: str, warehouse=None) -> Dat
 def highest_number_ever(work: Workspace) -> int:
     """The highest minted number in the inputs and in any stored version of the lookup.
 
-    Stored versions are read back only as far as the last one that recorded the number.
+    Stored versions are read back only as far as the last one for which the number is on record.
     """
     sources = [work.read(table) for table in (LOOKUP, "lookup_snapshots") if work.inputs.has(table)]
-    recorded = 0
-    for number in range(work.lookup_table.latest, 0, -1):
+    mark = work.table(HIGH_WATER).properties()
+    recorded = mark.get(HIGHEST_MINTED, 0)
+    for number in range(work.lookup_table.latest, mark.get("lookup_version", 0), -1):
         version = work.lookup_table.version(number)
         sources.append(work.lookup_table.rows(version))
         if HIGHEST_MINTED in version.properties:
             recorded = version.properties[HIGHEST_MINTED]
             break
-    all_codes = reduce(DataFrame.union, (source.select("citycode") for source in sources))
-    return max(recorded, minting.highest_number(all_codes))
+    held = (source.select("citycode") for source in sources or [work.lookup()])
+    return max(recorded, minting.highest_number(reduce(DataFrame.union, held)))
+
+
+def record_highest_number(work: Workspace) -> None:
+    """Put the highest number on record, so that it is known when old versions have expired."""
+    table, latest = work.table(HIGH_WATER), work.lookup_table.latest
+    if latest > table.properties().get("lookup_version", 0):
+        mark = {"lookup_version": latest, HIGHEST_MINTED: highest_number_ever(work)}
+        row = work.spark.range(1).select(*(F.lit(value).alias(name) for name, value in mark.items()))
+        table.replace(row, properties=mark)
 
 
 def mint_incremental(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -137,3 +149,21 @@ def undo_inheritance(spark: SparkSession, input_dir: str, warehouse=None) -> Dat
     work = Workspace(spark, input_dir, warehouse)
     stored = work.store_lookup(undo.undo_assignments(work.lookup(), notes.ANY_INHERITANCE))
     return undo.losses(stored, work.combos())
+
+
+def undo_spelling_variants(
+    spark: SparkSession, input_dir: str, warehouse=None, step: str | None = None
+) -> DataFrame:
+    """Uncode the rows that took their code from a spelling variant, and show their listings.
+
+    ``step`` limits this to 'fill_county_variants' or 'fill_state_variants'. A row that a later rule
+    has recoded stays as it is.
+    """
+    if step not in (None, *undo.VARIANT_STEPS):
+        raise ValueError(f"{step} is not one of {', '.join(undo.VARIANT_STEPS)}")
+    work = Workspace(spark, input_dir, warehouse)
+    steps = [step] if step else list(undo.VARIANT_STEPS)
+    undone = edits.changed(work.store_lookup(undo.undo_variants(work.lookup(), steps))).select(
+        *KEY, undo.variant_step().alias("step"), F.col("old_code").alias("undone_code"), "notes"
+    )
+    return join_many_to_one(undone, work.combos(), KEY).fillna({"listings": 0})

@@ -5,6 +5,7 @@ from townmark.plans.common_sql import (
     COUNTY,
     FILLED,
     KEY,
+    LAST_RULE,
     MINTED_NUMBER,
     NAME,
     PLACE,
@@ -146,3 +147,11 @@ UNDO_INHERITANCE = on_lookup(
         FROM (SELECT stateabbr, old_code AS citycode, count(*) AS undone_rows FROM lookup
               WHERE old_code IS NOT NULL GROUP BY stateabbr, old_code) p""",
 )
+
+UNDO_SPELLING_VARIANTS = f"""
+    SELECT {KEY},
+           CASE {LAST_RULE} WHEN 'spelling variant of' THEN 'fill_county_variants'
+                WHEN 'variant match' THEN 'fill_state_variants' END AS step,
+           citycode AS undone_code, notes, coalesce(listings, 0) AS listings
+    FROM place_lookup LEFT JOIN {COMBOS} c USING ({KEY})
+    WHERE citycode IS NOT NULL AND step IS NOT NULL"""

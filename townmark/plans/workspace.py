@@ -1,16 +1,21 @@
 """Where a job finds its inputs and keeps its results."""
 
 import hashlib
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townmark import __version__
 from townmark.concurrency import in_parallel
-from townmark.operators import loading, minting, stamping, versions
+from townmark.model import KEY, PLACE
+from townmark.operators import loading, stamping, versions
+from townmark.operators.edits import coded
+from townmark.operators.joins import join_many_to_one
 from townmark.operators.listings import count_combos
 from townmark.plans.runs import Run
+from townmark.plans.serving_table import ServingTable
 from townmark.sources.backups import Backups
 from townmark.sources.inputs import Inputs
 from townmark.sources.schemas import SCHEMAS
@@ -19,20 +24,28 @@ from townmark.sources.tables import Table
 
 # The tables that more than one job writes.
 LOOKUP = "place_lookup"
+BACKUPS = "lookup_backups"
 AUTHORITY = "dot_authority"
-CODE_MAP = "minted_code_map"
+MUNICIPALITIES = "census_municipalities"
 DUPLICATE_KEYS = "findings/duplicate_lookup_keys"
 DELIVERY_CONFLICTS = "reports/delivery_conflicts"
+REPLACED_CODES = "reports/delivery_replaced_codes"
 RESEARCH_QUARANTINE = "quarantine/research_places"
 DOT_QUARANTINE = "quarantine/dot_places"
+RUNS = "runs"
+
+# The property of a lookup version that names its ledger of fixes, and that of one loaded anew.
+FIX_LEDGER = "fix_ledger"
+NO_FIX_LEDGER = {FIX_LEDGER: {}}
 
 
 class Workspace:
     """A folder of input tables, which is only read, and a warehouse of result tables.
 
-    Jobs that are given the same warehouse build on each other: each edits the lookup that the
-    one before stored, and a stopped job resumes. Without one, a job starts from the inputs and
-    writes to a new folder below ``spark.checkpoint.dir``.
+    Jobs that are given the same warehouse build on each other: each reads the lookup, the loaded
+    source files and the serving table that those before it stored, and a stopped job resumes.
+    Without one, a job starts from the inputs and writes to a new folder below
+    ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, warehouse: str | None = None):
@@ -48,24 +61,33 @@ class Workspace:
     def read(self, table: str) -> DataFrame:
         return self.inputs.read(table)
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.warehouse}/{name}")
+    def table(self, name: str, **settings) -> Table:
+        return Table(self.spark, f"{self.warehouse}/{name}", **settings)
 
     def store(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a result table and return its rows as stored."""
         return self.table(name).replace(rows, file_format)
 
+    def store_together(self, tables: dict[str, DataFrame]) -> dict[str, list[int]]:
+        """Write several tables at once, commit them when all are written, and give their versions."""
+        opened = {name: self.table(name) for name in tables}
+        writes = (partial(opened[name].stage, rows) for name, rows in tables.items())
+        for table, version in zip(opened.values(), in_parallel(self.spark, *writes), strict=True):
+            table.commit(version)
+        return {name: [table.latest] for name, table in opened.items()}
+
     def store_all(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
-        """Replace several result tables at the same time."""
-        return in_parallel(self.spark, *(partial(self.store, *table) for table in tables.items()))
+        """Replace several result tables and return their rows as stored."""
+        stored = self.store_together(tables)
+        return [self.table(name).read(*numbers) for name, numbers in stored.items()]
 
     def backups(self) -> Backups:
-        return Backups(self.table("lookup_backups"))
+        return Backups(self.table(BACKUPS))
 
     @cached_property
     def lookup_table(self) -> Table:
         """Opened once, so that a job cannot overwrite a version committed since it began."""
-        return self.table(LOOKUP)
+        return self.table(LOOKUP, lasting=[FIX_LEDGER])
 
     def lookup(self) -> DataFrame:
         """The working lookup: the latest stored version, or the input until there is one."""
@@ -73,8 +95,18 @@ class Workspace:
             return self.read(LOOKUP)
         return self.lookup_table.read().to(SCHEMAS[LOOKUP])
 
+    def lookup_identity(self) -> str:
+        """A text that changes whenever the working lookup does."""
+        return self.fingerprint() if self.lookup_table.exists() else self.fingerprint(LOOKUP)
+
+    def fix_ledger_versions(self) -> dict[str, list[int]]:
+        return self.lookup_table.properties().get(FIX_LEDGER, {})
+
     def store_lookup(
-        self, lookup: DataFrame, along_with: dict[str, DataFrame] | None = None
+        self,
+        lookup: DataFrame,
+        along_with: dict[str, DataFrame] | None = None,
+        properties: dict | None = None,
     ) -> DataFrame:
         """Commit the next version of the working lookup and return it as stored.
 
@@ -82,9 +114,9 @@ class Workspace:
         """
         table = self.lookup_table
         version, _ = in_parallel(
-            self.spark, lambda: table.stage(lookup), lambda: self.store_all(along_with or {})
+            self.spark, lambda: table.stage(lookup), lambda: self.store_together(along_with or {})
         )
-        table.commit(version)
+        table.commit(version, properties)
         return table.rows(version)
 
     def last_snapshot(self) -> DataFrame:
@@ -94,33 +126,73 @@ class Workspace:
             return versions.latest_snapshot(self.read("lookup_snapshots"))
         return backups.restore(backups.numbers()[-1])
 
+    def saved_versions(self, last_of_each_day: bool = False) -> DataFrame:
+        """The input snapshots and the backups, by ``snapshotdate`` and ``backup`` (0 for inputs)."""
+        backups = self.backups()
+        days, given = backups.days(), self.read("lookup_snapshots").withColumn("backup", F.lit(0))
+        if last_of_each_day:
+            last = {day: number for number, day in days.items()}
+            days = {number: day for day, number in last.items()}
+            given = given.where(~F.col("snapshotdate").isin(*last))
+        dated = (
+            backups.table.read(number).withColumns({"snapshotdate": F.lit(day), "backup": F.lit(number)})
+            for number, day in days.items()
+        )
+        return reduce(DataFrame.unionByName, dated, given)
+
     def fingerprint(self, *tables: str) -> str:
-        """A text that changes with the stored lookup, these input tables or the library."""
-        contents = [self.inputs.contents(table) for table in tables if self.inputs.has(table)]
-        digest = hashlib.sha256(repr((__version__, self.inputs.folder, contents)).encode())
+        """A text that changes with the stored lookup, these input or result tables, or the library."""
+        states = [
+            self.inputs.digest(name) if name in SCHEMAS else self.table(name).latest
+            for name in tables
+        ]
+        digest = hashlib.sha256(repr((__version__, states)).encode())
         return f"v{self.lookup_table.latest}-{digest.hexdigest()[:16]}"
 
     def run(self, job: str, *tables: str) -> Run:
-        """The run of a job on its input tables as they are now. Storing the lookup ends it."""
-        return Run(self.spark, f"{self.warehouse}/runs/{job}-{self.fingerprint(*tables)}")
+        """The run of a job on its tables as they are now. Storing the lookup ends it."""
+        return Run(self.spark, f"{self.warehouse}/{RUNS}/{job}-{self.fingerprint(*tables)}")
+
+    def can_resume(self, run_name: str) -> bool:
+        """Whether a run began from the lookup as it still is."""
+        return f"-v{self.lookup_table.latest}-" in run_name
 
     def keys(self) -> DataFrame:
         return stamping.resolve_keys(self.lookup())
 
+    @cached_property
+    def serving(self) -> ServingTable:
+        """Opened once, so that all figures of a job show one state of it."""
+        return ServingTable(self)
+
+    def listings(self) -> DataFrame:
+        """The input listings, with the updates that were merged into the serving table."""
+        return self.serving.listings().drop("updateid")
+
     def combos(self) -> DataFrame:
-        return count_combos(self.read("listings"))
+        if self.serving.has_current_listings():
+            return stamping.count_stamps(self.serving.read(), KEY)
+        return count_combos(self.listings())
 
     def resolved_combos(self) -> DataFrame:
+        if self.serving.has_current_stamps():
+            return stamping.count_stamps(self.serving.read(), [*KEY, "status", "citycode"])
         return stamping.resolve_combos(self.combos(), self.keys())
 
+    def coded_listings(self, places: DataFrame | None = None) -> DataFrame:
+        """The listings that have a place; or one of the given places, with its other columns.
+
+        They come straight from the serving table if its stamps are current.
+        """
+        if self.serving.has_current_stamps():
+            stamped = coded(self.serving.read())
+            return stamped if places is None else join_many_to_one(stamped, places, PLACE, "inner")
+        keys = self.keys() if places is None else self.keys().join(places, PLACE)
+        return stamping.coded_listings(self.listings(), keys)
+
     def gaps(self) -> DataFrame:
         return stamping.find_gaps(self.combos(), self.lookup())
 
-    def current_fixes(self) -> DataFrame:
-        """The fixes in terms of the last renumbering, so that one carried out stays so."""
-        fixes, code_map = self.read("manual_fixes"), self.table(CODE_MAP)
-        return minting.renumbered_fixes(fixes, code_map.read()) if code_map.exists() else fixes
-
     def research_file(self) -> loading.Screened:
         return loading.screen_research_file(self.read("research_places"), self.read("counties"))
 
@@ -131,7 +203,11 @@ class Workspace:
         return loading.screen_census_list(self.read("census_subdivisions"))
 
     def authority(self) -> DataFrame:
-        return self.dot_file().accepted
+        """The DOT rows that were last loaded, or those of the source file until any are."""
+        loaded = self.table(AUTHORITY)
+        return loaded.read() if loaded.exists() else self.dot_file().accepted
 
     def municipalities(self) -> DataFrame:
-        return self.census_list().accepted
+        """The municipalities that were last loaded, or those of the source file until any are."""
+        loaded = self.table(MUNICIPALITIES)
+        return loaded.read() if loaded.exists() else self.census_list().accepted

@@ -55,7 +55,7 @@ def gap_sightings(stamped: DataFrame) -> DataFrame:
     )
 
 
-def newest_sightings(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """Upsert rows of ``gap_sightings``. Counts only grow, so the greater row is the newer."""
+def newest_sightings(sightings: DataFrame) -> DataFrame:
+    """The newest ``gap_sightings`` row of each gap. Counts only grow, so that is the greatest."""
     newest = F.max(F.struct("updates", "listings", "first_seen", "last_seen")).alias("newest")
-    return stored.unionByName(touched).groupBy(*KEY).agg(newest).select(*KEY, "newest.*")
+    return sightings.groupBy(*KEY).agg(newest).select(*KEY, "newest.*")

@@ -12,14 +12,15 @@ from townmark.model import KEY
 from townmark.operators import changes, matching, stamping
 from townmark.operators.joins import join_many_to_one
 from townmark.operators.listings import count_combos
+from townmark.operators.pruning import near_ids
 from townmark.plans.workspace import Workspace
 from townmark.sources.scratch import checkpoint, materialize
 from townmark.sources.tables import Table
 from townmark.streaming import figures
 from townmark.streaming.feed import FEED, catch_up, read_feed
 
-# The log of listing moves is compacted when it has been appended to this often.
-MAX_LOG_FOLDERS = 100
+# The log of listing moves has small pages, which are the least that a search for a listing reads.
+LOG_PAGE_ROWS = 1000
 
 
 def _feed_and(work: Workspace, static: DataFrame) -> list[DataFrame]:
@@ -63,16 +64,20 @@ def stream_daily_coverage(spark: SparkSession, input_dir: str, warehouse=None) -
 
 
 def stream_gap_worklist(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
-    """Keep a worklist of the combos that arrive in the feed and have no lookup row."""
+    """Keep a worklist of the combos that arrive in the feed and have no lookup row.
+
+    A batch appends only the gaps that it touched. The worklist is the newest row of each.
+    """
     work = Workspace(spark, input_dir, warehouse)
     table = work.table("feed_gaps")
     gaps = figures.gap_sightings(_stamped_feed(work))
 
     def upsert(touched: DataFrame, _batch_id: int) -> None:
-        table.replace(figures.newest_sightings(_stored(table, gaps), touched))
+        table.append(touched)
+        table.compact(figures.newest_sightings)
 
     catch_up(work, "gap_worklist", gaps.writeStream.outputMode("update").foreachBatch(upsert))
-    return _stored(table, gaps)
+    return figures.newest_sightings(_stored(table, gaps))
 
 
 def _rows_for_new_combos(updates: DataFrame, lookup: DataFrame, authority: DataFrame) -> DataFrame:
@@ -97,10 +102,11 @@ def stream_lookup_additions(spark: SparkSession, input_dir: str, warehouse=None)
     if not table.exists():
         table.replace(work.lookup())
     feed, authority = _feed_and(work, work.authority())
-    base = table.version().properties.get("feed_base", table.latest)
+    base = table.properties().get("feed_base", table.latest)
 
     def add(updates: DataFrame, _batch_id: int) -> None:
         table.append(_rows_for_new_combos(updates, table.read(), authority), {"feed_base": base})
+        table.compact(lambda rows: rows, spare=len(table.version(base).folders))
 
     catch_up(work, "lookup_additions", feed.writeStream.foreachBatch(add))
     added = table.appended_since(base)
@@ -111,23 +117,27 @@ def stream_place_totals(spark: SparkSession, input_dir: str, warehouse=None) ->
     """Keep the listing count of each place current while listings are added, moved and deleted.
 
     A log holds the place that each winning version of a listing entered and the one that it left.
-    A batch appends to the log, and the totals then book the part of it that they have not yet.
+    It is sorted by listing, so a batch reads only the pages near its own listings. The batch appends
+    its moves to the log, and their effect on each place to the totals, which are summed when read.
     """
     work = Workspace(spark, input_dir, warehouse)
-    log, totals = work.table("listing_moves"), work.table("live_place_totals")
+    log = work.table("listing_moves", options={"parquet.page.row.count.limit": LOG_PAGE_ROWS})
+    totals = work.table("live_place_totals")
     feed, keys = _feed_and(work, work.keys())
     if not log.exists():
-        log.append(changes.first_moves(stamping.stamp(work.read("listings"), keys)))
+        opening = changes.first_moves(stamping.stamp(work.read("listings"), keys))
+        log.append(changes.in_id_order(opening))
     if not totals.exists():
-        totals.replace(changes.opening_totals(log.read()), properties={"booked": log.latest})
+        totals.append(changes.opening_totals(log.read()), {"booked": log.latest})
 
     def book(updates: DataFrame, _batch_id: int) -> None:
-        log.append(changes.next_moves(log.read(), stamping.stamp(updates, keys)))
-        unbooked = log.appended_since(totals.version().properties["booked"])
-        current = changes.totals_after(totals.read(), unbooked)
-        totals.replace(current, properties={"booked": log.latest})
-        if len(log.version().folders) > MAX_LOG_FOLDERS:
-            log.replace(changes.standing_moves(log.read()))
+        nearby = log.read().where(near_ids(updates, "listingid"))
+        moves = changes.next_moves(nearby, stamping.stamp(updates, keys))
+        log.append(moves.sortWithinPartitions("listingid"))
+        unbooked = log.appended_since(totals.properties()["booked"])
+        totals.append(changes.bookings_of(unbooked), {"booked": log.latest})
+        totals.compact(changes.summed)
+        log.compact(changes.standing_moves)
 
     catch_up(work, "place_totals", feed.writeStream.foreachBatch(book))
-    return totals.read()
+    return changes.summed(totals.read())
