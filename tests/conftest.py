@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -79,6 +81,15 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def commits(monkeypatch) -> list[str]:
     """The names of the tables and stages committed during the test, in order."""

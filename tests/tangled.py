@@ -28,6 +28,8 @@ NOTES = [
     " added from DOT file: ABEL",
     "minted: real community, not in DOT",
     "DOT match: ELM | | see above",
+    "spelling variant of ABEL | remark",
+    "spelling variant of ELM | variant match -> FEN",
 ]
 
 

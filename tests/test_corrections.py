@@ -7,6 +7,7 @@ from tests.building import fix, listing, municipality, row, values
 from tests.comparing import assert_same_rows, connect
 from townmark.model import KEY
 from townmark.plans import cascade, fixes, fixes_sql, history, upkeep
+from townmark.plans.fix_ledger import CODE_MAP
 from townmark.plans.workspace import Workspace
 
 
@@ -67,7 +68,8 @@ def test_stopped_corrections_resume_without_applying_any_twice(
 
     groups = ("drop_rejected_rows", "split_townships", "split_homonyms", "renumber_minted_codes")
     assert [commits.count(group) for group in groups] == [1] * 4
-    assert {fixes.CODE_MAP, *fixes.CORRECTION_CHECKS} <= set(commits)
+    assert {CODE_MAP, *fixes.CORRECTION_CHECKS} <= set(commits)
+    assert "validation" not in commits
     expected = connect(tangled_dir).sql(fixes_sql.APPLY_MANUAL_FIXES).to_arrow_table()
     assert_same_rows(resumed, expected)
 
@@ -81,6 +83,7 @@ def test_stopped_corrections_resume_without_applying_any_twice(
         upkeep.mint_local_codes,
         upkeep.spillover_by_adjacency,
         upkeep.undo_dot_inserts,
+        upkeep.undo_spelling_variants,
         fixes.drop_rejected_rows,
         fixes.split_townships,
         history.merge_research_delivery,
@@ -151,3 +154,35 @@ def test_a_delivery_fills_and_adds_but_keeps_local_codes(spark, inputs, warehous
     assert values(work.lookup(), "citycode") == ["0002", "0003", "0004", "L0001"]
     assert values(work.table("reports/delivery_conflicts").read(), "citynamenorm") == ["ABEL"]
     assert values(work.table("quarantine/research_places").read(), "cityname") == ["?"]
+
+
+def test_every_code_that_a_delivery_replaces_is_stored_for_review(spark, inputs, warehouse):
+    folder = inputs(
+        place_lookup=[row("ABEL", "L0001"), row("ABEL", "0001"), row("ABEL", "0002"), row("ABEL")],
+        research_places=[row("Abel", "0001")],
+    )
+    history.merge_research_delivery(spark, folder, warehouse)
+    replaced = Workspace(spark, folder, warehouse).table("reports/delivery_replaced_codes").read()
+    assert values(replaced, "local_code", "delivered_code") == [("0002", "0001"), ("L0001", "0001")]
+
+
+def test_spelling_variants_are_undone_together_or_step_by_step(spark, inputs, tmp_path):
+    folder = inputs(
+        place_lookup=[
+            *[row("MC ABEL", "0001", notes="spelling variant of MCABEL | remark")] * 2,
+            row("ST ELM", "0002", notes="remark | variant match -> SHIRE 2"),
+            row("FEN", "L0001", notes="variant match -> X | split: distinct town sharing DOT 0003"),
+            row("OPEN", notes="spelling variant of O PEN"),
+            row("PLAIN", "0004"),
+        ],
+        listings=[listing(1, "Mc Abel"), listing(2, "Mc Abel"), listing(3, "Fen")],
+    )
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    undone = upkeep.undo_spelling_variants(spark, folder, together)
+    assert values(undone, "step", "undone_code", "listings") == [
+        *[("fill_county_variants", "0001", 2)] * 2,
+        ("fill_state_variants", "0002", 0),
+    ]
+    for step, rows in (("fill_state_variants", 1), ("fill_county_variants", 2)):
+        assert upkeep.undo_spelling_variants(spark, folder, apart, step).count() == rows
+    assert_same_rows(*(Workspace(spark, folder, place).lookup() for place in (together, apart)))

@@ -10,21 +10,14 @@ from tests.comparing import assert_same_rows, connect
 from tests.test_sql_agreement import STATEMENTS
 from townmark.concurrency import in_parallel
 from townmark.jobs import JOBS
+from townmark.operators import stamping
 from townmark.operators.joins import join_many_to_one
 from townmark.operators.ordering import with_position, with_running_total
+from townmark.operators.pruning import near_ids
 from townmark.operators.sizing import BUDGET_SETTING
 from townmark.plans.workspace import Workspace
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def fixed_partitions(settings):
     settings("spark.sql.adaptive.enabled", "false")
@@ -68,6 +61,33 @@ def test_a_dimension_is_broadcast_only_once_it_is_known_to_be_small(
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_listings_are_not_shuffled_while_the_keys_fit_the_budget(spark, tangled_dir, settings, plan_of):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1")
+    work = Workspace(spark, tangled_dir)
+    plan = plan_of(stamping.stamp(work.listings(), work.keys()))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_beyond_the_budget_only_listings_in_scope_are_shuffled(
+    spark, tangled_dir, as_if_large, plan_of
+):
+    work = Workspace(spark, tangled_dir)
+    plan = plan_of(stamping.stamp(work.listings(), work.keys()))
+    tree, *nodes = plan.split("\n\n")
+    shuffled, bypassing = (node for node in nodes if "listings.parquet" in node)
+    assert "EqualTo(propertytype,Residential)" in shuffled and "PushedFilters" not in bypassing
+    last_branch = tree[tree.rindex("\n   +- ") :]
+    assert "Union" in tree.splitlines()[2] and "Exchange" not in last_branch
+
+
+@pytest.mark.parametrize("ids", [[], [5], [-(2**63), 0, 2**63 - 1], list(range(0, 90_000, 450))])
+def test_the_filter_near_some_ids_keeps_them_all_and_drops_others(spark, ids):
+    batch = spark.createDataFrame([(number,) for number in [*ids, None]], "id long")
+    near = near_ids(batch, "id")
+    assert values(batch.where(near), "id") == ids
+    assert spark.range(100_000).where(near).count() <= 350 * len(ids)
+
+
 def test_numbering_is_exact_and_spread_over_partitions(spark, fixed_partitions):
     rows = spark.range(4000).repartition(5).select((F.col("id") ** 2).alias("square"))
     numbered = with_position(rows, "position", [F.desc("square")])
@@ -90,6 +110,8 @@ def test_results_are_the_same_without_broadcasts(spark, tangled_dir, as_if_large
         "merge_listing_updates",
         "restamp_changed_listings",
         "place_market_summary",
+        "refresh_dashboard",
+        "stream_stamp_updates",
         "stream_gap_worklist",
         "stream_place_totals",
     )

@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows
 from townmark.model import KEY, IntegrityError
 from townmark.operators import stamping
 from townmark.plans import serving
+from townmark.plans.serving_table import SERVING, ServingTable
 from townmark.plans.workspace import Workspace
 
 LOOKUP = [
@@ -41,8 +42,8 @@ def folder(inputs) -> str:
     return inputs(place_lookup=LOOKUP, listings=LISTINGS)
 
 
-def serving_table(spark, folder, warehouse) -> serving.ServingTable:
-    return serving.ServingTable(Workspace(spark, folder, warehouse))
+def serving_table(spark, folder, warehouse) -> ServingTable:
+    return Workspace(spark, folder, warehouse).serving
 
 
 def test_every_listing_is_stamped_once_and_nothing_is_guessed(spark, folder):
@@ -102,7 +103,7 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, inputs, warehouse,
         update(5, 3, "Abel", at=4),
     ]
     folder = inputs(place_lookup=LOOKUP, listings=LISTINGS[:2], listing_updates=updates * 2)
-    with stop_at(serving.SERVING, commit=2):
+    with stop_at(SERVING, commit=2):
         serving.merge_listing_updates(spark, folder, warehouse)
     assert values(serving_table(spark, folder, warehouse).read(), "citycode") == ["0001", "0001"]
 

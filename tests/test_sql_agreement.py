@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -12,7 +13,8 @@ from townmark.jobs import JOBS
 STATEMENTS = {
     name: statement
     for name, job in JOBS.items()
-    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+    if find_spec(f"{job.__module__}_sql")
+    and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
 
@@ -49,7 +51,7 @@ def test_the_tangled_tables_give_every_job_something_to_find(tangled_dir):
     assert [name for name, sql in STATEMENTS.items() if not database.sql(sql).fetchall()] == []
 
 
-def test_only_iterative_and_estimating_jobs_have_no_sql():
+def test_only_iterative_estimating_and_housekeeping_jobs_have_no_sql():
     assert JOBS.keys() - STATEMENTS.keys() == {
         "apply_codes_to_fixpoint",
         "spillover_by_adjacency",
@@ -57,4 +59,5 @@ def test_only_iterative_and_estimating_jobs_have_no_sql():
         "approx_spelling_counts",
         "approx_top_unresolved",
         "mint_ruling_model",
+        "expire_superseded_data",
     }

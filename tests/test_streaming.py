@@ -1,12 +1,13 @@
 """The streams give the same result however the feed is cut, repeated, stopped and restarted."""
 
+from itertools import product
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import as_arrow
+from tests.building import as_arrow, listing, row, update, write_inputs
 from tests.comparing import assert_same_rows, connect
 from tests.tangled import tangled_tables
 from townmark.plans.workspace import Workspace
@@ -83,13 +84,63 @@ def test_a_stop_within_a_batch_loses_nothing(spark, feed, warehouse, stop_at, st
     assert_same_rows(job(spark, feed.input_dir, warehouse), feed.expected(stream))
 
 
-def test_compacting_the_log_of_moves_changes_no_total(spark, feed, warehouse, monkeypatch):
-    monkeypatch.setattr(updates, "MAX_LOG_FOLDERS", 1)
+@pytest.mark.parametrize(
+    ("stream", "most_folders"),
+    [
+        ("stream_place_totals", {"listing_moves": 1, "live_place_totals": 1}),
+        ("stream_gap_worklist", {"feed_gaps": 1}),
+        ("stream_lookup_additions", {"place_lookup": 2}),
+    ],
+)
+def test_compacting_bounds_the_folders_and_changes_no_row(
+    spark, feed, warehouse, monkeypatch, stream, most_folders
+):
+    monkeypatch.setattr("townmark.sources.tables.MAX_FOLDERS", 1)
     feed.deliver(3)
-    totals = updates.stream_place_totals(spark, feed.input_dir, warehouse)
-    assert_same_rows(totals, feed.expected("stream_place_totals"))
-    log = Workspace(spark, feed.input_dir, warehouse).table("listing_moves")
-    assert len(log.version().folders) == 1
+    assert_same_rows(getattr(updates, stream)(spark, feed.input_dir, warehouse), feed.expected(stream))
+    work = Workspace(spark, feed.input_dir, warehouse)
+    assert {name: len(work.table(name).version().folders) for name in most_folders} == most_folders
+
+
+def rows_read_and_written(spark) -> dict[int, tuple[int, int]]:
+    """By stage, for the stages that Spark still remembers."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles, any_status = spark._sc._gateway.new_array(spark._jvm.double, 0), []
+    stages = context.statusStore().stageList(any_status, False, False, no_quantiles, any_status)
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): (stage.inputRecords(), stage.outputRecords()) for stage in listed}
+
+
+@pytest.mark.parametrize("stream", ["stream_place_totals", "stream_gap_worklist"])
+def test_a_small_batch_reads_and_writes_little(spark, tmp_path, warehouse, stream):
+    towns = ["".join(letters) for letters in product("ABCDE", repeat=4)]
+    many = [listing(number, towns[number % len(towns)]) for number in range(100_000)]
+    folder = tmp_path / f"{FEED}.parquet"
+    folder.mkdir()
+    lookup = [row(town, f"{number:04d}") for number, town in enumerate(towns[:300])]
+    job, input_dir = getattr(updates, stream), write_inputs(tmp_path, listings=many, place_lookup=lookup)
+    backlog = [update(number, number, town, at=1) for number, town in enumerate(towns)]
+    pq.write_table(as_arrow(FEED, backlog), folder / "backlog.parquet")
+    job(spark, input_dir, warehouse)
+
+    few = [update(9001, 2_000, towns[0], at=2), update(9002, 90_000, towns[-1], at=2)]
+    pq.write_table(as_arrow(FEED, few), folder / "few.parquet")
+    last_before = max(rows_read_and_written(spark))
+    result = job(spark, input_dir, warehouse)
+    stages = [rows for stage, rows in rows_read_and_written(spark).items() if stage > last_before]
+    read, written = map(sum, zip(*stages, strict=True))
+    assert read < 5_000 and 0 < written <= len(lookup) + 10
+    assert_same_rows(result, connect(input_dir).sql(getattr(updates_sql, stream.upper())).to_arrow_table())
+
+
+def test_a_batch_without_new_spellings_adds_no_version_to_the_lookup(spark, feed, warehouse):
+    feed.deliver(1)
+    updates.stream_lookup_additions(spark, feed.input_dir, warehouse)
+    files = set(Path(warehouse, "place_lookup").rglob("*"))
+    forget_last_batch(warehouse)
+    updates.stream_lookup_additions(spark, feed.input_dir, warehouse)
+    assert set(Path(warehouse, "place_lookup").rglob("*")) == files
 
 
 def test_a_single_file_is_replayed_once_in_several_batches(spark, tangled_dir, warehouse):
