@@ -26,9 +26,12 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     return checkpoint(counts.select("key_hash", pieces).where(F.col("pieces") > 1))
 
 
-def _salted_join(
-    rows: DataFrame, dimension: DataFrame, on: list[str], how: str, hot_keys: DataFrame
+def salted_join(
+    rows: DataFrame, dimension: DataFrame, on: list[str], how: str, like: DataFrame | None = None
 ) -> DataFrame:
+    """The shuffled form of ``join_many_to_one``, also for a dimension that is known to be large."""
+    hot_keys = _hot_keys(rows if like is None else like, on)
+
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return (
             side.withColumn("key_hash", F.xxhash64(*on))
@@ -70,9 +73,8 @@ def join_many_to_one(
         return rows.join(F.broadcast(dimension), on, how)
     like = rows if like is None else like
     if can_match is None:
-        return _salted_join(rows, dimension, on, how, _hot_keys(like, on))
-    hot_keys = _hot_keys(like.where(can_match), on)
-    joined = _salted_join(rows.where(can_match), dimension, on, how, hot_keys)
+        return salted_join(rows, dimension, on, how, like)
+    joined = salted_join(rows.where(can_match), dimension, on, how, like.where(can_match))
     return joined.unionByName(rows.where(~can_match.eqNullSafe(True)), allowMissingColumns=True)
 
 

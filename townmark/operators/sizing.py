@@ -9,7 +9,7 @@ BUDGET_SETTING = "spark.townmark.broadcastBudget"
 _HEAP_PARTS = 8
 
 # A hash table's bytes per row besides the values, and by how much stored values may unpack.
-_ROW_OVERHEAD, _UNPACKING = 40, 4
+_ROW_OVERHEAD, _UNPACKING = 96, 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,9 +49,10 @@ def is_stored(rows: DataFrame) -> bool:
 
 
 def fits_broadcast_budget(stored: DataFrame) -> bool:
-    """Whether a stored table, by its size and its number of rows, fits the budget as a hash table."""
+    """Whether a stored table, by its size and number of rows, fits the budget as a hash table."""
     room = broadcast_budget(stored) - _UNPACKING * estimated_bytes(stored)
-    return room >= 0 and stored.count() * (stored._jdf.schema().defaultSize() + _ROW_OVERHEAD) <= room
+    row_bytes = stored._jdf.schema().defaultSize() + _ROW_OVERHEAD
+    return room >= 0 and stored.count() * row_bytes <= room
 
 
 def fits_hash_join(rows: DataFrame) -> bool:
