@@ -61,7 +61,9 @@ def test_a_dimension_is_broadcast_only_once_it_is_known_to_be_small(
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_listings_are_not_shuffled_while_the_keys_fit_the_budget(spark, tangled_dir, settings, plan_of):
+def test_listings_are_not_shuffled_while_the_keys_fit_the_budget(
+    spark, tangled_dir, settings, plan_of
+):
     settings("spark.sql.autoBroadcastJoinThreshold", "1")
     work = Workspace(spark, tangled_dir)
     plan = plan_of(stamping.stamp(work.listings(), work.keys()))

@@ -97,7 +97,9 @@ def test_compacting_bounds_the_folders_and_changes_no_row(
 ):
     monkeypatch.setattr("townmark.sources.tables.MAX_FOLDERS", 1)
     feed.deliver(3)
-    assert_same_rows(getattr(updates, stream)(spark, feed.input_dir, warehouse), feed.expected(stream))
+    assert_same_rows(
+        getattr(updates, stream)(spark, feed.input_dir, warehouse), feed.expected(stream)
+    )
     work = Workspace(spark, feed.input_dir, warehouse)
     assert {name: len(work.table(name).version().folders) for name in most_folders} == most_folders
 
@@ -119,7 +121,9 @@ def test_a_small_batch_reads_and_writes_little(spark, tmp_path, warehouse, strea
     folder = tmp_path / f"{FEED}.parquet"
     folder.mkdir()
     lookup = [row(town, f"{number:04d}") for number, town in enumerate(towns[:300])]
-    job, input_dir = getattr(updates, stream), write_inputs(tmp_path, listings=many, place_lookup=lookup)
+    job, input_dir = getattr(updates, stream), write_inputs(
+        tmp_path, listings=many, place_lookup=lookup
+    )
     backlog = [update(number, number, town, at=1) for number, town in enumerate(towns)]
     pq.write_table(as_arrow(FEED, backlog), folder / "backlog.parquet")
     job(spark, input_dir, warehouse)
@@ -131,7 +135,9 @@ def test_a_small_batch_reads_and_writes_little(spark, tmp_path, warehouse, strea
     stages = [rows for stage, rows in rows_read_and_written(spark).items() if stage > last_before]
     read, written = map(sum, zip(*stages, strict=True))
     assert read < 5_000 and 0 < written <= len(lookup) + 10
-    assert_same_rows(result, connect(input_dir).sql(getattr(updates_sql, stream.upper())).to_arrow_table())
+    assert_same_rows(
+        result, connect(input_dir).sql(getattr(updates_sql, stream.upper())).to_arrow_table()
+    )
 
 
 def test_a_batch_without_new_spellings_adds_no_version_to_the_lookup(spark, feed, warehouse):

@@ -27,7 +27,9 @@ from townmark.sources import filesystem
 
 TOWNS = [f"TOWN {letter}" for letter in "ABCDEFGHIJKL"]
 LOOKUP = [row(town, f"{number:04d}") for number, town in enumerate(TOWNS)] + [row("MOUNT OPEN")]
-LISTINGS = [listing(number, TOWNS[number % 12]) for number in range(120)] + [listing(120, "Mount Open")]
+LISTINGS = [listing(number, TOWNS[number % 12]) for number in range(120)] + [
+    listing(120, "Mount Open")
+]
 
 
 @pytest.fixture
@@ -105,7 +107,9 @@ def test_reports_follow_merged_updates_the_lookup_and_new_input(
 ):
     def total_of_first_town() -> int:
         picked = serving.listings_for_places(spark, folder, warehouse).count()
-        assert values(serving.place_totals(spark, folder, warehouse))[0][:3] == ("AA", "0000", picked)
+        assert values(serving.place_totals(spark, folder, warehouse))[0][:3] == (
+            "AA", "0000", picked
+        )
         return picked
 
     serving.merge_listing_updates(spark, folder, warehouse)
@@ -128,7 +132,10 @@ def test_the_dashboard_shows_one_state_and_survives_a_rerun(spark, inputs, wareh
             update(4, 1, "Elm", at=-1),
         ],
     )
-    expected = [("AA", "0001", "Abel, AA", 3, 2, 2, 2, 17.5), ("AA", "0002", "Elm, AA", 0, 0, 0, 0, None)]
+    expected = [
+        ("AA", "0001", "Abel, AA", 3, 2, 2, 2, 17.5),
+        ("AA", "0002", "Elm, AA", 0, 0, 0, 0, None),
+    ]
     assert values(serving.refresh_dashboard(spark, folder, warehouse)) == expected
     inputs(listing_updates=[])
     assert values(serving.refresh_dashboard(spark, folder, warehouse)) == expected

@@ -36,7 +36,12 @@ def test_coverage_by_step(spark, inputs):
             *(row(name, "Not Found") for name in ("Mc Abel", "Mount Elm", "Fen", "Junk")),
             row("McAbel", "Not Found", county=2),
         ],
-        dot_places=[row("Mt Elm", "0002"), row("Twin", "0003"), row("Twin", "0004"), row("Oak Hts", "0005")],
+        dot_places=[
+            row("Mt Elm", "0002"),
+            row("Twin", "0003"),
+            row("Twin", "0004"),
+            row("Oak Hts", "0005"),
+        ],
         name_rulings=[ruling("FEN", "mint")],
         listings=listings(
             *("McAbel", "McAbel", "Mc Abel", ("McAbel", 2), "Mount Elm"),
@@ -72,7 +77,12 @@ def test_listings_for_places_and_place_by_county(spark, inputs):
     folder = inputs(
         place_lookup=[row("ABEL", "0001"), row("ABEL", "0001", 2), row("ABEL", "0001", 3, "BB")],
         listings=listings("Abel", " abel", "ABEL.", ("Abel", 2), ("Abel", 3, "BB"), "Gap"),
-        dropdown_picks=[*[pick(1, "0001")] * 2, pick(2, "0001"), pick(3, "0001", None), pick(4, None)],
+        dropdown_picks=[
+            *[pick(1, "0001")] * 2,
+            pick(2, "0001"),
+            pick(3, "0001", None),
+            pick(4, None),
+        ],
         counties=[county(1, "First")],
     )
     picked = serving.listings_for_places(spark, folder)
@@ -108,7 +118,9 @@ def test_unresolved_breakdown(spark, inputs):
     early, late = {"decidedon": date(2026, 1, 1)}, {"decidedon": date(2026, 2, 1)}
     folder = inputs(
         place_lookup=[row("ABEL", "0001"), row("OPEN"), row("TORN", "0002"), row("TORN", "0003")],
-        listings=listings(*["Abel"] * 4, "Open", "Torn", "Gap", "Gap", ("Gap", 2), ("Gap", 1, None)),
+        listings=listings(
+            *["Abel"] * 4, "Open", "Torn", "Gap", "Gap", ("Gap", 2), ("Gap", 1, None)
+        ),
         name_rulings=[
             *(ruling("OPEN", "alias"), ruling("OPEN", "mint", **early)),
             *(ruling("GAP", "wrong_state", **late), ruling("GAP", "misspelling", **late)),
@@ -138,9 +150,20 @@ def test_county_coverage(spark, inputs):
 
 
 def test_county_name_reconcile(spark, inputs):
-    typed = [("St. Abel's", ONE), ("St. Abel's", None), ("St. Abel's", TWO), ("Twin", ONE), ("?", None)]
+    typed = [
+        ("St. Abel's", ONE),
+        ("St. Abel's", None),
+        ("St. Abel's", TWO),
+        ("Twin", ONE),
+        ("?", None),
+    ]
     folder = inputs(
-        counties=[county(1, "Saint Abels"), county(2, "Twin"), county(3, "TWIN"), county(4, "?", "BB")],
+        counties=[
+            county(1, "Saint Abels"),
+            county(2, "Twin"),
+            county(3, "TWIN"),
+            county(4, "?", "BB"),
+        ],
         listings=[
             listing(number, None) | {"county": name, "countyfipscode": code}
             for number, (name, code) in enumerate([*typed, (None, ONE)])
@@ -182,7 +205,13 @@ def test_code_provenance_and_the_registers(spark, inputs):
 
 
 def test_crosscountyflag_profile(spark, inputs):
-    flagged = [("0001", 1, "2"), ("0001", 2, "02"), ("0002", 1, "2"), (None, 1, "2"), ("0003", 1, None)]
+    flagged = [
+        ("0001", 1, "2"),
+        ("0001", 2, "02"),
+        ("0002", 1, "2"),
+        (None, 1, "2"),
+        ("0003", 1, None),
+    ]
     delivery = [row("Abel", code, number, crosscountyflag=flag) for code, number, flag in flagged]
     profile = queues.crosscountyflag_profile(spark, inputs(research_places=delivery * 2))
     assert values(profile) == [("02", 1, 0, 0), ("2", 3, 1, 1), (None, 1, 0, 0)]
@@ -215,7 +244,9 @@ def test_township_split_worklist(spark, inputs):
     folder = inputs(
         place_lookup=[row(f"{name} TWP", code) for name, code in townships.items()] * 2
         + [row(name, code) for name, code in plain.items()],
-        census_subdivisions=list(map(municipality, namesakes + [f"{n} township" for n in townships])),
+        census_subdivisions=list(
+            map(municipality, namesakes + [f"{n} township" for n in townships])
+        ),
         manual_fixes=[fix(1, "township", "ABEL TWP"), fix(2, "reject", "BROOK TWP")],
         listings=listings("Abel Twp", "Abel"),
     )
@@ -242,7 +273,9 @@ def test_drop_rejected_rows(spark, inputs):
     rejected = [("ABEL", "0001"), ("ABEL", "0001"), ("ABEL", "2"), ("ELM", "0003"), ("ELM", None)]
     folder = inputs(
         place_lookup=[row(*holding) for holding in held],
-        manual_fixes=[fix(n, "reject", name, oldcode=code) for n, (name, code) in enumerate(rejected)],
+        manual_fixes=[
+            fix(n, "reject", name, oldcode=code) for n, (name, code) in enumerate(rejected)
+        ],
     )
     dropped = fixes.drop_rejected_rows(spark, folder)
     assert by_name(dropped) == [*[("ABEL", "0001", None, 1)] * 2, ("ELM", "0003", None, 0)]
@@ -289,10 +322,15 @@ def test_undo_dot_matches_and_stale_county_city_codes(spark, inputs):
 def test_verify_code_sources(spark, inputs):
     held = dict(zip("ABCDEFGH", "0001 0002 T0002 L9001 L0001 L0002 001 0003".split(), strict=True))
     folder = inputs(
-        place_lookup=[*(row(name, code) for name, code in held.items()), row("X", "L0001"), row("Y")],
+        place_lookup=[
+            *(row(name, code) for name, code in held.items()), row("X", "L0001"), row("Y")
+        ],
         dot_places=[row("Z", "0001", county=2), row("H", "0003", state="BB")],
         research_places=[row("Z", "0001"), row("Z", "0002")],
-        manual_fixes=[fix(1, "homonym", "Z", newcode="L9001"), fix(2, "recode", "F", newcode="L0002")],
+        manual_fixes=[
+            fix(1, "homonym", "Z", newcode="L9001"),
+            fix(2, "recode", "F", newcode="L0002"),
+        ],
         name_rulings=[ruling(name, "mint") for name in "DXG"] + [ruling("F", "alias")],
         listings=listings("E", "X", "Y"),
     )
@@ -332,9 +370,19 @@ def test_audit_dropdown(spark, inputs):
 
 def test_place_successors(spark, inputs):
     then = {"A": "1", "B": "1", "C": "2", "D": "3", "E": "3", "F": "4", "G": "5", "H": None}
-    now = [("A", "1"), ("A", "9"), ("C", "1"), ("D", "3"), ("E", "T3"), ("F", None), *[("G", "6")] * 2]
+    now = [
+        ("A", "1"),
+        ("A", "9"),
+        ("C", "1"),
+        ("D", "3"),
+        ("E", "T3"),
+        ("F", None),
+        *[("G", "6")] * 2,
+    ]
     folder = inputs(
-        lookup_snapshots=[row(name, code, snapshotdate=date(2026, 1, 1)) for name, code in then.items()],
+        lookup_snapshots=[
+            row(name, code, snapshotdate=date(2026, 1, 1)) for name, code in then.items()
+        ],
         place_lookup=[row(name, code) for name, code in now],
     )
     assert by_name(history.place_successors(spark, folder).drop("snapshotdate")) == [
@@ -394,7 +442,7 @@ STREAM_RESULTS = {
 
 @pytest.mark.parametrize("stream", STREAM_RESULTS)
 def test_streams(spark, inputs, stream):
-    """A move delivered twice, a stale late update, a new spelling, a tied deletion, a new listing."""
+    """A move sent twice, a stale late update, a new spelling, a tied deletion, a new listing."""
     folder = inputs(
         place_lookup=[row("ABEL", "0001"), row("ABEL", "0001", county=2), row("ELM", "0002")],
         dot_places=[row("OAK HTS", "0003")],

@@ -119,7 +119,7 @@ def by_provenance(lookup: DataFrame, combos: DataFrame) -> DataFrame:
 
 
 def latest_rulings(rulings: DataFrame) -> DataFrame:
-    """Each name's most recent ``ruling``. An undated one is the oldest, and ties go to the least."""
+    """Each name's most recent ``ruling``. An undated one is the oldest; ties go to the least."""
     age = F.coalesce(-F.unix_date("decidedon").cast("double"), F.lit(float("inf")))
     return rulings.groupBy(*NAME).agg(F.min_by("ruling", F.struct(age, "ruling")).alias("ruling"))
 

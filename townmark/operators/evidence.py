@@ -12,7 +12,11 @@ from townmark.operators.edits import coded
 
 
 def code_sources(
-    lookup: DataFrame, authority: DataFrame, delivery: DataFrame, fixes: DataFrame, rulings: DataFrame
+    lookup: DataFrame,
+    authority: DataFrame,
+    delivery: DataFrame,
+    fixes: DataFrame,
+    rulings: DataFrame,
 ) -> DataFrame:
     """Each place of the lookup with the strongest ``source`` of its code, or 'none'.
 

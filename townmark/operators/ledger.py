@@ -26,7 +26,7 @@ def as_entered(fixes: DataFrame) -> DataFrame:
 
 
 def with_codes_renamed(fixes: DataFrame, renamed: DataFrame) -> DataFrame:
-    """Put each ``new_code`` in place of the ``newcode`` of the fixes that its other columns match."""
+    """Make each ``new_code`` the ``newcode`` of the fixes that its other columns match."""
     on = renamed.drop("new_code").columns
     joined = join_many_to_one(fixes, renamed, on)
     return joined.withColumn("newcode", F.coalesce("new_code", "newcode")).select(*fixes.columns)

@@ -161,7 +161,7 @@ def monthly_market(coded_listings: DataFrame) -> DataFrame:
 
 
 def figures(entries: DataFrame, place_totals: DataFrame, stamped: DataFrame) -> DataFrame:
-    """For each ``dropdown`` entry: its counties, its updated and priced listings and their median."""
+    """Per ``dropdown`` entry: its counties, its updated and priced listings and their median."""
     updated = stamped.groupBy(*PLACE).agg(F.count("updateid").alias("updated_listings"))
     return (
         entries.drop("name")

@@ -101,7 +101,8 @@ def restamp(stamped: DataFrame, stale: DataFrame, concerned: Column) -> DataFram
         "status": F.when(is_stale, F.col("new_status")).otherwise(F.col("status")),
         "citycode": F.when(is_stale, F.col("new_code")).otherwise(F.col("citycode")),
     }
-    joined = join_many_to_one(stamped, stale.drop("old"), KEY, can_match=F.isnotnull("citynamenorm"))
+    has_combo = F.isnotnull("citynamenorm")
+    joined = join_many_to_one(stamped, stale.drop("old"), KEY, can_match=has_combo)
     return joined.withColumns(corrected).select(*stamped.columns)
 
 

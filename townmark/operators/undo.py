@@ -48,8 +48,9 @@ def undo_variants(lookup: DataFrame, steps: list[str]) -> DataFrame:
 def withdraw_dot_codes(lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lookup without the rows and codes that it last got from a DOT file, and those rows."""
     ruled, rule = lookup.withColumn("rule", notes.last_rule()), F.col("rule")
-    was_added, was_matched = (rule.startswith(text) for text in (notes.ANY_DOT_INSERT, notes.ANY_DOT_MATCH))
-    remaining = _uncode(ruled.where(~was_added), WITHDRAWAL_STEP, was_matched & F.isnotnull("citycode"))
+    was_added = rule.startswith(notes.ANY_DOT_INSERT)
+    was_matched = rule.startswith(notes.ANY_DOT_MATCH) & F.isnotnull("citycode")
+    remaining = _uncode(ruled.where(~was_added), WITHDRAWAL_STEP, was_matched)
     return remaining.drop("rule"), ruled.where(was_added).drop("rule")
 
 

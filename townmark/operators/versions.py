@@ -25,16 +25,20 @@ def pairwise_diffs(saved: dict[int, DataFrame]) -> DataFrame:
 
     Each version is read once. A row that all of them have is dropped before any pair is formed.
     """
-    numbered = (rows.select(*PUBLISHED_COLUMNS, F.lit(n).alias("version")) for n, rows in saved.items())
-    every, holders = reduce(DataFrame.union, numbered), F.collect_set("version")
+    numbered = (rows.withColumn("version", F.lit(number)) for number, rows in saved.items())
+    every = reduce(DataFrame.union, (one.select(*PUBLISHED_COLUMNS, "version") for one in numbered))
     lacking = F.array_except(F.lit(list(saved)), F.col("holders"))
-    differing = every.groupBy(*PUBLISHED_COLUMNS).agg(holders.alias("holders")).where(F.size(lacking) > 0)
-    keys = every.groupBy(*KEY).agg(holders.alias("holders")).where(F.size(lacking) > 0)
+
+    def not_in_all(columns: list[str]) -> DataFrame:
+        held = every.groupBy(*columns).agg(F.collect_set("version").alias("holders"))
+        return held.where(F.size(lacking) > 0)
+
+    keys = not_in_all(KEY).select(*KEY, lacking.alias("lacking_key"))
     is_new = F.col("holder") > F.col("other")
     lacks_key = F.array_contains("lacking_key", F.col("other"))
     change = F.when(lacks_key, F.when(is_new, "added").otherwise("removed")).otherwise("changed")
     return (
-        join_many_to_one(differing, keys.select(*KEY, lacking.alias("lacking_key")), KEY, like=every)
+        join_many_to_one(not_in_all(PUBLISHED_COLUMNS), keys, KEY, like=every)
         .withColumn("holder", F.explode("holders"))
         .withColumn("other", F.explode(lacking))
         .select(

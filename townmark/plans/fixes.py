@@ -30,7 +30,9 @@ def apply_fixes(run: Run, lookup: DataFrame, ledger: FixLedger) -> StagedLookup:
 
     def corrected(part: Run, rows: DataFrame, fixes: DataFrame) -> DataFrame:
         rows = part.stage("drop_rejected_rows", corrections.drop_rejected, rows, fixes)
-        rows = part.stage("split_townships", corrections.split_townships, rows, fixes, municipalities)
+        rows = part.stage(
+            "split_townships", corrections.split_townships, rows, fixes, municipalities
+        )
         rows = part.stage("reuse_existing_codes", corrections.reuse_existing_codes, rows, fixes)
         return part.stage("split_homonyms", corrections.split_homonyms, rows, fixes)
 
@@ -72,7 +74,8 @@ def drop_rejected_rows(spark: SparkSession, input_dir: str, warehouse=None) -> D
     work = Workspace(spark, input_dir, warehouse)
     lookup, ledger = work.lookup(), FixLedger(work)
     remaining = work.store_lookup(ledger.apply(corrections.drop_rejected, lookup))
-    rejected = corrections.with_codes_left(ledger.apply(corrections.rejected_rows, lookup), remaining)
+    rejected = ledger.apply(corrections.rejected_rows, lookup)
+    rejected = corrections.with_codes_left(rejected, remaining)
     return rejected.select(*KEY, "citycode", "notes", "codes_left")
 
 
@@ -121,7 +124,8 @@ def merge_minted_pairs(spark: SparkSession, input_dir: str, warehouse=None) -> D
     if ledger.has_settled_fixes:
         ledger.follow_merges(moves)
         properties = ledger.store()
-    return _store_changes(work, corrections.merge_minted_pairs(lookup, moves), properties=properties)
+    merged = corrections.merge_minted_pairs(lookup, moves)
+    return _store_changes(work, merged, properties=properties)
 
 
 def resolve_duplicate_keys(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:

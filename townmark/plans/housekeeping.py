@@ -53,7 +53,8 @@ def _expire(name: str, table: Table, needed: dict[tuple[str, int], str]) -> Iter
         path = f"{table.path}/{folder}"
         if filesystem.exists(table.spark, path):
             held = filesystem.contents(table.spark, path)
-            fate = reason or ("removed" if filesystem.remove_if_own(table.spark, path) else "expired")
+            removed = reason is None and filesystem.remove_if_own(table.spark, path)
+            fate = "removed" if removed else reason or "expired"
             yield name, path, held.files, held.size, fate
 
 

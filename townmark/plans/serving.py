@@ -74,7 +74,8 @@ def refresh_dashboard(spark: SparkSession, input_dir: str, warehouse=None) -> Da
     )
     entries, totals = (work.table(name).read(*refers[name]) for name in (DROPDOWN, TOTALS))
     facts = {"serving_version": work.serving.table.latest, REFERS: refers}
-    return work.table(DASHBOARD).replace(places.figures(entries, totals, listings), properties=facts)
+    figures = places.figures(entries, totals, listings)
+    return work.table(DASHBOARD).replace(figures, properties=facts)
 
 
 def dashboard_tables(work: Workspace) -> dict[str, DataFrame]:

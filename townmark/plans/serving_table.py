@@ -78,7 +78,7 @@ class ServingTable:
         return self.has_current_listings() and self.state.lookup == self.work.lookup_identity()
 
     def _as_written(self, in_folders: Column | None = None) -> DataFrame:
-        """The newest row of each listing, with its ``merge`` (0 in the base) and its first stamp."""
+        """Each listing's newest row, with its ``merge`` (0 in the base) and its first stamp."""
         base = self.table.read() if in_folders is None else self.table.read().where(in_folders)
         base = base.drop(*_LAYOUT).withColumn("merge", F.lit(0))
         if not self.state.merges:
@@ -141,7 +141,9 @@ class ServingTable:
         )
         laid_out = filed.sortWithinPartitions(*_LAYOUT, "citycode")
         version, given = in_parallel(
-            self.work.spark, lambda: self.table.stage(laid_out, partition_by=_LAYOUT), made_from.count
+            self.work.spark,
+            lambda: self.table.stage(laid_out, partition_by=_LAYOUT),
+            made_from.count,
         )
         if (written := self.table.rows(version).count()) != given:
             raise IntegrityError(f"{given} listings became {written} stamped rows")
@@ -179,9 +181,10 @@ class ServingTable:
             raise IntegrityError(f"listing {twice.listingid} is in the serving table twice")
 
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Add the updates that beat their listing, and return all listings with their ``action``."""
+        """Add the updates that beat their listing, and return all listings with an ``action``."""
         work, before, log = self.work, self.state, self.work.table(MERGED_UPDATES)
-        staged = log.stage(stamping.stamp(changes.winning_updates(self.read(), updates), work.keys()))
+        winners = changes.winning_updates(self.read(), updates)
+        staged = log.stage(stamping.stamp(winners, work.keys()))
         if count := log.rows(staged).count():
             self._require_each_listing_once(log.rows(staged))
             log.commit(staged)
@@ -192,13 +195,14 @@ class ServingTable:
             )
         else:
             log.discard(staged)
-        action = F.when(F.col("merge") > len(before.merges), F.col("action")).otherwise(changes.KEPT)
+        just_merged = F.col("merge") > len(before.merges)
+        action = F.when(just_merged, F.col("action")).otherwise(changes.KEPT)
         merged = self._current().withColumn("action", action).drop("merge")
         self._compact_if_due()
         return merged
 
     def restamp(self) -> DataFrame:
-        """Make all stamps agree with the working lookup, and return the listings that change place."""
+        """Make all stamps agree with the working lookup, and return the listings that move."""
         work, before, table = self.work, self.read(), self.work.table(RESTAMPED_KEYS)
         if self.state.lookup == work.lookup_identity():
             return stamping.code_changes(before, stamping.stale_keys(before, work.keys()).limit(0))

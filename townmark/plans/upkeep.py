@@ -58,7 +58,9 @@ def record_highest_number(work: Workspace) -> None:
     table, latest = work.table(HIGH_WATER), work.lookup_table.latest
     if latest > table.properties().get("lookup_version", 0):
         mark = {"lookup_version": latest, HIGHEST_MINTED: highest_number_ever(work)}
-        row = work.spark.range(1).select(*(F.lit(value).alias(name) for name, value in mark.items()))
+        row = work.spark.range(1).select(
+            *(F.lit(value).alias(name) for name, value in mark.items())
+        )
         table.replace(row, properties=mark)
 
 

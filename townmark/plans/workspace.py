@@ -69,7 +69,7 @@ class Workspace:
         return self.table(name).replace(rows, file_format)
 
     def store_together(self, tables: dict[str, DataFrame]) -> dict[str, list[int]]:
-        """Write several tables at once, commit them when all are written, and give their versions."""
+        """Write several tables at once, commit them when all are done, and give their versions."""
         opened = {name: self.table(name) for name in tables}
         writes = (partial(opened[name].stage, rows) for name, rows in tables.items())
         for table, version in zip(opened.values(), in_parallel(self.spark, *writes), strict=True):
@@ -127,7 +127,7 @@ class Workspace:
         return backups.restore(backups.numbers()[-1])
 
     def saved_versions(self, last_of_each_day: bool = False) -> DataFrame:
-        """The input snapshots and the backups, by ``snapshotdate`` and ``backup`` (0 for inputs)."""
+        """The input snapshots and the backups, by ``snapshotdate`` and ``backup`` (inputs: 0)."""
         backups = self.backups()
         days, given = backups.days(), self.read("lookup_snapshots").withColumn("backup", F.lit(0))
         if last_of_each_day:
@@ -135,13 +135,15 @@ class Workspace:
             days = {number: day for day, number in last.items()}
             given = given.where(~F.col("snapshotdate").isin(*last))
         dated = (
-            backups.table.read(number).withColumns({"snapshotdate": F.lit(day), "backup": F.lit(number)})
+            backups.table.read(number).withColumns(
+                {"snapshotdate": F.lit(day), "backup": F.lit(number)}
+            )
             for number, day in days.items()
         )
         return reduce(DataFrame.unionByName, dated, given)
 
     def fingerprint(self, *tables: str) -> str:
-        """A text that changes with the stored lookup, these input or result tables, or the library."""
+        """A text that changes with the stored lookup, these inputs or results, or the library."""
         states = [
             self.inputs.digest(name) if name in SCHEMAS else self.table(name).latest
             for name in tables

@@ -66,7 +66,8 @@ def catch_up(work: Workspace, name: str, writer: DataStreamWriter) -> None:
     # Every shuffle partition commits a state store in every batch, and none is ever merged away.
     partitions = max(work.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
     # A stream copies the session's settings when it starts.
-    with _starting, lent(work.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+    with _starting, lent(work.spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

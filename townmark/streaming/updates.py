@@ -117,7 +117,7 @@ def stream_place_totals(spark: SparkSession, input_dir: str, warehouse=None) ->
     """Keep the listing count of each place current while listings are added, moved and deleted.
 
     A log holds the place that each winning version of a listing entered and the one that it left.
-    It is sorted by listing, so a batch reads only the pages near its own listings. The batch appends
+    It is sorted by listing, so a batch reads only the pages near its listings. The batch appends
     its moves to the log, and their effect on each place to the totals, which are summed when read.
     """
     work = Workspace(spark, input_dir, warehouse)
