@@ -20,16 +20,14 @@ CODES = ["0001", "0002", "0003", "10000", "L0001", "L0002", "L0007", "L10000", "
 ODD_CODES = ["L", "Lx", "L007", "L" + "9" * 19, "12", "0001\n", "", "Not Found", "١٢٣٤"]
 NOTES = [
     "",
-    'checked, "twice"\r\nby hand ',
+    'spelling variant of ABEL | checked, "twice"\r\nby hand ',
     "inherited from BROOK",
     "remark | inherited from FEN | DOT match (loose): Abel",
     "added from DOT file: ABEL",
     "added from DOT file (loose): ABEL | split: distinct town sharing DOT 0001",
-    " added from DOT file: ABEL",
+    " added from DOT file: ABEL | variant match -> FEN",
     "minted: real community, not in DOT",
     "DOT match: ELM | | see above",
-    "spelling variant of ABEL | remark",
-    "spelling variant of ELM | variant match -> FEN",
 ]
 
 
