@@ -35,6 +35,10 @@ CASES = {
         <ul><li><a href=d>Next</a><li><a href=e>Previous</a></ul></div><div>(c) Us</div>""",
         "Title\n\nA longer linked paragraph.\n\nx\n\ny",
     ),
+    "a title beside the text": (
+        f"<h1>Site</h1><div><h1>Title</h1><div><div class=content><p>{FILLER}</div></div></div>",
+        f"Title\n\n{FILLER}",
+    ),
     "references and white space": (
         "<article><p> a\t&lt;b&gt;\n&amp;amp; &#x1F600;&eacute;<br>un<b>broken</b> 1 < 2 &am</p>",
         "a <b> &amp; 😀é unbroken 1 < 2 &am",
@@ -89,7 +93,11 @@ def test_the_hosts_consensus_overrules_a_misled_page(spark, request, large):
 
     misled = page(7, "Short.", FILLER)
     rows = [(n, f"https://www.one.example/{n}", page(n, FILLER, "More.")) for n in range(7)]
-    rows += [(7, "http://me@ONE.example:80?q", misled), (8, "//two.example", misled), (9, None, misled)]
+    rows += [
+        (7, "http://me@ONE.example:80?q", misled),
+        (8, "//two.example", misled),
+        (9, None, misled),
+    ]
     rows += [(10, "one.example/else", "<section><p>Another layout.</section>")]
     articles = extraction.extract_articles(table(spark, COLUMNS, rows)).where("page_id > 5")
     assert values(articles, "page_id", "text", "path") == [
@@ -114,7 +122,9 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_the_articles_of_the_sample(spark, sample_dir):
     def article(source: str) -> str:
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
+        blocks = re.split(
+            "</?(?:p|h1)>", re.search("<article>(.*)</article>", source, re.DOTALL)[1]
+        )
         plain = (html.unescape(block.replace("<b>", "").replace("<br>", " ")) for block in blocks)
         return "\n\n".join(" ".join(block.split()) for block in plain if block.strip())
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.llm.arrays import as_objects, struct_of, text_slices
-from townmark.llm.html_tree import CONTAINERS, HEADINGS, Element, Page, PageReader
+from townmark.llm.html_tree import CONTAINERS, HEADINGS, Element, Page, PageReader, Run
 from townmark.operators.joins import join_many_to_one
 from townmark.sources.scratch import materialize
 
@@ -26,12 +26,15 @@ ARTICLE_BONUS = 2.0
 # A list or box with this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.8
 
+# A title that stands outside the article's container is looked for this many levels up.
+TITLE_LEVELS = 3
+
 _MENU_TAGS = frozenset({"ul", "ol", "div", "td", "section"})
 _ANONYMOUS_STEPS = frozenset({"div", "td"})
 
 
 def score_containers(page: Page) -> dict[Element, float]:
-    """How much prose outside links lies in or shortly below each container that may be the article."""
+    """How much prose outside links lies in or just below each container that may be the article."""
     prose = defaultdict(float)
     for text, link_chars, element in page.runs:
         prose[element] += max(len(text) - link_chars / MENU_LINK_SHARE, 0)
@@ -58,11 +61,27 @@ def _ancestry(element: Element) -> list[Element]:
     return line[::-1]
 
 
-def best_container(scores: dict[Element, float]) -> Element | None:
-    """The highest scoring container, or the ``article`` element around it, which has its title."""
-    best = max(scores, key=scores.get, default=None)
-    articles = [element for element in _ancestry(best) if element.tag == "article"] if best else []
-    return articles[-1] if articles else best
+def _titled(page: Page, container: Element, scores: dict[Element, float]) -> Element:
+    """The container around one without a title, if all that it adds is headings."""
+    runs = page.runs[container.first_run : container.end_run]
+    if any(run.element.tag == "h1" for run in runs):
+        return container
+    inside = {run.element for run in runs}
+    for outer in _ancestry(container)[-2:0:-1][:TITLE_LEVELS]:
+        added = [run for run in _kept_runs(page, outer) if run.element not in inside]
+        if added:
+            only_headings = all(run.element.tag in HEADINGS for run in added)
+            return outer if only_headings and outer in scores else container
+    return container
+
+
+def best_container(page: Page, scores: dict[Element, float]) -> Element | None:
+    """The highest scoring container, widened to the ``article`` around it or else to its title."""
+    if not scores:
+        return None
+    best = max(scores, key=scores.get)
+    articles = [element for element in _ancestry(best) if element.tag == "article"]
+    return _titled(page, articles[-1] if articles else best, scores)
 
 
 def path_of(element: Element) -> str:
@@ -78,7 +97,7 @@ def _containers_at(page: Page, path: str, scores: dict[Element, float]) -> list[
     return [max(found, key=scores.get)] if found and steps[-1] in _ANONYMOUS_STEPS else found
 
 
-def _blocks(page: Page, container: Element) -> Iterator[str]:
+def _kept_runs(page: Page, container: Element) -> Iterator[Run]:
     """A container's runs of text without its furniture. An article's header gives its headings."""
     runs = page.runs[container.first_run : container.end_run]
     link_excess = [0.0]
@@ -99,18 +118,17 @@ def _blocks(page: Page, container: Element) -> Iterator[str]:
                 pending.append((child, True))
             elif not child.kind.is_furniture and not is_menu(child):
                 pending.append((child, in_header))
-    return (run.text for run in runs if run.element in kept)
+    return (run for run in runs if run.element in kept)
 
 
 def main_text(page: Page, winning_paths: Sequence[str]) -> tuple[str, str | None]:
-    """The text at the first winning path that has any, or else at the page's best; and that path."""
+    """The text at the first winning path that has any, or else at the page's best, and the path."""
     scores = score_containers(page)
-    containers = next(filter(None, (_containers_at(page, path, scores) for path in winning_paths)), None)
-    if not containers and scores:
-        containers = [best_container(scores)]
-    if not containers:
+    if not scores:
         return "", None
-    blocks = (block for container in containers for block in _blocks(page, container))
+    at_winners = filter(None, (_containers_at(page, path, scores) for path in winning_paths))
+    containers = next(at_winners, None) or [best_container(page, scores)]
+    blocks = (run.text for container in containers for run in _kept_runs(page, container))
     return "\n\n".join(blocks), path_of(containers[0])
 
 
@@ -126,11 +144,12 @@ def winning_paths(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
     @F.arrow_udf("string")
     def best_path(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sources in text_slices(columns):
-            read = PageReader().read
-            bests = (best_container(score_containers(read(page))) for page in as_objects(sources))
+            trees = map(PageReader().read, as_objects(sources))
+            bests = (best_container(page, score_containers(page)) for page in trees)
             yield pa.array([best and path_of(best) for best in bests], pa.string())
 
-    ballots = pages.select(host_of("url").alias("host"), best_path("html").alias("path"))
+    vote = best_path(F.make_valid_utf8("html"))
+    ballots = pages.select(host_of("url").alias("host"), vote.alias("path"))
     votes = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))).dropna()
     totals = votes.groupBy("host").agg(F.sum("votes").alias("total"))
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
@@ -160,10 +179,13 @@ def extract_articles(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
             for sources in text_slices([column]):
                 read = PageReader().read
                 found = [main_text(read(page), next(paths) or ()) for page in as_objects(sources)]
-                texts, taken = (pa.array(values, pa.string()) for values in zip(*found, strict=True))
+                texts, taken = (
+                    pa.array(values, pa.string()) for values in zip(*found, strict=True)
+                )
                 yield struct_of(text=texts, path=taken)
 
-    packed = pages.drop("text", "path").select(host_of("url").alias("host"), F.struct("*").alias("page"))
+    whole_row = F.struct("*").alias("page")
+    packed = pages.drop("text", "path").select(host_of("url").alias("host"), whole_row)
     guided = join_many_to_one(packed, winning_paths(pages, min_share), ["host"])
-    article = extract.asNondeterministic()("page.html", "paths")
+    article = extract.asNondeterministic()(F.make_valid_utf8("page.html"), "paths")
     return guided.select("page", article.alias("article")).select("page.*", "article.*")

@@ -87,7 +87,8 @@ class Page(NamedTuple):
 
 def _kind(tag: str, attribute_text: str) -> Kind:
     """A wrapper is furniture only by its name or as a form, and may yet enclose the article."""
-    attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
+    given = _ATTRIBUTE.findall(attribute_text)
+    attributes = {key.lower(): value.strip("\"'") for key, value in given}
     classes = [name for name in attributes.get("class", "").split() if not _STATE_CLASS.match(name)]
     own_id, role = attributes.get("id", ""), attributes.get("role", "").lower()
     names = " ".join([*classes, own_id, attributes.get("itemprop", "")])
@@ -178,7 +179,8 @@ class PageReader:
         builder.add_text(first_text)
         # Inline furniture, such as a button, lasts until its end tag or the end of its block.
         muted_by = None
-        for closing, tag, attributes, text in zip(*(parts[at::5] for at in range(1, 5)), strict=True):
+        tags_and_texts = zip(*(parts[first::5] for first in range(1, 5)), strict=True)
+        for closing, tag, attributes, text in tags_and_texts:
             tag = tag and tag.lower()
             if tag in _BLOCKS:
                 muted_by = None
