@@ -62,7 +62,16 @@ def test_ids_do_not_depend_on_how_often_merges_are_replayed(vocabulary, expected
 
 
 def test_odd_rows_encode_and_decode(spark, tokenizer, expected_ids):
-    texts = [None, "", "twice", "twice", "<|endoftext|>", "a" * 20_001, " " * 999, prose(400_000, 0)]
+    texts = [
+        None,
+        "",
+        "twice",
+        "twice",
+        "<|endoftext|>",
+        "a" * 20_001,
+        " " * 999,
+        prose(400_000, 0),
+    ]
     corpus = with_clashes(documents(spark, texts), "ids")
     encoded = corpus.withColumn("ids", tokenizer.encode("text"))
     found = values(encoded.select("doc_id", "ids", tokenizer.decode("ids").cast("string")))
@@ -70,6 +79,12 @@ def test_odd_rows_encode_and_decode(spark, tokenizer, expected_ids):
     assert documents(spark, []).select(tokenizer.encode("text")).collect() == []
 
 
+def test_broken_utf8_is_read_as_replacement_characters(spark, tokenizer, expected_ids):
+    # A byte sequence that is deliberately corrupted for the test.
+    broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
+    assert broken.select(tokenizer.encode("text")).first()[0] == expected_ids("a\ufffdb")
+
+
 def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark, tokenizer, vocabulary):
     nothing = spark.sql("SELECT CAST(NULL AS array<int>) AS ids")
     assert nothing.select(tokenizer.decode("ids")).first()[0] == b""

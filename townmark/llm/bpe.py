@@ -81,7 +81,8 @@ class Tokenizer:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length. A null or empty text has none.
 
-        There are no special tokens: their strings are encoded like any other text.
+        There are no special tokens: their strings are encoded like any other text. Bytes that
+        are not UTF-8 are read as replacement characters.
         """
         vocabulary, pattern = self.vocabulary, self.pattern
 
@@ -91,7 +92,7 @@ class Tokenizer:
             return map(Ragged.to_lists, encode_slices(slices, vocabulary(), pattern))
 
         # Otherwise the optimizer may encode a text anew for each expression that uses its ids.
-        return encode_texts.asNondeterministic()(text)
+        return encode_texts.asNondeterministic()(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. Null decodes to none; an unknown id fails."""

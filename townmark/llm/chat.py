@@ -30,7 +30,7 @@ def _sequences(turns: DataFrame, max_turns: int) -> DataFrame:
         "conv_id",
         "turn",
         F.floor(F.col("turn") / max_turns).alias("stretch"),
-        *(F.ifnull(name, F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.ifnull(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
     numbered = filled.withColumn("number", F.row_number().over(in_order) - 1)

@@ -110,7 +110,7 @@ def find(text: Column | str, network: Network) -> Column:
             yield pa.array(found, pa.list_(_SPAN))
 
     # Otherwise the optimizer may scan a text anew for each expression that uses its spans.
-    return find_personal_data.asNondeterministic()(text)
+    return find_personal_data.asNondeterministic()(F.make_valid_utf8(text))
 
 
 def redact(text: Column | str, network: Network) -> Column:
@@ -126,4 +126,4 @@ def redact(text: Column | str, network: Network) -> Column:
             ]
             yield pa.array(changed, pa.string())
 
-    return F.coalesce(redact_personal_data.asNondeterministic()(text), text)
+    return F.coalesce(redact_personal_data.asNondeterministic()(F.make_valid_utf8(text)), text)

@@ -164,7 +164,7 @@ def train(examples: DataFrame, training: Training = Training()) -> Model:
     and a repeated example counts once.
     """
     lot = F.xxhash64("text", "label").alias("lot")
-    keyed = examples.select("text", "label", lot).dropna()
+    keyed = examples.select(F.make_valid_utf8("text").alias("text"), "label", lot).dropna()
     sizes = materialize(keyed.select("lot", "label", F.octet_length("text").alias("bytes")).distinct())
     counts = dict(sizes.groupBy("label").count().collect())
     commonness = F.lit([counts.get(label, 0) ** 0.5 for label in (0, 1)])[F.col("label")]
@@ -187,4 +187,4 @@ def score(spark: SparkSession, text: Column | str, model: Model) -> Column:
         fitted = shared()
         return (pa.array(predict(texts, fitted)) for texts in text_slices(columns))
 
-    return score_texts.asNondeterministic()(text)
+    return score_texts.asNondeterministic()(F.make_valid_utf8(text))
