@@ -15,7 +15,9 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé".split()
 
 def words(count: int, seed: int, most_syllables: int = 4) -> list[str]:
     rng = Random(seed)
-    return ["".join(rng.choices(_SYLLABLES, k=rng.randint(1, most_syllables))) for _ in range(count)]
+    return [
+        "".join(rng.choices(_SYLLABLES, k=rng.randint(1, most_syllables))) for _ in range(count)
+    ]
 
 
 def prose(count: int, seed: int) -> str:

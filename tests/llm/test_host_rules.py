@@ -76,7 +76,9 @@ def test_the_prior_recovers_the_beta_that_made_the_hosts(spark):
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(None, "one", prose(20, 0))] * 2
-    assert values(judge(spark, rows), "doc_id", "kept", "host_failure_rate") == [(None, True, 0)] * 2
+    assert values(judge(spark, rows), "doc_id", "kept", "host_failure_rate") == [
+        (None, True, 0)
+    ] * 2
     assert judge(spark, []).isEmpty()
 
 

@@ -44,7 +44,9 @@ def tangled_texts(seed: int) -> list[str | None]:
     texts = [None, "", " \n", "Aé", "aÉ", "a\té", "A é"]
     for family, (length, copies) in enumerate([(2, 15), (7, 30), (25, 40), (90, 120), (600, 15)]):
         original = words(length, seed + family)
-        texts += [" ".join(edited(original, rng.randint(0, 2 + length // 50))) for _ in range(copies)]
+        texts += [
+            " ".join(edited(original, rng.randint(0, 2 + length // 50))) for _ in range(copies)
+        ]
     chain, passage = words(300, seed + 10), prose(60, seed + 11)
     texts += [" ".join(chain[start : start + 80]) for start in range(0, 200, 5)]
     texts += [f"{passage} {prose(rng.randint(0, 25), 100 + number)}" for number in range(60)]
@@ -78,8 +80,21 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 def test_one_document_of_each_group_stays_among_odd_rows(spark):
     long, short = prose(300_000, 0), prose(30, 1)
-    rows = [(9, long), (5, f"{long} more"), (None, short), (7, short), (7, short), (8, short.upper())]
-    rows += [(1, None), (2, None), (3, ""), (None, "alone"), (6, short.replace(" ", "\n") + " x" * 9)]
+    rows = [
+        (9, long),
+        (5, f"{long} more"),
+        (None, short),
+        (7, short),
+        (7, short),
+        (8, short.upper()),
+    ]
+    rows += [
+        (1, None),
+        (2, None),
+        (3, ""),
+        (None, "alone"),
+        (6, short.replace(" ", "\n") + " x" * 9),
+    ]
     corpus = table(spark, "doc_id long, text string", rows)
     corpus = with_clashes(corpus, "row_key", "set", "size", "document", "is_first")
     kept = jaccard.drop_near_duplicates(corpus)
@@ -88,7 +103,9 @@ def test_one_document_of_each_group_stays_among_odd_rows(spark):
 
 
 def test_one_of_several_equal_rows_stays(spark):
-    corpus = table(spark, "doc_id long, text string", [(None, "a b"), (None, "a b"), *[(1, "c")] * 3])
+    corpus = table(
+        spark, "doc_id long, text string", [(None, "a b"), (None, "a b"), *[(1, "c")] * 3]
+    )
     assert values(jaccard.drop_near_duplicates(corpus)) == [(1, "c"), (None, "a b")]
 
 
@@ -105,4 +122,6 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
     path = Random(0).sample(range(-100, 200), 300)
     edges = [*zip(path, path[1:], strict=False), *((999, n) for n in range(500, 900)), (7000, 7000)]
     roots = dict(connected_components(table(spark, "a long, b long", edges * 2)).collect())
-    assert roots == dict.fromkeys(range(-99, 200), -100) | dict.fromkeys([*range(501, 900), 999], 500)
+    assert roots == dict.fromkeys(range(-99, 200), -100) | dict.fromkeys(
+        [*range(501, 900), 999], 500
+    )

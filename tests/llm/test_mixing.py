@@ -65,7 +65,9 @@ def test_a_hot_source_is_balanced_across_blocks_and_reruns_agree(spark, as_if_la
     corpus, weights = table(spark, COLUMNS, rows), mixing.named_weights({"hot": 1}, default=1)
     plan = mixing.plan_mix(corpus, weights, block_documents=300)
     expected_documents = F.sum(F.col("target") / F.col("source_size"))
-    totals = plan.groupBy("source", "target").agg(F.sum("taken"), expected_documents, F.sum("copies"))
+    totals = plan.groupBy("source", "target").agg(
+        F.sum("taken"), expected_documents, F.sum("copies")
+    )
     for _, target, taken, expected, copies in totals.collect():
         assert abs(taken - target) <= 10 and abs(copies - expected) <= 5
     assert_same_rows(mixing.plan_mix(corpus.repartition(7), weights, block_documents=300), plan)

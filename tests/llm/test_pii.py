@@ -34,7 +34,9 @@ def plain_spans(text: str) -> list[Span]:
             return 14 <= len(digits) <= 19 and checksum % 10 == 0
         return kind == EMAIL or 10 <= len(digits) <= 15
 
-    matches = ((kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text))
+    matches = (
+        (kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text)
+    )
     found = [Span(*match.span(), kind) for kind, match in matches if holds(kind, match[0])]
     return sorted(found, key=lambda span: (span.start, span.kind))
 
@@ -45,7 +47,9 @@ def network(spark):
 
 
 @settings(deadline=None, database=None, max_examples=600)
-@given(st.lists(st.sampled_from([*"a@._-+ (é", "@b.c", ".1", "256", "007", "+1", "4242", "42424242"])))
+@given(
+    st.lists(st.sampled_from([*"a@._-+ (é", "@b.c", ".1", "256", "007", "+1", "4242", "42424242"]))
+)
 def test_the_linear_searches_find_what_the_plain_patterns_do(pieces):
     assert pattern_spans("".join(pieces)) == plain_spans("".join(pieces))
 
@@ -115,7 +119,9 @@ def test_the_tagger_adds_what_the_patterns_miss(spark, network):
 
 
 def test_redacting_odd_rows_leaves_clean_ones_alone(spark, network):
-    long, harmless = prose(400_000, 1), "v1.22.3 cost $1,299.00 on 2026-01-15, order 1234567812345678"
+    long, harmless = prose(
+        400_000, 1
+    ), "v1.22.3 cost $1,299.00 on 2026-01-15, order 1234567812345678"
     cases = [
         (None, None),
         ("", ""),
@@ -136,7 +142,9 @@ def test_training_from_annotations_and_from_nothing(spark):
     annotated = pii.train_on_spans(table(spark, columns, [*rows, (None, None)]), training=brief)
     assert spans.find_spans(annotated, ["call ##1234## now"]) == [[Span(5, 13, PHONE)]]
     empty = documents(spark, [])
-    assert empty.select(pii.find("text", pii.train_on_corpus(empty, training=brief))).collect() == []
+    assert empty.select(
+        pii.find("text", pii.train_on_corpus(empty, training=brief))
+    ).collect() == []
 
 
 def test_the_spans_of_the_sample(spark, sample_dir):

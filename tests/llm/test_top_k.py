@@ -24,7 +24,9 @@ def brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[t
 
 
 def search(spark, queries, candidates, k, **options) -> list[tuple]:
-    sides = (with_clashes(table(spark, COLUMNS, rows), "key", "row") for rows in (queries, candidates))
+    sides = (
+        with_clashes(table(spark, COLUMNS, rows), "key", "row") for rows in (queries, candidates)
+    )
     return values(top_k(*sides, k, **options))
 
 

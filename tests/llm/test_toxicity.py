@@ -56,13 +56,17 @@ def test_without_toxic_examples_everything_is_harmless(spark, examples):
 
 def test_the_training_sample_is_bounded_and_favours_the_rare_class(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, labels, _: (texts, labels))
-    texts, labels = toxicity.train(table(spark, COLUMNS, EXAMPLES), toxicity.Training(max_bytes=40_000))
+    texts, labels = toxicity.train(
+        table(spark, COLUMNS, EXAMPLES), toxicity.Training(max_bytes=40_000)
+    )
     assert 20_000 < sum(len(text.encode()) for text in texts.to_pylist()) <= 40_000
     assert labels.mean() > 0.25
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
-    scored, labels = jobs.toxicity_scores(spark, sample_dir), jobs.read_table(spark, sample_dir, "labels")
+    scored, labels = jobs.toxicity_scores(spark, sample_dir), jobs.read_table(
+        spark, sample_dir, "labels"
+    )
     rows = scored.join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     for label, least in ((0, 0.95), (1, 0.8)):

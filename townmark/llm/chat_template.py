@@ -35,7 +35,7 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
 def escape(text: str) -> str:
-    """Put a backslash after the first character of each control string, and after each backslash."""
+    """Put a backslash after each backslash and after the first character of each control string."""
     return _NEEDS_ESCAPE.sub(r"\g<0>\\", text)
 
 

@@ -41,7 +41,8 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _covered_words(starts: Column) -> Column:
     """How many words lie in the windows that begin at the given ascending positions."""
-    fresh = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(REPEAT_WINDOW)))
+    width = F.lit(REPEAT_WINDOW)
+    fresh = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, width))
     return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
 
 
@@ -113,7 +114,9 @@ def with_failures(measured: DataFrame, rules: Rules) -> DataFrame:
     }
     names = F.array(*(F.when(failed, name) for name, failed in failures.items()))
     base_failed = failures["too_short"] | failures["repeated_words"]
-    return measured.withColumns({"base_failed": base_failed, "failed_rules": F.array_compact(names)})
+    return measured.withColumns(
+        {"base_failed": base_failed, "failed_rules": F.array_compact(names)}
+    )
 
 
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -138,7 +141,7 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def host_verdicts(judged: DataFrame, rules: Rules) -> DataFrame:
-    """Per host: its documents and failures, the shrunk ``host_failure_rate`` and ``host_blocked``."""
+    """Per host: documents, failures, the shrunk ``host_failure_rate`` and ``host_blocked``."""
     failures = F.count_if(F.size("failed_rules") > 0).alias("failures")
     named = judged.where(F.col("host").isNotNull())
     hosts = materialize(named.groupBy("host").agg(F.count("*").alias("documents"), failures))
@@ -150,7 +153,7 @@ def host_verdicts(judged: DataFrame, rules: Rules) -> DataFrame:
 
 
 def apply_host_rules(documents: DataFrame, host: Column, rules: Rules = Rules()) -> DataFrame:
-    """Per row of documents (doc_id, text): its counts, its failures, its host's verdict and ``kept``.
+    """Per document (doc_id, text): its counts, its failures, its host's verdict and ``kept``.
 
     A document is kept if it passes every rule and its host is not blocked. ``host`` is any
     expression, such as a source column or the host part of a URL. Texts are read once and never

@@ -128,7 +128,8 @@ def _visits(grouped: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
 
 def _tile_links(grouped: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     blocks = materialize(_blocks(grouped, block_sets))
-    routes = blocks.join(_visits(grouped, blocks, similarity.percent), ["group_id", "block"], "left")
+    visits = _visits(grouped, blocks, similarity.percent)
+    routes = blocks.join(visits, ["group_id", "block"], "left")
     partners = F.array_append(F.ifnull("other_blocks", F.array()), F.col("block"))
     sent = grouped.join(routes.drop("group_id"), "set_id").withColumn("other", F.explode(partners))
     tiles = sent.select(
@@ -141,7 +142,7 @@ def _tile_links(grouped: DataFrame, similarity: Similarity, block_sets: int) ->
 
 
 def _linked_sets(sets: DataFrame, tile_links: DataFrame) -> DataFrame:
-    """Per set whose documents have a link: their ``n_links``, and their component's ``first`` row."""
+    """Per set whose documents have a link: their ``n_links`` and their component's ``first``."""
     roots = connected_components(tile_links.select("set_id", "root")).toDF("set_id", "root")
     links = tile_links.groupBy("set_id").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.ifnull("links", F.lit(0))
@@ -149,7 +150,8 @@ def _linked_sets(sets: DataFrame, tile_links: DataFrame) -> DataFrame:
         sets.join(links, "set_id", "left")
         .where(n_links > 0)
         .join(roots, "set_id", "left")
-        .select("set_id", "first", n_links.alias("n_links"), F.ifnull("root", "set_id").alias("root"))
+        .withColumn("root", F.ifnull("root", "set_id"))
+        .select("set_id", "first", "root", n_links.alias("n_links"))
     )
     firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
     return join_many_to_one(linked.drop("first"), firsts, ["root"]).drop("root")

@@ -80,16 +80,18 @@ def ngram_jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the patterns' matches, and all spans as kind:start:end."""
+    """Per document: counts and a digest of the pattern matches, and all spans as kind:start:end."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
 
     documents = read_table(spark, input_dir, "documents")
-    found = documents.select("doc_id", pii.find("text", pii.train_on_corpus(documents)).alias("found"))
+    network = pii.train_on_corpus(documents)
+    found = documents.select("doc_id", pii.find("text", network).alias("found"))
     matched = F.filter("found", lambda span: span.by_pattern)
     return found.select(
         "doc_id",
@@ -107,7 +109,7 @@ def article_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: its toxicity by a model that saw no label of the ``held_out`` fifth of the ids."""
+    """Per document: its toxicity by a model that saw no label of the ``held_out`` fifth of ids."""
     documents, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
     held_out = F.ifnull(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     examples = labelled_sample(documents, labels.where(~held_out), "toxic", MAX_LABELLED_DOCUMENTS)

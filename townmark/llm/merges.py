@@ -39,7 +39,8 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
     own_rank = ranks[token]
     parts = [token[at : at + 1] for at in range(len(token))]
     while len(parts) > 2:
-        rank, at = min((ranks.get(a + b, own_rank), at) for at, (a, b) in enumerate(pairwise(parts)))
+        pairs = enumerate(pairwise(parts))
+        rank, at = min((ranks.get(left + right, own_rank), at) for at, (left, right) in pairs)
         if rank >= own_rank:
             raise ValueError(f"merges of lower rank do not lead to the token {token!r}")
         parts[at : at + 2] = [parts[at] + parts[at + 1]]

@@ -96,7 +96,7 @@ def _draw(rows: DataFrame, most_blocks: int, block_documents: int) -> DataFrame:
 
 
 def _with_lots(sized: DataFrame, seed: int) -> DataFrame:
-    """One row per document again, with a pseudo-random ``lot`` that also differs between repeats."""
+    """One row per document again, with a pseudo-random ``lot`` that differs between repeats too."""
     step = 1 << 12
     run_starts = F.explode(F.sequence(F.lit(1), "repeats", F.lit(step)))
     run = F.sequence("run_start", F.least(F.col("run_start") + step - 1, F.col("repeats")))

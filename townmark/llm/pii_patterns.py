@@ -70,5 +70,5 @@ def pattern_spans(text: str) -> list[Span]:
     if any(digit in text for digit in string.digits):
         for kind, pattern in (IP, _IP), (CARD, _CARD), (PHONE, _PHONE):
             matches = pattern.finditer(text)
-            spans += [Span(*match.span(), kind) for match in matches if is_plausible(kind, match[0])]
+            spans += [Span(*hit.span(), kind) for hit in matches if is_plausible(kind, hit[0])]
     return in_reading_order(spans)

@@ -38,7 +38,7 @@ def _side(sets: pa.Table) -> _Side:
 
 
 def _strips(rows: np.ndarray, columns: np.ndarray, n_columns: int) -> Iterator[tuple]:
-    """A sparse 0/1 matrix in strips of columns: the rows that have entries, and those as a matrix."""
+    """A sparse 0/1 matrix in strips of columns: the rows with entries, and those as a matrix."""
     order = np.argsort(columns, kind="stable")
     firsts = np.arange(0, n_columns + _STRIP_COLUMNS, _STRIP_COLUMNS)
     for entries in Ragged(order, np.searchsorted(columns[order], firsts)).rows():
@@ -100,7 +100,7 @@ def _roots(n_nodes: int, nodes: np.ndarray, neighbours: np.ndarray) -> np.ndarra
 
 
 def join_tile(sets: pa.Table, similarity: Similarity) -> pa.Table:
-    """Per set that links within the tile: how many documents it links with, and its lowest relative.
+    """Per set that links within the tile: to how many documents, and the lowest set it reaches.
 
     Pairs never leave the tile. A thousand near copies come out as a thousand rows.
     """

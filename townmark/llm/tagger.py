@@ -139,9 +139,10 @@ def loss_and_gradients(
         by_cell = by_cell * keep[step]
 
     by_embedded = by_inputs[:-1, 0, :embedding] + by_inputs[-2::-1, 1, :embedding]
+    by_dimension = by_embedded.swapaxes(0, 1)
     return loss, Network(
         embeddings=np.stack(
-            [np.bincount(symbols.ravel(), row.ravel(), PADDING + 1) for row in by_embedded.swapaxes(0, 1)]
+            [np.bincount(symbols.ravel(), row.ravel(), PADDING + 1) for row in by_dimension]
         ),
         gates=(by_gates @ trace.inputs[:-1].swapaxes(2, 3)).sum(axis=0),
         outputs=(by_scores @ trace.inputs[1:, :, embedding:].swapaxes(2, 3)).sum(axis=0),

@@ -58,7 +58,7 @@ def _scores(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[pa.Table,
 
 
 def _histograms(queries: pa.Table, candidates: pa.Table, bins: int) -> Iterator[pa.Table]:
-    """Counts per query and bin, from the top down to where the tile alone has all that is wanted."""
+    """Counts per query and bin, from the top down to where the tile alone has enough scores."""
     for some, scores in _scores(queries, candidates):
         low, shift, wanted = (some[name].to_numpy()[:, None] for name in ("low", "shift", "wanted"))
         # Each query has a slot below its bins and one above, for scores outside its interval.
@@ -131,7 +131,11 @@ def _narrowed(intervals: DataFrame, histograms: DataFrame, bits: int) -> DataFra
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS, bins: int = BINS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_rows: int = BLOCK_ROWS,
+    bins: int = BINS,
 ) -> DataFrame:
     """Each query's k best candidates as query_id, rank (from 1), id and score.
 
@@ -166,7 +170,9 @@ def top_k(
         F.lit(k).cast("long").alias("wanted"),
     )
     for _ in range(passes):
-        counted = in_tiles(intervals, lambda *tile: _histograms(*tile, bins), "key long, bin long, hits long")
+        counted = in_tiles(
+            intervals, lambda *tile: _histograms(*tile, bins), "key long, bin long, hits long"
+        )
         intervals = materialize(_narrowed(intervals, counted, bits))
 
     winners = in_tiles(intervals, _winners, "key long, query_id long, id long, score long")
