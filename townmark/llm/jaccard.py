@@ -12,13 +12,14 @@
 Nothing is capped. Shingles, sets and rows are told apart by 64-bit hashes.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.llm.components import connected_components
 from townmark.llm.prefix_tiles import LINKS_SCHEMA, join_tile
 from townmark.llm.shingles import Similarity, shingle
-from townmark.operators.joins import join_many_to_one
+from townmark.operators.joins import join_many_to_one, salted_join
 from townmark.operators.ordering import with_running_total
 from townmark.settings import lent
 from townmark.sources.scratch import materialize
@@ -35,9 +36,21 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
-def _distinct_sets(heads: DataFrame) -> DataFrame:
-    """Per set that is not empty: its ``copies``, its ``first`` row and whether it ``may_link``."""
-    holders = heads.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+def _members(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Which set each row has."""
+    without_shingles = shingle("text", similarity, np.zeros_like).alias("set")
+    keyed = documents.select("doc_id", _row_key(), without_shingles)
+    return keyed.select("doc_id", "row_key", "set.set_id", "set.size", "set.allowance")
+
+
+def _distinct_sets(documents: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per set that is not empty: its ``copies``, its ``first`` row and whether it ``may_link``.
+
+    The heads go straight from the texts into the shuffle. Stored, they would be half the corpus.
+    """
+    heads = documents.select(shingle("text", similarity, similarity.head_length).alias("set"))
+    postings = heads.select("set.set_id", F.explode("set.shingles").alias("shingle"))
+    holders = postings.groupBy("shingle")
     private = (
         holders.agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_holder"))
         .where(F.col("set_id") == F.col("last_holder"))
@@ -46,7 +59,7 @@ def _distinct_sets(heads: DataFrame) -> DataFrame:
     )
     seniority = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
     sets = (
-        heads.where(F.col("size") > 0)
+        members.where(F.col("size") > 0)
         .groupBy("set_id", "size", "allowance")
         .agg(F.count("*").alias("copies"), F.min(seniority).alias("first"))
     )
@@ -64,13 +77,13 @@ def _grouped_sets(documents: DataFrame, sets: DataFrame, similarity: Similarity)
     firsts = join_many_to_one(
         documents.select(_row_key(), "text"), sets.select("first.row_key"), ["row_key"], "inner"
     )
-    whole = firsts.select(shingle(F.col("text"), similarity).alias("set"))
+    whole = firsts.select(shingle("text", similarity, lambda sizes: sizes).alias("set"))
     whole = materialize(whole.select("set.set_id", "set.shingles"))
     postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
     counts = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
     shared = materialize(counts.where(F.col("holders") > 1))
     ordered = (
-        join_many_to_one(postings, shared, ["shingle"], "inner")
+        salted_join(postings, shared, ["shingle"], "inner")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("ordered"))
         .join(sets, "set_id")
@@ -169,14 +182,12 @@ def jaccard_join(
     repeated rows link with each other and are each returned. A null id counts as larger than any
     other. An empty table gives no rows, and other columns are not read.
     """
-    head = shingle(F.col("text"), similarity, heads_only=True).alias("set")
-    keyed = documents.select("doc_id", _row_key(), head)
     with lent(documents.sparkSession, _FREE_SHUFFLE_FILES):
-        heads = materialize(keyed.select("doc_id", "row_key", "set.*"))
-        sets = materialize(_distinct_sets(heads))
+        members = materialize(_members(documents, similarity))
+        sets = materialize(_distinct_sets(documents, members, similarity))
         grouped = materialize(_grouped_sets(documents, sets.where("may_link"), similarity))
         linked = _linked_sets(sets, materialize(_tile_links(grouped, similarity, block_sets)))
-    return join_many_to_one(heads.drop("shingles"), linked, ["set_id"]).select(
+    return join_many_to_one(members, linked, ["set_id"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.ifnull("first.doc_id", "doc_id").alias("component_id"),

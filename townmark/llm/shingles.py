@@ -1,6 +1,6 @@
 """Texts as sets of hashed word shingles, and the arithmetic of a Jaccard threshold on them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,20 +63,23 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return Ragged(np.concatenate(sets), offsets_of([len(shingles) for shingles in sets]))
 
 
-def shingle(text: Column, similarity: Similarity, heads_only: bool = False) -> Column:
-    """A struct of set_id (equal for equal sets), size, head allowance and shingles."""
+def shingle(text: Column | str, similarity: Similarity, length: Callable) -> Column:
+    """A struct of set_id (equal for equal sets), size, head allowance and the lowest shingles.
+
+    ``length`` says from the sizes of sets how many of their shingles are wanted.
+    """
 
     @F.arrow_udf("set_id long, size long, allowance long, shingles array<long>")
     def shingle_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(columns):
             sets = shingle_sets(texts, similarity.shingle_words)
             ids = np.fromiter(map(xxhash.xxh3_64_intdigest, sets.rows()), np.uint64)
-            wanted = sets.heads(similarity.head_length(sets.lengths)) if heads_only else sets
             yield struct_of(
                 set_id=ids.view(np.int64),
                 size=sets.lengths,
                 allowance=similarity.head_allowance(sets.lengths),
-                shingles=wanted.to_lists(),
+                shingles=sets.heads(length(sets.lengths)).to_lists(),
             )
 
-    return shingle_texts(text)
+    # Otherwise the optimizer may shingle a text anew for a filter that it infers.
+    return shingle_texts.asNondeterministic()(text)
