@@ -8,7 +8,7 @@ from tests.building import border, fix, row, ruling, values
 from townmark.model import IntegrityError
 from townmark.operators import minting
 from townmark.plans import fixes, upkeep
-from townmark.plans.fix_ledger import CODE_MAP
+from townmark.plans.fix_ledger import CODE_MAP, FixLedger
 from townmark.plans.workspace import Workspace
 
 
@@ -93,4 +93,6 @@ def test_renumbering_parts_accidents_and_keeps_deliberate_groups(spark, inputs,
         ("L0004", "ELM", "L0007"),
     ]
     code_map = Workspace(spark, folder, warehouse).table(CODE_MAP).read()
-    assert values(minting.renumbered_deliberate_codes(code_map), "citycode") == ["L0002"]
+    assert set(values(code_map.where("deliberate"), "new_code")) == {"L0002"}
+    ledger = FixLedger(Workspace(spark, folder, warehouse))
+    assert values(ledger.deliberate_codes(), "citycode") == ["L0002"]

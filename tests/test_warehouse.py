@@ -205,6 +205,11 @@ def test_the_checks_and_histories_see_the_backups(spark, inputs, warehouse):
     assert values(old_side, "citynamenorm", "citycode") == [("ABEL", "L0002"), ("FEN", "L0001")]
 
 
+def test_backups_alone_make_a_history(spark, folder, warehouse):
+    history.publish_lookup(spark, folder, warehouse)
+    assert values(history.place_successors(spark, "no inputs", warehouse), "fate") == ["kept"] * 12
+
+
 def test_expiry_keeps_all_that_later_jobs_need(spark, folder, inputs, warehouse, stop_at, commits):
     inputs(name_rulings=[ruling("MOUNT OPEN", "mint")], dot_places=[])
     earlier = (serving.stamp_listings, serving.stamp_listings, serving.merge_listing_updates)

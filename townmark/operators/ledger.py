@@ -1,7 +1,7 @@
 """What has become of the stewards' fixes, so that a correction is not carried out twice.
 
 Fixes stay in their table for ever, while the codes that they name get renumbered and merged. The
-ledger says what each fix's code is called now, which fixes a full round of corrections has
+ledger says what each fix's code is called now, which fixes a full pass of corrections has
 *settled*, and in which state that left the rows. A settled fix does not touch such a row again.
 """
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 # The memory, such as "512m", that a measured table may take as a broadcast.
 BUDGET_SETTING = "spark.townmark.broadcastBudget"
 
-# By default that budget is the smaller of the driver's and an executor's heap, divided by this.
+# By default that budget is the smallest heap of the application's JVMs, divided by this.
 _HEAP_PARTS = 8
 
 # A hash table's bytes per row besides the values, and by how much stored values may unpack.

@@ -69,7 +69,7 @@ class FixLedger:
     def store(self, settling: DataFrame | None = None) -> dict:
         """Write the ledger, and give the properties with which a lookup's commit adopts it.
 
-        ``settling`` is the lookup as a full round of corrections left it.
+        ``settling`` is the lookup as a full pass of corrections left it.
         """
         tables = {ENTRIES: self.fixes.select(*ledger.ENTRY_COLUMNS)}
         if settling is not None:

@@ -17,7 +17,7 @@ _REPORT = "table_name string, folder string, files bigint, bytes bigint, fate st
 
 def _table_names(work: Workspace, below: str = "") -> Iterator[str]:
     for name in filesystem.list_names(work.spark, f"{work.warehouse}/{below}"):
-        if "versions" in filesystem.list_names(work.spark, f"{work.warehouse}/{below}{name}"):
+        if "data" in filesystem.list_names(work.spark, f"{work.warehouse}/{below}{name}"):
             yield f"{below}{name}"
         elif f"{below}{name}" not in _STREAM_FOLDERS:
             yield from _table_names(work, f"{below}{name}/")
@@ -27,6 +27,8 @@ def _needed_versions(work: Workspace, tables: dict[str, Table]) -> dict[tuple[st
     """The table versions that must stay, each with the reason."""
     needed = {}
     for name, table in tables.items():
+        if not table.exists():
+            continue
         if name == BACKUPS:
             needed |= {(name, number): "saved" for number in table.numbers()}
         elif not name.startswith(f"{RUNS}/"):
@@ -45,17 +47,14 @@ def _needed_versions(work: Workspace, tables: dict[str, Table]) -> dict[tuple[st
 
 
 def _expire(name: str, table: Table, needed: dict[tuple[str, int], str]) -> Iterator[tuple]:
-    reasons = {}
-    for number in table.numbers():
-        for folder in table.version(number).folders:
-            reasons[folder] = needed.get((name, number)) or reasons.get(folder)
-    for folder, reason in reasons.items():
-        path = f"{table.path}/{folder}"
-        if filesystem.exists(table.spark, path):
-            held = filesystem.contents(table.spark, path)
-            removed = reason is None and filesystem.remove_if_own(table.spark, path)
-            fate = "removed" if removed else reason or "expired"
-            yield name, path, held.files, held.size, fate
+    """Go through all data folders of a table, also those of writes that were never committed."""
+    kept = [number for number in table.numbers() if (name, number) in needed]
+    reasons = {folder: needed[name, n] for n in kept for folder in table.version(n).folders}
+    for folder in filesystem.list_names(table.spark, f"{table.path}/data"):
+        path, reason = f"{table.path}/data/{folder}", reasons.get(f"data/{folder}")
+        held = filesystem.contents(table.spark, path)
+        removed = reason is None and filesystem.remove_if_own(table.spark, path)
+        yield name, path, held.files, held.size, "removed" if removed else reason or "expired"
 
 
 def expire_superseded_data(spark: SparkSession, input_dir: str, warehouse=None) -> DataFrame:
@@ -68,8 +67,7 @@ def expire_superseded_data(spark: SparkSession, input_dir: str, warehouse=None)
     """
     work = Workspace(spark, input_dir, warehouse)
     upkeep.record_highest_number(work)
-    opened = {name: work.table(name) for name in _table_names(work)}
-    tables = {name: table for name, table in opened.items() if table.exists()}
+    tables = {name: work.table(name) for name in _table_names(work)}
     needed = _needed_versions(work, tables)
     report = [row for name, table in tables.items() for row in _expire(name, table, needed)]
     return spark.createDataFrame(report, _REPORT)

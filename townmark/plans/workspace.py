@@ -129,7 +129,9 @@ class Workspace:
     def saved_versions(self, last_of_each_day: bool = False) -> DataFrame:
         """The input snapshots and the backups, by ``snapshotdate`` and ``backup`` (inputs: 0)."""
         backups = self.backups()
-        days, given = backups.days(), self.read("lookup_snapshots").withColumn("backup", F.lit(0))
+        days = backups.days()
+        read = self.inputs.read_if_any if days else self.inputs.read
+        given = read("lookup_snapshots").withColumn("backup", F.lit(0))
         if last_of_each_day:
             last = {day: number for number, day in days.items()}
             days = {number: day for day, number in last.items()}

@@ -15,6 +15,9 @@ _CSV = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 
+# For folders that nobody learns of before they are complete, and that so need no marker file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Spark reads "" as null unless null is given another spelling, here a Unicode noncharacter.
 # A header that disagrees with the schema is an error rather than a silent swap of columns.
 READ_OPTIONS = {

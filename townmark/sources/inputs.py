@@ -36,6 +36,10 @@ class Inputs:
         path, file_format = self.locate(table)
         return read_files(self.spark, [path], SCHEMAS[table], file_format)
 
+    def read_if_any(self, table: str) -> DataFrame:
+        """The table, or no rows if it is not among the inputs."""
+        return self.read(table) if self.has(table) else read_files(self.spark, [], SCHEMAS[table])
+
     def missing_columns(self) -> list[str]:
         """The declared columns that the Parquet inputs lack, and that are read as null."""
         missing = []

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townmark.sources.formats import read_files, write_files
+from townmark.sources.formats import UNMARKED, read_files, write_files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,5 +37,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table, so that later plans know their real size."""
     folder = f"{shared_folder(rows.sparkSession)}/table-{uuid4().hex}"
-    write_files(rows, folder)
+    write_files(rows, folder, options=UNMARKED)
     return read_files(rows.sparkSession, [folder], rows.schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from townmark.sources import filesystem
-from townmark.sources.formats import read_files, write_files
+from townmark.sources.formats import UNMARKED, read_files, write_files
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.lasting = lasting
-        self.options = options or {}
+        self.options = UNMARKED | (options or {})
         names = filesystem.list_names(spark, f"{path}/versions")
         committed = [name for name in names if re.fullmatch(r"\d+\.json", name)]
         self.latest = max((int(name.removesuffix(".json")) for name in committed), default=0)
