@@ -9,7 +9,7 @@ from tests.building import values
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, table, with_clashes, words
 from townmark.llm import importance, jobs
-from townmark.llm.labels import labelled_sample
+from townmark.llm.samples import labelled_sample
 
 CLEAN = [prose(150, seed) for seed in range(60)]
 # Text that is deliberately spoiled for the test: symbols, shouting and stutter.

@@ -14,7 +14,7 @@ from townmark.llm import (
     top_k,
     toxicity,
 )
-from townmark.llm.labels import labelled_sample
+from townmark.llm.samples import labelled_sample
 from townmark.llm.shingles import Similarity
 
 # The most labelled documents that a classifier is fitted on.

@@ -14,6 +14,7 @@ from townmark.llm import spans
 from townmark.llm.arrays import as_objects, text_slices
 from townmark.llm.pii_examples import planted_examples
 from townmark.llm.pii_patterns import KINDS, in_reading_order, is_plausible, pattern_spans
+from townmark.llm.samples import lowest_hashes
 from townmark.llm.spans import Example, Span, Training
 from townmark.llm.tagger import Network
 
@@ -30,10 +31,11 @@ def train_on_spans(
     labelled: DataFrame, max_examples: int = 10_000, training: Training = Training()
 ) -> Network:
     """Fit a tagger on at most so many annotated passages: text, and spans of (kind, start, end)."""
-    sample = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text", "spans"))
+    usable = labelled.select("text", "spans").dropna()
+    sample = lowest_hashes(usable, F.xxhash64("text", "spans"), max_examples, labelled.count())
     examples = [
         Example(text, [Span(mark.start, mark.end, KINDS.index(mark.kind)) for mark in marks])
-        for text, marks in sample.take(max_examples)
+        for text, marks in sample.collect()
     ]
     return spans.train(examples, len(KINDS), training)
 
@@ -44,21 +46,18 @@ def train_on_corpus(
     n_examples: int = 8_000,
     training: Training = Training(),
 ) -> Network:
-    """Fit a tagger without annotations, on spans planted in at most so many passages of the texts."""
-    lot = F.xxhash64("text")
+    """Fit a tagger without annotations, on spans planted in at most so many passages of text."""
+    lot = F.xxhash64("doc_id", "text")
     first = 1 + F.pmod(lot, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1)))
     passage = F.substring("text", first.cast("int"), _PASSAGE_CHARS)
-    sample = (
-        documents.where(F.col("text") != "")
-        .select(F.xxhash64("doc_id", lot).alias("lot"), passage.alias("passage"))
-        .orderBy("lot")
-    )
-    passages = list(dict.fromkeys(row.passage for row in sample.take(max_passages)))
+    candidates = documents.where(F.col("text") != "").select(lot.alias("lot"), passage)
+    sample = lowest_hashes(candidates, F.col("lot"), max_passages, documents.count())
+    passages = [text for _, text in sample.collect()]
     return spans.train(planted_examples(passages, n_examples, training.seed), len(KINDS), training)
 
 
 def _additions(text: str, tagged: list[Span], matched: list[Span]) -> list[Span]:
-    """The tagger's spans that lie enough outside the matches. It cannot do checksums, so they follow."""
+    """The tagged spans that reach well beyond the matches and pass the check of their kind."""
     is_new = bytearray([1]) * len(text)
     for start, end, _ in matched:
         is_new[start:end] = bytes(end - start)
