@@ -9,7 +9,7 @@ probability it began with. The *landing* then rounds the last few.
 import numpy as np
 
 # This many documents stay undecided after a flight in triples, as a counterweight to large ones.
-RESERVE = 128
+RESERVE = 64
 
 # The landing weighs all roundings of this many documents, and aims within this share of the tokens.
 LANDING_SIZE = 10

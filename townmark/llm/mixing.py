@@ -20,7 +20,7 @@ from townmark.operators.joins import join_many_to_one
 from townmark.operators.ordering import with_position
 from townmark.sources.scratch import materialize
 
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 1024
 
 # Takes one row per source (source, source_size, source_documents) and adds its weight.
 Weighting = Callable[[DataFrame], DataFrame]
