@@ -12,33 +12,46 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from townmark.llm import chat_template
 from townmark.llm.arrays import SLICE_BYTES, Ragged, as_objects, cuts, offsets_of, struct_of
 from townmark.llm.bpe import Tokenizer, encode_slices
+from townmark.operators.joins import join_many_to_one
 
 MAX_SEQUENCE_TURNS = 512
 
-_AUDIT_COLUMNS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-_AUDITS_AT_ONCE = 1000
+_ROWS_AT_ONCE = 1000
 
 
 def _sequences(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Turns gathered into sequences of bounded length. A long conversation is spread by turn number."""
-    filled = turns.select(
-        "conv_id",
+    """Turns gathered into sequences of at most ``max_turns``.
+
+    A longer conversation is spread over tasks by stretches of its turn numbers. Where those are
+    crowded, a stretch overflows into further sequences.
+    """
+    keyed = turns.select(
+        F.struct("conv_id").alias("conversation"),
         "turn",
-        F.floor(F.col("turn") / max_turns).alias("stretch"),
         *(F.ifnull(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
-    numbered = filled.withColumn("number", F.row_number().over(in_order) - 1)
-    gathered = numbered.groupBy(
-        "conv_id", "stretch", F.floor(F.col("number") / max_turns).alias("overflow")
-    ).agg(F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
-    part = F.struct(F.isnull("stretch").alias("unnumbered"), "stretch", "overflow")
-    return gathered.select("conv_id", part.alias("part"), "turns")
+    count, span = F.count("*"), F.max("turn").cast("double") - F.min("turn") + 1
+    long_ones = (
+        keyed.groupBy("conversation")
+        .agg(F.when(count > max_turns, F.ifnull(span, F.lit(1)) * max_turns / count).alias("width"))
+        .dropna()
+    )
+    stretched = join_many_to_one(keyed, long_ones, ["conversation"]).withColumns(
+        {"is_whole": F.isnull("width"), "stretch": F.floor(F.col("turn") / F.col("width"))}
+    )
+    stretch = "conversation", "is_whole", "stretch"
+    in_order = Window.partitionBy(*stretch).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    gathered = (
+        stretched.withColumn("number", F.row_number().over(in_order) - 1)
+        .groupBy(*stretch, F.floor(F.col("number") / max_turns).alias("overflow"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
+    )
+    part = F.struct(F.isnull("stretch").alias("unnumbered"), "stretch", "overflow").alias("part")
+    return gathered.select("conversation.conv_id", "is_whole", part, "turns")
 
 
 def _layouts(columns: Iterable[pa.Array]) -> Iterator[chat_template.Layout]:
@@ -64,7 +77,8 @@ def _assembled(turns: Column, tokenizer: Tokenizer, train_on_end: bool) -> Colum
                 yield layout.segments
 
         for encoded in encode_slices(segments(), vocabulary(), pattern):
-            ids, mask = chat_template.assemble(waiting.popleft(), encoded, first_reserved, train_on_end)
+            layout = waiting.popleft()
+            ids, mask = chat_template.assemble(layout, encoded, first_reserved, train_on_end)
             yield struct_of(input_ids=ids.to_lists(), loss_mask=mask.to_lists())
 
     return assemble.asNondeterministic()(turns)
@@ -76,10 +90,10 @@ def format_conversations(
     train_on_end: bool = False,
     max_turns: int = MAX_SEQUENCE_TURNS,
 ) -> DataFrame:
-    """Turn rows of (conv_id, turn, role, text) into conv_id, part, input_ids and loss_mask.
+    """Turn rows of (conv_id, turn, role, text) into conv_id, is_whole, part, input_ids, loss_mask.
 
     The mask covers the assistant's texts, and with ``train_on_end`` their end marks too. A
-    conversation is one row, unless it runs past ``max_turns``: then it goes on in further rows, in
+    conversation is one row, unless it has more than ``max_turns``: then it has further rows, in
     the order of ``part``. No text is ever cut.
 
     A null text or role is empty, and a null conv_id is a conversation like any other. Null turn
@@ -87,51 +101,82 @@ def format_conversations(
     gives no rows, and other columns are not read.
     """
     tokens = _assembled(F.col("turns"), tokenizer, train_on_end).alias("tokens")
-    assembled = _sequences(turns, max_turns).select("conv_id", "part", tokens)
-    return assembled.select("conv_id", "part", "tokens.*")
-
-
-def _decoded(batches: Iterable[pa.RecordBatch], spellings: Ragged) -> Iterator[tuple]:
-    """Per sequence: its conv_id, its whole text, and the text under its loss mask."""
-    for whole in batches:
-        for rows in cuts(pc.list_value_length(whole["input_ids"]).to_numpy(), SLICE_BYTES // 4):
-            batch = whole[rows]
-            ids, mask = Ragged.from_lists(batch["input_ids"]), Ragged.from_lists(batch["loss_mask"])
-            masked = Ragged(ids.values[mask.values], offsets_of(mask.values)[ids.offsets])
-            texts = (part.expand(spellings).to_binary().cast(pa.large_string()) for part in (ids, masked))
-            yield from zip(batch["conv_id"].to_pylist(), *map(as_objects, texts), strict=True)
-
-
-def _audit(sequences: Iterable[tuple]) -> tuple:
-    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for _, formatted, masked in sequences:
-        for role, text in chat_template.parse(formatted):
-            turns_digest.update(f"{role}\n{text}\n".encode())
-            n_turns += 1
-        trained = chat_template.unescape(masked)
-        loss_digest.update(trained.encode())
-        loss_chars += len(trained)
-        formatted_chars += len(formatted)
-    return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
+    assembled = _sequences(turns, max_turns).select("conv_id", "is_whole", "part", tokens)
+    return assembled.select("conv_id", "is_whole", "part", "tokens.*")
 
 
-def audit_conversations(formatted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Read each conversation back from nothing but its ids and masks.
+def _read_slice(input_ids: pa.Array, loss_mask: pa.Array, spellings: Ragged) -> pa.Array:
+    ids, mask = Ragged.from_lists(input_ids), Ragged.from_lists(loss_mask).values
+    masked = Ragged(ids.values[mask], offsets_of(mask)[ids.offsets])
+    formatted, trained = (
+        rows.expand(spellings).to_binary().cast("string") for rows in (ids, masked)
+    )
+    sequences = [list(chat_template.parse(text)) for text in as_objects(formatted)]
+    transcripts = ("".join(f"{role}\n{text}\n" for role, text in turns) for turns in sequences)
+    return struct_of(
+        n_turns=pa.array(map(len, sequences), pa.int64()),
+        transcript=pa.array(transcripts, pa.string()),
+        trained=pa.array(map(chat_template.unescape, as_objects(trained)), pa.string()),
+        formatted_chars=pc.utf8_length(formatted).cast(pa.int64()),
+    )
+
+
+def read_back(tokenizer: Tokenizer) -> Column:
+    """What a sequence says, from nothing but its ``input_ids`` and ``loss_mask``.
 
-    Returns conv_id, n_turns, turns_sha256 (of each role and text, each followed by a line feed),
-    loss_chars and loss_sha256 (of the unescaped text under the mask) and formatted_chars. The parts
-    of a conversation stream through the digests, so it need not fit in memory.
+    The struct has n_turns, transcript (each role and text, each followed by a line feed), trained
+    (the unescaped text under the mask) and formatted_chars.
     """
     vocabulary = tokenizer.vocabulary
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT_COLUMNS)])
-    row_type = pa.struct(to_arrow_schema(schema))
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = _decoded(batches, chat_template.spellings(vocabulary()))
-        audits = ((conv_id, *_audit(parts)) for conv_id, parts in groupby(sequences, itemgetter(0)))
-        while rows := list(islice(audits, _AUDITS_AT_ONCE)):
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+    @F.arrow_udf("n_turns long, transcript string, trained string, formatted_chars long")
+    def read_sequences(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        spellings = chat_template.spellings(vocabulary())
+        for ids, mask in columns:
+            for rows in cuts(pc.list_value_length(ids).to_numpy(), SLICE_BYTES // 4):
+                yield _read_slice(ids[rows], mask[rows], spellings)
+
+    return read_sequences.asNondeterministic()("input_ids", "loss_mask")
+
+
+def _joined_audit(parts: Iterable[dict]) -> dict:
+    """A conversation's audit from those of its parts, whose texts stream through the digests."""
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    digests = {"turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
+    for part in parts:
+        if part["texts"] is None:
+            return part
+        totals = {name: total + part[name] for name, total in totals.items()}
+        for digest, text in zip(digests.values(), part["texts"], strict=True):
+            digest.update(text.encode())
+    return part | totals | {name: digest.hexdigest() for name, digest in digests.items()}
+
+
+def audit_conversations(formatted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Counts and digests of what ``read_back`` finds in each conversation.
+
+    Returns conv_id, n_turns, turns_sha256, loss_chars, loss_sha256 and formatted_chars. Only the
+    texts of conversations in several parts are shuffled, and even those need not fit in memory.
+    """
+    read = formatted.withColumn("read", read_back(tokenizer))
+    audits = read.select(
+        "conv_id",
+        "read.n_turns",
+        F.sha2("read.transcript", 256).alias("turns_sha256"),
+        F.length("read.trained").cast("long").alias("loss_chars"),
+        F.sha2("read.trained", 256).alias("loss_sha256"),
+        "read.formatted_chars",
+        "part",
+        F.when(~F.col("is_whole"), F.array("read.transcript", "read.trained")).alias("texts"),
+    )
+    schema = audits.drop("part", "texts").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        joined = (_joined_audit(group) for _, group in groupby(parts, itemgetter("conv_id")))
+        while rows := list(islice(joined, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.select("conv_id", "input_ids", "loss_mask").mapInArrow(audit, schema)
+    in_order = audits.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.drop("part").mapInArrow(join_parts, schema)
