@@ -75,6 +75,20 @@ def _bags(texts: pa.Array) -> _Bags:
     return _Bags(text, word, counted / words.sums(n_subwords)[text], vocabulary)
 
 
+def _bags_in_slices(texts: pa.Array) -> _Bags:
+    """``_bags`` of more texts than should be split into words at once."""
+    slices = list(text_slices([texts])) or [texts]
+    parts = list(map(_bags, slices))
+    words = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    renumbering = Ragged(words.indices.to_numpy(), offsets_of([len(p.vocabulary) for p in parts]))
+    first_texts = offsets_of(list(map(len, slices)))[:-1]
+    shifted = [
+        (part.text + first, numbers[part.word], part.share)
+        for part, first, numbers in zip(parts, first_texts, renumbering.rows(), strict=True)
+    ]
+    return _Bags(*map(np.concatenate, zip(*shifted, strict=True)), words.dictionary)
+
+
 def _subwords(vocabulary: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The n-grams of the words, with their edges marked, in portions of (words, buckets)."""
     first = 0
@@ -127,7 +141,7 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     Embeddings are sparse and never negative, so that a few insults are not drowned by the chance
     weights of hundreds of ordinary words. Without a toxic example, everything is harmless.
     """
-    bags = _bags(texts)
+    bags = _bags_in_slices(texts)
     importance = 0.5 / np.bincount(labels, minlength=2)[labels]
     buckets = _leaning_toxic(bags, importance * _SIDES[labels], training.n_buckets)
     subwords = _embedded_subwords(bags.vocabulary, buckets, training.n_buckets)
@@ -165,7 +179,8 @@ def train(examples: DataFrame, training: Training = Training()) -> Model:
     """
     lot = F.xxhash64("text", "label").alias("lot")
     keyed = examples.select(F.make_valid_utf8("text").alias("text"), "label", lot).dropna()
-    sizes = materialize(keyed.select("lot", "label", F.octet_length("text").alias("bytes")).distinct())
+    sizes = keyed.select("lot", "label", F.octet_length("text").alias("bytes"))
+    sizes = materialize(sizes.distinct())
     counts = dict(sizes.groupBy("label").count().collect())
     commonness = F.lit([counts.get(label, 0) ** 0.5 for label in (0, 1)])[F.col("label")]
     queue = sizes.withColumn("turn", F.shiftrightunsigned("lot", 12) * commonness)
