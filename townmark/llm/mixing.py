@@ -154,13 +154,13 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each document with all its columns, as often as the plan takes it.
 
-    Rows equal in id, source and text count as one document, of which one row stands for all.
+    Rows equal in id, source and text count as one document, of which one row stands for all. The
+    texts are shuffled once, which also interleaves the sources.
     """
-
-    def key(fingerprint: Column) -> Column:
-        return F.struct("doc_id", "source", fingerprint.alias("fingerprint")).alias("key")
-
-    taken = plan.where(F.col("copies") > 0).select(key(F.col("fingerprint")), "copies")
-    packed = documents.select(key(_fingerprint()), F.struct("*").alias("document"))
-    joined = packed.dropDuplicates(["key"]).join(taken, "key")
+    # Plain, non-null key columns let the join reuse the partitioning that dropped the repeats.
+    key, identity = ["fingerprint", "identity"], F.xxhash64("source", "doc_id").alias("identity")
+    taken = plan.where(F.col("copies") > 0).select("fingerprint", identity, "copies")
+    whole_row = F.struct("*").alias("document")
+    packed = documents.select(_fingerprint().alias("fingerprint"), identity, whole_row)
+    joined = packed.dropDuplicates(key).join(taken, key)
     return joined.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
