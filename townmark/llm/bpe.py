@@ -17,6 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.llm.arrays import SLICE_BYTES, Ragged, as_objects, cuts, text_slices
+from townmark.llm.batches import batch_udf
 from townmark.llm.merges import Vocabulary, build_vocabulary, read_ranks, replay_merges
 from townmark.llm.sharing import share
 
@@ -86,7 +87,7 @@ class Tokenizer:
         """
         vocabulary, pattern = self.vocabulary, self.pattern
 
-        @F.arrow_udf("array<int>")
+        @batch_udf("array<int>")
         def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             slices = map(as_objects, text_slices(columns))
             return map(Ragged.to_lists, encode_slices(slices, vocabulary(), pattern))
@@ -98,7 +99,7 @@ class Tokenizer:
         """The bytes that an array of ids stands for. Null decodes to none; an unknown id fails."""
         vocabulary = self.vocabulary
 
-        @F.arrow_udf("binary")
+        @batch_udf("binary")
         def decode_arrays(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = vocabulary()
             for column in columns:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from townmark.llm import chat_template
 from townmark.llm.arrays import SLICE_BYTES, Ragged, as_objects, cuts, offsets_of, struct_of
+from townmark.llm.batches import batch_udf
 from townmark.llm.bpe import Tokenizer, encode_slices
 from townmark.operators.joins import join_many_to_one
 
@@ -67,7 +68,7 @@ def _layouts(columns: Iterable[pa.Array]) -> Iterator[chat_template.Layout]:
 def _assembled(turns: Column, tokenizer: Tokenizer, train_on_end: bool) -> Column:
     vocabulary, pattern, first_reserved = tokenizer.vocabulary, tokenizer.pattern, tokenizer.size
 
-    @F.arrow_udf("input_ids array<int>, loss_mask array<boolean>")
+    @batch_udf("input_ids array<int>, loss_mask array<boolean>")
     def assemble(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         waiting = deque()
 
@@ -129,7 +130,7 @@ def read_back(tokenizer: Tokenizer) -> Column:
     """
     vocabulary = tokenizer.vocabulary
 
-    @F.arrow_udf("n_turns long, transcript string, trained string, formatted_chars long")
+    @batch_udf("n_turns long, transcript string, trained string, formatted_chars long")
     def read_sequences(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         spellings = chat_template.spellings(vocabulary())
         for ids, mask in columns:

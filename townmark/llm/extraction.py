@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.llm.arrays import as_objects, struct_of, text_slices
+from townmark.llm.batches import batch_udf
 from townmark.llm.html_tree import CONTAINERS, HEADINGS, Element, Page, PageReader, Run
 from townmark.operators.joins import join_many_to_one
 from townmark.sources.scratch import materialize
@@ -141,7 +142,7 @@ def host_of(url: Column | str) -> Column:
 def winning_paths(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
     """Per host, the ``paths`` that at least this share of its pages voted for, the best first."""
 
-    @F.arrow_udf("string")
+    @batch_udf("string")
     def best_path(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sources in text_slices(columns):
             trees = map(PageReader().read, as_objects(sources))
@@ -172,7 +173,7 @@ def extract_articles(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
     returned. Other columns are kept, but for ``text`` and ``path``, which are replaced.
     """
 
-    @F.arrow_udf("text string, path string")
+    @batch_udf("text string, path string")
     def extract(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, host_paths in columns:
             paths = iter(host_paths.to_pylist())

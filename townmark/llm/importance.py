@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townmark.llm.arrays import Ragged, struct_of, text_slices
+from townmark.llm.batches import batch_udf, limit_batches
 from townmark.llm.words import hash_words, scramble
 from townmark.operators.ordering import with_position
 from townmark.sources.scratch import materialize
@@ -50,6 +51,7 @@ def count_ngrams(documents: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "ngrams": counts[used]})
 
+    limit_batches(documents.sparkSession)
     partial = documents.select("text").mapInArrow(count, "bucket long, ngrams long")
     totals = partial.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     counts = np.zeros(n_buckets)
@@ -78,7 +80,7 @@ def _gumbel_key(weight: Column, noise: Column) -> Column:
 
 
 def _weigh(ratios: np.ndarray) -> Column:
-    @F.arrow_udf("log_weight double, n_ngrams long")
+    @batch_udf("log_weight double, n_ngrams long")
     def weigh(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(columns):
             buckets = ngram_buckets(texts, len(ratios))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from townmark.llm import spans
 from townmark.llm.arrays import as_objects, text_slices
+from townmark.llm.batches import batch_udf
 from townmark.llm.pii_examples import planted_examples
 from townmark.llm.pii_patterns import KINDS, in_reading_order, is_plausible, pattern_spans
 from townmark.llm.samples import lowest_hashes
@@ -102,7 +103,7 @@ def find(text: Column | str, network: Network) -> Column:
     null or empty text has none, and a text's spans depend on nothing but that text.
     """
 
-    @F.arrow_udf("array<struct<kind string, start int, end int, by_pattern boolean>>")
+    @batch_udf("array<struct<kind string, start int, end int, by_pattern boolean>>")
     def find_personal_data(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(columns):
             found = [_described(matched, added) for _, matched, added in _scan(texts, network)]
@@ -115,7 +116,7 @@ def find(text: Column | str, network: Network) -> Column:
 def redact(text: Column | str, network: Network) -> Column:
     """The text with a mark such as ``[EMAIL]`` in place of each span. A null text stays null."""
 
-    @F.arrow_udf("string")
+    @batch_udf("string")
     def redact_personal_data(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(columns):
             # A clean text is not sent back to the JVM, which still has it.

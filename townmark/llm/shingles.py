@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from townmark.llm.arrays import Ragged, offsets_of, struct_of, text_slices
+from townmark.llm.batches import batch_udf
 from townmark.llm.words import hash_words, ngram_hashes, window_hashes
 
 
@@ -69,7 +69,7 @@ def shingle(text: Column | str, similarity: Similarity, length: Callable) -> Col
     ``length`` says from the sizes of sets how many of their shingles are wanted.
     """
 
-    @F.arrow_udf("set_id long, size long, allowance long, shingles array<long>")
+    @batch_udf("set_id long, size long, allowance long, shingles array<long>")
     def shingle_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(columns):
             sets = shingle_sets(texts, similarity.shingle_words)

@@ -18,7 +18,7 @@ from townmark.llm.arrays import offsets_of, ranges
 # Each character lies in the core of one window, with at least the margin as context either side.
 WINDOW, MARGIN = 224, 16
 _CORE = WINDOW - 2 * MARGIN
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 512
 
 
 class Span(NamedTuple):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.llm.arrays import SLICE_BYTES, Ragged, as_objects, offsets_of, text_slices
+from townmark.llm.batches import batch_udf
 from townmark.llm.optimizer import Adam
 from townmark.llm.sharing import share
 from townmark.llm.words import ngram_hashes, scramble, split_words
@@ -197,7 +198,7 @@ def score(spark: SparkSession, text: Column | str, model: Model) -> Column:
     """
     shared = share(spark, model)
 
-    @F.arrow_udf("double")
+    @batch_udf("double")
     def score_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = shared()
         return (pa.array(predict(texts, fitted)) for texts in text_slices(columns))
