@@ -46,6 +46,13 @@ def test_an_outsized_document_does_not_upset_the_token_total(probability):
         assert draw(start, sizes, seed) @ sizes == pytest.approx(start @ sizes, rel=0.03)
 
 
+@pytest.mark.parametrize("probability", [2e-16, 1 - 1e-16])
+def test_a_probability_within_rounding_error_of_certainty_is_certain(probability):
+    for count in range(1, 70):
+        drawn = draw(np.full(count, probability), skewed_sizes(count), count)
+        assert set(drawn) == {round(probability)}
+
+
 def test_what_limited_sources_cannot_take_is_shared_out_again(spark):
     sizes = {"B": 10, "a": 50, "é": 440, None: 500}
     rows = [(n, source, "w " * 10) for source, size in sizes.items() for n in range(size // 10)]

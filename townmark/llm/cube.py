@@ -49,7 +49,7 @@ def fly(probabilities: np.ndarray, sizes: np.ndarray, rng: np.random.Generator)
     Three documents have a null space of their own: the cross product of their sizes and their
     counts. Disjoint triples move at once, and each decides a document.
     """
-    probabilities = probabilities.copy()
+    probabilities = _snap(probabilities)
     while len(undecided := _undecided(probabilities)) > RESERVE:
         triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
         direction = np.cross(sizes[triples], np.ones(3))
