@@ -1,6 +1,9 @@
 """From raw documents to training tokens: select, deduplicate, redact, mix and encode.
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables.
+
+In every stage texts are read whole, a null id, language or source is a value like any other, and an
+empty table stays empty. Further columns pass through all stages but the last, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +14,32 @@ from townmark.sources.scratch import materialize
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws. Null and blank texts go."""
+    """Keep the documents that importance resampling draws. Null and blank texts go.
+
+    Repeated rows stay or go together.
+    """
     return jobs.draw_by_quality(docs, jobs.read_table(spark, sf_dir, "labels")).keep_drawn(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep one document of each group that five-word shingles link at a similarity of 0.8.
+
+    The smallest id stays, once even if its row is repeated. Null and blank texts all stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and recount ``n_chars``. Every row stays."""
+    """Replace personal data by marks and recount ``n_chars``. All rows and null texts stay."""
     redacted = docs.withColumn("text", pii.redact("text", pii.train_on_corpus(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that each source has its weight's share of the words."""
+    """Drop and repeat documents so that each source has its weight's share of the words.
+
+    Null and blank texts go. Each of several repeated rows is drawn on its own.
+    """
     return mixing.apply_mix(docs, jobs.plan_source_mix(docs))
 
 
