@@ -72,7 +72,10 @@ def decode_ids(ids: Ragged, vocabulary: Vocabulary) -> Ragged:
 
 
 class Tokenizer:
-    """Column functions for one vocabulary, which is sent to each executor once."""
+    """Column functions for one vocabulary, which is sent to each executor once.
+
+    They give one value per row, equal for repeated rows, and touch no other column.
+    """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.size = vocabulary.tokens.n_rows

@@ -2,6 +2,9 @@
 
 Patterns find the standard spellings. A BiLSTM-CRF reads every character as well and adds what they
 miss, such as a disguised address, a national phone number or two numbers that run together.
+
+``find`` and ``redact`` give one value per row, equal for repeated rows, and touch no other column.
+An empty corpus still trains a tagger, from the planted spans alone.
 """
 
 from collections.abc import Iterator

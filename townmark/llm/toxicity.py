@@ -194,7 +194,8 @@ def train(examples: DataFrame, training: Training = Training()) -> Model:
 def score(spark: SparkSession, text: Column | str, model: Model) -> Column:
     """The probability that a whole text of any length is toxic, from nothing but that text.
 
-    A null or blank text has the zero vector, and so gets the softmax of the bias.
+    A null or blank text has the zero vector, and so gets the softmax of the bias. Repeated rows
+    score the same, an empty table has no scores, and no other column is touched.
     """
     shared = share(spark, model)
 
