@@ -9,6 +9,7 @@ from tests.building import values
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, sql_result, table, with_clashes, words
 from townmark.llm import jaccard, jobs, jobs_sql
+from townmark.llm.cliques import find_cliques
 from townmark.llm.components import connected_components
 from townmark.llm.shingles import Similarity
 
@@ -70,6 +71,21 @@ def test_the_join_is_the_same_without_broadcasts(spark, as_if_large):
     assert values(joined, *RESULT) == brute_force(texts, Similarity())
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    original, found = words(200, 0), []
+    texts = [" ".join([*original[:n], f"edit{n}", *original[n + 1 :]]) for n in range(200)]
+    texts += [texts[0], *(" ".join(original[cut:]) for cut in (20, 25, 30, 45, 90))]
+
+    def recording(*arguments):
+        found.append(find_cliques(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(jaccard, "find_cliques", recording)
+    joined = jaccard.jaccard_join(documents(spark, texts), Similarity(4, 85), block_sets=16)
+    assert values(joined, *RESULT) == brute_force(texts, Similarity(4, 85))
+    assert values(found[0].groupBy("clique").count(), "count") == [200]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     families = [[f"w{family}x{n}" for n in range(20)] for family in range(100)]
     texts = [" ".join(whole[:size]) for whole in families for size in (20, 17)]

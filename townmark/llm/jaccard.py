@@ -9,15 +9,18 @@
 5. Each tile filters its pairs of groups, then expands and verifies their members.
 6. The tiles' spanning edges give the connected components.
 
-Nothing is capped. Shingles, sets and rows are told apart by 64-bit hashes.
+Near copies that fill more than a block are first searched for a clique, whose members provably link
+and are not sent to meet each other. Nothing is capped. Shingles, sets and rows are told apart by
+64-bit hashes.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from townmark.llm.cliques import find_cliques, links_within
 from townmark.llm.components import connected_components
-from townmark.llm.prefix_tiles import LINKS_SCHEMA, join_tile
+from townmark.llm.prefix_tiles import LINKS_SCHEMA, NO_CLIQUE, join_tile
 from townmark.llm.shingles import Similarity, shingle
 from townmark.operators.joins import join_many_to_one, salted_join
 from townmark.operators.ordering import with_running_total
@@ -28,6 +31,8 @@ from townmark.sources.scratch import materialize
 BLOCK_SETS = 1024
 _USUAL_SHINGLES = 256
 
+_PLACED_GROUP = ["group_id", "clique", "block"]
+
 # Each step ends in a written table, after which nothing needs its shuffle files.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -104,60 +109,82 @@ def _grouped_sets(documents: DataFrame, sets: DataFrame, similarity: Similarity)
     )
 
 
-def _blocks(grouped: DataFrame, block_sets: int) -> DataFrame:
-    """set_id, group_id and block. A large group or cluster runs over as many blocks as it needs."""
-    sets = grouped.select("anchor", "size", "group_id", "set_id")
-    weight = F.greatest("size", F.lit(_USUAL_SHINGLES))
-    laid_out = with_running_total(sets, "end", weight, sets.columns)
-    block = F.floor((F.col("end") - weight) / (block_sets * _USUAL_SHINGLES))
-    return laid_out.select("set_id", "group_id", block.alias("block"))
+def _weight() -> Column:
+    """How much room a set takes in a block, in shingles."""
+    return F.greatest("size", F.lit(_USUAL_SHINGLES))
+
+
+def _blocks(grouped: DataFrame, cliques: DataFrame, block_sets: int) -> DataFrame:
+    """set_id, group_id, clique and block. A large group runs over as many blocks as it needs."""
+    order = ["neighbourhood", "clique", "size", "group_id", "set_id"]
+    sets = grouped.join(cliques.drop("copies"), "set_id", "left").withColumns(
+        {
+            "neighbourhood": F.ifnull("clique", "anchor"),
+            "clique": F.ifnull("clique", F.lit(NO_CLIQUE)),
+        }
+    )
+    laid_out = with_running_total(sets.select(*order), "end", _weight(), order)
+    block = F.floor((F.col("end") - _weight()) / (block_sets * _USUAL_SHINGLES))
+    return laid_out.select("set_id", "group_id", "clique", block.alias("block"))
 
 
 def _visits(grouped: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """Per group and block, the ``other_blocks`` in which the group may have partners."""
+    """Per group in a block, the ``other_blocks`` in which it may have partners to compare with."""
     groups = grouped.select("group_id", "size", "prefix").dropDuplicates(["group_id"])
-    placed = materialize(groups.join(blocks.select("group_id", "block").distinct(), "group_id"))
-    postings = placed.select("group_id", "block", "size", F.explode("prefix").alias("shingle"))
+    placed = materialize(groups.join(blocks.select(*_PLACED_GROUP).distinct(), "group_id"))
+    postings = placed.select(*_PLACED_GROUP, "size", F.explode("prefix").alias("shingle"))
     index = (
-        postings.groupBy("shingle", "block")
+        postings.groupBy("shingle", "clique", "block")
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-        .groupBy("shingle")
+        .groupBy("shingle", "clique")
         .agg(F.sort_array(F.collect_list(F.struct("block", "smallest", "largest"))).alias("homes"))
-        .where(F.size("homes") > 1)
+        .groupBy("shingle")
+        .agg(F.sort_array(F.collect_list(F.struct("clique", "homes"))).alias("holders"))
+        .where(F.size(F.flatten("holders.homes")) > 1)
     )
 
+    def is_foreign(holder: Column) -> Column:
+        return (holder["clique"] != F.col("clique")) | (F.col("clique") == NO_CLIQUE)
+
     def may_hold_partners(home: Column) -> Column:
         large_enough = 100 * home["largest"] >= percent * F.col("size")
         small_enough = percent * home["smallest"] <= 100 * F.col("size")
         return (home["block"] != F.col("block")) & large_enough & small_enough
 
-    reached = F.collect_set(F.filter("homes", may_hold_partners)["block"])
+    homes = F.flatten(F.filter("holders", is_foreign)["homes"])
+    reached = F.collect_set(F.filter(homes, may_hold_partners)["block"])
     return (
         join_many_to_one(postings, materialize(index), ["shingle"], "inner")
-        .groupBy("group_id", "block")
+        .groupBy(*_PLACED_GROUP)
         .agg(F.array_distinct(F.flatten(reached)).alias("other_blocks"))
     )
 
 
-def _tile_links(grouped: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    blocks = materialize(_blocks(grouped, block_sets))
-    visits = _visits(grouped, blocks, similarity.percent)
-    routes = blocks.join(visits, ["group_id", "block"], "left")
+def _links(grouped: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Rows of set_id, a ``root`` that the set is connected to, and some of its ``links``."""
+    crowds = grouped.groupBy("anchor").agg(
+        F.count("*").alias("members"), F.sum(_weight()).alias("weight")
+    )
+    crowds = crowds.where(F.col("weight") > block_sets * _USUAL_SHINGLES).drop("weight")
+    cliques = materialize(find_cliques(grouped, crowds, similarity.percent))
+    blocks = materialize(_blocks(grouped, cliques, block_sets))
+    routes = blocks.join(_visits(grouped, blocks, similarity.percent), _PLACED_GROUP, "left")
     partners = F.array_append(F.ifnull("other_blocks", F.array()), F.col("block"))
     sent = grouped.join(routes.drop("group_id"), "set_id").withColumn("other", F.explode(partners))
     tiles = sent.select(
-        *("set_id", "size", "copies", "group_id", "shingles", "block"),
+        *("set_id", "size", "copies", "shingles", *_PLACED_GROUP),
         F.size("prefix").alias("prefix_length"),
         F.least("block", "other").alias("low_block"),
         F.greatest("block", "other").alias("high_block"),
     ).groupBy("low_block", "high_block")
-    return tiles.applyInArrow(lambda sets: join_tile(sets, similarity), LINKS_SCHEMA)
+    in_tiles = tiles.applyInArrow(lambda sets: join_tile(sets, similarity), LINKS_SCHEMA)
+    return in_tiles.unionByName(links_within(cliques))
 
 
-def _linked_sets(sets: DataFrame, tile_links: DataFrame) -> DataFrame:
+def _linked_sets(sets: DataFrame, found: DataFrame) -> DataFrame:
     """Per set whose documents have a link: their ``n_links`` and their component's ``first``."""
-    roots = connected_components(tile_links.select("set_id", "root")).toDF("set_id", "root")
-    links = tile_links.groupBy("set_id").agg(F.sum("links").alias("links"))
+    roots = connected_components(found.select("set_id", "root")).toDF("set_id", "root")
+    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.ifnull("links", F.lit(0))
     linked = materialize(
         sets.join(links, "set_id", "left")
@@ -186,7 +213,7 @@ def jaccard_join(
         members = materialize(_members(documents, similarity))
         sets = materialize(_distinct_sets(documents, members, similarity))
         grouped = materialize(_grouped_sets(documents, sets.where("may_link"), similarity))
-        linked = _linked_sets(sets, materialize(_tile_links(grouped, similarity, block_sets)))
+        linked = _linked_sets(sets, materialize(_links(grouped, similarity, block_sets)))
     return join_many_to_one(members, linked, ["set_id"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),

@@ -11,6 +11,7 @@ from townmark.llm.arrays import Ragged
 from townmark.llm.shingles import Similarity
 
 LINKS_SCHEMA = "set_id long, root long, links long"
+NO_CLIQUE = 0
 
 _STRIP_COLUMNS = 512
 
@@ -21,6 +22,7 @@ class _Side(NamedTuple):
     ids: np.ndarray
     sizes: np.ndarray
     copies: np.ndarray
+    cliques: np.ndarray
     shingles: Ragged
     group_of: np.ndarray
     group_sizes: np.ndarray
@@ -28,13 +30,12 @@ class _Side(NamedTuple):
 
 
 def _side(sets: pa.Table) -> _Side:
-    ids, sizes, copies, group_ids, prefix_lengths = (
-        sets[name].to_numpy() for name in ("set_id", "size", "copies", "group_id", "prefix_length")
-    )
+    columns = "set_id", "size", "copies", "clique", "group_id", "prefix_length"
+    ids, sizes, copies, cliques, group_ids, prefix_lengths = (sets[c].to_numpy() for c in columns)
     shingles = Ragged.from_lists(sets["shingles"])
     _, first_members, group_of = np.unique(group_ids, return_index=True, return_inverse=True)
     prefixes = shingles.heads(prefix_lengths).take(first_members)
-    return _Side(ids, sizes, copies, shingles, group_of, sizes[first_members], prefixes)
+    return _Side(ids, sizes, copies, cliques, shingles, group_of, sizes[first_members], prefixes)
 
 
 def _strips(rows: np.ndarray, columns: np.ndarray, n_columns: int) -> Iterator[tuple]:
@@ -82,6 +83,7 @@ def _linked_members(left: _Side, right: _Side, similarity: Similarity) -> tuple:
     """The positions of the left and right sets that link: group pairs, expanded and verified."""
     candidates = _filter_group_pairs(left, right, similarity)[np.ix_(left.group_of, right.group_of)]
     candidates &= left.ids[:, None] != right.ids[None, :]
+    candidates &= (left.cliques[:, None] != right.cliques) | (right.cliques == NO_CLIQUE)
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
     shared = overlaps(left.shingles.take(rows), right.shingles.take(columns))
     verified = similarity.links(shared, left.sizes[rows, None], right.sizes[None, columns])
