@@ -39,6 +39,11 @@ CASES = {
         f"<h1>Site</h1><div><h1>Title</h1><div><div class=content><p>{FILLER}</div></div></div>",
         f"Title\n\n{FILLER}",
     ),
+    "paragraphs as divs": (
+        f"<div class=page-with-sidebar><div class=c7><div>{FILLER}</div><div>End.</div></div>Us",
+        f"{FILLER}\n\nEnd.",
+    ),
+    "furniture named like content": (f"<div class=sidebar-content><p>{FILLER}</div>", ""),
     "references and white space": (
         "<article><p> a\t&lt;b&gt;\n&amp;amp; &#x1F600;&eacute;<br>un<b>broken</b> 1 < 2 &am</p>",
         "a <b> &amp; 😀é unbroken 1 < 2 &am",
@@ -99,6 +104,8 @@ def test_the_hosts_consensus_overrules_a_misled_page(spark, request, large):
         (9, None, misled),
     ]
     rows += [(10, "one.example/else", "<section><p>Another layout.</section>")]
+    # One more ordinary page keeps the two votes for the teaser below a winning share.
+    rows += [(11, "one.example/empty", page(11, "", "More.")), rows[0]]
     articles = extraction.extract_articles(table(spark, COLUMNS, rows)).where("page_id > 5")
     assert values(articles, "page_id", "text", "path") == [
         (6, FILLER, "body > div.t0.text"),
@@ -106,6 +113,7 @@ def test_the_hosts_consensus_overrules_a_misled_page(spark, request, large):
         (8, FILLER, "body > div.extra"),
         (9, FILLER, "body > div.extra"),
         (10, "Another layout.", "body > section"),
+        (11, "", None),
     ]
 
 

@@ -34,6 +34,11 @@ _MENU_TAGS = frozenset({"ul", "ol", "div", "td", "section"})
 _ANONYMOUS_STEPS = frozenset({"div", "td"})
 
 
+def _is_paragraph(element: Element) -> bool:
+    """Whether a nameless ``div`` inside another element holds nothing but text."""
+    return element.kind.step == "div" and not element.children and element.parent.parent is not None
+
+
 def score_containers(page: Page) -> dict[Element, float]:
     """How much prose outside links lies in or just below each container that may be the article."""
     prose = defaultdict(float)
@@ -41,15 +46,16 @@ def score_containers(page: Page) -> dict[Element, float]:
         prose[element] += max(len(text) - link_chars / MENU_LINK_SHARE, 0)
     for element in reversed(page.elements[1:]):
         if not element.kind.is_furniture:
-            share = INHERITED_SHARE if element.tag in CONTAINERS else 1
-            prose[element.parent] += share * prose[element]
+            is_container = element.tag in CONTAINERS and not _is_paragraph(element)
+            prose[element.parent] += prose[element] * (INHERITED_SHARE if is_container else 1)
     root = page.elements[0]
     scores, trust = {root: prose[root]}, {root: 1.0}
     for element in page.elements[1:]:
         kind = element.kind
         own_trust = 0.5 if kind.is_wrapper else 0.0 if kind.is_furniture else 1.0
         trust[element] = trusted = own_trust * trust[element.parent]
-        if element.tag in CONTAINERS and (trusted == 1 or kind.is_article):
+        vouched = element.tag in ("article", "main") or (kind.is_article and not kind.is_furniture)
+        if element.tag in CONTAINERS and (trusted == 1 or vouched):
             scores[element] = prose[element] * trusted * (ARTICLE_BONUS if kind.is_article else 1)
     return {element: score for element, score in scores.items() if score > 0}
 
@@ -90,12 +96,13 @@ def path_of(element: Element) -> str:
 
 
 def _containers_at(page: Page, path: str, scores: dict[Element, float]) -> list[Element]:
-    """The containers with prose at a path. Of nameless ones only the best is taken."""
+    """The containers at a path. Of nameless ones only the best is taken, if any has prose."""
     steps, found = path.split(" > "), page.elements[:1]
     for step in steps[1:]:
         found = [child for parent in found for child in parent.children if child.kind.step == step]
-    found = [element for element in found if element in scores]
-    return [max(found, key=scores.get)] if found and steps[-1] in _ANONYMOUS_STEPS else found
+    if steps[-1] not in _ANONYMOUS_STEPS:
+        return found
+    return sorted((element for element in found if element in scores), key=scores.get)[-1:]
 
 
 def _kept_runs(page: Page, container: Element) -> Iterator[Run]:
@@ -123,12 +130,18 @@ def _kept_runs(page: Page, container: Element) -> Iterator[Run]:
 
 
 def main_text(page: Page, winning_paths: Sequence[str]) -> tuple[str, str | None]:
-    """The text at the first winning path that has any, or else at the page's best, and the path."""
+    """The text at the first winning path that has any, or else at the page's best, and the path.
+
+    A page that has its host's winning containers, and no prose in them, has no article.
+    """
     scores = score_containers(page)
     if not scores:
         return "", None
-    at_winners = filter(None, (_containers_at(page, path, scores) for path in winning_paths))
-    containers = next(at_winners, None) or [best_container(page, scores)]
+    matches = [found for path in winning_paths if (found := _containers_at(page, path, scores))]
+    with_prose = ([element for element in found if element in scores] for found in matches)
+    containers = next(filter(None, with_prose), []) if matches else [best_container(page, scores)]
+    if not containers:
+        return "", None
     blocks = (run.text for container in containers for run in _kept_runs(page, container))
     return "\n\n".join(blocks), path_of(containers[0])
 

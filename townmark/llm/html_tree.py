@@ -47,7 +47,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile("(has|with|without|no|is|tag|category)[-_]")
+_STATE_CLASS = re.compile("((.*[-_])?(has|with|without|no)|is|tag|category)[-_]")
 
 
 class Kind(NamedTuple):
