@@ -101,6 +101,12 @@ def test_alias_chains_equal_following_them_by_hand(spark):
     assert values(follow(spark, links, held)) == follow_by_hand(links, held)
 
 
+def test_a_hub_of_aliases_is_followed_without_broadcasts(spark, as_if_large):
+    links = [(f"SPOKE {n}", "HUB") for n in range(60)] + [("HUB", f"END {n}") for n in range(20)]
+    links, held = [*links, ("END 0", "HUB")], [("END 1", "0001"), ("END 2", "0001")]
+    assert values(follow(spark, links, held)) == follow_by_hand(links, held)
+
+
 def test_long_chains_and_circles_are_not_expanded_to_all_pairs(spark, monkeypatch):
     sizes, materialize = [], aliases.materialize
 

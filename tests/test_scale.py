@@ -11,7 +11,7 @@ from tests.test_sql_agreement import STATEMENTS
 from townmark.concurrency import in_parallel
 from townmark.jobs import JOBS
 from townmark.operators import stamping
-from townmark.operators.joins import join_many_to_one
+from townmark.operators.joins import join_many_to_many, join_many_to_one
 from townmark.operators.ordering import with_position, with_running_total
 from townmark.operators.pruning import near_ids
 from townmark.operators.sizing import BUDGET_SETTING
@@ -49,6 +49,20 @@ def test_a_salted_join_spreads_copies_and_nulls(spark, as_if_large, fixed_partit
     assert largest_partition(join_many_to_one(rows, dimension, ["key"])) < 5000
 
 
+@pytest.mark.parametrize(("hot_left", "hot_right"), [(9000, 1), (1, 9000), (100, 90)])
+def test_a_key_that_is_hot_on_either_side_is_spread(
+    spark, as_if_large, fixed_partitions, hot_left, hot_right
+):
+    def side(name: str, hot: int):
+        key = F.greatest("id", F.lit(0)).alias("key")
+        return spark.range(1 - hot, 200, 1, 1).select(key, F.col("id").alias(name))
+
+    left, right = side("left", hot_left), side("right", hot_right)
+    joined = join_many_to_many(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    assert largest_partition(joined) < 3000
+
+
 def test_a_dimension_is_broadcast_only_once_it_is_known_to_be_small(
     spark, as_if_large, settings, plan_of
 ):

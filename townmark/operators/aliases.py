@@ -7,7 +7,7 @@ from townmark.functions import names, notes
 from townmark.functions.aggregates import only_value
 from townmark.model import COUNTY, KEY, NAME
 from townmark.operators import edits
-from townmark.operators.joins import flag_matches, join_many_to_one
+from townmark.operators.joins import flag_matches, join_many_to_many, join_many_to_one
 from townmark.sources.scratch import materialize
 
 _PATH = ["stateabbr", "source", "target"]
@@ -99,7 +99,9 @@ def _shortcuts(paths: DataFrame) -> DataFrame:
     meeting = ["stateabbr", "via"]
     from_above = into.where(F.xxhash64("source") >= F.xxhash64("via"))
     to_above = onward.where(F.col("coded") | (F.xxhash64("target") >= F.xxhash64("via")))
-    joined = from_above.join(onward, meeting).unionByName(into.join(to_above, meeting))
+    joined = join_many_to_many(from_above, onward, meeting).unionByName(
+        join_many_to_many(into, to_above, meeting)
+    )
     return joined.withColumn("hops", F.col("first_hops") + F.col("hops")).select(*paths.columns)
 
 

@@ -1,4 +1,4 @@
-"""Joining raw rows, among which one key may be very common, to a table with one row per key."""
+"""Joins in which one key may be very common, and is then spread over many tasks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,28 +26,41 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     return checkpoint(counts.select("key_hash", pieces).where(F.col("pieces") > 1))
 
 
+def _salted(side: DataFrame, on: list[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
+    return (
+        side.withColumn("key_hash", F.xxhash64(*on))
+        .join(F.broadcast(hot_keys), "key_hash", "left")
+        .select(*side.columns, salt)
+    )
+
+
+def _one_salt(lot: Column, name: str) -> Column:
+    return F.pmod(lot, F.coalesce("pieces", F.lit(1))).alias(name)
+
+
+def _every_salt(name: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)).alias(name)
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, written out if its size is in doubt, and whether it may be broadcast."""
+    if not sizing.fits_broadcast(table) and not sizing.is_stored(table):
+        table = materialize(table)
+    return table, sizing.fits_broadcast(table) or sizing.fits_broadcast_budget(table)
+
+
 def salted_join(
     rows: DataFrame, dimension: DataFrame, on: list[str], how: str, like: DataFrame | None = None
 ) -> DataFrame:
     """The shuffled form of ``join_many_to_one``, also for a dimension that is known to be large."""
     hot_keys = _hot_keys(rows if like is None else like, on)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return (
-            side.withColumn("key_hash", F.xxhash64(*on))
-            .join(F.broadcast(hot_keys), "key_hash", "left")
-            .select(*side.columns, salt.alias("salt"))
-        )
-
-    pieces = F.coalesce("pieces", F.lit(1))
     # The salt comes from the row's input partition: unlike a random number it is the same when a
     # lost task is rerun, and unlike a hash of the row it also parts exact copies.
-    one_salt = F.spark_partition_id() % pieces
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    spread = _salted(rows, on, hot_keys, _one_salt(F.spark_partition_id(), "salt"))
     # A hash join spares the many rows a sort.
     method = "shuffle_hash" if sizing.fits_hash_join(dimension) else "merge"
-    repeated = salted(dimension, every_salt).hint(method)
-    return salted(rows, one_salt).join(repeated, [*on, "salt"], how).drop("salt")
+    repeated = _salted(dimension, on, hot_keys, _every_salt("salt")).hint(method)
+    return spread.join(repeated, [*on, "salt"], how).drop("salt")
 
 
 def join_many_to_one(
@@ -67,9 +80,8 @@ def join_many_to_one(
 
     A stream cannot be measured, so it needs ``like``: static rows with similar keys.
     """
-    if not sizing.fits_broadcast(dimension) and not sizing.is_stored(dimension):
-        dimension = materialize(dimension)
-    if sizing.fits_broadcast(dimension) or sizing.fits_broadcast_budget(dimension):
+    dimension, is_small = _measured(dimension)
+    if is_small:
         return rows.join(F.broadcast(dimension), on, how)
     like = rows if like is None else like
     if can_match is None:
@@ -78,6 +90,24 @@ def join_many_to_one(
     return joined.unionByName(rows.where(~can_match.eqNullSafe(True)), allowMissingColumns=True)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """The inner join of two tables of distinct rows, with a key that may be hot on either side.
+
+    The right side is broadcast on the terms of ``join_many_to_one``. Beyond those, each side cuts
+    its hot keys into pieces, and every left piece meets every right piece apart from the others.
+    """
+    right, is_small = _measured(right)
+    if is_small:
+        return left.join(F.broadcast(right), on)
+    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+    left = _salted(left, on, hot_left, _one_salt(F.xxhash64(*left.columns), "left_salt"))
+    right = _salted(right, on, hot_right, _one_salt(F.xxhash64(*right.columns), "right_salt"))
+    left = _salted(left, on, hot_right, _every_salt("right_salt"))
+    right = _salted(right, on, hot_left, _every_salt("left_salt"))
+    salts = ["left_salt", "right_salt"]
+    return left.join(sizing.never_broadcast(right), [*on, *salts]).drop(*salts)
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, on: list[str], flag: str) -> DataFrame:
     """Add a boolean column: whether ``others`` has a row that is equal in the given columns."""
     present = others.select(*on).distinct().withColumn(flag, F.lit(True))
