@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import frame, row, values
 from tests.comparing import assert_same_rows
 from townmark.model import PUBLISHED_COLUMNS, IntegrityError
-from townmark.plans import history, loads, queues
+from townmark.plans import history, housekeeping, loads, queues
 from townmark.plans.workspace import Workspace
 from townmark.sources.backups import Backups
 from townmark.sources.inputs import Inputs
@@ -120,6 +120,20 @@ def test_backups_resume_without_doubling_and_restore_without_sources(
     assert values(without_sources.backups().restore(2), "citycode") == ["2", "2"]
 
 
+def test_snapshots_are_saved_in_one_pass_and_outlast_an_expiry(spark, inputs, warehouse):
+    snapshots = [row("A", str(day), snapshotdate=date(2026, 1, day)) for day in range(1, 7)]
+    for known in (snapshots[:4], snapshots):
+        folder = inputs(lookup_snapshots=known)
+        history.snapshot_and_restore(spark, folder, warehouse)
+    report = housekeeping.expire_superseded_data(spark, folder, warehouse)
+    assert values(report.where("table_name = 'lookup_backups'"), "fate") == ["saved"] * 3
+    backups = Workspace(spark, folder, warehouse).backups()
+    restored = [backups.restore(number) for number in backups.numbers()]
+    assert {tuple(rows.columns) for rows in restored} == {tuple(PUBLISHED_COLUMNS)}
+    codes = ["".join(values(rows, "citycode")) for rows in restored]
+    assert codes == ["1", "2", "3", "4", "", "5", "6"]
+
+
 def test_a_backup_that_lost_rows_is_refused(spark, warehouse):
     table = Table(spark, warehouse)
     lookup = frame(spark, "place_lookup", row("A")).select(*PUBLISHED_COLUMNS)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townmark.concurrency import in_parallel
-from townmark.functions.aggregates import sorted_values
 from townmark.model import KEY, PUBLISHED_COLUMNS
 from townmark.operators import corrections, versions
 from townmark.plans.workspace import (
@@ -53,11 +52,9 @@ def restore_lookup(
 
 
 def _save_all_versions(work: Workspace) -> Backups:
-    snapshots, backups = work.read("lookup_snapshots"), work.backups()
-    days = snapshots.agg(sorted_values("snapshotdate")).first()[0]
-    dated = [Backup(str(day), snapshots.where(F.col("snapshotdate") == day), day) for day in days]
-    label = f"working-{work.lookup_identity()}"
-    backups.save(*dated, Backup(label, work.lookup(), refers=work.fix_ledger_versions()))
+    backups, label = work.backups(), f"working-{work.lookup_identity()}"
+    working = Backup(label, work.lookup(), refers=work.fix_ledger_versions())
+    backups.save(working, snapshots=work.read("lookup_snapshots"))
     return backups
 
 

@@ -49,9 +49,13 @@ def _needed_versions(work: Workspace, tables: dict[str, Table]) -> dict[tuple[st
 def _expire(name: str, table: Table, needed: dict[tuple[str, int], str]) -> Iterator[tuple]:
     """Go through all data folders of a table, also those of writes that were never committed."""
     kept = [number for number in table.numbers() if (name, number) in needed]
-    reasons = {folder: needed[name, n] for n in kept for folder in table.version(n).folders}
+    reasons = {
+        folder.split("/")[1]: needed[name, number]
+        for number in kept
+        for folder in table.version(number).folders
+    }
     for folder in filesystem.list_names(table.spark, f"{table.path}/data"):
-        path, reason = f"{table.path}/data/{folder}", reasons.get(f"data/{folder}")
+        path, reason = f"{table.path}/data/{folder}", reasons.get(folder)
         held = filesystem.contents(table.spark, path)
         removed = reason is None and filesystem.remove_if_own(table.spark, path)
         yield name, path, held.files, held.size, "removed" if removed else reason or "expired"

@@ -1,7 +1,9 @@
 """Whole versions of the lookup, kept so that any of them can be restored from nothing."""
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +13,8 @@ from townmark.concurrency import in_parallel
 from townmark.model import PUBLISHED_COLUMNS, IntegrityError
 from townmark.sources.tables import REFERS, Table, Version
 
+_DAY = "snapshotdate"
+
 
 class Backup(NamedTuple):
     """A lookup to save: what it is a copy of, its day (else today) and the tables it refers to."""
@@ -33,25 +37,46 @@ class Backups:
     def facts(self, number: int) -> dict:
         return self.table.version(number).properties
 
-    def _stage(self, backup: Backup) -> tuple[Version, dict]:
+    def _stage(self, backup: Backup) -> list[Version]:
         written = Observation()
         rows = backup.lookup.select(*PUBLISHED_COLUMNS).observe(written, F.count("*").alias("rows"))
-        return self.table.stage(rows), {
+        staged = self.table.stage(rows)
+        facts = {
             "label": backup.label,
             "day": str(backup.day or datetime.now(timezone.utc).date()),
             "rows": written.get["rows"],
             REFERS: backup.refers or {},
         }
-
-    def save(self, *backups: Backup) -> None:
-        """Back up lookups, numbered in this order.
+        return [replace(staged, properties=facts)]
+
+    def _stage_days(self, snapshots: DataFrame, saved: set[str]) -> list[Version]:
+        """Write all days that are not saved yet in one pass, each to a folder of its own."""
+        counts = sorted(snapshots.groupBy(_DAY).count().dropna().collect())
+        missing = {day: count for day, count in counts if str(day) not in saved}
+        if not missing:
+            return []
+        rows = snapshots.where(F.col(_DAY).isin(*missing)).select(*PUBLISHED_COLUMNS, _DAY)
+        staged = self.table.stage(rows, partition_by=[_DAY])
+        return [
+            replace(
+                staged,
+                folders=[f"{staged.folders[0]}/{_DAY}={day}"],
+                schema=rows.drop(_DAY).schema.jsonValue(),
+                properties={"label": str(day), "day": str(day), "rows": count},
+            )
+            for day, count in missing.items()
+        ]
+
+    def save(self, *backups: Backup, snapshots: DataFrame | None = None) -> None:
+        """Back up each day of the snapshots, if any, and then the lookups, numbered in this order.
 
         A label that is saved already is skipped, so a rerun after a stop adds only what is missing.
         """
         saved = {self.facts(number)["label"] for number in self.numbers()}
-        missing = [partial(self._stage, backup) for backup in backups if backup.label not in saved]
-        for version, properties in in_parallel(self.table.spark, *missing):
-            self.table.commit(version, properties)
+        writes = [] if snapshots is None else [partial(self._stage_days, snapshots, saved)]
+        writes += [partial(self._stage, backup) for backup in backups if backup.label not in saved]
+        for version in chain.from_iterable(in_parallel(self.table.spark, *writes)):
+            self.table.commit(version, version.properties)
 
     def restore(self, number: int) -> DataFrame:
         """Read one backup, and nothing else, after checking that all its rows are there."""
