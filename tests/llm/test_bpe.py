@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import sys
 from random import Random
 
 import numpy as np
@@ -55,6 +56,15 @@ def test_every_token_of_the_vocabulary_among_random_neighbours(vocabulary, expec
     assert encode([texts], vocabulary) == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_split_as_by_tiktoken(vocabulary, expected_ids):
+    """An apostrophe joins the symbol before it, but after a letter or number begins a word."""
+    points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    chunks = (points[first : first + 4096] for first in range(0, len(points), 4096))
+    texts = ["'s".join(map(chr, chunk)) + "'s" for chunk in chunks]
+    encoded = zip(texts, encode([[text] for text in texts], vocabulary), strict=True)
+    assert [hex(ord(text[0])) for text, ids in encoded if ids != expected_ids(text)] == []
+
+
 def test_ids_do_not_depend_on_how_often_merges_are_replayed(vocabulary, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "REPLAY_DISTINCT_WORDS", 30)
     texts = [prose(25, seed) for seed in range(9)]

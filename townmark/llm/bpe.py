@@ -12,7 +12,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +19,8 @@ from townmark.llm.arrays import SLICE_BYTES, Ragged, as_objects, cuts, text_slic
 from townmark.llm.batches import batch_udf
 from townmark.llm.merges import Vocabulary, build_vocabulary, read_ranks, replay_merges
 from townmark.llm.sharing import share
+from townmark.llm.splitting import SPLIT_PATTERN, word_splitter
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The merges are replayed when a task has gathered so many distinct words, or so many in all.
@@ -37,12 +36,12 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 def _gather_words(slices: Iterator[Iterable[str]], pattern: str) -> tuple[Ragged, list[Ragged]]:
     """The distinct words of the next slices, and the texts of each slice as numbers of words."""
-    find_words = regex.compile(pattern).findall
+    split = word_splitter(pattern)
     numbers, numbered, n_words = defaultdict(count().__next__), [], 0
     for texts in slices:
         words, ends = [], [0]
         for text in texts:
-            words += map(numbers.__getitem__, find_words(text, concurrent=False))
+            words += map(numbers.__getitem__, split(text))
             ends.append(len(words))
         numbered.append(Ragged(np.array(words, np.int32), np.array(ends)))
         n_words += len(words)
