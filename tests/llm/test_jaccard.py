@@ -59,13 +59,15 @@ def tangled_texts(seed: int) -> list[str | None]:
     ("similarity", "block_sets"),
     [(Similarity(4, 85), 16), (Similarity(5, 80), jaccard.BLOCK_SETS), (Similarity(1, 40), 50)],
 )
-def test_the_join_finds_every_link(spark, similarity, block_sets):
+def test_the_join_finds_every_link(spark, monkeypatch, similarity, block_sets):
+    monkeypatch.setattr(jaccard, "SHELF_BLOCKS", 3)
     texts = tangled_texts(similarity.percent)
     joined = jaccard.jaccard_join(documents(spark, texts), similarity, block_sets)
     assert values(joined, *RESULT) == brute_force(texts, similarity)
 
 
-def test_the_join_is_the_same_without_broadcasts(spark, as_if_large):
+def test_the_join_is_the_same_without_broadcasts(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(jaccard, "SHELF_BLOCKS", 1)
     texts = tangled_texts(1)[:120] + [prose(40, 0)] * 60
     joined = jaccard.jaccard_join(documents(spark, texts), block_sets=32)
     assert values(joined, *RESULT) == brute_force(texts, Similarity())

@@ -22,8 +22,9 @@ from townmark.llm.cliques import find_cliques, links_within
 from townmark.llm.components import connected_components
 from townmark.llm.prefix_tiles import LINKS_SCHEMA, NO_CLIQUE, join_tile
 from townmark.llm.shingles import Similarity, shingle
-from townmark.operators.joins import join_many_to_one, salted_join
+from townmark.operators.joins import join_many_to_many, join_many_to_one, salted_join
 from townmark.operators.ordering import with_running_total
+from townmark.operators.sizing import never_broadcast
 from townmark.settings import lent
 from townmark.sources.scratch import materialize
 
@@ -31,6 +32,9 @@ from townmark.sources.scratch import materialize
 BLOCK_SETS = 1024
 _USUAL_SHINGLES = 256
 
+# Blocks are listed by shelves of this many, so that no list grows with the corpus.
+SHELF_BLOCKS = 256
+
 _PLACED_GROUP = ["group_id", "clique", "block"]
 
 # Each step ends in a written table, after which nothing needs its shuffle files.
@@ -128,35 +132,50 @@ def _blocks(grouped: DataFrame, cliques: DataFrame, block_sets: int) -> DataFram
     return laid_out.select("set_id", "group_id", "clique", block.alias("block"))
 
 
-def _visits(grouped: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """Per group in a block, the ``other_blocks`` in which it may have partners to compare with."""
-    groups = grouped.select("group_id", "size", "prefix").dropDuplicates(["group_id"])
-    placed = materialize(groups.join(blocks.select(*_PLACED_GROUP).distinct(), "group_id"))
-    postings = placed.select(*_PLACED_GROUP, "size", F.explode("prefix").alias("shingle"))
-    index = (
-        postings.groupBy("shingle", "clique", "block")
+def _shelf() -> Column:
+    return F.floor(F.col("block") / SHELF_BLOCKS).alias("shelf")
+
+
+def _index(postings: DataFrame) -> DataFrame:
+    """The ``homes`` (block and range of sizes) of a prefix shingle, by clique and shelf.
+
+    A shingle of a single block leads nowhere else and is left out.
+    """
+    shelved = (
+        postings.groupBy("shingle", F.col("clique").alias("holder"), "block")
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-        .groupBy("shingle", "clique")
+        .groupBy("shingle", "holder", _shelf())
         .agg(F.sort_array(F.collect_list(F.struct("block", "smallest", "largest"))).alias("homes"))
-        .groupBy("shingle")
-        .agg(F.sort_array(F.collect_list(F.struct("clique", "homes"))).alias("holders"))
-        .where(F.size(F.flatten("holders.homes")) > 1)
     )
+    spans = postings.groupBy("shingle").agg((F.min("block") < F.max("block")).alias("is_spread"))
+    return shelved.join(never_broadcast(spans.where("is_spread")), "shingle", "left_semi")
 
-    def is_foreign(holder: Column) -> Column:
-        return (holder["clique"] != F.col("clique")) | (F.col("clique") == NO_CLIQUE)
+
+def _visits(grouped: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """Per group in a block and per shelf, the blocks ``to_meet``: its own, and any with partners.
+
+    A group first finds the cliques that hold its shingles, and never sees the blocks of its own.
+    """
+    groups = grouped.select("group_id", "size", "prefix").dropDuplicates(["group_id"])
+    placed = materialize(groups.join(blocks.select(*_PLACED_GROUP).distinct(), "group_id"))
+    postings = placed.select(*_PLACED_GROUP, "size", F.explode("prefix").alias("shingle"))
+    index = materialize(_index(postings))
 
     def may_hold_partners(home: Column) -> Column:
         large_enough = 100 * home["largest"] >= percent * F.col("size")
-        small_enough = percent * home["smallest"] <= 100 * F.col("size")
-        return (home["block"] != F.col("block")) & large_enough & small_enough
+        return large_enough & (percent * home["smallest"] <= 100 * F.col("size"))
 
-    homes = F.flatten(F.filter("holders", is_foreign)["homes"])
-    reached = F.collect_set(F.filter(homes, may_hold_partners)["block"])
+    holding = ["shingle", "holder"]
+    is_foreign = (F.col("holder") != F.col("clique")) | (F.col("clique") == NO_CLIQUE)
+    leads = join_many_to_many(postings, index.select(*holding).distinct(), ["shingle"])
+    away = join_many_to_many(leads.where(is_foreign), index, holding).select(
+        *_PLACED_GROUP, "shelf", F.filter("homes", may_hold_partners)["block"].alias("to_meet")
+    )
+    at_home = placed.select(*_PLACED_GROUP, _shelf(), F.array("block").alias("to_meet"))
     return (
-        join_many_to_one(postings, materialize(index), ["shingle"], "inner")
-        .groupBy(*_PLACED_GROUP)
-        .agg(F.array_distinct(F.flatten(reached)).alias("other_blocks"))
+        away.unionByName(at_home)
+        .groupBy(*_PLACED_GROUP, "shelf")
+        .agg(F.array_distinct(F.flatten(F.collect_set("to_meet"))).alias("to_meet"))
     )
 
 
@@ -168,9 +187,8 @@ def _links(grouped: DataFrame, similarity: Similarity, block_sets: int) -> DataF
     crowds = crowds.where(F.col("weight") > block_sets * _USUAL_SHINGLES).drop("weight")
     cliques = materialize(find_cliques(grouped, crowds, similarity.percent))
     blocks = materialize(_blocks(grouped, cliques, block_sets))
-    routes = blocks.join(_visits(grouped, blocks, similarity.percent), _PLACED_GROUP, "left")
-    partners = F.array_append(F.ifnull("other_blocks", F.array()), F.col("block"))
-    sent = grouped.join(routes.drop("group_id"), "set_id").withColumn("other", F.explode(partners))
+    routes = blocks.join(_visits(grouped, blocks, similarity.percent), _PLACED_GROUP)
+    sent = grouped.join(routes.drop("group_id"), "set_id").withColumn("other", F.explode("to_meet"))
     tiles = sent.select(
         *("set_id", "size", "copies", "shingles", *_PLACED_GROUP),
         F.size("prefix").alias("prefix_length"),
