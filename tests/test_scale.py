@@ -5,17 +5,18 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import values
+from tests.building import listing, row, values
 from tests.comparing import assert_same_rows, connect
 from tests.test_sql_agreement import STATEMENTS
 from townmark.concurrency import in_parallel
 from townmark.jobs import JOBS
-from townmark.operators import stamping
+from townmark.operators import changes, stamping
 from townmark.operators.joins import join_many_to_many, join_many_to_one
 from townmark.operators.ordering import with_position, with_running_total
 from townmark.operators.pruning import near_ids
 from townmark.operators.sizing import BUDGET_SETTING
 from townmark.plans.workspace import Workspace
+from townmark.sources.tables import Table
 
 
 @pytest.fixture
@@ -23,6 +24,12 @@ def fixed_partitions(settings):
     settings("spark.sql.adaptive.enabled", "false")
 
 
+@pytest.fixture
+def tight_budget(settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1")
+    settings(BUDGET_SETTING, "24k")
+
+
 def skewed(spark):
     """A third of the rows on one key and a third without a key, and a table of some keys."""
     third = F.col("id") % 3
@@ -35,6 +42,18 @@ def largest_partition(rows) -> int:
     return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
 
+def shuffled_rows(rows, column: str) -> int:
+    """How many rows with this column pass through shuffles. Needs ``fixed_partitions``."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, plan_of, how):
     rows, dimension = skewed(spark)
@@ -96,6 +115,58 @@ def test_beyond_the_budget_only_listings_in_scope_are_shuffled(
     assert "Union" in tree.splitlines()[2] and "Exchange" not in last_branch
 
 
+def test_beyond_the_budget_listings_of_common_combos_are_not_shuffled(
+    spark, inputs, tight_budget, fixed_partitions
+):
+    rare = [listing(n, "Abel", county=n) for n in range(400)]
+    common = [listing(n, "Abel", county=n % 20) for n in range(400, 2400)]
+    unknown = [listing(n, "Elm", state="AA" if n % 2 else None) for n in range(2400, 3000)]
+    deleted = [listing(n, "Abel", county=n, isdeleted=True) for n in range(3000, 3600)]
+    lookup = [row("ABEL", f"{n:04d}", county=n) for n in range(400)]
+    work = Workspace(spark, inputs(place_lookup=lookup, listings=rare + common + unknown + deleted))
+    stamped = stamping.stamp(work.listings(), work.keys())
+    assert values(stamped, "listingid", "status", "citycode") == [
+        *((n, "coded", f"{n:04d}") for n in range(400)),
+        *((n, "coded", f"{n % 20:04d}") for n in range(400, 2400)),
+        *((n, "gap", None) for n in range(2400, 3000)),
+        *((n, "out_of_scope", None) for n in range(3000, 3600)),
+    ]
+    assert 250 < shuffled_rows(stamped, "listingid") < 380
+
+
+def test_an_upsert_of_many_winners_does_not_shuffle_the_stored_listings(
+    spark, tight_budget, fixed_partitions
+):
+    stored = spark.range(6000).select(F.xxhash64("id").alias("listingid"), "id")
+    winners = stored.where("id % 4 = 0").withColumn("action", F.lit("updated"))
+    merged = changes.upsert(stored, winners)
+    expected = [(n, "kept" if n % 4 else "updated") for n in range(6000)]
+    assert values(merged, "id", "action") == expected
+    assert shuffled_rows(merged, "id") == 0
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_ids_in_lists_filter_like_a_plain_join(spark, tight_budget, plan_of, how):
+    rows, _ = skewed(spark)
+    numbers = [None, -(2**63), 2**63 - 1, *range(0, 2000, 2)] * 2
+    ids = spark.createDataFrame([(number,) for number in numbers], "key long")
+    filtered, plain = join_many_to_one(rows, ids, ["key"], how), rows.join(ids, ["key"], how)
+    assert "salt" not in plan_of(filtered) and filtered.columns == plain.columns
+    assert_same_rows(filtered, plain)
+
+
+def test_the_serving_table_is_sorted_in_small_splits(spark, inputs, monkeypatch):
+    splits, stage, usual = [], Table.stage, spark._jconf.filesMaxPartitionBytes()
+
+    def recording(table, *arguments, **options):
+        splits.append(spark._jconf.filesMaxPartitionBytes())
+        return stage(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "stage", recording)
+    Workspace(spark, inputs(listings=[listing(1, "Abel")])).serving.build()
+    assert splits == [24 << 20] and spark._jconf.filesMaxPartitionBytes() == usual
+
+
 @pytest.mark.parametrize("ids", [[], [5], [-(2**63), 0, 2**63 - 1], list(range(0, 90_000, 450))])
 def test_the_filter_near_some_ids_keeps_them_all_and_drops_others(spark, ids):
     batch = spark.createDataFrame([(number,) for number in [*ids, None]], "id long")
