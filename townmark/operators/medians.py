@@ -3,21 +3,55 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from townmark.operators.joins import join_many_to_one
 from townmark.sources.scratch import materialize
 
 # Prices within about one percent of each other share a band. All longs fit in 4,032 bands.
 BANDS_PER_DOUBLING = 64
 
+# A market of up to about this many listings has its prices gathered and sorted in one piece.
+BUSY_LISTINGS = 50_000
+
+# The sample only decides which markets are busy. Every listing is counted, whatever it finds.
+BUSY_SAMPLE = 0.01
+
 
 def median_prices(listings: DataFrame, market: list[str]) -> DataFrame:
     """Per market: its ``listings``, its ``priced_listings`` (above 0) and their ``median_price``.
 
+    Most markets are small and take one shuffle. Only the busy ones are worth the several that
+    price bands take, since only there do many listings share a band.
+    """
+    price = F.when(F.col("listprice") > 0, F.col("listprice")).alias("price")
+    prices = materialize(listings.select(*market, price)).dropna(subset=market)
+    sampled = prices.sample(BUSY_SAMPLE, seed=0).groupBy(*market).count()
+    busy = materialize(sampled.where(F.col("count") > BUSY_LISTINGS * BUSY_SAMPLE).drop("count"))
+    if busy.isEmpty():
+        return _by_sorting(prices, market)
+    quiet = _by_sorting(join_many_to_one(prices, busy, market, "left_anti"), market)
+    return quiet.unionByName(_by_bands(join_many_to_one(prices, busy, market, "left_semi"), market))
+
+
+def _by_sorting(listings: DataFrame, market: list[str]) -> DataFrame:
+    priced = F.size("prices")
+    lower, upper = (F.get("prices", F.shiftright(end, 1)) for end in (priced - 1, priced))
+    return (
+        listings.groupBy(*market)
+        .agg(F.count("*").alias("listings"), F.sort_array(F.collect_list("price")).alias("prices"))
+        .withColumn("priced_listings", priced.cast("bigint"))
+        .withColumn("median_price", (lower.cast("double") + upper) / 2)
+        .drop("prices")
+    )
+
+
+def _by_bands(listings: DataFrame, market: list[str]) -> DataFrame:
+    """The figures of markets of any size.
+
     Listings are counted per price before the shuffle. A running count over a market's bands finds
     the one or two that hold the middle, and only their prices are then put in order.
     """
-    price = F.when(F.col("listprice") > 0, F.col("listprice")).alias("price")
     band = F.coalesce(F.floor(F.log2("price") * BANDS_PER_DOUBLING), F.lit(-1))
-    prices = materialize(listings.groupBy(*market, price).count()).withColumns(
+    prices = materialize(listings.groupBy(*market, "price").count()).withColumns(
         {"band": band, "priced": F.nvl2("price", "count", F.lit(0))}
     )
     by_band = Window.partitionBy(*market).orderBy("band")
