@@ -1,16 +1,18 @@
 """Properties that only matter on large data, checked on small data."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import listing, row, values
+from tests.building import as_arrow, listing, row, update, values, write_inputs
 from tests.comparing import assert_same_rows, connect
 from tests.test_sql_agreement import STATEMENTS
 from townmark.concurrency import in_parallel
 from townmark.jobs import JOBS
-from townmark.operators import changes, stamping
+from townmark.operators import changes, sizing, stamping
 from townmark.operators.joins import join_many_to_many, join_many_to_one
 from townmark.operators.ordering import with_position, with_running_total
 from townmark.operators.pruning import near_ids
@@ -167,6 +169,46 @@ def test_the_serving_table_is_sorted_in_small_splits(spark, inputs, monkeypatch)
     assert splits == [24 << 20] and spark._jconf.filesMaxPartitionBytes() == usual
 
 
+def test_a_task_sorts_one_file_if_that_fills_its_memory(spark, tmp_path, monkeypatch):
+    files = 3 * spark.sparkContext.defaultParallelism
+    (tmp_path / "listings.parquet").mkdir()
+    for file in range(files):
+        rows = as_arrow("listings", [listing(50 * file + n, "Abel") for n in range(50)])
+        pq.write_table(rows, tmp_path / "listings.parquet" / f"{file}.parquet")
+    monkeypatch.setattr(sizing, "TASK_BYTES", 10_000)
+    serving = Workspace(spark, write_inputs(tmp_path, place_lookup=[row("ABEL", "0001")])).serving
+    serving.build()
+    assert values(serving.read().groupBy(F.input_file_name()).count(), "count") == [50] * files
+
+
+def test_the_dashboards_partitions_grow_with_the_listings(spark, inputs, monkeypatch):
+    partitions, stage, usual = {}, Table.stage, dict(spark.conf.getAll)
+
+    def recording(table, *arguments, **options):
+        partitions[Path(table.path).name] = spark._jconf.numShufflePartitions()
+        return stage(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "stage", recording)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2000)
+    priced = [listing(n, "Abel", listprice=n + 1) for n in range(200)]
+    odd = [listing(200, None), listing(201, "Abel", state=None), listing(202, "Abel")]
+    folder = inputs(
+        place_lookup=[row("ABEL", "0001")] * 2,
+        listings=priced + odd,
+        listing_updates=[update(1, 203, "Abel", at=1, listdate=None)] * 2,
+    )
+    figures = JOBS["refresh_dashboard"](spark, folder)
+    assert values(figures) == [("AA", "0001", "Abel, AA", 202, 1, 1, 200, 100.5)]
+    for table in ("stamped_listings", "place_market_summary", "place_figures"):
+        assert partitions[table] > sizing.shuffle_partitions(figures)
+    assert spark.conf.getAll == usual
+
+
+def test_a_dashboard_without_listings_still_has_its_places(spark, inputs):
+    figures = JOBS["refresh_dashboard"](spark, inputs(place_lookup=[row("ABEL", "0001")]))
+    assert values(figures) == [("AA", "0001", "Abel, AA", 0, 0, 0, 0, None)]
+
+
 @pytest.mark.parametrize("ids", [[], [5], [-(2**63), 0, 2**63 - 1], list(range(0, 90_000, 450))])
 def test_the_filter_near_some_ids_keeps_them_all_and_drops_others(spark, ids):
     batch = spark.createDataFrame([(number,) for number in [*ids, None]], "id long")

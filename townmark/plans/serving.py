@@ -6,6 +6,7 @@ read off its stamps as long as those agree with the lookup.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from townmark.model import PLACE
 from townmark.operators import places
 from townmark.plans.workspace import Workspace
 from townmark.sources.scratch import materialize
@@ -64,18 +65,19 @@ def refresh_dashboard(spark: SparkSession, input_dir: str, warehouse=None) -> Da
     work.serving.merge(work.read("listing_updates"))
     if not work.serving.has_current_stamps():
         work.serving.restamp()
-    listings, resolved = work.coded_listings(), materialize(work.resolved_combos())
-    refers = work.store_together(
-        {
-            DROPDOWN: places.dropdown(work.lookup(), resolved),
-            TOTALS: places.totals(resolved),
-            MARKET: places.monthly_market(listings),
-        }
-    )
-    entries, totals = (work.table(name).read(*refers[name]) for name in (DROPDOWN, TOTALS))
-    facts = {"serving_version": work.serving.table.latest, REFERS: refers}
-    figures = places.figures(entries, totals, listings)
-    return work.table(DASHBOARD).replace(figures, properties=facts)
+    with work.serving.in_small_tasks(*PLACE, "listdate", "listprice"):
+        listings, resolved = work.coded_listings(), materialize(work.resolved_combos())
+        refers = work.store_together(
+            {
+                DROPDOWN: places.dropdown(work.lookup(), resolved),
+                TOTALS: places.totals(resolved),
+                MARKET: places.monthly_market(listings),
+            }
+        )
+        entries, totals = (work.table(name).read(*refers[name]) for name in (DROPDOWN, TOTALS))
+        facts = {"serving_version": work.serving.table.latest, REFERS: refers}
+        figures = places.figures(entries, totals, listings)
+        return work.table(DASHBOARD).replace(figures, properties=facts)
 
 
 def dashboard_tables(work: Workspace) -> dict[str, DataFrame]:
