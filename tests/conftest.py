@@ -90,6 +90,26 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """The folder or file behind each scan of the test's writes, counts and collects."""
+    paths, frame = [], type(spark.range(0))
+
+    def record(rows) -> None:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in (leaves.apply(number) for number in range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                paths.append(leaf.relation().location().rootPaths().mkString(" "))
+
+    def recording(action):
+        return lambda rows: (record(rows), action(rows))[1]
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return paths
+
+
 @pytest.fixture
 def commits(monkeypatch) -> list[str]:
     """The names of the tables and stages committed during the test, in order."""

@@ -12,8 +12,9 @@ from tests.comparing import assert_same_rows, connect
 from tests.test_sql_agreement import STATEMENTS
 from townmark.concurrency import in_parallel
 from townmark.jobs import JOBS
+from townmark.model import IntegrityError
 from townmark.operators import changes, sizing, stamping
-from townmark.operators.joins import join_many_to_many, join_many_to_one
+from townmark.operators.joins import flag_ids, join_many_to_many, join_many_to_one
 from townmark.operators.ordering import with_position, with_running_total
 from townmark.operators.pruning import near_ids
 from townmark.operators.sizing import BUDGET_SETTING
@@ -157,6 +158,44 @@ def test_ids_in_lists_filter_like_a_plain_join(spark, tight_budget, plan_of, how
     assert_same_rows(filtered, plain)
 
 
+@pytest.mark.parametrize(("count", "shuffled"), [(20, 0), (1000, 0), (5000, 6000)])
+def test_ids_are_flagged_in_place_while_they_fit_the_budget(
+    spark, tight_budget, fixed_partitions, count, shuffled
+):
+    rows = spark.range(6000).select(F.nullif("id", F.lit(1)).alias("key"), "id")
+    flagged = flag_ids(rows, rows.where(F.col("id") < count).select("key"), "found")
+    assert values(flagged, "id", "found") == [(n, n < count and n != 1) for n in range(6000)]
+    assert shuffled_rows(flagged, "id") == shuffled
+
+
+def test_a_first_merge_reads_the_base_and_the_lookup_once(spark, inputs, scans):
+    folder = inputs(
+        place_lookup=[row("ABEL", "0001")],
+        listings=[listing(n, "Abel", modifiedat=None) for n in range(8)],
+        listing_updates=[update(1, 1, "Elm", at=1), update(2, 8, None, at=1)] * 2,
+    )
+    merged = JOBS["merge_listing_updates"](spark, folder)
+    assert sum("/stamped_listings/" in path for path in scans) == 1
+    assert sum("place_lookup" in path for path in scans) == 1
+    assert values(merged.where("action <> 'kept'"), "listingid", "status", "action") == [
+        (1, "gap", "updated"),
+        (8, "out_of_scope", "inserted"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("stored", "updated", "twice"),
+    [([1, 2, 2], 1, 2), ([1, 1, 2], 1, 1), ([1, None, None], 1, None), ([1, None], None, None)],
+)
+def test_a_first_merge_refuses_a_repeated_listing(spark, inputs, stored, updated, twice):
+    folder = inputs(
+        listings=[listing(number, "Abel") for number in stored],
+        listing_updates=[update(1, updated, "Elm", at=1)],
+    )
+    with pytest.raises(IntegrityError, match=f"listing {twice} is in the serving table twice"):
+        JOBS["merge_listing_updates"](spark, folder)
+
+
 def test_the_serving_table_is_sorted_in_small_splits(spark, inputs, monkeypatch):
     splits, stage, usual = [], Table.stage, spark._jconf.filesMaxPartitionBytes()
 
