release_lookup: work out shared rows once

Symptom: A release filtered the whole delivery again for every step that needs its uncoded rows, and computed the alias gaps and the alias targets twice each.
Evidence: On 3.5 million listings the loaded delivery was scanned 9 times and the corrected lookup 7 times, and the name alias step alone read 1.1 million rows and shuffled 27 MB.
Fix: The uncoded rows and the alias gaps are committed as small stages, and the alias targets are written once for both of their joins. The other jobs that run the cascade or add name aliases share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1580 -> 1562 s, shuffle 2.36 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.77 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5295 -> 3780 s, shuffle 18.50 -> 16.93 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 17.18 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 440 -> 403 MB; with hot keys, at 1 GB of input CPU 1960 -> 1148 s, shuffle 2.75 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.06 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -56,7 +56,7 @@ def apply_name_aliases(lookup: DataFrame, gaps: DataFrame, rulings: DataFrame) -
     """
     step = "apply_name_aliases"
     targets = _holdings(lookup, F.col("citynamenorm").alias("targetname"), "stateabbr")
-    resolved = _with_one_code(
+    offers = (
         _links(rulings)
         .join(targets, ["targetname", "stateabbr"])
         .groupBy(*NAME)
@@ -66,6 +66,7 @@ def apply_name_aliases(lookup: DataFrame, gaps: DataFrame, rulings: DataFrame) -
             F.min("model").alias("model"),
         )
     )
+    resolved = materialize(_with_one_code(offers))
     note = (notes.NAME_ALIAS, "model.citynamenorm")
 
     offered = join_many_to_one(lookup, resolved.withColumnRenamed("citycode", "offer"), NAME)

@@ -49,7 +49,8 @@ def _fill_from_dot(run: Run, lookup: StagedLookup, authority: DataFrame) -> Stag
 
 
 def _fill_rows(run: Run, lookup: DataFrame, authority: DataFrame) -> StagedLookup:
-    start = StagedLookup(edits.coded(lookup), edits.uncoded(lookup))
+    """The uncoded rows are set apart first, since several steps read them and no others."""
+    start = StagedLookup(edits.coded(lookup), run.stage("uncoded_rows", edits.uncoded, lookup))
     staged, authority = in_parallel(
         run.spark,
         lambda: _apply_lookup_rules(run, start, _donors(run, start)),
